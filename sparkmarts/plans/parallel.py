@@ -1,0 +1,19 @@
+"""Running independent Spark actions side by side."""
+
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+
+def run_together(spark: SparkSession, actions: Sequence[Callable[[], object]]) -> None:
+    """Submit all actions at once, so small writes fill the slots that large ones leave idle.
+
+    The actions inherit the caller's job group, so cancelling it cancels them. All of them have
+    ended by the time the first failure is raised.
+    """
+    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    for action in running:
+        action.result()

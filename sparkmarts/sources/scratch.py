@@ -1,0 +1,49 @@
+"""Intermediate results that outlive the executor that computed them."""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors share, as named by `spark.checkpoint.dir`.
+
+    Only a local session may do without the setting; it gets a temporary folder.
+    """
+    context = spark.sparkContext
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
+    if folder is None:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="sparkmarts-")
+    if in_use is None:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """An unused path inside the shared folder."""
+    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once, into the shared folder, and continue from there."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Share `rows` between the actions of a block. Lost partitions are computed again."""
+    rows.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
