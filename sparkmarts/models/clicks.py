@@ -1,123 +1,95 @@
-"""The chance that an impression is clicked.
+"""The chance that an impression is clicked, as an additive model of its log-odds.
 
-A logistic regression learns the effect of the context: device, market, frequency and time of day.
-Each site then gets an offset on the log-odds for how its clicks differ from what its contexts
-explain. The regression iterates over counts per context rather than over impressions, and the
-offsets are a table, so neither grows into a problem with the number of impressions or sites.
+Features are fitted stagewise: each value gets an offset for how its clicks differ from what the
+earlier features explain, shrunk towards none while it has few impressions. That takes one
+aggregation per feature, and the model is a table, so it can have a row for every site there is.
 """
 
+import math
+from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
 from typing import Self
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmarts.functions.aggregates import row_count
-from sparkmarts.operators.frames import union_all
+from sparkmarts.operators.frames import stack_labelled
 from sparkmarts.operators.skew import lookup_join
-from sparkmarts.plans.parallel import run_together
 from sparkmarts.schemas import DOUBLE, STRING, schema_of
+from sparkmarts.sources import files
 from sparkmarts.sources.scratch import checkpointed
 from sparkmarts.sources.tables import Table
 
-CONTEXT_COLUMNS = ["hardware", "osname", "mm_dma", "utmtr", "fc_imp_chk"]
-INPUT_COLUMNS = ["site_id", *CONTEXT_COLUMNS]
+# From few values to many, so that a site is credited only with what nothing else explains.
+FEATURES = ("hardware", "fc_imp_chk", "utmtr", "osname", "mm_dma", "site_id")
 
-_HASHED_FEATURES = 2**14
-# The precision of the normal prior on each context weight.
-_WEIGHT_PRECISION = 10.0
-# A site is taken to be ordinary with the weight of this many impressions.
-_SITE_PRIOR_IMPRESSIONS = 30
-# Keeps probabilities clear of 0 and 1.
-_MAX_LOG_ODDS = 14.0
-_SITE_OFFSETS = schema_of(site_id=STRING, site_offset=DOUBLE)
+# A value is taken to be ordinary with the weight of this many impressions.
+_PRIOR_IMPRESSIONS = 50
+# The bounds on the log-odds keep it clear of 0 and 1.
+_PROBABILITY = "1 / (1 + exp(-greatest(least(log_odds, 14), -14)))"
+_OFFSETS = schema_of(feature=STRING, feature_value=STRING, effect=DOUBLE)
 
 
 @dataclass(frozen=True)
 class ClickModel:
-    """A trained model. Null and unseen values have no effect on a score."""
+    """The overall log-odds, and each feature's offsets. Null and unseen values have none."""
 
-    context: PipelineModel
-    site_offsets: DataFrame
+    intercept: float
+    offsets: Mapping[str, DataFrame]
 
     @classmethod
     def train(cls, examples: DataFrame) -> Self:
-        """Learn from rows with the `INPUT_COLUMNS` and `clicked`. They are read twice."""
-        context = _fit_context(examples)
-        expected = _with_log_odds(examples.where("site_id IS NOT NULL"), context)
-        sites = expected.groupBy("site_id").agg(
-            row_count("shown"),
-            F.count_if("clicked").alias("clicks"),
-            F.avg(_probability(F.col("log_odds"))).alias("expected_rate"),
-        )
-        prior = _SITE_PRIOR_IMPRESSIONS
-        own_rate = F.expr(f"(clicks + {prior} * expected_rate) / (shown + {prior})")
-        offset = _log_odds(own_rate) - _log_odds(F.col("expected_rate"))
-        return cls(context, sites.select("site_id", offset.alias("site_offset")))
+        """Learn from rows with the `FEATURES` and `clicked`. They are read once per feature."""
+        clicks, shown = examples.selectExpr("count_if(clicked)", "count(*)").first()
+        intercept = math.log((clicks + 1) / (shown - clicks + 1))
+        explained = examples.withColumn("log_odds", F.lit(intercept))
+        offsets = {}
+        for feature in FEATURES:
+            offsets[feature] = checkpointed(_fit_offsets(explained, feature))
+            explained = _add_offsets(explained, feature, offsets[feature])
+        return cls(intercept, offsets)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """Read a model that `save` has stored."""
-        offsets = Table(spark, f"{folder}/site_offsets", _SITE_OFFSETS)
-        if not offsets.is_complete():
+        note = files.read_note(spark, f"{folder}/_model.json")
+        if note is None:
             raise FileNotFoundError(f"No complete click model in {folder}")
-        return cls(PipelineModel.load(f"{folder}/context"), offsets.read())
+        table = Table(spark, folder, _OFFSETS, "feature")
+        offsets = {name: table.read([name]).drop("feature") for name in note["features"]}
+        return cls(note["intercept"], offsets)
 
     def save(self, folder: str) -> None:
         """Store the model, replacing an earlier one."""
-        spark = self.site_offsets.sparkSession
-        offsets = Table(spark, f"{folder}/site_offsets", _SITE_OFFSETS)
-        writes = [
-            partial(self.context.write().overwrite().save, f"{folder}/context"),
-            partial(offsets.overwrite, self.site_offsets),
-        ]
-        run_together(spark, writes)
+        offsets = stack_labelled(self.offsets, "feature")
+        Table(offsets.sparkSession, folder, _OFFSETS, "feature").overwrite(offsets)
+        note = {"intercept": self.intercept, "features": list(self.offsets)}
+        files.write_note(offsets.sparkSession, f"{folder}/_model.json", note)
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add `click_probability` to rows with the `INPUT_COLUMNS`."""
-        with_offset = lookup_join(rows, self.site_offsets, ["site_id"], "left")
-        probability = _probability(F.expr("log_odds + nvl(site_offset, 0)"))
-        scored = _with_log_odds(with_offset, self.context)
-        return scored.select(*rows.columns, probability.alias("click_probability"))
-
-
-def _fit_context(examples: DataFrame) -> PipelineModel:
-    labelled = examples.groupBy(*CONTEXT_COLUMNS, F.expr("double(clicked) AS label"))
-    # Laplace's prior, one click and one miss, keeps the fit finite if nobody or everybody clicked.
-    prior = examples.sparkSession.range(2, numPartitions=1).selectExpr(
-        "double(id) AS label", "1L AS weight"
+        """Add `click_probability` to rows that have the features."""
+        explained = rows.withColumn("log_odds", F.lit(self.intercept))
+        for feature, offsets in self.offsets.items():
+            explained = _add_offsets(explained, feature, offsets)
+        return explained.selectExpr(*rows.columns, f"{_PROBABILITY} AS click_probability")
+
+
+def _fit_offsets(explained: DataFrame, feature: str) -> DataFrame:
+    values = explained.groupBy(F.expr(f"string({feature}) AS feature_value")).agg(
+        F.expr("count(*) AS shown"),
+        F.expr("count_if(clicked) AS clicks"),
+        F.expr(f"avg({_PROBABILITY}) AS expected"),
     )
-    contexts = checkpointed(union_all([labelled.agg(row_count("weight")), prior]))
-    hasher = FeatureHasher(
-        inputCols=CONTEXT_COLUMNS,
-        categoricalCols=CONTEXT_COLUMNS,
-        numFeatures=_HASHED_FEATURES,
-        outputCol="features",
+    clicks = f"(clicks + {_PRIOR_IMPRESSIONS} * expected)"
+    misses = f"(shown - clicks + {_PRIOR_IMPRESSIONS} * (1 - expected))"
+    effect = f"ln({clicks} / {misses}) - ln(expected / (1 - expected))"
+    return values.where("feature_value IS NOT NULL").selectExpr(
+        "feature_value", f"{effect} AS effect"
     )
-    regression = LogisticRegression(
-        weightCol="weight",
-        regParam=_WEIGHT_PRECISION / contexts.agg(F.sum("weight")).first()[0],
-        standardization=False,
-        maxIter=50,
-        tol=1e-4,
-    )
-    return Pipeline(stages=[hasher, regression]).fit(contexts)
-
-
-def _with_log_odds(rows: DataFrame, context: PipelineModel) -> DataFrame:
-    log_odds = vector_to_array(F.col("rawPrediction"))[1].alias("log_odds")
-    return context.transform(rows).select(*rows.columns, log_odds)
-
-
-def _probability(log_odds: Column) -> Column:
-    bounded = F.greatest(F.least(log_odds, F.lit(_MAX_LOG_ODDS)), F.lit(-_MAX_LOG_ODDS))
-    return 1 / (1 + F.exp(-bounded))
 
 
-def _log_odds(probability: Column) -> Column:
-    return F.log(probability / (1 - probability))
+def _add_offsets(rows: DataFrame, feature: str, offsets: DataFrame) -> DataFrame:
+    keyed = rows.selectExpr("*", f"string({feature}) AS feature_value")
+    joined = lookup_join(keyed, offsets, ["feature_value"], "left")
+    shifted = joined.withColumn("log_odds", F.expr("log_odds + nvl(effect, 0)"))
+    return shifted.selectExpr(*rows.columns)

@@ -95,7 +95,7 @@ def _mismatched_devices(habits: DataFrame) -> DataFrame:
     pairs = known.groupBy("osname", "hardware").agg(*sums(["reports"]))
     share = F.col("reports") / F.sum("reports").over(Window.partitionBy("osname"))
     labelled = pairs.select("osname", "hardware", (share < _MISMATCH_SHARE).alias("is_mismatch"))
-    return labelled.where("is_mismatch")
+    return checkpointed(labelled.where("is_mismatch"))
 
 
 def _quiet_hours(habits: DataFrame) -> list[int]:

@@ -12,6 +12,7 @@ from sparkmarts.functions.aggregates import row_count
 from sparkmarts.functions.text import folded
 from sparkmarts.operators.skew import lookup_join
 from sparkmarts.schemas import INT, STRING, schema_of
+from sparkmarts.sources.scratch import checkpointed
 
 _IS_DATA_LINE = r"line_no <> 1 AND btrim(line_text, ' \t') <> ''"
 _QUOTED_FIELD = r'"(?:[^"]++|"")*+"(?=,|\z)'
@@ -103,7 +104,7 @@ def _assess(headers: DataFrame, schema: StructType) -> DataFrame:
 
 def _accepted_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     sound = _assess(_header_lines(lines), schema).where("status = 'ok'")
-    accepted = sound.select("source_file", "header_fields")
+    accepted = checkpointed(sound.select("source_file", "header_fields"))
     return lookup_join(lines.where(_IS_DATA_LINE), accepted, ["source_file"], "inner")
 
 

@@ -73,8 +73,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 
 def lookup_join(many: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join to a table that is usually small: broadcast if it measures small, else salted."""
-    lookup = checkpointed(lookup)
+    """Join to a stored or checkpointed table: by broadcast if it measures small, else salted."""
     if fits_broadcast(lookup):
         return many.join(F.broadcast(lookup), list(keys), how)
     return salted_join(many, lookup, keys, how)

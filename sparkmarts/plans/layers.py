@@ -1,64 +1,88 @@
-"""What a run derives from the raw inputs, before any of it is written."""
+"""From bronze to silver, the marts, the quality tables and the run metrics."""
 
-from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from functools import cached_property, partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkmarts.functions.aggregates import row_count
+from sparkmarts.operators.cleaning import clean_events
 from sparkmarts.operators.dedup import rank_reports, repeated_keys
 from sparkmarts.operators.events import attach_events, orphan_events, with_event_counts
-from sparkmarts.operators.marts import STANDARD_MARTS, classic_marts, pick_mart
-from sparkmarts.plans.metrics import input_metrics
+from sparkmarts.operators.frames import repeat_for
+from sparkmarts.operators.marts import classic_marts
+from sparkmarts.plans import metrics
+from sparkmarts.plans.parallel import run_together
 from sparkmarts.plans.scope import Scope
-from sparkmarts.sources.scratch import cached
+from sparkmarts.plans.warehouse import Warehouse
+from sparkmarts.schemas import EVENTS, IMPRESSIONS
+from sparkmarts.sources.scratch import checkpointed
 
 
-class InputAudit(NamedTuple):
+class _InputAudit(NamedTuple):
     """Findings about the whole input. They are the same for every process date."""
 
     orphans: DataFrame
     metrics: DataFrame
 
 
-@contextmanager
-def audit_inputs(raw_impressions: DataFrame, events: DataFrame) -> Iterator[InputAudit]:
-    """Find the orphans and the input metrics, from one count of the reports of each uid."""
-    with (
-        cached(raw_impressions.groupBy("uid").agg(row_count("reports"))) as uids,
-        cached(orphan_events(events, uids)) as orphans,
-        cached(input_metrics(uids, events, orphans)) as metrics,
-    ):
-        yield InputAudit(orphans, metrics)
+class LayerBuilder:
+    """Writes all tables above the bronze of a warehouse, for one scope after another."""
 
+    def __init__(self, warehouse: Warehouse):
+        self._warehouse = warehouse
+        self._impressions = warehouse.bronze["impressions"].read().selectExpr(*IMPRESSIONS.names)
+        self._events = clean_events(warehouse.bronze["events"].read().selectExpr(*EVENTS.names))
 
-@contextmanager
-def derive_tables(
-    raw_impressions: DataFrame, events: DataFrame, scope: Scope
-) -> Iterator[dict[str, DataFrame]]:
-    """The rows in scope of silver, the marts and the three tables of duplicates, by table name.
+    def build(self, scope: Scope) -> None:
+        """Replace the scope in every table. The metrics come last, and count what was stored."""
+        steps = [partial(self._deduplicate, scope), partial(self._store_orphans, scope)]
+        run_together(self._warehouse.spark, steps)
+        sizes = metrics.stored_sizes(self._warehouse, scope)
+        self._store("run_metrics", metrics.run_metrics(sizes, self._audit.metrics, scope), scope)
 
-    Reports are cleaned and ranked once, for any number of dates. All tables follow from that.
-    """
-    with ExitStack() as stack:
+    def _deduplicate(self, scope: Scope) -> None:
+        """Clean and rank the reports once, however many dates the scope has."""
+        reports = scope.clean_reports(self._impressions)
+        ranked = checkpointed(rank_reports(reports, scope.dedup_keys))
+        steps = [
+            partial(self._store_survivors, ranked.where("_dedup_rank = 1"), scope),
+            partial(self._store_losers, ranked.where("_dedup_rank > 1"), scope),
+        ]
+        run_together(self._warehouse.spark, steps)
 
-        def shared(rows: DataFrame) -> DataFrame:
-            return stack.enter_context(cached(rows)).withColumn("process_date", scope.label())
+    def _store_survivors(self, survivors: DataFrame, scope: Scope) -> None:
+        survivors = self._store("impressions_clean", survivors, scope)
+        events = self._store("events_clean", attach_events(self._events, survivors), scope)
+        pairs = repeated_keys(events, ["reg_date", "uid", "tag"], "event_count")
+        marts = classic_marts(with_event_counts(survivors, events, scope.dedup_keys))
+        steps = [
+            partial(self._warehouse.gold.write, marts, scope.dates),
+            partial(self._store, "duplicate_event_pairs", pairs, scope),
+        ]
+        run_together(self._warehouse.spark, steps)
 
-        ranked = shared(rank_reports(scope.clean_reports(raw_impressions), scope.dedup_keys))
-        survivors, losers = ranked.where("_dedup_rank = 1"), ranked.where("_dedup_rank > 1")
-        attached = shared(attach_events(events, survivors))
-        marts = shared(classic_marts(with_event_counts(survivors, attached, scope.dedup_keys)))
+    def _store_losers(self, losers: DataFrame, scope: Scope) -> None:
+        losers = self._store("deduplicated_impression_rows", losers, scope)
         last_rank = F.max("_dedup_rank").alias("impression_count")
-        yield {
-            "impressions_clean": survivors,
-            "events_clean": attached,
-            "deduplicated_impression_rows": losers,
-            "duplicate_impression_uids": losers.groupBy("process_date", "uid").agg(last_rank),
-            "duplicate_event_pairs": repeated_keys(
-                attached, ["process_date", "uid", "tag"], "event_count"
-            ),
-            **{name: pick_mart(marts, name, column) for name, column in STANDARD_MARTS.items()},
-        }
+        uids = losers.groupBy("process_date", "uid").agg(last_rank)
+        self._store("duplicate_impression_uids", uids, scope)
+
+    def _store_orphans(self, scope: Scope) -> None:
+        """Orphans have no date, so every process date stores all of them."""
+        copies = repeat_for(self._audit.orphans, "process_date", scope.labels)
+        self._warehouse.quality["orphan_events"].replace(copies, scope.labels, rebalance=False)
+
+    def _store(self, name: str, rows: DataFrame, scope: Scope) -> DataFrame:
+        """Replace the scope in a table, and return it as stored for later steps to start from."""
+        table = self._warehouse.run_tables[name]
+        partitions = scope.partitions_of(table)
+        table.replace(scope.labelled(rows), partitions)
+        return table.read(partitions)
+
+    @cached_property
+    def _audit(self) -> _InputAudit:
+        uids = checkpointed(metrics.reports_per_uid(self._impressions))
+        # Sized into files once, so that the copies for each date need no shuffle.
+        orphans = checkpointed(orphan_events(self._events, uids).hint("rebalance"))
+        return _InputAudit(orphans, checkpointed(metrics.input_metrics(uids, self._events)))

@@ -1,75 +1,112 @@
-"""The fifteen row counts that describe a run."""
-
-from collections.abc import Mapping
+"""The fifteen row counts that describe a run: six of the whole input, nine of each process date."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmarts.functions.aggregates import row_count
+from sparkmarts.operators.dedup import best_reports, repeated_keys
+from sparkmarts.operators.events import with_event_counts
 from sparkmarts.operators.frames import repeat_for, stack_labelled, union_all
-from sparkmarts.operators.marts import STANDARD_MARTS
+from sparkmarts.operators.marts import STANDARD_DIMENSIONS, STANDARD_MARTS, classic_marts
 from sparkmarts.plans.scope import Scope
+from sparkmarts.plans.warehouse import Warehouse
+from sparkmarts.sources.scratch import checkpointed
 
-# Metrics of one process date, and the table whose rows each one counts. Consumers look metrics up
-# by these names, so the misspelt one stays as it is.
+# Each table whose rows are counted per process date, and the name of that metric. Consumers look
+# metrics up by name, so the misspelt one stays as it is.
 TABLE_METRICS = {
-    "impressions_silver_rows_for_process_date": "impressions_clean",
-    "events_for_proccesed_date": "events_clean",
-    "duplicated_impression_uids_for_process_date": "duplicate_impression_uids",
-    "duplicated_impression_rows_for_process_date": "deduplicated_impression_rows",
-    "duplicated_event_pair_groups_for_process_date": "duplicate_event_pairs",
-    **{f"{mart}_rows": mart for mart in STANDARD_MARTS},
+    "impressions_clean": "impressions_silver_rows_for_process_date",
+    "events_clean": "events_for_proccesed_date",
+    "duplicate_impression_uids": "duplicated_impression_uids_for_process_date",
+    "deduplicated_impression_rows": "duplicated_impression_rows_for_process_date",
+    "duplicate_event_pairs": "duplicated_event_pair_groups_for_process_date",
+    **{mart: f"{mart}_rows" for mart in STANDARD_MARTS},
 }
 
 # A date's events are by definition those that have an impression, so this one is always 0.
 DATE_ORPHANS_METRIC = "orphan_event_rows_for_process_date"
 
+# The metrics of the whole input, over one row per uid of either input.
+_INPUT_METRICS = {
+    "impressions_input_rows": "sum(reports)",
+    "events_input_rows": "sum(events)",
+    "total_duplicated_impression_uids": "count_if(reports > 1)",
+    "total_deduplicated_impression_rows": "sum(reports - 1)",
+    "total_orphan_events": "sum(events) FILTER (WHERE reports IS NULL)",
+    "duplicated_event_pairs": "sum(repeated_tags)",
+}
+
+
+def reports_per_uid(raw_impressions: DataFrame) -> DataFrame:
+    """Each impression uid, null being one, with its number of `reports`."""
+    return raw_impressions.groupBy("uid").agg(row_count("reports"))
+
 
-def input_metrics(uids: DataFrame, events: DataFrame, orphans: DataFrame) -> DataFrame:
-    """The six metrics over the whole input, as `metric_name` and `rows`.
-
-    `uids` has one row per impression uid with its number of `reports`.
-    """
-    pairs = events.groupBy("uid", "tag").agg(row_count("reports"))
-    return union_all(
-        [
-            _measure(
-                uids,
-                impressions_input_rows="sum(reports)",
-                total_duplicated_impression_uids="count_if(reports > 1)",
-                total_deduplicated_impression_rows="sum(reports - 1)",
-            ),
-            _measure(
-                pairs,
-                events_input_rows="sum(reports)",
-                duplicated_event_pairs="count_if(reports > 1)",
-            ),
-            _measure(orphans, total_orphan_events="count(*)"),
-        ]
+def input_metrics(uids: DataFrame, events: DataFrame) -> DataFrame:
+    """From `reports_per_uid` and cleaned events: the `rows` of each whole-input `metric_name`."""
+    pairs = events.groupBy("uid", "tag").agg(row_count("copies"))
+    event_uids = pairs.groupBy("uid").agg(
+        F.expr("sum(copies) AS events"), F.expr("count_if(copies > 1) AS repeated_tags")
     )
+    totals = [f"nvl({total}, 0L) AS {name}" for name, total in _INPUT_METRICS.items()]
+    wide = uids.join(event_uids, "uid", "full").selectExpr(*totals)
+    return wide.unpivot([], list(_INPUT_METRICS), "metric_name", "rows")
 
 
-def run_metrics(tables: Mapping[str, DataFrame], of_input: DataFrame, scope: Scope) -> DataFrame:
-    """`process_date`, `metric_name` and `metric_value` for every date in scope, even an empty one.
+def stored_sizes(warehouse: Warehouse, scope: Scope) -> DataFrame:
+    """The `rows` that each `table_name` holds per `process_date`. No column has to be read."""
+    tables = {name: warehouse.run_tables[name] for name in TABLE_METRICS}
+    labels = {
+        name: scope.labelled(table.read(scope.partitions_of(table))).select("process_date")
+        for name, table in tables.items()
+    }
+    stacked = stack_labelled(labels, "table_name")
+    return stacked.groupBy("table_name", "process_date").agg(row_count("rows"))
 
-    `tables` holds the rows in scope of the run's tables, and `of_input` those of `input_metrics`.
-    """
 
-    def labels_of(rows: DataFrame) -> DataFrame:
-        label = F.col("process_date") if "process_date" in rows.columns else scope.label()
-        return rows.select(label.alias("process_date"), F.expr("1L AS rows"))
+def expected_sizes(raw_impressions: DataFrame, events: DataFrame, scope: Scope) -> DataFrame:
+    """The `stored_sizes` that a run would leave, at the cost of one narrow aggregation by uid."""
+    survivors = best_reports(
+        scope.clean_reports(raw_impressions),
+        ["reg_date", *STANDARD_DIMENSIONS],
+        scope.dedup_keys,
+        {"reports": F.count("*")},
+    )
+    repeats = repeated_keys(events, ["uid", "tag"], "copies").groupBy("uid")
+    counted = with_event_counts(survivors, events)
+    facts = checkpointed(counted.join(repeats.agg(row_count("repeated_tags")), "uid", "left"))
+    per_date = (
+        scope.labelled(facts)
+        .groupBy("process_date")
+        .agg(
+            F.expr("count(*) AS impressions_clean"),
+            F.expr("sum(event_count) AS events_clean"),
+            F.expr("count_if(reports > 1) AS duplicate_impression_uids"),
+            F.expr("sum(reports - 1) AS deduplicated_impression_rows"),
+            F.expr("sum(repeated_tags) AS duplicate_event_pairs"),
+        )
+    )
+    marts = scope.labelled(classic_marts(facts)).withColumnRenamed("mart", "table_name")
+    mart_sizes = marts.groupBy("table_name", "process_date").agg(row_count("rows"))
+    return mart_sizes.unionByName(per_date.unpivot("process_date", None, "table_name", "rows"))
 
-    counted = {metric: labels_of(tables[table]) for metric, table in TABLE_METRICS.items()}
-    zero = of_input.sparkSession.range(1, numPartitions=1).selectExpr("0L AS rows")
-    zeros = repeat_for(zero, "metric_name", [*TABLE_METRICS, DATE_ORPHANS_METRIC])
+
+def run_metrics(sizes: DataFrame, of_input: DataFrame, scope: Scope) -> DataFrame:
+    """`process_date`, `metric_name` and `metric_value` for every date in scope, even an empty one."""
+    of_tables = sizes.withColumnRenamed("table_name", "metric_name").replace(
+        TABLE_METRICS, subset="metric_name"
+    )
+    zero = sizes.sparkSession.sql("SELECT 0L AS rows")
+    zeros = repeat_for(zero, "metric_name", [*TABLE_METRICS.values(), DATE_ORPHANS_METRIC])
     on_every_date = repeat_for(of_input.unionByName(zeros), "process_date", scope.labels)
     return (
-        on_every_date.unionByName(stack_labelled(counted, "metric_name"))
+        union_all([on_every_date, of_tables])
         .groupBy("process_date", "metric_name")
         .agg(F.expr("string(sum(rows)) AS metric_value"))
     )
 
 
-def _measure(rows: DataFrame, **metrics: str) -> DataFrame:
-    totals = rows.selectExpr(*[f"nvl({sql}, 0L) AS {name}" for name, sql in metrics.items()])
-    return totals.unpivot([], list(metrics), "metric_name", "rows")
+def dry_run_metrics(raw_impressions: DataFrame, events: DataFrame, scope: Scope) -> DataFrame:
+    """The metrics that a run over these inputs would store, without writing its tables."""
+    of_input = input_metrics(reports_per_uid(raw_impressions), events)
+    return run_metrics(expected_sizes(raw_impressions, events, scope), of_input, scope)

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmarts.operators.cleaning import clean_impressions
@@ -37,9 +37,12 @@ class Scope:
         """The values of `process_date` under which quality results are stored."""
         return (ALL_DATES_LABEL,) if self.dates is None else self.dates
 
-    def label(self) -> Column:
-        """The `process_date` of a row with a `reg_date`."""
-        return F.lit(ALL_DATES_LABEL) if self.dates is None else F.expr("string(reg_date)")
+    def labelled(self, rows: DataFrame) -> DataFrame:
+        """Give rows with a `reg_date` their `process_date`, unless they have one."""
+        if "process_date" in rows.columns:
+            return rows
+        label = F.lit(ALL_DATES_LABEL) if self.dates is None else F.expr("string(reg_date)")
+        return rows.withColumn("process_date", label)
 
     def partitions_of(self, table: Table) -> tuple[str, ...] | None:
         """The partitions of `table` that belong to this scope; None if the whole table does."""
@@ -52,4 +55,5 @@ class Scope:
         # A readable time starts with its date. Unlike a filter on the parsed date, one on the
         # text reaches the Parquet reader, which then skips the row groups of other dates.
         near = raw.where(F.col("reg_time").between(min(self.dates), f"{max(self.dates)} 23:59:59"))
-        return clean_impressions(near).where(self.label().isin(*self.dates))
+        days = [date.fromisoformat(day) for day in self.dates]
+        return clean_impressions(near).where(F.col("reg_date").isin(days))

@@ -18,15 +18,15 @@ LAST_KNOWN_DATE = date(2021, 8, 6)
 
 def click_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and store a click model on earlier impressions, and score later ones with it."""
-    facts = Dataset(spark, data_dir).facts("reg_date", *clicks.INPUT_COLUMNS)
+    facts = Dataset(spark, data_dir).facts("reg_date", *clicks.FEATURES)
     examples = checkpointed(
-        facts.selectExpr("uid", "reg_date", "fclick > 0 AS clicked", *clicks.INPUT_COLUMNS)
+        facts.selectExpr("uid", "reg_date", "fclick > 0 AS clicked", *clicks.FEATURES)
     )
     is_earlier = F.col("reg_date") < FIRST_SCORED_DATE
     folder = new_folder(spark, "click_model")
     clicks.ClickModel.train(examples.where(is_earlier)).save(folder)
     scored = clicks.ClickModel.load(spark, folder).score(examples.where(~is_earlier))
-    return scored.drop(*clicks.INPUT_COLUMNS)
+    return scored.drop(*clicks.FEATURES)
 
 
 def hardware_imputation(spark: SparkSession, data_dir: str) -> DataFrame:

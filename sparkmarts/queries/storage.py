@@ -18,7 +18,7 @@ from sparkmarts.plans.inspection import SAMPLE_ROWS, profile_columns
 from sparkmarts.plans.warehouse import MartTables, Warehouse
 from sparkmarts.queries.dataset import Dataset
 from sparkmarts.schemas import COUNT_COLUMNS, IMPRESSIONS
-from sparkmarts.sources.scratch import new_folder
+from sparkmarts.sources.scratch import checkpointed, new_folder
 
 # The first of the delivery loads sees the files that have arrived by this time.
 FIRST_LOAD_TIME = datetime(2021, 8, 13, tzinfo=UTC)
@@ -100,7 +100,7 @@ def inspect_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _files_before(time: datetime, feed: DataFrame) -> DataFrame:
-    early = arrivals(feed).where(F.col("arrived_ts") < time)
+    early = checkpointed(arrivals(feed).where(F.col("arrived_ts") < time))
     return lookup_join(feed, early, ["source_file"], "left_semi")
 
 

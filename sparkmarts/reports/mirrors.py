@@ -7,7 +7,7 @@ from sparkmarts.functions.completeness import is_filled
 from sparkmarts.operators.components import connected_components
 from sparkmarts.operators.placeholders import MAX_SITES_PER_UID, site_counts, uid_sites
 from sparkmarts.operators.skew import lookup_join
-from sparkmarts.sources.scratch import cached
+from sparkmarts.sources.scratch import checkpointed
 
 
 def site_groups(reports: DataFrame, max_sites: int = MAX_SITES_PER_UID) -> DataFrame:
@@ -16,19 +16,19 @@ def site_groups(reports: DataFrame, max_sites: int = MAX_SITES_PER_UID) -> DataF
     Sites that share a uid are in one group, also through a chain of other sites. A uid seen on
     more than `max_sites` sites is a placeholder and links nothing.
     """
-    with cached(uid_sites(reports)) as pairs:
-        shared_uids = site_counts(pairs).where(F.col("site_count").between(2, max_sites))
-        shared = lookup_join(pairs, shared_uids.select("uid"), ["uid"], "left_semi")
-        # Linking each of a uid's few sites to the lowest connects them as well as all pairs would.
-        links = shared.groupBy("uid").agg(
-            F.min("site_id").alias("lowest"), F.explode(F.collect_list("site_id")).alias("site_id")
-        )
-        members = connected_components(links.drop("uid")).toDF("site_id", "group_id")
+    pairs = checkpointed(uid_sites(reports))
+    shared_uids = site_counts(pairs).where(F.col("site_count").between(2, max_sites))
+    shared = lookup_join(pairs, checkpointed(shared_uids.select("uid")), ["uid"], "left_semi")
+    # Linking each of a uid's few sites to the lowest connects them as well as all pairs would.
+    links = shared.groupBy("uid").agg(
+        F.min("site_id").alias("lowest"), F.explode(F.collect_list("site_id")).alias("site_id")
+    )
+    members = connected_components(links.drop("uid")).toDF("site_id", "group_id")
     sites = reports.select("site_id").where(is_filled("site_id")).distinct()
     grouped = sites.join(members, "site_id", "left").selectExpr(
         "site_id", "coalesce(group_id, site_id) AS group_id"
     )
-    sizes = members.groupBy("group_id").count()
+    sizes = checkpointed(members.groupBy("group_id").count())
     return lookup_join(grouped, sizes, ["group_id"], "left").selectExpr(
         "site_id", "group_id", "nvl(count, 0) + 1 AS group_size"
     )

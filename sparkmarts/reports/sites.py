@@ -55,7 +55,8 @@ def click_outliers(facts: DataFrame, min_expected: float = 5, min_z: float = 3)
     The z-score is only trusted where at least `min_expected` clicked impressions are expected.
     """
     cells = checkpointed(facts.groupBy("site_id", "hardware").agg(*click_counts()))
-    rates = cells.groupBy("hardware").agg(F.expr("sum(clicked_count) / sum(impression_count) AS p"))
+    click_chance = F.expr("sum(clicked_count) / sum(impression_count) AS p")
+    rates = checkpointed(cells.groupBy("hardware").agg(click_chance))
     sites = (
         lookup_join(cells.where("site_id IS NOT NULL"), rates, ["hardware"], "inner")
         .groupBy("site_id")

@@ -40,5 +40,5 @@ def number_lines(located: DataFrame) -> DataFrame:
     sizes = lines.groupBy(*split).agg(F.count("*").alias("lines"), F.max("id").alias("last_id"))
     last_line_no = F.sum("lines").over(Window.partitionBy("source_file").orderBy("split_start"))
     shifts = sizes.select(*split, (last_line_no - F.col("last_id")).alias("shift"))
-    shifted = lookup_join(lines, shifts, split, "inner")
+    shifted = lookup_join(lines, checkpointed(shifts), split, "inner")
     return shifted.selectExpr("source_file", "id + shift AS line_no", "line_text")

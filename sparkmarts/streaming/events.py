@@ -21,6 +21,7 @@ from sparkmarts.schemas import (
     TIMESTAMP,
     schema_of,
 )
+from sparkmarts.sources.scratch import checkpointed
 from sparkmarts.streaming.job import StreamJob, batch_name
 
 
@@ -39,7 +40,7 @@ class EventCounts(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         events = clean_events(batch)
-        followed = rows_with_keys(self._survivors, events, ["uid"])
+        followed = checkpointed(rows_with_keys(self._survivors, events, ["uid"]))
         placed = lookup_join(events, followed, ["uid"], "left")
         key = ["reg_date", "site_id"]
         counts = placed.where("known").groupBy(*key).agg(row_count("event_count"), *tag_counts())
