@@ -22,19 +22,23 @@ SCORED_COLUMNS = (
 EMPTY_WORDS = ("", "null", "none", "nan", "unknown")
 
 
-def _filled_sql(name: str) -> str:
-    if CLEAN_IMPRESSIONS[name].dataType != STRING:
-        return f"{name} IS NOT NULL"
-    # Cleaning has lowered the text, but decoding '+' or dropping 'www.' can expose new spaces.
-    words = ", ".join(f"'{word}'" for word in EMPTY_WORDS)
-    return f"{name} IS NOT NULL AND trim({name}) NOT IN ({words})"
-
-
 def is_filled(name: str) -> Column:
     """Whether a cleaned column holds a real value; never null. Zero is a value."""
-    return F.expr(_filled_sql(name))
+    return F.expr(_filled_sql(name, name))
+
 
+def quality_score(prefix: str = "") -> Column:
+    """The number of scored columns that are filled, 0 to 9.
 
-def quality_score() -> Column:
-    """The number of scored columns that are filled, 0 to 9."""
-    return F.expr(" + ".join(f"int({_filled_sql(name)})" for name in SCORED_COLUMNS))
+    With a `prefix` such as 'stored.', the fields of that struct are scored instead.
+    """
+    filled = [_filled_sql(name, prefix + name) for name in SCORED_COLUMNS]
+    return F.expr(" + ".join(f"int({condition})" for condition in filled))
+
+
+def _filled_sql(name: str, value: str) -> str:
+    if CLEAN_IMPRESSIONS[name].dataType != STRING:
+        return f"{value} IS NOT NULL"
+    # Cleaning has lowered the text, but decoding '+' or dropping 'www.' can expose new spaces.
+    words = ", ".join(f"'{word}'" for word in EMPTY_WORDS)
+    return f"{value} IS NOT NULL AND trim({value}) NOT IN ({words})"

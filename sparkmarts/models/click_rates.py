@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sparkmarts.functions.aggregates import click_counts, sums
 from sparkmarts.operators.skew import fits_broadcast, salted_join
-from sparkmarts.sources.scratch import cached, checkpointed
+from sparkmarts.runtime.scratch import cached, checkpointed
 
 # The prior is sought among these log-odds of its mean and logarithms of its weight, alpha + beta.
 _MEAN_LOG_ODDS = (-30.0, 30.0)

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from sparkmarts.operators.frames import stack_labelled
 from sparkmarts.operators.skew import lookup_join
+from sparkmarts.runtime.scratch import checkpointed
 from sparkmarts.schemas import DOUBLE, STRING, schema_of
 from sparkmarts.sources import files
-from sparkmarts.sources.scratch import checkpointed
 from sparkmarts.sources.tables import Table
 
 # From few values to many, so that a site is credited only with what nothing else explains.
@@ -52,19 +52,20 @@ class ClickModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """Read a model that `save` has stored."""
-        note = files.read_note(spark, f"{folder}/_model.json")
+        table = _model_table(spark, folder)
+        note = files.read_note(spark, f"{table.path}/_model.json")
         if note is None:
             raise FileNotFoundError(f"No complete click model in {folder}")
-        table = Table(spark, folder, _OFFSETS, "feature")
         offsets = {name: table.read([name]).drop("feature") for name in note["features"]}
         return cls(note["intercept"], offsets)
 
     def save(self, folder: str) -> None:
-        """Store the model, replacing an earlier one."""
+        """Store the model as the table `click_model` in `folder`, replacing an earlier one."""
         offsets = stack_labelled(self.offsets, "feature")
-        Table(offsets.sparkSession, folder, _OFFSETS, "feature").overwrite(offsets)
+        table = _model_table(offsets.sparkSession, folder)
+        table.overwrite(offsets)
         note = {"intercept": self.intercept, "features": list(self.offsets)}
-        files.write_note(offsets.sparkSession, f"{folder}/_model.json", note)
+        files.write_note(table.spark, f"{table.path}/_model.json", note)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `click_probability` to rows that have the features."""
@@ -74,6 +75,10 @@ class ClickModel:
         return explained.selectExpr(*rows.columns, f"{_PROBABILITY} AS click_probability")
 
 
+def _model_table(spark: SparkSession, folder: str) -> Table:
+    return Table(spark, f"{folder}/click_model", _OFFSETS, "feature")
+
+
 def _fit_offsets(explained: DataFrame, feature: str) -> DataFrame:
     values = explained.groupBy(F.expr(f"string({feature}) AS feature_value")).agg(
         F.expr("count(*) AS shown"),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkmarts.functions.aggregates import row_count
-from sparkmarts.sources.scratch import checkpointed
+from sparkmarts.runtime.scratch import checkpointed
 
 # The network's weekend factor weighs as much as this many of a site's own weekend impressions.
 _WEEKEND_PRIOR = 25
@@ -31,7 +31,7 @@ def daily_volumes(survivors: DataFrame) -> DataFrame:
 
 
 def forecast_volumes(volumes: DataFrame, first: date, last: date, days_ahead: int = 3) -> DataFrame:
-    """Learn from `daily_volumes` of `first` to `last`, and give `forecast_count` for the next days."""
+    """From the `daily_volumes` of `first` to `last`, a `forecast_count` for the next days."""
     history = checkpointed(_ordinary_days(volumes, first, last))
     trends = checkpointed(_trend_sums(history.join(_weekend_factors(history), "site_id"), last))
     network_growth = trends.selectExpr("nvl(try_divide(sum(drift), sum(information)), 0)").scalar()
@@ -70,7 +70,9 @@ def _weekend_factors(history: DataFrame) -> DataFrame:
         F.expr(f"sum(if({_IS_WEEKEND}, impressions, 0)) AS seen"),
         F.expr(f"count_if({_IS_WEEKEND}) * {weekday_mean} AS at_weekday_pace"),
     )
-    network = sites.selectExpr("if(sum(at_weekday_pace) > 0, (sum(seen) + 1) / (sum(at_weekday_pace) + 1), 1)")
+    network = sites.selectExpr(
+        "if(sum(at_weekday_pace) > 0, (sum(seen) + 1) / (sum(at_weekday_pace) + 1), 1)"
+    )
     factor = (F.col("seen") + _WEEKEND_PRIOR * network.scalar()) / (
         F.col("at_weekday_pace") + _WEEKEND_PRIOR
     )
@@ -83,7 +85,9 @@ def _trend_sums(history: DataFrame, last: date) -> DataFrame:
     `drift` and `information` are the score and the Fisher information of a Poisson model without
     growth. Their ratio estimates the site's relative growth per day.
     """
-    days = history.withColumns({"season": F.expr(_SEASON), "t": F.date_diff("reg_date", F.lit(last))})
+    days = history.withColumns(
+        {"season": F.expr(_SEASON), "t": F.date_diff("reg_date", F.lit(last))}
+    )
     level, middle = "sum(impressions) / sum(season)", "sum(season * t) / sum(season)"
     return days.groupBy("site_id", "weekend_factor").agg(
         F.expr(f"{level} AS level"),

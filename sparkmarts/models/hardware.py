@@ -7,7 +7,7 @@ from sparkmarts.functions.aggregates import sums
 from sparkmarts.operators.cleaning import HARDWARE_CLASSES
 from sparkmarts.operators.frames import unpivot_dimensions
 from sparkmarts.operators.skew import lookup_join
-from sparkmarts.sources.scratch import checkpointed
+from sparkmarts.runtime.scratch import checkpointed
 
 FEATURES = ("osname", "model", "site_id")
 
@@ -21,7 +21,8 @@ def predict_hardware(training: DataFrame, rows: DataFrame) -> DataFrame:
     The model is a table of class counts per feature value. A null or unseen value says nothing,
     and a row's own hardware is not looked at.
     """
-    values = unpivot_dimensions(training, {name: name for name in FEATURES}, "feature", ["hardware"])
+    features = {name: name for name in FEATURES}
+    values = unpivot_dimensions(training, features, "feature", ["hardware"])
     per_class = [F.expr(f"count_if(hardware = '{kind}') AS {kind}") for kind in HARDWARE_CLASSES]
     counts = checkpointed(values.groupBy("feature", "dim_value").agg(*per_class))
     priors = _class_shares(counts.where(F.col("feature") == FEATURES[0]))

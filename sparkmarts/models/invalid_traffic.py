@@ -14,7 +14,7 @@ from sparkmarts.functions.completeness import is_filled
 from sparkmarts.functions.time import utc_hour_of_day
 from sparkmarts.operators.placeholders import flag_placeholders
 from sparkmarts.operators.skew import lookup_join
-from sparkmarts.sources.scratch import checkpointed
+from sparkmarts.runtime.scratch import checkpointed
 
 # Each signal as its suspicious cases and all its cases, over the columns of `_count_cases`.
 SIGNALS = {
@@ -122,4 +122,5 @@ def _with_excess(signals: DataFrame) -> DataFrame:
     # Half a hit is taken off, as a continuity correction for small days.
     above_norm = "asin(sqrt(greatest(hits - 0.5D, 0) / cases)) - norm"
     excess = f"greatest({above_norm}, 0) / sqrt(nvl(spread, 0) + 1 / (4 * cases))"
-    return compared.join(F.broadcast(spreads), "signal", "left").withColumn("excess", F.expr(excess))
+    with_spread = compared.join(F.broadcast(spreads), "signal", "left")
+    return with_spread.withColumn("excess", F.expr(excess))

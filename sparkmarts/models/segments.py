@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmarts.functions.aggregates import row_count
-from sparkmarts.sources.scratch import checkpointed
+from sparkmarts.runtime.scratch import checkpointed
 
 # A site's profile: the share of its impressions that meet each condition.
 PROFILE = {

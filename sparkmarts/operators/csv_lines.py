@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sparkmarts.functions.aggregates import row_count
 from sparkmarts.functions.text import folded
 from sparkmarts.operators.skew import lookup_join
+from sparkmarts.runtime.scratch import checkpointed
 from sparkmarts.schemas import INT, STRING, schema_of
-from sparkmarts.sources.scratch import checkpointed
+
+# A quote within a quoted field is doubled, and an unreadable field is null.
+CSV_DIALECT = {"escape": '"', "mode": "PERMISSIVE"}
 
 _IS_DATA_LINE = r"line_no <> 1 AND btrim(line_text, ' \t') <> ''"
 _QUOTED_FIELD = r'"(?:[^"]++|"")*+"(?=,|\z)'
@@ -21,21 +23,33 @@ _FIELD = rf"(?>{_QUOTED_FIELD}|[^,]*+)"
 _PARSER_MAX_FIELDS = 20_480
 
 
-def check_headers(lines: DataFrame, schema: StructType) -> DataFrame:
-    """One row per file: its `status`, `missing_columns`, `header_fields` and `data_lines`.
+def assess_headers(headers: DataFrame, schema: StructType) -> DataFrame:
+    """In place of each `header` line: its `status`, `missing_columns` and `header_fields`.
 
     The status is 'missing_columns', 'wrong_order' or 'ok'. Names are compared without quotes,
     outer spaces and case, and further columns at the end are allowed.
     """
-    sizes = lines.groupBy("source_file").agg(F.expr(f"count_if({_IS_DATA_LINE}) AS data_lines"))
-    return _assess(sizes.join(_header_lines(lines), "source_file", "left"), schema)
+    required = F.lit(schema.names)
+    names = F.transform(F.expr("""split(replace(nvl(header, ''), '"', ''), ',')"""), folded)
+    missing = F.array_except(required, names)
+    status = (
+        F.when(F.size(missing) > 0, "missing_columns")
+        .when(F.slice(names, 1, len(schema)) != required, "wrong_order")
+        .otherwise("ok")
+    )
+    return headers.withColumns(
+        {
+            "status": status,
+            "missing_columns": F.array_join(missing, ","),
+            "header_fields": F.size(names),
+        }
+    ).drop("header")
 
 
-def rejected_files(lines: DataFrame, schema: StructType) -> DataFrame:
-    """The files that `parse_lines` skips, with `status`, `missing_columns` and `line_count`."""
-    sizes = lines.groupBy("source_file").agg(row_count("line_count"))
-    assessed = _assess(sizes.join(_header_lines(lines), "source_file", "left"), schema)
-    return assessed.where("status <> 'ok'").drop("header_fields")
+def check_headers(lines: DataFrame, schema: StructType) -> DataFrame:
+    """One row per file, with the columns of `assess_headers` and its number of `data_lines`."""
+    sizes = lines.groupBy("source_file").agg(F.expr(f"count_if({_IS_DATA_LINE}) AS data_lines"))
+    return assess_headers(sizes.join(_header_lines(lines), "source_file", "left"), schema)
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -84,26 +98,8 @@ def _header_lines(lines: DataFrame) -> DataFrame:
     return lines.where("line_no = 1").selectExpr("source_file", "line_text AS header")
 
 
-def _assess(headers: DataFrame, schema: StructType) -> DataFrame:
-    required = F.lit(schema.names)
-    names = F.transform(F.expr("""split(replace(nvl(header, ''), '"', ''), ',')"""), folded)
-    missing = F.array_except(required, names)
-    status = (
-        F.when(F.size(missing) > 0, "missing_columns")
-        .when(F.slice(names, 1, len(schema)) != required, "wrong_order")
-        .otherwise("ok")
-    )
-    return headers.withColumns(
-        {
-            "status": status,
-            "missing_columns": F.array_join(missing, ","),
-            "header_fields": F.size(names),
-        }
-    ).drop("header")
-
-
 def _accepted_lines(lines: DataFrame, schema: StructType) -> DataFrame:
-    sound = _assess(_header_lines(lines), schema).where("status = 'ok'")
+    sound = assess_headers(_header_lines(lines), schema).where("status = 'ok'")
     accepted = checkpointed(sound.select("source_file", "header_fields"))
     return lookup_join(lines.where(_IS_DATA_LINE), accepted, ["source_file"], "inner")
 
@@ -113,4 +109,4 @@ def _parse(schema: StructType) -> Column:
     declared_fields = F.regexp_extract("line_text", f"^{_FIELD}(?:,{_FIELD}){{0,{len(schema)}}}", 0)
     overlong = F.octet_length("line_text") >= _PARSER_MAX_FIELDS
     text = F.when(overlong, declared_fields).otherwise(F.col("line_text"))
-    return F.from_csv(text, schema.simpleString(), {"escape": '"', "mode": "PERMISSIVE"})
+    return F.from_csv(text, schema.simpleString(), CSV_DIALECT)

@@ -49,10 +49,8 @@ def best_reports(
     aggregates = aggregates or {}
     wanted = CLEAN_IMPRESSIONS.names if columns is None else list(dict.fromkeys([*keys, *columns]))
     last = max((place for place, name in enumerate(TIE_BREAK) if name in wanted), default=0)
-    ties = ", ".join(f"{name} IS NULL AS _no_{name}, {name}" for name in TIE_BREAK[: last + 1])
     winners = (
-        reports.withColumn("_score", quality_score())
-        .withColumn("_report", F.expr(f"struct(-_score AS _score, {ties})"))
+        reports.withColumn("_report", _standing(TIE_BREAK[: last + 1]))
         .groupBy(*keys)
         .agg(
             F.expr("min(_report) AS _report"),
@@ -65,8 +63,13 @@ def best_reports(
     return unpacked.selectExpr(*wanted, *aggregates)
 
 
+def outranks(one: str, other: str) -> Column:
+    """Whether the cleaned report in one struct column is strictly better than that in another."""
+    return _standing(TIE_BREAK, f"{one}.") < _standing(TIE_BREAK, f"{other}.")
+
+
 def rank_reports(reports: DataFrame, keys: Sequence[str] = ACROSS_DATES) -> DataFrame:
-    """Every cleaned report with its `_quality_score` and its `_dedup_rank`; rank 1 is the winner."""
+    """Every cleaned report with its `_quality_score` and `_dedup_rank`; rank 1 is the winner."""
     order = [F.desc("_quality_score"), *map(F.asc_nulls_last, TIE_BREAK)]
     scored = reports.withColumn("_quality_score", quality_score())
     return number_rows(scored, keys, order, "_dedup_rank")
@@ -75,3 +78,13 @@ def rank_reports(reports: DataFrame, keys: Sequence[str] = ACROSS_DATES) -> Data
 def repeated_keys(rows: DataFrame, keys: Sequence[str], count_name: str) -> DataFrame:
     """The keys that occur more than once, with their number of rows. Null is a value."""
     return rows.groupBy(*keys).agg(row_count(count_name)).where(f"{count_name} > 1")
+
+
+def _standing(tie_break: Sequence[str], prefix: str = "") -> Column:
+    """A struct of the `tie_break` columns that sorts the better of two reports first."""
+    nulls_last = [
+        F.expr(field)
+        for name in tie_break
+        for field in (f"{prefix}{name} IS NULL AS _no_{name}", f"{prefix}{name} AS {name}")
+    ]
+    return F.struct((-quality_score(prefix)).alias("_score"), *nulls_last)

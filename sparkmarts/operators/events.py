@@ -8,14 +8,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from sparkmarts.functions.aggregates import row_count, tag_counts
-from sparkmarts.operators.dedup import ACROSS_DATES, best_reports, repeated_keys
+from sparkmarts.operators.dedup import best_reports, repeated_keys
 from sparkmarts.operators.skew import salted_join
-from sparkmarts.schemas import EVENT_TAGS
+from sparkmarts.schemas import EVENT_COUNTS
 
 
-def attach_events(events: DataFrame, survivors: DataFrame) -> DataFrame:
-    """The events of deduplicated impressions, each with its impression's `reg_date`."""
-    return salted_join(events, survivors.select("uid", "reg_date"), ["uid"], "inner")
+def attach_events(
+    events: DataFrame, survivors: DataFrame, columns: Sequence[str] = ()
+) -> DataFrame:
+    """The events of deduplicated impressions, with their impression's `reg_date` and `columns`."""
+    return salted_join(events, survivors.select("uid", "reg_date", *columns), ["uid"], "inner")
 
 
 def orphan_events(events: DataFrame, known_uids: DataFrame) -> DataFrame:
@@ -29,22 +31,21 @@ def repeated_attached_pairs(events: DataFrame, known_uids: DataFrame) -> DataFra
     return pairs.join(known_uids.select("uid"), "uid", "left_semi")
 
 
-def with_event_counts(
-    survivors: DataFrame, events: DataFrame, keys: Sequence[str] = ACROSS_DATES
-) -> DataFrame:
+def with_event_counts(survivors: DataFrame, events: DataFrame, how: str = "left") -> DataFrame:
     """Add to deduplicated impressions a count for each mart tag, and `event_count` of any tag.
 
-    Events are counted per key first, so neither side of the join has a hot key, and both are
-    already partitioned by it.
+    Events are counted per uid first, so neither side of the join has a hot key, and both are
+    already partitioned by it. A 'full' join also gives a row to each uid that has only events.
     """
-    counts = events.groupBy(*keys).agg(*tag_counts(), row_count("event_count"))
-    zero_filled = [f"nvl({name}, 0L) AS {name}" for name in (*EVENT_TAGS, "event_count")]
-    return survivors.join(counts, list(keys), "left").selectExpr(*survivors.columns, *zero_filled)
+    identified = events.where("uid IS NOT NULL")
+    counts = identified.groupBy("uid").agg(*tag_counts(), row_count("event_count"))
+    zero_filled = [f"nvl({name}, 0L) AS {name}" for name in EVENT_COUNTS.names]
+    return survivors.join(counts, "uid", how).selectExpr(*survivors.columns, *zero_filled)
 
 
 def impression_facts(
     reports: DataFrame, events: DataFrame, columns: Sequence[str] | None = None
 ) -> DataFrame:
-    """One row per non-null uid: its best cleaned report, or just `columns` of it, and tag counts."""
+    """One row per non-null uid: its best cleaned report, or `columns` of it, and tag counts."""
     survivors = best_reports(reports.where("uid IS NOT NULL"), columns)
     return with_event_counts(survivors, events).drop("event_count")

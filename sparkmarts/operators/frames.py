@@ -34,7 +34,7 @@ def unpivot_dimensions(
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An inner, left, semi or anti equi-join in which null equals null."""
+    """An equi-join in which null equals null. The key columns of the result are those of `left`."""
     renamed = {key: f"_right_{key}" for key in keys}
     same_key = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())

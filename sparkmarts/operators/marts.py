@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
 from sparkmarts.functions.aggregates import sums
-from sparkmarts.operators.frames import stack_labelled, unpivot_dimensions
+from sparkmarts.operators.frames import stack_labelled, union_all, unpivot_dimensions
 from sparkmarts.schemas import (
     BIGINT,
     CLEAN_IMPRESSIONS,
@@ -31,6 +31,10 @@ STANDARD_DIMENSIONS = ("mm_dma", "site_id", "hardware")
 STACKED_KEY = ("mart", "reg_date", "dim_value")
 STACKED_COLUMNS = (*STACKED_KEY, *COUNT_COLUMNS)
 
+_MEASURES = (*COUNT_COLUMNS, "event_count", "survivor_count")
+_COUNTS_OF_SURVIVOR = ("bigint(uid IS NOT NULL) AS impression_count", "1L AS survivor_count")
+_COUNTS_OF_EVENT = ("1L AS event_count", *(f"bigint(tag = '{tag}') AS {tag}" for tag in EVENT_TAGS))
+
 
 def marts_by(*dimensions: str) -> dict[str, str]:
     """Definitions of one mart per dimension, under the customary names."""
@@ -63,13 +67,18 @@ def group_facts(facts: DataFrame, definitions: MartDefinitions = STANDARD_MARTS)
     Besides the mart counts, a group has `event_count` (events of any tag) and `survivor_count`
     (its rows; `impression_count` leaves out the one with a null uid).
     """
-    check_definitions(definitions)
-    counted = facts.selectExpr(
-        "*", "bigint(uid IS NOT NULL) AS impression_count", "1L AS survivor_count"
-    )
-    measures = [*COUNT_COLUMNS, "event_count", "survivor_count"]
-    stacked = unpivot_dimensions(counted, definitions, "mart", ["reg_date", *measures])
-    return stacked.groupBy(*STACKED_KEY).agg(*sums(measures))
+    return _group(facts.selectExpr("*", *_COUNTS_OF_SURVIVOR), definitions)
+
+
+def group_silver(
+    survivors: DataFrame, events: DataFrame, definitions: MartDefinitions = STANDARD_MARTS
+) -> DataFrame:
+    """`group_facts` without a join, for events that have their impression's date and dimensions."""
+    counted = [
+        survivors.selectExpr("*", *_COUNTS_OF_SURVIVOR),
+        events.selectExpr("*", *_COUNTS_OF_EVENT),
+    ]
+    return _group(union_all(counted), definitions).fillna(0, _MEASURES)
 
 
 def complete_marts(facts: DataFrame, definitions: MartDefinitions = STANDARD_MARTS) -> DataFrame:
@@ -82,7 +91,9 @@ def classic_marts(facts: DataFrame, definitions: MartDefinitions = STANDARD_MART
     return apply_classic_rules(group_facts(facts, definitions), definitions)
 
 
-def apply_classic_rules(groups: DataFrame, definitions: MartDefinitions) -> DataFrame:
+def apply_classic_rules(
+    groups: DataFrame, definitions: MartDefinitions = STANDARD_MARTS
+) -> DataFrame:
     """Treat missing keys in the rows of `group_facts` as consumers of the daily job expect.
 
     A group without a date or without a dimension value shows its impressions but no events.
@@ -130,3 +141,9 @@ def stack_marts(marts: Mapping[str, DataFrame], definitions: MartDefinitions) ->
         for name, rows in marts.items()
     }
     return stack_labelled(as_text, "mart")
+
+
+def _group(counted: DataFrame, definitions: MartDefinitions) -> DataFrame:
+    check_definitions(definitions)
+    stacked = unpivot_dimensions(counted, definitions, "mart", ["reg_date", *_MEASURES])
+    return stacked.groupBy(*STACKED_KEY).agg(*sums(_MEASURES))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sparkmarts.functions.aggregates import row_count
 from sparkmarts.functions.completeness import is_filled
 from sparkmarts.operators.skew import lookup_join
-from sparkmarts.sources.scratch import checkpointed
+from sparkmarts.runtime.scratch import checkpointed
 
 # Mirrors and resellers put a real impression on a few sites at most.
 MAX_SITES_PER_UID = 5

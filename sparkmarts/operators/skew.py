@@ -12,12 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkmarts.operators.frames import join_null_safe
-from sparkmarts.sources.scratch import checkpointed
-
-HOT_KEY_ROWS_SETTING = "sparkmarts.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 50_000
-BROADCAST_BYTES_SETTING = "sparkmarts.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
+from sparkmarts.runtime.scratch import checkpointed
+from sparkmarts.runtime.settings import broadcast_bytes, hot_key_rows, shuffle_partitions
 
 # A key that isn't among this many largest holds at most a ten-thousandth of the rows.
 _MAX_HOT_KEYS = 10_000
@@ -31,7 +27,7 @@ def hot_key_condition(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     Keys are sized from a thin probe and recognised by their hash. Mistaking one key for another
     only changes the path that its rows take.
     """
-    hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    hot_rows = hot_key_rows(rows.sparkSession)
     hits = min(_PROBE_HITS, hot_rows)
     key_hash = f"xxhash64({', '.join(keys)})"
     probe = rows.select(*keys).sample(hits / hot_rows, seed=0).selectExpr(f"{key_hash} AS hash")
@@ -53,7 +49,7 @@ def salted_join(many: DataFrame, few: DataFrame, keys: Sequence[str], how: str)
     is_hot = hot_key_condition(many, keys)
     if is_hot is None:
         return many.join(few, list(keys), how)
-    salts = int(many.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = shuffle_partitions(many.sparkSession)
     own_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     spread = many.withColumn("_salt", own_salt)
@@ -62,7 +58,7 @@ def salted_join(many: DataFrame, few: DataFrame, keys: Sequence[str], how: str)
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure whether `rows`, which should be stored or checkpointed, may be broadcast."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    limit = broadcast_bytes(rows.sparkSession)
     row_bytes = f"octet_length(string(struct(*))) + {8 * (len(rows.columns) + 1)}"
     return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= limit
 
@@ -88,6 +84,19 @@ def rows_with_keys(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) ->
     return join_null_safe(stored, broadcast_if_small(wanted), keys, "left_semi")
 
 
+def expand_counts(counted: DataFrame, count: str, tasks: int, cluster_by: str) -> DataFrame:
+    """Repeat each row as often as its positive `count` says, spread evenly over `tasks` tasks.
+
+    Large counts are cut into pieces, and only the pieces are shuffled. A task gets as few
+    different values of `cluster_by` as possible.
+    """
+    piece = hot_key_rows(counted.sparkSession)
+    pieces = counted.selectExpr("*", f"explode(sequence(0, {count} - 1, {piece})) AS _start")
+    spread = pieces.repartitionByRange(tasks, cluster_by, F.xxhash64(*pieces.columns))
+    copies = F.expr(f"explode(sequence(1, least({count} - _start, {piece})))")
+    return spread.withColumn("_copy", copies).drop(count, "_start", "_copy")
+
+
 def number_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str
 ) -> DataFrame:

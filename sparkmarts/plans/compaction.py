@@ -9,19 +9,16 @@ from sparkmarts.functions.aggregates import row_count, sums
 from sparkmarts.operators.cleaning import clean_impressions
 from sparkmarts.operators.frames import join_null_safe, stack_labelled
 from sparkmarts.schemas import CLEAN_IMPRESSIONS, IMPRESSIONS, STRING, schema_of
-from sparkmarts.sources.tables import Table
-
-# About 100 MB of Parquet.
-ROWS_PER_FILE = 2_000_000
+from sparkmarts.sources.tables import ROWS_PER_FILE, Table
 
 
 def compact_by_date(
     spark: SparkSession,
     origins: Mapping[str, DataFrame],
-    path: str,
+    folder: str,
     rows_per_file: int = ROWS_PER_FILE,
 ) -> Table:
-    """Replace the table at `path` with all raw impressions of `origins`, cleaned, by `reg_date`.
+    """Store all raw impressions of `origins`, cleaned, as `impressions_by_date` in `folder`.
 
     Each row keeps the name of its `origin`. A date gets as many files as its size calls for: a
     small one has a single file, and a large one is written by many tasks.
@@ -34,7 +31,8 @@ def compact_by_date(
     # Bounded: one row per calendar date.
     placed = join_null_safe(reports, F.broadcast(files), ["reg_date"], "inner")
     by_file = placed.withColumn("file_no", file_no).repartition("reg_date", "file_no")
-    table = Table(spark, path, schema_of(CLEAN_IMPRESSIONS, origin=STRING), "reg_date")
+    schema = schema_of(CLEAN_IMPRESSIONS, origin=STRING)
+    table = Table(spark, f"{folder}/impressions_by_date", schema, "reg_date")
     table.overwrite(by_file, rebalance=False)
     return table
 

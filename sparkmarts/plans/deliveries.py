@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from sparkmarts.functions.aggregates import row_count
 from sparkmarts.operators.frames import stack_labelled
 from sparkmarts.operators.skew import lookup_join
-from sparkmarts.plans.parallel import run_together
+from sparkmarts.runtime.parallel import run_together
+from sparkmarts.runtime.scratch import checkpointed
 from sparkmarts.schemas import INT, LOADED_EVENTS, LOADED_IMPRESSIONS, STRING, TIMESTAMP, schema_of
-from sparkmarts.sources.scratch import checkpointed
 from sparkmarts.sources.tables import Table
 
 _FILE_KEY = ["input_name", "source_file"]
@@ -38,7 +38,7 @@ class DeliveryBronze:
         self._ledger = Table(spark, f"{folder}/ledger", schema_of(_FILES, load_no=INT), "load_no")
 
     def append(self, impressions: DataFrame, events: DataFrame) -> int | None:
-        """Store the files not loaded before. Returns the load's number, or None if there are none."""
+        """Store the files not loaded before. Returns the load's number; None if there are none."""
         offered = {"impressions": impressions, "events": events}
         loads = self._complete_loads()
         listed = stack_labelled({n: arrivals(feed) for n, feed in offered.items()}, "input_name")

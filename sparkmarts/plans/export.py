@@ -1,15 +1,14 @@
 """Exporting stored tables as CSV."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from sparkmarts.plans.parallel import run_together
 from sparkmarts.plans.warehouse import MartTables
+from sparkmarts.runtime.parallel import run_together
 from sparkmarts.schemas import EVENT_TAGS
 from sparkmarts.sources.tables import Table
 
@@ -31,11 +30,11 @@ _CSV_FORMAT = {
 }
 
 
-def export_table(table: Table, target: str) -> bool:
-    """Replace the folder `target` with a CSV export of a whole table; False if there is none.
+def export_table(table: Table, folder: str) -> bool:
+    """Export a whole table as `<name>.csv` in `folder`, in place of an earlier export.
 
     The rows of a partitioned table follow its partition column, null first, across the files
-    in name order.
+    in name order. Returns False, and says so in the log, if the table doesn't exist.
     """
     if not _exportable(table):
         return False
@@ -48,40 +47,40 @@ def export_table(table: Table, target: str) -> bool:
             .sortWithinPartitions(table.partition_by)
             .drop("_origin")
         )
-    _write_csv(rows, target)
+    _write_csv(rows, table, folder)
     return True
 
 
 def export_preview(
-    table: Table, target: str, order: Sequence[str] = (), limit: int = PREVIEW_ROWS
+    table: Table, folder: str, order: Sequence[str] = (), limit: int = PREVIEW_ROWS
 ) -> bool:
-    """Export the first rows of a table by `order`, or any rows, as one CSV file in `target`."""
+    """Like `export_table`, but one file with the first rows by `order`, or with any rows."""
     if not _exportable(table):
         return False
     rows = table.read().orderBy(*order) if order else table.read()
-    _write_csv(rows.limit(limit), target)
+    _write_csv(rows.limit(limit), table, folder)
     return True
 
 
-def export_tables(spark: SparkSession, tables: dict[str, Table], folder: str) -> None:
-    """Export each table that exists to a folder of its name."""
-    exports = [partial(export_table, table, f"{folder}/{name}") for name, table in tables.items()]
-    run_together(spark, exports)
+def export_tables(spark: SparkSession, tables: Iterable[Table], folder: str) -> None:
+    """Export each of the tables that exist, side by side."""
+    run_together(spark, [partial(export_table, table, folder) for table in tables])
 
 
 def export_mart_previews(marts: MartTables, folder: str, limit: int = PREVIEW_ROWS) -> None:
-    """Export the first rows of each stored mart, by date and dimension, to a folder of its name."""
+    """Export the first rows of each stored mart, by date and dimension."""
 
     def export(name: str) -> None:
         order = ["reg_date", marts.definitions[name], *EVENT_TAGS]
-        export_preview(marts.tables[name], f"{folder}/{name}", order, limit)
+        export_preview(marts.tables[name], folder, order, limit)
 
     run_together(marts.spark, [partial(export, name) for name in marts.tables])
 
 
-def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read an export back. Empty text has become null; all other values are unchanged."""
-    return spark.read.options(**_CSV_FORMAT, multiLine="true").schema(schema).csv(path)
+def read_export(table: Table, folder: str) -> DataFrame:
+    """Read a table's export back. Empty text has become null; all other values are unchanged."""
+    reader = table.spark.read.options(**_CSV_FORMAT, multiLine="true").schema(table.schema)
+    return reader.csv(_target(table, folder))
 
 
 def _exportable(table: Table) -> bool:
@@ -91,6 +90,12 @@ def _exportable(table: Table) -> bool:
     return True
 
 
-def _write_csv(rows: DataFrame, target: str) -> None:
+def _target(table: Table, folder: str) -> str:
+    # The suffix keeps an export from ever taking the place of a stored table.
+    return f"{folder}/{table.name}.csv"
+
+
+def _write_csv(rows: DataFrame, table: Table, folder: str) -> None:
+    target = _target(table, folder)
     rows.write.mode("overwrite").options(**_CSV_FORMAT).csv(target)
     log.info("Wrote the export %s", target)

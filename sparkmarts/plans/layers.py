@@ -1,88 +1,92 @@
-"""From bronze to silver, the marts, the quality tables and the run metrics."""
+"""From bronze to silver, the marts, the quality tables and the run metrics.
 
-from functools import cached_property, partial
-from typing import NamedTuple
+However many dates a scope has, its reports are cleaned and ranked once, and its events are joined
+to the survivors once. Every table is derived from these two results.
+"""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmarts.operators.cleaning import clean_events
 from sparkmarts.operators.dedup import rank_reports, repeated_keys
-from sparkmarts.operators.events import attach_events, orphan_events, with_event_counts
+from sparkmarts.operators.events import attach_events
 from sparkmarts.operators.frames import repeat_for
-from sparkmarts.operators.marts import classic_marts
+from sparkmarts.operators.marts import STANDARD_DIMENSIONS, apply_classic_rules, group_silver
+from sparkmarts.operators.skew import expand_counts
 from sparkmarts.plans import metrics
-from sparkmarts.plans.parallel import run_together
+from sparkmarts.plans.audit import InputAudit, audit_bronze
 from sparkmarts.plans.scope import Scope
 from sparkmarts.plans.warehouse import Warehouse
+from sparkmarts.runtime.parallel import run_together
+from sparkmarts.runtime.scratch import checkpointed
 from sparkmarts.schemas import EVENTS, IMPRESSIONS
-from sparkmarts.sources.scratch import checkpointed
-
-
-class _InputAudit(NamedTuple):
-    """Findings about the whole input. They are the same for every process date."""
-
-    orphans: DataFrame
-    metrics: DataFrame
+from sparkmarts.sources.tables import ROWS_PER_FILE
 
 
+@dataclass(frozen=True)
 class LayerBuilder:
-    """Writes all tables above the bronze of a warehouse, for one scope after another."""
+    """Writes one scope of all tables above the bronze of a warehouse."""
 
-    def __init__(self, warehouse: Warehouse):
-        self._warehouse = warehouse
-        self._impressions = warehouse.bronze["impressions"].read().selectExpr(*IMPRESSIONS.names)
-        self._events = clean_events(warehouse.bronze["events"].read().selectExpr(*EVENTS.names))
+    warehouse: Warehouse
+    scope: Scope
 
-    def build(self, scope: Scope) -> None:
+    def build(self) -> None:
         """Replace the scope in every table. The metrics come last, and count what was stored."""
-        steps = [partial(self._deduplicate, scope), partial(self._store_orphans, scope)]
-        run_together(self._warehouse.spark, steps)
-        sizes = metrics.stored_sizes(self._warehouse, scope)
-        self._store("run_metrics", metrics.run_metrics(sizes, self._audit.metrics, scope), scope)
-
-    def _deduplicate(self, scope: Scope) -> None:
-        """Clean and rank the reports once, however many dates the scope has."""
-        reports = scope.clean_reports(self._impressions)
-        ranked = checkpointed(rank_reports(reports, scope.dedup_keys))
-        steps = [
-            partial(self._store_survivors, ranked.where("_dedup_rank = 1"), scope),
-            partial(self._store_losers, ranked.where("_dedup_rank > 1"), scope),
-        ]
-        run_together(self._warehouse.spark, steps)
-
-    def _store_survivors(self, survivors: DataFrame, scope: Scope) -> None:
-        survivors = self._store("impressions_clean", survivors, scope)
-        events = self._store("events_clean", attach_events(self._events, survivors), scope)
+        audit, _ = self._together(self._store_orphans, self._deduplicate)
+        sizes = metrics.stored_sizes(self.warehouse, self.scope)
+        self._store("run_metrics", metrics.run_metrics(sizes, audit.metrics, self.scope))
+
+    def _deduplicate(self) -> None:
+        raw = self.warehouse.bronze["impressions"].read().selectExpr(*IMPRESSIONS.names)
+        ranked = checkpointed(rank_reports(self.scope.clean_reports(raw), self.scope.dedup_keys))
+        self._together(
+            partial(self._store_survivors, ranked.where("_dedup_rank = 1")),
+            partial(self._store_losers, ranked.where("_dedup_rank > 1")),
+        )
+
+    def _store_survivors(self, survivors: DataFrame) -> None:
+        self._store("impressions_clean", survivors)
+        survivors = self._stored("impressions_clean")
+        raw = self.warehouse.bronze["events"].read().selectExpr(*EVENTS.names)
+        events = checkpointed(attach_events(clean_events(raw), survivors, STANDARD_DIMENSIONS))
         pairs = repeated_keys(events, ["reg_date", "uid", "tag"], "event_count")
-        marts = classic_marts(with_event_counts(survivors, events, scope.dedup_keys))
-        steps = [
-            partial(self._warehouse.gold.write, marts, scope.dates),
-            partial(self._store, "duplicate_event_pairs", pairs, scope),
-        ]
-        run_together(self._warehouse.spark, steps)
-
-    def _store_losers(self, losers: DataFrame, scope: Scope) -> None:
-        losers = self._store("deduplicated_impression_rows", losers, scope)
+        marts = apply_classic_rules(group_silver(survivors, events))
+        self._together(
+            partial(self.warehouse.gold.write, marts, self.scope.dates),
+            partial(self._store, "events_clean", events),
+            partial(self._store, "duplicate_event_pairs", pairs),
+        )
+
+    def _store_losers(self, losers: DataFrame) -> None:
+        self._store("deduplicated_impression_rows", losers)
+        uids = self._stored("deduplicated_impression_rows").groupBy("process_date", "uid")
         last_rank = F.max("_dedup_rank").alias("impression_count")
-        uids = losers.groupBy("process_date", "uid").agg(last_rank)
-        self._store("duplicate_impression_uids", uids, scope)
+        self._store("duplicate_impression_uids", uids.agg(last_rank))
 
-    def _store_orphans(self, scope: Scope) -> None:
+    def _store_orphans(self) -> InputAudit:
         """Orphans have no date, so every process date stores all of them."""
-        copies = repeat_for(self._audit.orphans, "process_date", scope.labels)
-        self._warehouse.quality["orphan_events"].replace(copies, scope.labels, rebalance=False)
-
-    def _store(self, name: str, rows: DataFrame, scope: Scope) -> DataFrame:
-        """Replace the scope in a table, and return it as stored for later steps to start from."""
-        table = self._warehouse.run_tables[name]
-        partitions = scope.partitions_of(table)
-        table.replace(scope.labelled(rows), partitions)
-        return table.read(partitions)
-
-    @cached_property
-    def _audit(self) -> _InputAudit:
-        uids = checkpointed(metrics.reports_per_uid(self._impressions))
-        # Sized into files once, so that the copies for each date need no shuffle.
-        orphans = checkpointed(orphan_events(self._events, uids).hint("rebalance"))
-        return _InputAudit(orphans, checkpointed(metrics.input_metrics(uids, self._events)))
+        audit, labels = audit_bronze(self.warehouse), self.scope.labels
+        tasks = audit.metrics["total_orphan_events"] * len(labels) // ROWS_PER_FILE + 1
+        counted = repeat_for(audit.orphans, "process_date", labels)
+        orphans = expand_counts(counted, "copies", tasks, cluster_by="process_date")
+        self.warehouse.quality["orphan_events"].replace(orphans, labels, rebalance=False)
+        return audit
+
+    def _store(self, name: str, rows: DataFrame) -> None:
+        table = self.warehouse.run_tables[name]
+        partitions = self.scope.partitions_of(table)
+        # Rows that all go to one partition need no shuffle to be gathered into few files.
+        several = partitions is None or len(partitions) > 1
+        table.replace(self.scope.labelled(rows), partitions, rebalance=several)
+
+    def _stored(self, name: str) -> DataFrame:
+        """The scope as stored in a table, so that later steps read only the columns they need."""
+        table = self.warehouse.run_tables[name]
+        return table.read(self.scope.partitions_of(table))
+
+    def _together(self, *steps: Callable[[], object]) -> list:
+        return run_together(self.warehouse.spark, steps)

@@ -1,28 +1,22 @@
 """Marts that follow deliveries of new, late and corrected impressions and events."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmarts.operators.dedup import ACROSS_DATES, best_reports
-from sparkmarts.operators.frames import union_all
+from sparkmarts.operators.dedup import ACROSS_DATES, best_reports, outranks
+from sparkmarts.operators.events import with_event_counts
 from sparkmarts.operators.marts import STANDARD_MARTS, MartDefinitions, complete_marts
 from sparkmarts.plans.merges import upsert
 from sparkmarts.plans.warehouse import MartTables
-from sparkmarts.schemas import (
-    BIGINT,
-    BOOLEAN,
-    CLEAN_IMPRESSIONS,
-    EVENT_TAGS,
-    STRING,
-    TAG_COUNTS,
-    schema_of,
-)
+from sparkmarts.schemas import CLEAN_IMPRESSIONS, EVENT_COUNTS, STRING, schema_of
 from sparkmarts.sources import files
 from sparkmarts.sources.tables import Partition, Table
 
 # The partition of the uids that have events but no impression yet.
 _WAITING = "waiting"
-_FACTS = schema_of(CLEAN_IMPRESSIONS, TAG_COUNTS, event_count=BIGINT, shown=BOOLEAN, day=STRING)
+# Every cleaned report has a hardware, if only 'unknown'.
+_DAY = f"if(hardware IS NULL, '{_WAITING}', string(reg_date)) AS day"
+_FACTS = schema_of(CLEAN_IMPRESSIONS, EVENT_COUNTS, day=STRING)
 
 
 class LiveMarts:
@@ -50,10 +44,8 @@ class LiveMarts:
         receipt = f"{self._receipts}/{delivery}.json"
         if files.read_note(self.spark, receipt) is not None:
             return []
-        tags = [f"bigint(tag <=> '{tag}') AS {tag}" for tag in EVENT_TAGS]
-        counted = events.where("uid IS NOT NULL").selectExpr("uid", *tags, "1L AS event_count")
-        shown = reports.selectExpr(*CLEAN_IMPRESSIONS.names, "true AS shown")
-        merge = upsert(self._facts, union_all([shown, counted]), ACROSS_DATES, _combine, delivery)
+        facts = with_event_counts(best_reports(reports), events, "full").selectExpr("*", _DAY)
+        merge = upsert(self._facts, facts, ACROSS_DATES, _merged_fact(), delivery)
         dates = [day for day in merge.partitions if day != _WAITING]
         if dates:
             self.marts.write(complete_marts(self._facts.read(dates), self.marts.definitions), dates)
@@ -61,8 +53,12 @@ class LiveMarts:
         return dates
 
 
-def _combine(rows: DataFrame) -> DataFrame:
+def _merged_fact() -> Column:
+    def with_all_events(side: str) -> Column:
+        report = [f"{side}.{name}" for name in CLEAN_IMPRESSIONS.names]
+        counts = [F.expr(f"stored.{n} + incoming.{n} AS {n}") for n in EVENT_COUNTS.names]
+        return F.struct(*report, *counts, f"{side}.day")
+
     # A row that only carries events has no report columns, so it loses against any real report.
-    totals = {name: F.expr(f"nvl(sum({name}), 0L)") for name in (*EVENT_TAGS, "event_count")}
-    facts = best_reports(rows, aggregates={**totals, "shown": F.expr("nvl(any(shown), false)")})
-    return facts.withColumn("day", F.expr(f"if(shown, string(reg_date), '{_WAITING}')"))
+    better = outranks("incoming", "stored")
+    return F.when(better, with_all_events("incoming")).otherwise(with_all_events("stored"))

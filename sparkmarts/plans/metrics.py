@@ -1,16 +1,21 @@
 """The fifteen row counts that describe a run: six of the whole input, nine of each process date."""
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmarts.functions.aggregates import row_count
 from sparkmarts.operators.dedup import best_reports, repeated_keys
 from sparkmarts.operators.events import with_event_counts
-from sparkmarts.operators.frames import repeat_for, stack_labelled, union_all
+from sparkmarts.operators.frames import repeat_for, stack_labelled
 from sparkmarts.operators.marts import STANDARD_DIMENSIONS, STANDARD_MARTS, classic_marts
+from sparkmarts.plans.audit import input_metrics, repeats_and_orphans
 from sparkmarts.plans.scope import Scope
 from sparkmarts.plans.warehouse import Warehouse
-from sparkmarts.sources.scratch import checkpointed
+from sparkmarts.runtime.parallel import run_together
+from sparkmarts.runtime.scratch import checkpointed
 
 # Each table whose rows are counted per process date, and the name of that metric. Consumers look
 # metrics up by name, so the misspelt one stays as it is.
@@ -26,32 +31,6 @@ TABLE_METRICS = {
 # A date's events are by definition those that have an impression, so this one is always 0.
 DATE_ORPHANS_METRIC = "orphan_event_rows_for_process_date"
 
-# The metrics of the whole input, over one row per uid of either input.
-_INPUT_METRICS = {
-    "impressions_input_rows": "sum(reports)",
-    "events_input_rows": "sum(events)",
-    "total_duplicated_impression_uids": "count_if(reports > 1)",
-    "total_deduplicated_impression_rows": "sum(reports - 1)",
-    "total_orphan_events": "sum(events) FILTER (WHERE reports IS NULL)",
-    "duplicated_event_pairs": "sum(repeated_tags)",
-}
-
-
-def reports_per_uid(raw_impressions: DataFrame) -> DataFrame:
-    """Each impression uid, null being one, with its number of `reports`."""
-    return raw_impressions.groupBy("uid").agg(row_count("reports"))
-
-
-def input_metrics(uids: DataFrame, events: DataFrame) -> DataFrame:
-    """From `reports_per_uid` and cleaned events: the `rows` of each whole-input `metric_name`."""
-    pairs = events.groupBy("uid", "tag").agg(row_count("copies"))
-    event_uids = pairs.groupBy("uid").agg(
-        F.expr("sum(copies) AS events"), F.expr("count_if(copies > 1) AS repeated_tags")
-    )
-    totals = [f"nvl({total}, 0L) AS {name}" for name, total in _INPUT_METRICS.items()]
-    wide = uids.join(event_uids, "uid", "full").selectExpr(*totals)
-    return wide.unpivot([], list(_INPUT_METRICS), "metric_name", "rows")
-
 
 def stored_sizes(warehouse: Warehouse, scope: Scope) -> DataFrame:
     """The `rows` that each `table_name` holds per `process_date`. No column has to be read."""
@@ -91,16 +70,16 @@ def expected_sizes(raw_impressions: DataFrame, events: DataFrame, scope: Scope)
     return mart_sizes.unionByName(per_date.unpivot("process_date", None, "table_name", "rows"))
 
 
-def run_metrics(sizes: DataFrame, of_input: DataFrame, scope: Scope) -> DataFrame:
-    """`process_date`, `metric_name` and `metric_value` for every date in scope, even an empty one."""
+def run_metrics(sizes: DataFrame, of_input: Mapping[str, int], scope: Scope) -> DataFrame:
+    """`process_date`, `metric_name` and `metric_value` for each date in scope, even if empty."""
     of_tables = sizes.withColumnRenamed("table_name", "metric_name").replace(
         TABLE_METRICS, subset="metric_name"
     )
-    zero = sizes.sparkSession.sql("SELECT 0L AS rows")
-    zeros = repeat_for(zero, "metric_name", [*TABLE_METRICS.values(), DATE_ORPHANS_METRIC])
-    on_every_date = repeat_for(of_input.unionByName(zeros), "process_date", scope.labels)
+    zeros = dict.fromkeys([*TABLE_METRICS.values(), DATE_ORPHANS_METRIC], 0)
+    listed = ", ".join(f"('{name}', {rows}L)" for name, rows in {**zeros, **of_input}.items())
+    undated = sizes.sparkSession.sql(f"VALUES {listed} AS undated(metric_name, rows)")
     return (
-        union_all([on_every_date, of_tables])
+        of_tables.unionByName(repeat_for(undated, "process_date", scope.labels))
         .groupBy("process_date", "metric_name")
         .agg(F.expr("string(sum(rows)) AS metric_value"))
     )
@@ -108,5 +87,10 @@ def run_metrics(sizes: DataFrame, of_input: DataFrame, scope: Scope) -> DataFram
 
 def dry_run_metrics(raw_impressions: DataFrame, events: DataFrame, scope: Scope) -> DataFrame:
     """The metrics that a run over these inputs would store, without writing its tables."""
-    of_input = input_metrics(reports_per_uid(raw_impressions), events)
-    return run_metrics(expected_sizes(raw_impressions, events, scope), of_input, scope)
+    findings = repeats_and_orphans(raw_impressions, events)
+    steps = [
+        partial(expected_sizes, raw_impressions, events, scope),
+        partial(input_metrics, raw_impressions, events, findings),
+    ]
+    sizes, of_input = run_together(events.sparkSession, steps)
+    return run_metrics(sizes, of_input, scope)

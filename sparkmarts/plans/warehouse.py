@@ -14,7 +14,8 @@ from sparkmarts.operators.marts import (
     pick_mart,
     stack_marts,
 )
-from sparkmarts.plans.parallel import run_together
+from sparkmarts.runtime.parallel import run_together
+from sparkmarts.runtime.scratch import checkpointed
 from sparkmarts.schemas import (
     BIGINT,
     CLEAN_IMPRESSIONS,
@@ -26,7 +27,6 @@ from sparkmarts.schemas import (
     STRING,
     schema_of,
 )
-from sparkmarts.sources.scratch import checkpointed
 from sparkmarts.sources.tables import Partition, Table
 
 SILVER_SCHEMAS = {"impressions_clean": CLEAN_IMPRESSIONS, "events_clean": DATED_EVENTS}
@@ -42,9 +42,7 @@ QUALITY_SCHEMAS = {
     "run_metrics": schema_of(metric_name=STRING, metric_value=STRING),
 }
 
-REJECTED_FILES = schema_of(
-    source_file=STRING, status=STRING, missing_columns=STRING, line_count=BIGINT
-)
+REJECTED_FILES = schema_of(source_file=STRING, status=STRING, missing_columns=STRING)
 
 
 class MartTables:
@@ -106,5 +104,12 @@ class Warehouse:
         """The silver, gold and quality tables that a run writes, by name."""
         return {**self.silver, **self.gold.tables, **self.quality}
 
+    def table(self, name: str) -> Table:
+        """A table of any layer by name. Those of bronze are 'impressions' and 'events'."""
+        tables = {**self.bronze, **self.run_tables, "rejected_files": self.rejected_files}
+        if name not in tables:
+            raise ValueError(f"There is no table {name!r}; choose from {', '.join(tables)}")
+        return tables[name]
+
     def _table(self, name: str, schema: StructType, partition_by: str | None = None) -> Table:
         return Table(self.spark, f"{self.folder}/{name}", schema, partition_by)

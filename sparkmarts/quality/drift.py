@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sparkmarts.functions.aggregates import row_count
 from sparkmarts.operators.frames import unpivot_dimensions
 from sparkmarts.operators.marts import STANDARD_DIMENSIONS
-from sparkmarts.sources.scratch import checkpointed
+from sparkmarts.runtime.scratch import checkpointed
 
 _BASELINE_DAYS = 7
 
@@ -49,7 +49,8 @@ def volume_anomalies(survivors: DataFrame, factor: float = 3, margin: int = 10)
     One count must be at least `factor` times the other plus `margin`. A silent day counts as 0,
     but only dates that end eight days in a row with any traffic at all are assessed.
     """
-    daily = checkpointed(_countable(survivors).groupBy("site_id", "reg_date").agg(row_count("rows")))
+    site_days = _countable(survivors).groupBy("site_id", "reg_date")
+    daily = checkpointed(site_days.agg(row_count("rows")))
     traffic = _seen_from_later_days(daily.select("reg_date").distinct())
     # Bounded: one row per calendar date.
     assessed = F.broadcast(traffic.groupBy("reg_date").count().where(f"count > {_BASELINE_DAYS}"))

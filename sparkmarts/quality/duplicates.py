@@ -10,8 +10,8 @@ from sparkmarts.operators.dedup import best_reports
 from sparkmarts.operators.events import with_event_counts
 from sparkmarts.operators.frames import union_all
 from sparkmarts.operators.placeholders import flag_placeholders
+from sparkmarts.runtime.scratch import checkpointed
 from sparkmarts.schemas import CLEAN_IMPRESSIONS
-from sparkmarts.sources.scratch import checkpointed
 
 
 def duplicate_conflicts(reports: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmarts.functions.time import parse_report_time, utc_date
-from sparkmarts.plans.parallel import run_together
+from sparkmarts.runtime.parallel import run_together
 from sparkmarts.schemas import IMPRESSIONS, STRING, schema_of
 from sparkmarts.sources.tables import Table
 
@@ -43,5 +43,6 @@ def screen_impressions(
     # Faults are a sliver of every input file, and would otherwise make as many tiny files.
     faulty = screened.where("reason IS NOT NULL").hint("rebalance")
     sound = screened.where("reason IS NULL")
-    run_together(spark, [partial(accepted.overwrite, sound), partial(quarantined.overwrite, faulty)])
+    writes = [partial(accepted.overwrite, sound), partial(quarantined.overwrite, faulty)]
+    run_together(spark, writes)
     return Screening(accepted, quarantined)

@@ -1,7 +1,6 @@
 """Comparing the marts with the layers below them, and with their own earlier state."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from sparkmarts.functions.aggregates import row_count, sums
 from sparkmarts.operators.frames import repeat_for, union_all

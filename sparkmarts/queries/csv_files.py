@@ -8,8 +8,8 @@ from pyspark.sql.types import StructType
 from sparkmarts.operators.csv_lines import check_headers, damaged_lines, parse_lines
 from sparkmarts.operators.frames import stack_labelled
 from sparkmarts.queries.dataset import Dataset
+from sparkmarts.runtime.scratch import new_folder
 from sparkmarts.schemas import EVENTS, IMPRESSIONS
-from sparkmarts.sources.scratch import new_folder
 from sparkmarts.sources.tables import Table
 
 

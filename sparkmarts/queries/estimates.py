@@ -3,18 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkmarts.queries.dataset import Dataset
+from sparkmarts.runtime.scratch import new_folder
 from sparkmarts.sketches.delivery_lag import lag_percentiles
 from sparkmarts.sketches.distinct_uids import estimate_distinct_uids, store_daily_sketches
 from sparkmarts.sketches.heavy_keys import heavy_keys
 from sparkmarts.sketches.sampling import UidSample
 from sparkmarts.sketches.uid_filter import UidFilter
-from sparkmarts.sources.scratch import new_folder
 
 
 def approx_distinct_uids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's distinct impressions per day, week and overall, from stored daily sketches."""
     reports = Dataset(spark, data_dir).reports()
-    sketches = store_daily_sketches(reports, new_folder(spark, "uid_sketches"))
+    sketches = store_daily_sketches(reports, new_folder(spark, "sketches"))
     return estimate_distinct_uids(sketches.read())
 
 
@@ -31,7 +31,7 @@ def approx_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_orphan_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orphans per tag, found with a stored Bloom filter that never accuses a sound event."""
     data = Dataset(spark, data_dir)
-    known = UidFilter(spark, new_folder(spark, "uid_filter"))
+    known = UidFilter(spark, new_folder(spark, "sketches"))
     known.build(data.raw("impressions"))
     return known.orphans_by_tag(data.events())
 

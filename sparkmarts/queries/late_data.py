@@ -13,7 +13,7 @@ from sparkmarts.plans.scope import ALL_DATES_LABEL
 from sparkmarts.plans.warehouse import Warehouse
 from sparkmarts.quality import reconciliation
 from sparkmarts.queries.dataset import Dataset
-from sparkmarts.sources.scratch import new_folder
+from sparkmarts.runtime.scratch import new_folder
 
 
 def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from sparkmarts.operators.marts import (
 from sparkmarts.plans.warehouse import MartTables
 from sparkmarts.queries.dataset import Dataset
 from sparkmarts.reports import rollups
-from sparkmarts.sources.scratch import new_folder
+from sparkmarts.runtime.scratch import new_folder
 
 FURTHER_MARTS = marts_by("osname", "model", "fc_imp_chk", "utmtr")
 CUBE_DIMENSIONS = ("reg_date", "mm_dma", "hardware")

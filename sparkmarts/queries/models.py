@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sparkmarts.models import click_rates, clicks, forecast, hardware, invalid_traffic, segments
 from sparkmarts.operators.cleaning import HARDWARE_CLASSES
 from sparkmarts.queries.dataset import FIRST_DATE, Dataset
-from sparkmarts.sources.scratch import checkpointed, new_folder
+from sparkmarts.runtime.scratch import checkpointed, new_folder
 
 # Classifiers learn from the dates before this one.
 FIRST_SCORED_DATE = date(2021, 8, 5)
@@ -23,7 +23,7 @@ def click_model(spark: SparkSession, data_dir: str) -> DataFrame:
         facts.selectExpr("uid", "reg_date", "fclick > 0 AS clicked", *clicks.FEATURES)
     )
     is_earlier = F.col("reg_date") < FIRST_SCORED_DATE
-    folder = new_folder(spark, "click_model")
+    folder = new_folder(spark, "models")
     clicks.ClickModel.train(examples.where(is_earlier)).save(folder)
     scored = clicks.ClickModel.load(spark, folder).score(examples.where(~is_earlier))
     return scored.drop(*clicks.FEATURES)

@@ -5,16 +5,11 @@ from pyspark.sql import functions as F
 
 from sparkmarts.operators import events
 from sparkmarts.operators.dedup import rank_reports, repeated_keys
-from sparkmarts.operators.marts import (
-    STANDARD_DIMENSIONS,
-    STANDARD_MARTS,
-    apply_classic_rules,
-    group_facts,
-)
+from sparkmarts.operators.marts import STANDARD_DIMENSIONS, apply_classic_rules, group_facts
 from sparkmarts.plans.scope import ALL_DATES_LABEL
 from sparkmarts.quality import drift, duplicates, fields, orphans, quarantine, reconciliation
 from sparkmarts.queries.dataset import FIRST_DATE, LAST_DATE, Dataset
-from sparkmarts.sources.scratch import checkpointed, new_folder
+from sparkmarts.runtime.scratch import checkpointed, new_folder
 
 
 def duplicate_impression_uids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,8 +87,7 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts from cleaned rows through silver to each mart, and where they don't balance."""
     data = Dataset(spark, data_dir)
     groups = checkpointed(group_facts(data.counted_survivors("reg_date", *STANDARD_DIMENSIONS)))
-    marts = apply_classic_rules(groups, STANDARD_MARTS)
-    return reconciliation.reconcile_layers(data.reports(), groups, marts)
+    return reconciliation.reconcile_layers(data.reports(), groups, apply_classic_rules(groups))
 
 
 def daily_mix_drift(spark: SparkSession, data_dir: str) -> DataFrame:

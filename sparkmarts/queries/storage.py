@@ -11,14 +11,14 @@ from sparkmarts.operators.frames import stack_labelled, union_all
 from sparkmarts.operators.marts import STANDARD_DIMENSIONS, classic_marts, stack_marts
 from sparkmarts.operators.skew import lookup_join
 from sparkmarts.plans import export
-from sparkmarts.plans.bronze import land_input, load_bronze
+from sparkmarts.plans.bronze import load_bronze
 from sparkmarts.plans.compaction import compact_by_date, layout_by_date
 from sparkmarts.plans.deliveries import DeliveryBronze, arrivals
 from sparkmarts.plans.inspection import SAMPLE_ROWS, profile_columns
 from sparkmarts.plans.warehouse import MartTables, Warehouse
 from sparkmarts.queries.dataset import Dataset
+from sparkmarts.runtime.scratch import checkpointed, new_folder
 from sparkmarts.schemas import COUNT_COLUMNS, IMPRESSIONS
-from sparkmarts.sources.scratch import checkpointed, new_folder
 
 # The first of the delivery loads sees the files that have arrived by this time.
 FIRST_LOAD_TIME = datetime(2021, 8, 13, tzinfo=UTC)
@@ -49,7 +49,7 @@ def compact_impressions_by_date(spark: SparkSession, data_dir: str) -> DataFrame
     """Store extract and deliveries as one cleaned table by date; return its rows and files."""
     data = Dataset(spark, data_dir)
     origins = {"extract": data.raw("impressions"), "feed": data.raw("impression_feed")}
-    table = compact_by_date(spark, origins, new_folder(spark, "impressions_by_date"))
+    table = compact_by_date(spark, origins, new_folder(spark, "compacted"))
     return layout_by_date(table, list(origins))
 
 
@@ -58,37 +58,33 @@ def export_silver_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     silver = Warehouse(spark, new_folder(spark, "warehouse")).silver
     silver["impressions_clean"].overwrite(data.survivors())
-    silver["events_clean"].overwrite(attach_events(data.events(), silver["impressions_clean"].read()))
+    survivors = silver["impressions_clean"].read()
+    silver["events_clean"].overwrite(attach_events(data.events(), survivors))
     target = new_folder(spark, "export")
-    export.export_tables(spark, silver, target)
-    exported = {
-        name: export.read_export(spark, f"{target}/{name}", table.schema)
-        for name, table in silver.items()
-    }
+    export.export_tables(spark, silver.values(), target)
+    exported = {name: export.read_export(table, target) for name, table in silver.items()}
     return stack_labelled(exported, "table_name")
 
 
 def export_mart_previews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the marts, export the first rows of each as CSV, and read them back with their place."""
+    """Store the marts, export the first rows of each as CSV, and read them back in order."""
     marts = _stored_marts(Dataset(spark, data_dir))
     target = new_folder(spark, "previews")
     export.export_mart_previews(marts, target)
-    previews = {
-        name: export.read_export(spark, f"{target}/{name}", table.schema)
-        for name, table in marts.tables.items()
-    }
+    previews = {name: export.read_export(table, target) for name, table in marts.tables.items()}
     # A preview is a single short file, which one task reads from top to bottom.
-    rows = stack_marts(previews, marts.definitions).withColumn("id", F.monotonically_increasing_id())
-    row_no = F.row_number().over(Window.partitionBy("mart").orderBy("id"))
+    place = F.monotonically_increasing_id()
+    rows = stack_marts(previews, marts.definitions).withColumn("place", place)
+    row_no = F.row_number().over(Window.partitionBy("mart").orderBy("place"))
     return rows.select("mart", row_no.alias("row_no"), "reg_date", "dim_value", *COUNT_COLUMNS)
 
 
 def inspect_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the impressions, export a hundred rows to look at, and profile the stored table."""
+    """Land the inputs, export a hundred impressions to look at, and profile their table."""
     warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
-    land_input(warehouse, "impressions", Dataset(spark, data_dir).source("impressions"))
+    load_bronze(warehouse, *Dataset(spark, data_dir).extract())
     bronze = warehouse.bronze["impressions"]
-    export.export_preview(bronze, f"{warehouse.folder}/preview/impressions", limit=SAMPLE_ROWS)
+    export.export_preview(bronze, f"{warehouse.folder}/preview", limit=SAMPLE_ROWS)
     return profile_columns(bronze.read())
 
 

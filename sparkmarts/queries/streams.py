@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkmarts.queries.dataset import Dataset
-from sparkmarts.sources.scratch import checkpointed, new_folder
+from sparkmarts.runtime.scratch import checkpointed, new_folder
 from sparkmarts.streaming.events import EventCounts, EventDedup
 from sparkmarts.streaming.impressions import DeliveryMetrics, HourlyImpressions
 from sparkmarts.streaming.job import both_feeds

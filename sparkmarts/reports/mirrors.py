@@ -7,7 +7,7 @@ from sparkmarts.functions.completeness import is_filled
 from sparkmarts.operators.components import connected_components
 from sparkmarts.operators.placeholders import MAX_SITES_PER_UID, site_counts, uid_sites
 from sparkmarts.operators.skew import lookup_join
-from sparkmarts.sources.scratch import checkpointed
+from sparkmarts.runtime.scratch import checkpointed
 
 
 def site_groups(reports: DataFrame, max_sites: int = MAX_SITES_PER_UID) -> DataFrame:

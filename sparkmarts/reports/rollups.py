@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from sparkmarts.functions.aggregates import row_count, sums
 from sparkmarts.functions.text import names_where
 from sparkmarts.functions.time import utc_date, utc_hour_start, utc_hours_of, week_start
+from sparkmarts.runtime.scratch import checkpointed
 from sparkmarts.schemas import COUNT_COLUMNS, EVENT_TAGS
-from sparkmarts.sources.scratch import checkpointed
 
 
 def hourly_series(facts: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sparkmarts.functions.aggregates import click_counts, row_count, sums
 from sparkmarts.operators.skew import lookup_join
-from sparkmarts.sources.scratch import checkpointed
+from sparkmarts.runtime.scratch import checkpointed
 
 
 def rolling_week(facts: DataFrame) -> DataFrame:

@@ -56,3 +56,5 @@ LINES = schema_of(source_file=STRING, line_no=BIGINT, line_text=STRING)
 CLEAN_IMPRESSIONS = schema_of(IMPRESSIONS, reg_time_ts=TIMESTAMP, reg_date=DATE)
 DATED_EVENTS = schema_of(EVENTS, reg_date=DATE)
 TAG_COUNTS = schema_of(**dict.fromkeys(EVENT_TAGS, BIGINT))
+# `event_count` takes in the events of all other tags too.
+EVENT_COUNTS = schema_of(schema_of(event_count=BIGINT), TAG_COUNTS)

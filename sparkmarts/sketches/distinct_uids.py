@@ -15,12 +15,12 @@ SKETCHES = schema_of(site_id=STRING, reg_date=DATE, row_count=BIGINT, uids=Binar
 PRECISION = 13
 
 
-def store_daily_sketches(reports: DataFrame, path: str, precision: int = PRECISION) -> Table:
-    """Replace the table at `path` with a sketch of the uids of each site and date."""
+def store_daily_sketches(reports: DataFrame, folder: str, precision: int = PRECISION) -> Table:
+    """Store a sketch of the uids of each site and date as the table `uid_sketches` in `folder`."""
     dated = reports.where("uid IS NOT NULL AND reg_date IS NOT NULL")
     # The sketch ignores empty text, which is a uid like any other here; its hash is not ignored.
     uids = F.hll_sketch_agg(F.xxhash64("uid"), precision).alias("uids")
-    table = Table(reports.sparkSession, path, SKETCHES, "reg_date")
+    table = Table(reports.sparkSession, f"{folder}/uid_sketches", SKETCHES, "reg_date")
     table.overwrite(dated.groupBy("site_id", "reg_date").agg(row_count("row_count"), uids))
     return table
 

@@ -3,12 +3,11 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sparkmarts.functions.aggregates import click_counts
 from sparkmarts.operators.cleaning import clean_impressions
 from sparkmarts.operators.events import impression_facts
-from sparkmarts.plans.parallel import run_together
+from sparkmarts.runtime.parallel import run_together
 from sparkmarts.schemas import EVENTS, IMPRESSIONS
 from sparkmarts.sources.tables import Table
 

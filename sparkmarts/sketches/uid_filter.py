@@ -18,28 +18,29 @@ _UIDS_PER_BLOCK = 10
 
 
 class UidFilter:
-    """The filter stored at `path`. Once built, it screens any number of event deliveries."""
+    """The filter stored in a folder. Once built, it screens any number of event deliveries."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._blocks = Table(spark, path, schema_of(block=BIGINT, **dict.fromkeys(_WORDS, BIGINT)))
-        self._size_note = f"{path}/_block_count.json"
+    def __init__(self, spark: SparkSession, folder: str):
+        schema = schema_of(block=BIGINT, **dict.fromkeys(_WORDS, BIGINT))
+        self.blocks = Table(spark, f"{folder}/uid_filter", schema)
+        self._size_note = f"{self.blocks.path}/_block_count.json"
 
     def build(self, impressions: DataFrame) -> None:
         """Replace the filter with one of the uids of `impressions`, sized to their number."""
         uids = impressions.select("uid").where("uid IS NOT NULL")
         block_count = uids.agg(F.approx_count_distinct("uid")).first()[0] // _UIDS_PER_BLOCK + 1
         words = [F.expr(f"bit_or({_mask(place)}) AS {word}") for place, word in enumerate(_WORDS)]
-        self._blocks.overwrite(_hashed(uids, block_count).groupBy("block").agg(*words))
-        files.write_note(self._blocks.spark, self._size_note, block_count)
+        self.blocks.overwrite(_hashed(uids, block_count).groupBy("block").agg(*words))
+        files.write_note(self.blocks.spark, self._size_note, block_count)
 
     def orphans_by_tag(self, events: DataFrame) -> DataFrame:
         """Per tag of cleaned events: `event_count`, and `orphan_estimate` of certain orphans."""
-        block_count = files.read_note(self._blocks.spark, self._size_note)
+        block_count = files.read_note(self.blocks.spark, self._size_note)
         if block_count is None:
-            raise FileNotFoundError(f"No complete uid filter in {self._blocks.path}")
+            raise FileNotFoundError(f"No complete uid filter in {self.blocks.path}")
         # Counting first leaves a placeholder uid one row per tag to look up.
         pairs = events.groupBy("uid", "tag").agg(row_count("event_count"))
-        probed = _hashed(pairs, block_count).join(self._blocks.read(), "block", "left")
+        probed = _hashed(pairs, block_count).join(self.blocks.read(), "block", "left")
         bits_set = [f"({_mask(place)}) & ~{word} = 0" for place, word in enumerate(_WORDS)]
         maybe_known = " AND ".join(["uid IS NOT NULL", *bits_set])
         orphans = F.expr(f"sum(if({maybe_known}, 0, event_count)) AS orphan_estimate")

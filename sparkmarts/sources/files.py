@@ -31,6 +31,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def any_entry(spark: SparkSession, folder: str) -> str | None:
+    """The path of something directly inside an existing folder; None if it is empty."""
+    file_system, location = _locate(spark, folder)
+    entries = file_system.listStatusIterator(location)
+    return entries.next().getPath().toString() if entries.hasNext() else None
+
+
 def url_path(spark: SparkSession, path: str) -> str:
     """The absolute, percent-encoded path as it appears in the URLs of Spark's file metadata."""
     file_system, location = _locate(spark, path)

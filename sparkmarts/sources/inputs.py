@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sparkmarts.operators.csv_lines import parse_lines, rejected_files
+from sparkmarts.operators.csv_lines import CSV_DIALECT, assess_headers, check_headers, parse_lines
 from sparkmarts.operators.frames import union_all
+from sparkmarts.operators.skew import lookup_join
+from sparkmarts.runtime.scratch import checkpointed
 from sparkmarts.schemas import LINES
 from sparkmarts.sources import files
-from sparkmarts.sources.text_files import read_lines
+from sparkmarts.sources.text_files import read_headers
 
 
 class RawInput(NamedTuple):
@@ -70,7 +72,10 @@ class ParquetSource:
 
 @dataclass(frozen=True)
 class CsvSource:
-    """A CSV file, or a folder of them, with one record per line."""
+    """A CSV file, or a folder of them, with a header and one record per line.
+
+    Files with a bad header are skipped and reported. It is an error if all files have one.
+    """
 
     path: str
 
@@ -78,7 +83,16 @@ class CsvSource:
         require_path(spark, self.path)
 
     def read(self, spark: SparkSession, schema: StructType) -> RawInput:
-        return csv_input(read_lines(spark, self.path), schema)
+        headers = checkpointed(assess_headers(read_headers(spark, self.path), schema))
+        accepted = headers.where("status = 'ok'").select("file_path", "source_file")
+        rejected = headers.where("status <> 'ok'")
+        if accepted.isEmpty() and (example := rejected.first()):
+            fault = f"{example['status']} {example['missing_columns']}".strip()
+            raise ValueError(f"No usable header in {self.path}; {example['source_file']}: {fault}")
+        records = spark.read.schema(schema).options(**CSV_DIALECT, header="true").csv(self.path)
+        located = records.select("*", "_metadata.file_path")
+        rows = lookup_join(located, accepted, ["file_path"], "inner")
+        return RawInput(rows.drop("file_path"), rejected)
 
 
 @dataclass(frozen=True)
@@ -96,4 +110,5 @@ class LineTableSource:
 
 def csv_input(lines: DataFrame, schema: StructType) -> RawInput:
     """Split CSV lines into the rows of sound files and a report of the other files."""
-    return RawInput(parse_lines(lines, schema), rejected_files(lines, schema))
+    rejected = check_headers(lines, schema).where("status <> 'ok'")
+    return RawInput(parse_lines(lines, schema), rejected)

@@ -1,8 +1,8 @@
 """Changing a table on the basis of its own rows, exactly once.
 
 Replacing several Parquet partitions is not atomic. That is harmless when they can be rebuilt from
-other tables, but a merge that stops halfway would lose or double rows. So a revision first saves
-the partitions it is about to replace, and leaves a receipt when it has finished.
+other tables, but a merge that stops halfway would lose or double rows. So a revision first stages
+its result beside the table, then publishes it from there, and finally leaves a receipt.
 """
 
 import re
@@ -14,9 +14,9 @@ from sparkmarts.sources.tables import Partition, Table
 
 
 class Revision:
-    """One named change to a partitioned table.
+    """One named change to a partitioned table: either `fill`, or `stage` and then `publish`.
 
-    Opening a revision undoes any earlier one that was cut off, so open it before reading the
+    Opening a revision settles any earlier one that was cut off, so open it before reading the
     table. `partitions` is None until a revision of this name has been committed, by any process.
     """
 
@@ -27,8 +27,8 @@ class Revision:
         self._name = name
         self._folder = f"{table.path}/_revisions"
         self._pending = f"{self._folder}/pending.json"
-        self._saved = Table(table.spark, f"{self._folder}/saved", table.schema)
-        self._undo_unfinished()
+        self._staged = Table(table.spark, f"{self._folder}/staged", table.schema)
+        self._settle_unfinished()
         self.partitions: list[Partition] | None = self._read_receipt(name)
 
     @property
@@ -36,26 +36,52 @@ class Revision:
         """Whether the table already holds this change."""
         return self.partitions is not None
 
-    def commit(self, rows: DataFrame, partitions: list[Partition]) -> None:
-        """Make `rows`, which may be derived from the table itself, the content of `partitions`."""
-        table = self._table
+    def fill(self, rows: DataFrame) -> None:
+        """Write the first rows of a table. There is nothing to lose, so nothing is staged."""
+        self._announce(None)
+        self._table.replace(rows, [])
+        self._commit(list(self._table.partitions()))
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Store whole partitions, which may be derived from the table, and return them as stored.
+
+        Columns that the table doesn't have can be read until its next revision is staged.
+        """
+        staged = Table(self._table.spark, self._staged.path, rows.schema)
+        staged.overwrite(rows)
+        return staged.read()
+
+    def publish(self, partitions: list[Partition]) -> None:
+        """Replace `partitions` of the table with their staged rows."""
         if partitions:
-            saved = list(table.partitions().intersection(partitions))
-            if saved:
-                self._saved.overwrite(table.read(saved))
-            pending = {"name": self._name, "partitions": partitions, "saved": bool(saved)}
-            files.write_note(table.spark, self._pending, pending)
-            table.replace(rows, partitions)
-        files.write_note(table.spark, self._receipt(self._name), partitions)
-        self.partitions = partitions
+            self._announce(partitions)
+            self._copy_staged(partitions)
+        self._commit(partitions)
 
-    def _undo_unfinished(self) -> None:
-        table = self._table
-        pending = files.read_note(table.spark, self._pending)
-        if pending and self._read_receipt(pending["name"]) is None:
-            before = self._saved.read() if pending["saved"] else table.read([])
-            table.replace(before, pending["partitions"])
-            files.write_note(table.spark, self._pending, None)
+    def _settle_unfinished(self) -> None:
+        """Finish a `publish` that was cut off, or take back a `fill`."""
+        spark = self._table.spark
+        pending = files.read_note(spark, self._pending)
+        if pending is None or self._read_receipt(pending["name"]) is not None:
+            return
+        if pending["partitions"] is None:
+            self._table.clear(self._table.partitions())
+            files.write_note(spark, self._pending, None)
+        else:
+            self._copy_staged(pending["partitions"])
+            files.write_note(spark, self._receipt(pending["name"]), pending["partitions"])
+
+    def _copy_staged(self, partitions: list[Partition]) -> None:
+        rows = self._staged.read().where(self._table.in_partitions(partitions))
+        self._table.replace(rows, partitions)
+
+    def _announce(self, partitions: list[Partition] | None) -> None:
+        pending = {"name": self._name, "partitions": partitions}
+        files.write_note(self._table.spark, self._pending, pending)
+
+    def _commit(self, partitions: list[Partition]) -> None:
+        files.write_note(self._table.spark, self._receipt(self._name), partitions)
+        self.partitions = partitions
 
     def _receipt(self, name: str) -> str:
         return f"{self._folder}/receipts/{name}.json"

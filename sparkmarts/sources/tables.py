@@ -3,7 +3,8 @@
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sparkmarts.sources import files
@@ -11,6 +12,9 @@ from sparkmarts.sources import files
 # A partition value as it is spelled in a folder name (a date, a number, a label); None for null.
 Partition = str | None
 
+# For writers that size their files themselves: about 100 MB of Parquet.
+ROWS_PER_FILE = 2_000_000
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -33,6 +37,11 @@ class Table:
     schema: StructType
     partition_by: str | None = None
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.path.rpartition("/")[2]
+
     def exists(self) -> bool:
         """Whether anything was ever written."""
         return files.exists(self.spark, self.path)
@@ -48,6 +57,11 @@ class Table:
         values = [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
         return {None if value == _NULL_PARTITION else value for value in values}
 
+    def in_partitions(self, partitions: Collection[Partition]) -> Column:
+        """Whether a row of the table's schema belongs to one of `partitions`."""
+        value = F.coalesce(F.col(self.partition_by).cast("string"), F.lit(_NULL_PARTITION))
+        return value.isin(_folder_values(partitions))
+
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """All rows, or those of some partitions without listing the files of the others."""
         if partitions is None:
@@ -69,20 +83,22 @@ class Table:
         """Make `rows` the content of `partitions` and leave all others alone. None means all.
 
         Spark's dynamic overwrite skips a partition that receives no rows, which would keep its
-        old ones. Such a partition is recognised by its unchanged file names and then emptied.
+        old ones. Such a partition is recognised by a file that is still there, and then emptied.
         """
         if partitions is None:
             self.overwrite(rows, rebalance=rebalance)
             return
-        before = {
-            folder: files.list_names(self.spark, folder)
-            for folder in self._stored_folders(partitions)
-        }
+        folders = self._stored_folders(partitions)
+        old_files = {folder: files.any_entry(self.spark, folder) for folder in folders}
         self._writer(rows, "dynamic", rebalance).parquet(self.path)
-        for folder, names in before.items():
-            if files.list_names(self.spark, folder) == names:
-                nothing = no_rows(self.spark, self.schema).drop(self.partition_by)
-                nothing.write.mode("overwrite").parquet(folder)
+        for folder, old_file in old_files.items():
+            if old_file and files.exists(self.spark, old_file):
+                self._write_no_rows(folder)
+
+    def clear(self, partitions: Collection[Partition]) -> None:
+        """Leave `partitions` without rows."""
+        for folder in self._stored_folders(partitions):
+            self._write_no_rows(folder)
 
     def write_partition(self, rows: DataFrame, value: str) -> None:
         """Label `rows` with one partition value and replace that partition, without a shuffle."""
@@ -91,8 +107,7 @@ class Table:
 
     def _stored_folders(self, partitions: Collection[Partition]) -> list[str]:
         stored = self.partitions().intersection(partitions)
-        values = sorted(_NULL_PARTITION if value is None else value for value in stored)
-        return [f"{self.path}/{self.partition_by}={value}" for value in values]
+        return [f"{self.path}/{self.partition_by}={value}" for value in _folder_values(stored)]
 
     def _writer(self, rows: DataFrame, overwrite_mode: str, rebalance: bool) -> DataFrameWriter:
         rows = rows.selectExpr(*self.schema.names)
@@ -103,3 +118,11 @@ class Table:
             rows = rows.hint("rebalance", self.partition_by)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
         return writer.partitionBy(self.partition_by)
+
+    def _write_no_rows(self, partition_folder: str) -> None:
+        nothing = no_rows(self.spark, self.schema).drop(self.partition_by)
+        nothing.write.mode("overwrite").parquet(partition_folder)
+
+
+def _folder_values(partitions: Collection[Partition]) -> list[str]:
+    return sorted(_NULL_PARTITION if value is None else value for value in partitions)

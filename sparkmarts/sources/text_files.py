@@ -1,11 +1,11 @@
-"""Text files as numbered lines, without reading any file in a single task."""
+"""The lines of text files and their places, without reading any file in a single task."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkmarts.operators.skew import lookup_join
+from sparkmarts.runtime.scratch import checkpointed
 from sparkmarts.sources import files
-from sparkmarts.sources.scratch import checkpointed
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -13,17 +13,20 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return number_lines(locate_lines(spark.read.text(path), path))
 
 
-def locate_lines(text: DataFrame, path: str) -> DataFrame:
-    """Label a batch or streaming text scan of `path` with each line's file and split.
+def read_headers(spark: SparkSession, path: str) -> DataFrame:
+    """Each text file's `file_path`, its name as `source_file`, and its first line as `header`."""
+    first_splits = spark.read.text(path).where("_metadata.file_block_start = 0")
+    placed = first_splits.selectExpr(
+        "_metadata.file_path", "value", "monotonically_increasing_id() AS place"
+    )
+    headers = placed.groupBy("file_path").agg(F.min_by("value", "place").alias("header"))
+    return headers.withColumn("source_file", _file_name(spark, F.col("file_path"), path))
 
-    A file is named by its path below the folder, or by its name if `path` is the file itself.
-    """
-    folder = files.url_path(text.sparkSession, path).rstrip("/") + "/"
-    url = F.col("_metadata.file_path")
-    below_folder = F.substr(url, F.instr(url, folder) + len(folder))
-    encoded = F.when(url.contains(folder), below_folder).otherwise(F.substring_index(url, "/", -1))
+
+def locate_lines(text: DataFrame, path: str) -> DataFrame:
+    """Label a batch or streaming text scan of `path` with each line's file and split."""
     return text.select(
-        F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("source_file"),
+        _file_name(text.sparkSession, F.col("_metadata.file_path"), path).alias("source_file"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line_text"),
     )
@@ -42,3 +45,11 @@ def number_lines(located: DataFrame) -> DataFrame:
     shifts = sizes.select(*split, (last_line_no - F.col("last_id")).alias("shift"))
     shifted = lookup_join(lines, checkpointed(shifts), split, "inner")
     return shifted.selectExpr("source_file", "id + shift AS line_no", "line_text")
+
+
+def _file_name(spark: SparkSession, url: Column, path: str) -> Column:
+    """A file's path below the folder `path`, or its plain name if `path` is the file itself."""
+    folder = files.url_path(spark, path).rstrip("/") + "/"
+    below_folder = F.substr(url, F.instr(url, folder) + len(folder))
+    encoded = F.when(url.contains(folder), below_folder).otherwise(F.substring_index(url, "/", -1))
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))

@@ -10,18 +10,17 @@ from sparkmarts.functions.time import utc_date
 from sparkmarts.operators.cleaning import clean_events
 from sparkmarts.operators.skew import lookup_join, rows_with_keys
 from sparkmarts.plans.merges import add_counts, upsert
-from sparkmarts.plans.parallel import run_together
+from sparkmarts.runtime.parallel import run_together
+from sparkmarts.runtime.scratch import checkpointed
 from sparkmarts.schemas import (
-    BIGINT,
     DATE,
+    EVENT_COUNTS,
     EVENTS,
     LOADED_EVENTS,
     STRING,
-    TAG_COUNTS,
     TIMESTAMP,
     schema_of,
 )
-from sparkmarts.sources.scratch import checkpointed
 from sparkmarts.streaming.job import StreamJob, batch_name
 
 
@@ -34,7 +33,7 @@ class EventCounts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, survivors: DataFrame):
         super().__init__(spark, folder)
         self._survivors = survivors.selectExpr("uid", "reg_date", "site_id", "true AS known")
-        counts = schema_of(schema_of(reg_date=DATE, site_id=STRING, event_count=BIGINT), TAG_COUNTS)
+        counts = schema_of(schema_of(reg_date=DATE, site_id=STRING), EVENT_COUNTS)
         self.counts = self._table("counts", counts, "reg_date")
         self.orphans = self._table_by_batch("orphans", LOADED_EVENTS)
 
@@ -64,11 +63,12 @@ class EventDedup(StreamJob):
         self.actions = self._table("actions", actions, "first_seen_date")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        identified = clean_events(batch).where("uid <> ''")
-        seen = identified.selectExpr("uid", "tag", "ingestion_ts AS first_seen_ts")
-        upsert(self.actions, seen, EVENTS.names, _earliest, batch_name(batch_id))
-
-
-def _earliest(seen: DataFrame) -> DataFrame:
-    pairs = seen.groupBy("uid", "tag").agg(F.min("first_seen_ts").alias("first_seen_ts"))
-    return pairs.withColumn("first_seen_date", utc_date("first_seen_ts"))
+        pairs = (
+            clean_events(batch)
+            .where("uid <> ''")
+            .groupBy("uid", "tag")
+            .agg(F.min("ingestion_ts").alias("first_seen_ts"))
+            .withColumn("first_seen_date", utc_date("first_seen_ts"))
+        )
+        earlier = F.expr("if(incoming.first_seen_ts < stored.first_seen_ts, incoming, stored)")
+        upsert(self.actions, pairs, EVENTS.names, earlier, batch_name(batch_id))

@@ -10,7 +10,7 @@ from sparkmarts.functions.completeness import quality_score
 from sparkmarts.functions.time import HOUR_MICROS, micros_between, utc_date, utc_hour_start
 from sparkmarts.operators.cleaning import clean_impressions
 from sparkmarts.plans.merges import add_counts
-from sparkmarts.plans.parallel import run_together
+from sparkmarts.runtime.parallel import run_together
 from sparkmarts.schemas import (
     BIGINT,
     DATE,

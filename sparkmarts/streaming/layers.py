@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from sparkmarts.operators.cleaning import clean_events, clean_impressions
 from sparkmarts.plans.live_marts import LiveMarts
 from sparkmarts.plans.merges import upsert_silver
-from sparkmarts.plans.parallel import run_together
 from sparkmarts.plans.warehouse import REJECTED_FILES
+from sparkmarts.runtime.parallel import run_together
 from sparkmarts.schemas import CLEAN_IMPRESSIONS, IMPRESSIONS, LOADED_IMPRESSIONS
 from sparkmarts.sources.inputs import csv_input
 from sparkmarts.sources.text_files import number_lines
@@ -73,4 +73,5 @@ class MartsStream(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         impressions, events = split_feeds(batch)
-        self._live.deliver(clean_impressions(impressions), clean_events(events), batch_name(batch_id))
+        reports = clean_impressions(impressions)
+        self._live.deliver(reports, clean_events(events), batch_name(batch_id))

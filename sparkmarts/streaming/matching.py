@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from sparkmarts.functions.time import HOUR_MICROS
 from sparkmarts.operators.cleaning import clean_events
 from sparkmarts.operators.skew import salted_join
-from sparkmarts.plans.parallel import run_together
+from sparkmarts.runtime.parallel import run_together
+from sparkmarts.runtime.scratch import checkpointed
 from sparkmarts.schemas import BIGINT, BOOLEAN, EVENTS, STRING, TIMESTAMP, schema_of
 from sparkmarts.sources import files
-from sparkmarts.sources.scratch import checkpointed
 from sparkmarts.sources.tables import Table
 from sparkmarts.streaming.job import StreamJob, split_feeds
 
@@ -41,7 +41,7 @@ class _State(NamedTuple):
 
 
 class EventMatching(StreamJob):
-    """Writes each event of `both_feeds` to `decided`, as matched or not, as soon as that is certain.
+    """Writes each event of `both_feeds` to `decided`, as matched or not, once that is certain.
 
     An event is matched if a report with its uid is loaded from `hours_before` before it until
     `hours_after` after it. Each feed must arrive in the order of `ingestion_ts`, but either may be
@@ -127,10 +127,10 @@ class EventMatching(StreamJob):
             sightings.selectExpr(
                 "uid",
                 "stack(2, span, last_time, NULL, span - 1, NULL, first_time)"
-                " AS (span, last_in_span, first_in_next)",
+                " AS (span, last_time, next_time)",
             )
             .groupBy("uid", "span")
-            .agg(F.expr("max(last_in_span) AS last_time"), F.expr("min(first_in_next) AS next_time"))
+            .agg(F.max("last_time").alias("last_time"), F.min("next_time").alias("next_time"))
         )
         opens = f"unix_micros(ingestion_ts) - {self._before}"
         closes = f"unix_micros(ingestion_ts) + {self._after}"
