@@ -8,6 +8,11 @@ from importlib.resources import files
 from string import Template
 
 
+def exists(name: str) -> bool:
+    """Whether there is a statement of this name."""
+    return files(__name__).joinpath(f"{name}.sql").is_file()
+
+
 def load(name: str) -> str:
     """The complete statement of `name.sql`."""
     return expand(files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8"))
