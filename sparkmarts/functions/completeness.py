@@ -27,6 +27,11 @@ def is_filled(name: str) -> Column:
     return F.expr(_filled_sql(name, name))
 
 
+def filled_value(name: str) -> Column:
+    """A cleaned column with null in place of all that `is_filled` doesn't accept."""
+    return F.expr(f"if({_filled_sql(name, name)}, {name}, NULL)")
+
+
 def quality_score(prefix: str = "") -> Column:
     """The number of scored columns that are filled, 0 to 9.
 

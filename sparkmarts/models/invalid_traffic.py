@@ -64,30 +64,30 @@ def invalid_traffic_scores(reports: DataFrame, events: DataFrame) -> DataFrame:
 def _count_cases(reports: DataFrame, events: DataFrame) -> DataFrame:
     reports = reports.withColumn("hour", utc_hour_of_day("reg_time_ts"))
     habits = checkpointed(reports.groupBy("osname", "hardware", "hour").agg(row_count("reports")))
-    flagged = flag_placeholders(reports)
-    of_reports = (
-        lookup_join(flagged, _mismatched_devices(habits), ["osname", "hardware"], "left")
-        .groupBy(*_SITE_DAY)
-        .agg(
-            row_count("report_count"),
-            F.count_if("is_placeholder").alias("placeholders"),
-            F.count_if("is_mismatch").alias("mismatches"),
-            F.count_if(F.col("hour").isin(_quiet_hours(habits))).alias("quiet_hour_reports"),
-        )
+    flagged = lookup_join(
+        flag_placeholders(reports), _mismatched_devices(habits), ["osname", "hardware"], "left"
+    )
+    sightings = flagged.groupBy("uid", "is_placeholder", *_SITE_DAY).agg(
+        row_count("report_count"),
+        F.count_if("is_mismatch").alias("mismatches"),
+        F.count_if(F.col("hour").isin(_quiet_hours(habits))).alias("quiet_hour_reports"),
     )
-    # A placeholder's clicks belong to no site in particular. A real uid has few sites and dates.
-    impressions = flagged.where("NOT is_placeholder").select("uid", *_SITE_DAY).distinct()
+    # A real uid has few sites and dates. A placeholder has them all, so its rows are salted; they
+    # need no partner, as its clicks belong to no site in particular.
+    salt = F.expr("if(is_placeholder, hash(site_id, reg_date), 0)")
     clicks = events.where("tag = 'fclick'").groupBy("uid").agg(row_count("clicks"))
-    of_impressions = (
-        impressions.join(clicks, "uid", "left")
+    return (
+        sightings.withColumn("salt", salt)
+        .join(clicks.withColumn("salt", F.lit(0)), ["uid", "salt"], "left")
         .groupBy(*_SITE_DAY)
         .agg(
-            row_count("impressions"),
-            F.expr("count_if(clicks > 0) AS clicked"),
-            F.expr("count_if(clicks > 1) AS multi_clicked"),
+            *sums(["report_count", "mismatches", "quiet_hour_reports"]),
+            F.expr("sum(if(is_placeholder, report_count, 0)) AS placeholders"),
+            F.expr("count_if(NOT is_placeholder) AS impressions"),
+            F.expr("count_if(NOT is_placeholder AND clicks > 0) AS clicked"),
+            F.expr("count_if(NOT is_placeholder AND clicks > 1) AS multi_clicked"),
         )
     )
-    return of_reports.join(of_impressions, _SITE_DAY, "left").fillna(0)
 
 
 def _mismatched_devices(habits: DataFrame) -> DataFrame:

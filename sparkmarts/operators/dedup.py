@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from sparkmarts.functions.aggregates import row_count
 from sparkmarts.functions.completeness import quality_score
 from sparkmarts.functions.time import utc_date
-from sparkmarts.operators.skew import number_rows
+from sparkmarts.operators.skew import lookup_join, number_rows
+from sparkmarts.runtime.scratch import checkpointed
 from sparkmarts.schemas import CLEAN_IMPRESSIONS
 
 ACROSS_DATES = ("uid",)
@@ -80,6 +81,16 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str], count_name: str) -> Data
     return rows.groupBy(*keys).agg(row_count(count_name)).where(f"{count_name} > 1")
 
 
+def reports_of_repeated_uids(reports: DataFrame, more_than: int = 1) -> DataFrame:
+    """Narrow reports down to the uids with `more_than` so many, before costlier work on those.
+
+    Only a hash of each uid is counted, so a few other reports may be kept too; none is missed.
+    """
+    hashed = reports.withColumn("_uid_hash", F.xxhash64("uid"))
+    repeated = hashed.groupBy("_uid_hash").count().where(F.col("count") > more_than).drop("count")
+    return lookup_join(hashed, checkpointed(repeated), ["_uid_hash"], "left_semi").drop("_uid_hash")
+
+
 def _standing(tie_break: Sequence[str], prefix: str = "") -> Column:
     """A struct of the `tie_break` columns that sorts the better of two reports first."""
     nulls_last = [

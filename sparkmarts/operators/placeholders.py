@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from sparkmarts.functions.aggregates import row_count
 from sparkmarts.functions.completeness import is_filled
+from sparkmarts.operators.dedup import reports_of_repeated_uids
 from sparkmarts.operators.skew import lookup_join
 from sparkmarts.runtime.scratch import checkpointed
 
@@ -25,7 +26,8 @@ def site_counts(pairs: DataFrame) -> DataFrame:
 
 def flag_placeholders(reports: DataFrame, max_sites: int = MAX_SITES_PER_UID) -> DataFrame:
     """Add `is_placeholder`: the uid is null, or was seen on more than `max_sites` sites."""
-    widespread = site_counts(uid_sites(reports)).where(F.col("site_count") > max_sites)
+    frequent = reports_of_repeated_uids(reports, more_than=max_sites)
+    widespread = site_counts(uid_sites(frequent)).where(F.col("site_count") > max_sites)
     flagged = lookup_join(reports, checkpointed(widespread), ["uid"], "left")
     is_placeholder = "uid IS NULL OR site_count IS NOT NULL AS is_placeholder"
     return flagged.selectExpr(*reports.columns, is_placeholder)

@@ -5,7 +5,6 @@ from collections.abc import Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sparkmarts.plans.warehouse import MartTables
 from sparkmarts.runtime.parallel import run_together
@@ -38,16 +37,7 @@ def export_table(table: Table, folder: str) -> bool:
     """
     if not _exportable(table):
         return False
-    rows = table.read()
-    if table.partition_by:
-        # Ranges over the input partition as well, so that a large date fills many files.
-        rows = (
-            rows.withColumn("_origin", F.spark_partition_id())
-            .repartitionByRange(table.partition_by, "_origin")
-            .sortWithinPartitions(table.partition_by)
-            .drop("_origin")
-        )
-    _write_csv(rows, table, folder)
+    _write_csv(table.read_in_order(), table, folder)
     return True
 
 

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from sparkmarts.functions.aggregates import row_count
 from sparkmarts.operators.dedup import best_reports, repeated_keys
 from sparkmarts.operators.events import with_event_counts
-from sparkmarts.operators.frames import repeat_for, stack_labelled
+from sparkmarts.operators.frames import repeat_for
 from sparkmarts.operators.marts import STANDARD_DIMENSIONS, STANDARD_MARTS, classic_marts
 from sparkmarts.plans.audit import input_metrics, repeats_and_orphans
+from sparkmarts.plans.inspection import partition_sizes
 from sparkmarts.plans.scope import Scope
 from sparkmarts.plans.warehouse import Warehouse
 from sparkmarts.runtime.parallel import run_together
@@ -33,14 +34,11 @@ DATE_ORPHANS_METRIC = "orphan_event_rows_for_process_date"
 
 
 def stored_sizes(warehouse: Warehouse, scope: Scope) -> DataFrame:
-    """The `rows` that each `table_name` holds per `process_date`. No column has to be read."""
-    tables = {name: warehouse.run_tables[name] for name in TABLE_METRICS}
-    labels = {
-        name: scope.labelled(table.read(scope.partitions_of(table))).select("process_date")
-        for name, table in tables.items()
-    }
-    stacked = stack_labelled(labels, "table_name")
-    return stacked.groupBy("table_name", "process_date").agg(row_count("rows"))
+    """Counts of `rows` that add up to what each `table_name` holds per `process_date`."""
+    sizes = partition_sizes(map(warehouse.table, TABLE_METRICS), scope)
+    return sizes.select(
+        "table_name", scope.label("partition_value"), F.col("row_count").alias("rows")
+    )
 
 
 def expected_sizes(raw_impressions: DataFrame, events: DataFrame, scope: Scope) -> DataFrame:

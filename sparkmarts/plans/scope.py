@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmarts.operators.cleaning import clean_impressions
@@ -37,12 +37,14 @@ class Scope:
         """The values of `process_date` under which quality results are stored."""
         return (ALL_DATES_LABEL,) if self.dates is None else self.dates
 
+    def label(self, date_column: str) -> Column:
+        """The `process_date` of rows that have their date in `date_column`."""
+        value = f"'{ALL_DATES_LABEL}'" if self.dates is None else f"string({date_column})"
+        return F.expr(f"{value} AS process_date")
+
     def labelled(self, rows: DataFrame) -> DataFrame:
         """Give rows with a `reg_date` their `process_date`, unless they have one."""
-        if "process_date" in rows.columns:
-            return rows
-        label = F.lit(ALL_DATES_LABEL) if self.dates is None else F.expr("string(reg_date)")
-        return rows.withColumn("process_date", label)
+        return rows if "process_date" in rows.columns else rows.select("*", self.label("reg_date"))
 
     def partitions_of(self, table: Table) -> tuple[str, ...] | None:
         """The partitions of `table` that belong to this scope; None if the whole table does."""

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmarts.functions.aggregates import row_count, sums
-from sparkmarts.functions.completeness import SCORED_COLUMNS, is_filled
+from sparkmarts.functions.completeness import SCORED_COLUMNS, filled_value
 from sparkmarts.functions.text import names_where
-from sparkmarts.operators.dedup import best_reports
+from sparkmarts.operators.dedup import best_reports, reports_of_repeated_uids
 from sparkmarts.operators.events import with_event_counts
 from sparkmarts.operators.frames import union_all
 from sparkmarts.operators.placeholders import flag_placeholders
@@ -20,9 +20,9 @@ def duplicate_conflicts(reports: DataFrame) -> DataFrame:
     A value against a missing one is no conflict. A column has several filled values exactly if
     its lowest and highest differ, so the values of a uid are never gathered.
     """
-    identified = reports.where("uid IS NOT NULL")
-    versions = identified.groupBy("uid", "reg_date", *SCORED_COLUMNS).agg(row_count("copies"))
-    filled = versions.withColumns({n: F.when(is_filled(n), F.col(n)) for n in SCORED_COLUMNS})
+    repeats = reports_of_repeated_uids(reports.where("uid IS NOT NULL"))
+    versions = repeats.groupBy("uid", "reg_date", *SCORED_COLUMNS).agg(row_count("copies"))
+    filled = versions.withColumns({name: filled_value(name) for name in SCORED_COLUMNS})
     disputed = {name: F.expr(f"min({name}) <> max({name})") for name in SCORED_COLUMNS}
     per_uid = filled.groupBy("uid").agg(
         F.sum("copies").alias("row_count"),

@@ -9,10 +9,10 @@ from sparkmarts.operators.marts import STANDARD_DIMENSIONS, complete_marts
 from sparkmarts.plans.live_marts import LiveMarts
 from sparkmarts.plans.merges import upsert_silver
 from sparkmarts.plans.recovery import OrphanRecovery
-from sparkmarts.plans.scope import ALL_DATES_LABEL
+from sparkmarts.plans.scope import ALL_DATES_LABEL, Scope, date_range
 from sparkmarts.plans.warehouse import Warehouse
-from sparkmarts.quality import reconciliation
-from sparkmarts.queries.dataset import Dataset
+from sparkmarts.quality import lateness, reconciliation
+from sparkmarts.queries.dataset import FIRST_DATE, LAST_DATE, Dataset
 from sparkmarts.runtime.scratch import new_folder
 
 
@@ -22,8 +22,9 @@ def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = Warehouse(spark, new_folder(spark, "warehouse")).silver["impressions_clean"]
     silver.overwrite(data.survivors())
     merge = upsert_silver(silver, data.reports("impression_feed"), "feed")
-    labelled = join_null_safe(silver.read(), merge.changes, ["uid"], "left")
-    return labelled.fillna("unchanged", ["change_type"])
+    rewritten = join_null_safe(silver.read(merge.partitions), merge.changes, ["uid"], "left")
+    untouched = silver.read(silver.partitions().difference(merge.partitions))
+    return union_all([rewritten, untouched]).fillna("unchanged", ["change_type"])
 
 
 def marts_late_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,3 +56,17 @@ def orphan_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     recovery = OrphanRecovery(warehouse)
     recovery.retry(data.reports("impression_feed"), "feed")
     return recovery.status()
+
+
+def stale_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scheduled dates that the deliveries make worth a rerun, and what each would gain."""
+    data, scope = Dataset(spark, data_dir), Scope(date_range(FIRST_DATE, LAST_DATE))
+    survivors = best_reports(scope.clean_reports(data.raw("impressions")), keys=scope.dedup_keys)
+    late = data.reports("impression_feed"), data.events("event_feed")
+    return lateness.stale_dates(survivors, *late)
+
+
+def event_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many hours after their impression events arrive, to size the window of live matching."""
+    data = Dataset(spark, data_dir)
+    return lateness.event_delays(data.reports("impression_feed"), data.events("event_feed"))

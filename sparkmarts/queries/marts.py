@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sparkmarts.operators.dedup import best_reports
+from sparkmarts.operators.events import with_event_counts
 from sparkmarts.operators.marts import (
     STANDARD_DIMENSIONS,
     STANDARD_MARTS,
@@ -10,6 +12,7 @@ from sparkmarts.operators.marts import (
     marts_by,
     pick_mart,
 )
+from sparkmarts.operators.repairs import fold_uids, separate_placeholders
 from sparkmarts.plans.warehouse import MartTables
 from sparkmarts.queries.dataset import Dataset
 from sparkmarts.reports import rollups
@@ -69,6 +72,14 @@ def hourly_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.hourly_series(Dataset(spark, data_dir).facts("reg_time_ts", "hardware"))
 
 
+def marts_repaired_uids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three marts with uids matched leniently, and placeholder traffic counted in full."""
+    data = Dataset(spark, data_dir)
+    reports = separate_placeholders(fold_uids(data.reports()))
+    survivors = best_reports(reports, ["reg_date", *STANDARD_DIMENSIONS])
+    return complete_marts(with_event_counts(survivors, fold_uids(data.events())))
+
+
 def _classic_mart(data: Dataset, name: str) -> DataFrame:
     dimension = STANDARD_MARTS[name]
     stacked = classic_marts(data.counted_survivors("reg_date", dimension), {name: dimension})

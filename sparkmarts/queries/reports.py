@@ -35,3 +35,9 @@ def site_click_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of mirror and reseller sites that report the same impressions."""
     return mirrors.site_groups(Dataset(spark, data_dir).reports())
+
+
+def frequency_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Click rates by how often and how recently the viewer saw the ad, to set frequency caps."""
+    codes = ("fc_imp_chk", "fc_time_chk")
+    return response.click_rate_bounds(Dataset(spark, data_dir).facts(*codes), codes)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sparkmarts.operators.dedup import WITHIN_DATE, best_reports
 from sparkmarts.operators.events import attach_events
+from sparkmarts.operators.repairs import fill_from_repeats
 from sparkmarts.queries.dataset import Dataset
 
 
@@ -37,3 +38,8 @@ def silver_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def impression_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide row per impression with its event counts, from which any mart can be made."""
     return Dataset(spark, data_dir).facts()
+
+
+def silver_filled_from_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best report of each uid, with gaps filled where its discarded reports agree."""
+    return fill_from_repeats(Dataset(spark, data_dir).reports())

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from sparkmarts.functions.completeness import is_filled
 from sparkmarts.operators.components import connected_components
+from sparkmarts.operators.dedup import reports_of_repeated_uids
 from sparkmarts.operators.placeholders import MAX_SITES_PER_UID, site_counts, uid_sites
 from sparkmarts.operators.skew import lookup_join
 from sparkmarts.runtime.scratch import checkpointed
@@ -16,7 +17,7 @@ def site_groups(reports: DataFrame, max_sites: int = MAX_SITES_PER_UID) -> DataF
     Sites that share a uid are in one group, also through a chain of other sites. A uid seen on
     more than `max_sites` sites is a placeholder and links nothing.
     """
-    pairs = checkpointed(uid_sites(reports))
+    pairs = checkpointed(uid_sites(reports_of_repeated_uids(reports)))
     shared_uids = site_counts(pairs).where(F.col("site_count").between(2, max_sites))
     shared = lookup_join(pairs, checkpointed(shared_uids.select("uid")), ["uid"], "left_semi")
     # Linking each of a uid's few sites to the lowest connects them as well as all pairs would.

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkmarts.functions.aggregates import row_count
+from sparkmarts.functions.aggregates import click_counts, row_count
 from sparkmarts.operators.frames import unpivot_dimensions
 from sparkmarts.operators.marts import STANDARD_DIMENSIONS
 from sparkmarts.schemas import EVENT_TAGS
@@ -45,3 +45,20 @@ def event_funnel(facts: DataFrame, dimension: str) -> DataFrame:
     """Per dimension value, the impressions that reach each of the `FUNNEL_STEPS`."""
     steps = [F.expr(f"count_if({reached}) AS {step}") for step, reached in FUNNEL_STEPS.items()]
     return facts.groupBy(dimension).agg(row_count("impression_count"), *steps)
+
+
+def click_rate_bounds(facts: DataFrame, dimensions: Sequence[str], z: float = 1.96) -> DataFrame:
+    """Per combination of `dimensions`, the clicked share and its Wilson score interval.
+
+    The interval shows which differences are more than chance. By default it has 95% confidence.
+    """
+    shown, rate = F.col("impression_count"), F.expr("clicked_count / impression_count")
+    middle = 2 * F.col("clicked_count") + z**2
+    reach = F.sqrt(z**2 * (z**2 + 4 * shown * rate * (1 - rate)))
+    return (
+        facts.groupBy(*dimensions)
+        .agg(*click_counts())
+        .withColumn("click_rate", rate)
+        .withColumn("click_rate_low", (middle - reach) / (2 * (shown + z**2)))
+        .withColumn("click_rate_high", (middle + reach) / (2 * (shown + z**2)))
+    )

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sparkmarts.operators.frames import union_all
 from sparkmarts.sources import files
 
 # A partition value as it is spelled in a folder name (a date, a number, a label); None for null.
@@ -60,7 +61,7 @@ class Table:
     def in_partitions(self, partitions: Collection[Partition]) -> Column:
         """Whether a row of the table's schema belongs to one of `partitions`."""
         value = F.coalesce(F.col(self.partition_by).cast("string"), F.lit(_NULL_PARTITION))
-        return value.isin(_folder_values(partitions))
+        return value.isin(list(map(_spelled, partitions)))
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """All rows, or those of some partitions without listing the files of the others."""
@@ -68,10 +69,16 @@ class Table:
             folders = [self.path] if self.exists() else []
         else:
             folders = self._stored_folders(partitions)
-        if not folders:
-            return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*folders).selectExpr(*self.schema.names)
+        return self._scan(folders) if folders else no_rows(self.spark, self.schema)
+
+    def read_in_order(self) -> DataFrame:
+        """All rows in the order of their partitions' names, null first, without a shuffle.
+
+        Each partition is a scan of its own, and Spark numbers their tasks one after the other.
+        """
+        values = sorted(self.partitions(), key=lambda value: (value is not None, value))
+        scans = [self._scan([self._folder_of(value)]) for value in values]
+        return union_all(scans) if scans else self.read()
 
     def overwrite(self, rows: DataFrame, *, rebalance: bool = True) -> None:
         """Replace the whole table. Without `rebalance`, the rows' partitioning sets the files."""
@@ -105,9 +112,15 @@ class Table:
         labelled = rows.selectExpr("*", f"'{value}' AS {self.partition_by}")
         self.replace(labelled, [value], rebalance=False)
 
+    def _folder_of(self, partition: Partition) -> str:
+        return f"{self.path}/{self.partition_by}={_spelled(partition)}"
+
     def _stored_folders(self, partitions: Collection[Partition]) -> list[str]:
-        stored = self.partitions().intersection(partitions)
-        return [f"{self.path}/{self.partition_by}={value}" for value in _folder_values(stored)]
+        return sorted(map(self._folder_of, self.partitions().intersection(partitions)))
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*folders).selectExpr(*self.schema.names)
 
     def _writer(self, rows: DataFrame, overwrite_mode: str, rebalance: bool) -> DataFrameWriter:
         rows = rows.selectExpr(*self.schema.names)
@@ -124,5 +137,5 @@ class Table:
         nothing.write.mode("overwrite").parquet(partition_folder)
 
 
-def _folder_values(partitions: Collection[Partition]) -> list[str]:
-    return sorted(_NULL_PARTITION if value is None else value for value in partitions)
+def _spelled(partition: Partition) -> str:
+    return _NULL_PARTITION if partition is None else partition

@@ -34,6 +34,7 @@ _FIELDS = {
 }
 _TAGS = [*EVENT_TAGS, " FClick ", "fclick", "other", "fclick\u00a0", " ", None]
 _FIRST_DELIVERY = datetime(2021, 8, 9)
+_STEP = timedelta(hours=6)
 
 
 def write_odd_tables(folder: Path) -> None:
@@ -78,10 +79,10 @@ def _events(chance: random.Random, count: int) -> list[dict]:
 
 def _delivered(chance: random.Random, rows: list[dict]) -> list[dict]:
     """Rows in the order of delivery. Steps of six hours often land exactly on a time limit."""
-    hours = sorted(6 * chance.randrange(30) for _ in rows)
+    steps = sorted(chance.randrange(30) for _ in rows)
     return [
-        {**row, "ingestion_ts": _FIRST_DELIVERY + timedelta(hours=at), "source_file": f"f{at // 18}"}
-        for row, at in zip(rows, hours)
+        {**row, "ingestion_ts": _FIRST_DELIVERY + step * _STEP, "source_file": f"f{step // 3}"}
+        for row, step in zip(rows, steps)
     ]
 
 

@@ -22,7 +22,8 @@ pytestmark = pytest.mark.usefixtures("spark")
 def run_arguments(tmp_path, folder) -> list[str]:
     Path(tmp_path, "x.csv").write_text(IMPRESSIONS_CSV)
     Path(tmp_path, "y.csv").write_text(EVENTS_CSV)
-    return [f"--impressions={tmp_path}/x.csv", f"--events={tmp_path}/y.csv", f"--warehouse={folder}"]
+    inputs = ["--impressions", f"{tmp_path}/x.csv", "--events", f"{tmp_path}/y.csv"]
+    return [*inputs, "--warehouse", folder]
 
 
 def test_from_csv_files_to_an_exported_mart(run_arguments, tmp_path, folder, caplog, capsys):

@@ -81,7 +81,7 @@ def test_no_prior_on_a_grid_explains_click_counts_better(spark, request, tables)
         return math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)
 
     def likelihood(a: float, b: float) -> float:
-        return sum(log_beta(a + hit, b + shown - hit) - log_beta(a, b) for _, shown, hit, *_ in sites)
+        return sum(log_beta(a + k, b + n - k) - log_beta(a, b) for _, n, k, *_ in sites)
 
     ((alpha, beta),) = {(site.prior_alpha, site.prior_beta) for site in sites}
     grid = np.geomspace(0.01, 10_000, 60)
@@ -103,9 +103,9 @@ def test_market_adjustment_equals_a_fit_row_by_row(spark, request, tables):
             totals = rows.groupby(key)[["clicked", given]].transform("sum")
             rows[fitted] = (totals.clicked / totals[given]).where(totals[given] > 0, 0.0)
     found = models.market_adjusted_click_rates(spark, data_dir).collect()
-    sites = rows.groupby("site_id")
-    assert {row.site_id: row.adjusted_rate for row in found} == pytest.approx(dict(sites.rate.max()))
-    assert {row.site_id: row.raw_rate for row in found} == pytest.approx(dict(sites.clicked.mean()))
+    sites = rows.groupby("site_id").mean()
+    assert {row.site_id: row.adjusted_rate for row in found} == pytest.approx(dict(sites.rate))
+    assert {row.site_id: row.raw_rate for row in found} == pytest.approx(dict(sites.clicked))
 
 
 def test_segments_are_tight_and_sites_lie_nearest_their_own_centre(spark, medium_data, facts):
@@ -123,7 +123,7 @@ def test_segments_are_tight_and_sites_lie_nearest_their_own_centre(spark, medium
 
 def test_fewer_profiles_than_segments_get_one_each(spark):
     kinds = {"a": "Tablet", "b": "Tablet", "c": "Desktop"}
-    survivors = cleaned(spark, *[report(site, site_id=site, hardware=kinds[site]) for site in kinds])
+    survivors = cleaned(spark, *[report(s, site_id=s, hardware=kinds[s]) for s in kinds])
     segment = dict(site_segments(survivors, min_impressions=1)["site_id", "segment"].collect())
     assert segment["a"] == segment["b"] != segment["c"]
 
@@ -143,7 +143,8 @@ def test_the_forecast_learns_weekends_and_ignores_spikes_and_the_future(spark):
     counts = [1_000] * 5 + [500] * 2 + [1_000, 9_000, 0, 1_000, 1_000] + [77_777] * 3
     volumes = frame(spark, [("s", monday + timedelta(n), c) for n, c in enumerate(counts)], VOLUMES)
     rows = forecast.forecast_volumes(volumes, monday, monday + timedelta(11)).collect()
-    assert [row.forecast_count for row in sorted(rows)] == pytest.approx([500, 500, 1_000], rel=0.02)
+    from_saturday = [row.forecast_count for row in sorted(rows)]
+    assert from_saturday == pytest.approx([500, 500, 1_000], rel=0.02)
 
 
 def test_planted_invalid_traffic_is_suspect_and_ordinary_sites_are_not(spark):

@@ -24,7 +24,8 @@ def test_components_of_a_long_chain_and_a_hub(spark):
 
 
 def test_shared_uids_link_sites_unless_they_are_placeholders(spark):
-    sites_of = {"x": "cb", "y": "ba", "five": "efghi", "six": "adefgh", None: "ad", "z": ["d", "none"]}
+    sites_of = {"x": "cb", "y": "ba", "five": "efghi", "six": "adefgh", None: "ad"}
+    sites_of["unfilled"] = ["d", "none"]
     reports = [report(uid, site_id=site) for uid, sites in sites_of.items() for site in sites]
     groups = [(site, group[0], len(group)) for group in ("abc", "d", "efghi") for site in group]
     assert bag(site_groups(cleaned(spark, *reports))) == bag(groups)

@@ -111,7 +111,8 @@ def test_a_rerun_clears_what_is_now_empty_and_spares_other_dates(spark, tmp_path
     second = small_inputs(tmp_path / "second", [report("b", 2)], [])
     warehouse = run_daily(spark, *second, folder, "2021-08-01", refresh_bronze=True)
 
-    sizes = {name: table.read(["2021-08-01"]).count() for name, table in warehouse.run_tables.items()}
+    tables = warehouse.run_tables.values()
+    sizes = {table.name: table.read(["2021-08-01"]).count() for table in tables}
     assert sizes == {**dict.fromkeys(STATEMENTS, 0), "run_metrics": 15}
     assert other_date and other_date < data_files(folder)
 

@@ -77,7 +77,8 @@ def test_sampled_totals_are_within_chance(spark, medium_data):
     exact = run_sql(medium_data, "FROM $impression_facts").aggregate(
         "hardware, count(*), count(*) FILTER (fclick > 0)"
     )
-    found = {row[0]: row[1:] for row in estimates.sampled_mart_estimate(spark, medium_data).collect()}
+    sampled = estimates.sampled_mart_estimate(spark, medium_data)
+    found = {row.hardware: row[1:] for row in sampled.collect()}
     for hardware, *totals in exact.fetchall():
         for total, estimate in zip(totals, found.get(hardware, (0, 0))):
             assert abs(estimate - total) <= 15 * math.sqrt(total) + 30

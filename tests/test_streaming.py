@@ -74,9 +74,9 @@ def hours(count: float) -> datetime:
 
 def batch_of(spark, shown=(), followed=()):
     """A batch of both feeds from pairs of uid and time."""
-    reports = [report(uid, ingestion_ts=time) for uid, time in shown]
-    actions = [{"uid": uid, "ingestion_ts": time} for uid, time in followed]
-    return both_feeds(frame(spark, reports, LOADED_IMPRESSIONS), frame(spark, actions, LOADED_EVENTS))
+    reports = frame(spark, [report(uid, ingestion_ts=at) for uid, at in shown], LOADED_IMPRESSIONS)
+    actions = frame(spark, [(uid, "fclick", at) for uid, at in followed], LOADED_EVENTS)
+    return both_feeds(reports, actions)
 
 
 @pytest.mark.parametrize("name", CASES)
@@ -140,8 +140,8 @@ def test_an_earlier_copy_that_comes_later_corrects_the_first_sighting(spark, fol
 def test_csv_files_are_loaded_once_as_they_land(spark, tmp_path, folder):
     landing, header = Path(tmp_path, "landing"), ",".join(IMPRESSIONS.names)
     landing.mkdir()
-    deliveries = {"one.csv": f"{header}\n,a\n,a\n", "bad.csv": "uid\nb\n", "two.csv": f"{header}\n,c"}
-    for name, text in deliveries.items():
+    texts = {"one.csv": f"{header}\n,a\n,a\n", "bad.csv": "uid\nb\n", "two.csv": f"{header}\n,c"}
+    for name, text in texts.items():
         Path(landing, name).write_text(text)
         job = CsvToBronze(spark, folder)
         job.catch_up(stream_text(spark, str(landing)))
