@@ -12,7 +12,7 @@ from sparkmarts.runtime.scratch import cached, checkpointed
 
 # The prior is sought among these log-odds of its mean and logarithms of its weight, alpha + beta.
 _MEAN_LOG_ODDS = (-30.0, 30.0)
-_LOG_WEIGHTS = (math.log(1e-6), math.log(1e9))
+_LOG_WEIGHTS = range(-12, 20, 2)
 _SEARCH_TOLERANCE = 1e-4
 
 
@@ -55,8 +55,12 @@ def fit_beta_prior(sites: DataFrame) -> tuple[float, float]:
 
         return prior(_peak(lambda log_odds: likelihood(*prior(log_odds)), *_MEAN_LOG_ODDS))
 
-    log_weight = _peak(lambda trial: likelihood(*best_prior_of_weight(trial)), *_LOG_WEIGHTS)
-    return best_prior_of_weight(log_weight)
+    def best_likelihood(log_weight: float) -> float:
+        return likelihood(*best_prior_of_weight(log_weight))
+
+    # The likelihood has one peak in the mean, but may have several in the weight.
+    rough, step = max(_LOG_WEIGHTS, key=best_likelihood), _LOG_WEIGHTS.step
+    return best_prior_of_weight(_peak(best_likelihood, rough - step, rough + step))
 
 
 def market_adjusted_click_rates(facts: DataFrame, iterations: int = 10) -> DataFrame:

@@ -6,7 +6,7 @@ own size (a funnel plot with overdispersion; Spiegelhalter, 2005). So neither a
 nor a large site's harmless peculiarity stands out.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkmarts.functions.aggregates import row_count, sums
@@ -26,6 +26,8 @@ SIGNALS = {
     "multi_click": ("multi_clicked", "clicked"),
 }
 
+# Floods come and go, but a site that fakes clicks does so every day.
+_LASTING_SIGNALS = ("click", "multi_click")
 # A kind of device is a mismatch if less than this share of its operating system's reports have it.
 _MISMATCH_SHARE = 0.01
 # An hour is quiet if the network has less than this part of an average hour's traffic in it.
@@ -119,8 +121,19 @@ def _with_excess(signals: DataFrame) -> DataFrame:
         .groupBy("signal")
         .agg(F.expr(f"greatest(percentile_approx({unexplained}, 0.5), 0) AS spread"))
     )
-    # Half a hit is taken off, as a continuity correction for small days.
-    above_norm = "asin(sqrt(greatest(hits - 0.5D, 0) / cases)) - norm"
-    excess = f"greatest({above_norm}, 0) / sqrt(nvl(spread, 0) + 1 / (4 * cases))"
-    with_spread = compared.join(F.broadcast(spreads), "signal", "left")
-    return with_spread.withColumn("excess", F.expr(excess))
+    # Half a hit is taken off, as a continuity correction for few cases.
+    day = _deviations("greatest(hits - 0.5D, 0) / cases", "cases")
+    # As far as a day is in line with its site's habit, it is as certain as the whole site is.
+    site_share = "greatest(site_hits - 0.5D, 0) / site_cases"
+    habit = _deviations(f"least(hits / cases, {site_share})", "site_cases")
+    site = Window.partitionBy("site_id", "signal")
+    excess = F.greatest(F.lit(0.0), day, F.when(F.col("signal").isin(*_LASTING_SIGNALS), habit))
+    return (
+        compared.join(F.broadcast(spreads), "signal", "left")
+        .withColumns({f"site_{name}": F.sum(name).over(site) for name in ("hits", "cases")})
+        .withColumn("excess", excess)
+    )
+
+
+def _deviations(share: str, cases: str) -> Column:
+    return F.expr(f"(asin(sqrt({share})) - norm) / sqrt(nvl(spread, 0) + 1 / (4 * {cases}))")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sparkmarts.operators.frames import join_null_safe
 from sparkmarts.runtime.scratch import checkpointed
-from sparkmarts.runtime.settings import broadcast_bytes, hot_key_rows, shuffle_partitions
+from sparkmarts.runtime.settings import broadcast_bytes, min_hot_key_rows, shuffle_partitions
 
 # A key that isn't among this many largest holds at most a ten-thousandth of the rows.
 _MAX_HOT_KEYS = 10_000
@@ -24,19 +24,20 @@ _PROBE_HITS = 100
 def hot_key_condition(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition on `keys` that holds for the keys too large for one task; None if none is.
 
-    Keys are sized from a thin probe and recognised by their hash. Mistaking one key for another
-    only changes the path that its rows take.
+    A key is too large if it alone outweighs an average shuffle partition, unless it is below the
+    `min_hot_key_rows`. Keys are sized from a thin probe and recognised by their hash. Mistaking
+    one key for another only changes the path that its rows take.
     """
-    hot_rows = hot_key_rows(rows.sparkSession)
-    hits = min(_PROBE_HITS, hot_rows)
+    min_rows = min_hot_key_rows(rows.sparkSession)
+    min_hits = min(_PROBE_HITS, min_rows)
     key_hash = f"xxhash64({', '.join(keys)})"
-    probe = rows.select(*keys).sample(hits / hot_rows, seed=0).selectExpr(f"{key_hash} AS hash")
-    sizes = probe.groupBy("hash").count().where(f"count >= {hits}")
-    hot = sizes.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS).collect()
-    if not hot:
-        return None
-    hashes = ", ".join(f"{row['hash']}L" for row in hot)
-    return F.expr(f"{key_hash} IN ({hashes})")
+    probe = rows.select(*keys).sample(min_hits / min_rows, seed=0).selectExpr(f"{key_hash} AS hash")
+    sizes = probe.rollup("hash").count().where(f"count >= {min_hits}")
+    hits = dict(sizes.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS + 1).collect())
+    # The rollup has put the size of the whole probe under None.
+    per_partition = hits.pop(None, 0) / shuffle_partitions(rows.sparkSession)
+    hot = [f"{value}L" for value, count in hits.items() if count >= per_partition]
+    return F.expr(f"{key_hash} IN ({', '.join(hot)})") if hot else None
 
 
 def salted_join(many: DataFrame, few: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -90,7 +91,7 @@ def expand_counts(counted: DataFrame, count: str, tasks: int, cluster_by: str) -
     Large counts are cut into pieces, and only the pieces are shuffled. A task gets as few
     different values of `cluster_by` as possible.
     """
-    piece = hot_key_rows(counted.sparkSession)
+    piece = min_hot_key_rows(counted.sparkSession)
     pieces = counted.selectExpr("*", f"explode(sequence(0, {count} - 1, {piece})) AS _start")
     spread = pieces.repartitionByRange(tasks, cluster_by, F.xxhash64(*pieces.columns))
     copies = F.expr(f"explode(sequence(1, least({count} - _start, {piece})))")

@@ -37,24 +37,26 @@ class DeliveryBronze:
         }
         self._ledger = Table(spark, f"{folder}/ledger", schema_of(_FILES, load_no=INT), "load_no")
 
-    def append(self, impressions: DataFrame, events: DataFrame) -> int | None:
-        """Store the files not loaded before. Returns the load's number; None if there are none."""
+    def append(self, impressions: DataFrame, events: DataFrame) -> int:
+        """Store, as the next load, the files not loaded before. Returns how many those are."""
         offered = {"impressions": impressions, "events": events}
         loads = self._complete_loads()
         listed = stack_labelled({n: arrivals(feed) for n, feed in offered.items()}, "input_name")
         new_files = checkpointed(listed.join(self._ledger.read(loads), _FILE_KEY, "left_anti"))
-        if new_files.isEmpty():
-            return None
+        counts = dict(new_files.groupBy("input_name").count().collect())
         load_no = max(map(int, loads), default=0) + 1
 
         def store(name: str) -> None:
+            if name not in counts:
+                self._tables[name].clear([str(load_no)])
+                return
             wanted = new_files.where(F.col("input_name") == name).select("source_file")
             rows = lookup_join(offered[name], wanted, ["source_file"], "left_semi")
             self._tables[name].write_partition(rows, str(load_no))
 
         run_together(self.spark, [partial(store, name) for name in offered])
         self._ledger_entry(load_no).overwrite(new_files)
-        return load_no
+        return sum(counts.values())
 
     def read(self, input_name: str) -> DataFrame:
         """The rows of 'impressions' or 'events' that complete loads have stored."""

@@ -47,9 +47,9 @@ def volume_anomalies(survivors: DataFrame, factor: float = 3, margin: int = 10)
     """The days on which a site spikes or drops against the median of its seven days before.
 
     One count must be at least `factor` times the other plus `margin`. A silent day counts as 0,
-    but only dates that end eight days in a row with any traffic at all are assessed.
+    but only dates that end eight days in a row with traffic on any site are assessed.
     """
-    site_days = _countable(survivors).groupBy("site_id", "reg_date")
+    site_days = _countable(survivors).where("site_id IS NOT NULL").groupBy("site_id", "reg_date")
     daily = checkpointed(site_days.agg(row_count("rows")))
     traffic = _seen_from_later_days(daily.select("reg_date").distinct())
     # Bounded: one row per calendar date.
@@ -57,7 +57,7 @@ def volume_anomalies(survivors: DataFrame, factor: float = 3, margin: int = 10)
     on_day = [f"sum(if(age = {age}, rows, 0))" for age in range(_BASELINE_DAYS + 1)]
     median = f"sort_array(array({', '.join(on_day[1:])}))[{_BASELINE_DAYS // 2}]"
     compared = (
-        _seen_from_later_days(daily.where("site_id IS NOT NULL").repartition("site_id"))
+        _seen_from_later_days(daily.repartition("site_id"))
         .join(assessed, "reg_date", "left_semi")
         .groupBy("site_id", "reg_date")
         .agg(F.expr(f"{on_day[0]} AS impression_count"), F.expr(f"{median} AS baseline"))

@@ -1,12 +1,12 @@
 WITH daily AS (
     SELECT site_id, reg_date, count(*) AS shown
     FROM $silver_impressions
-    WHERE uid IS NOT NULL AND reg_date IS NOT NULL
+    WHERE uid IS NOT NULL AND site_id IS NOT NULL AND reg_date IS NOT NULL
     GROUP BY ALL
 ),
 calendar AS (
     SELECT site_id, unnest((SELECT list(DISTINCT reg_date) FROM daily)) AS reg_date
-    FROM (SELECT DISTINCT site_id FROM daily WHERE site_id IS NOT NULL)
+    FROM (SELECT DISTINCT site_id FROM daily)
 )
 SELECT *,
     CASE

@@ -4,10 +4,10 @@ import re
 
 from pyspark.sql import SparkSession
 
-HOT_KEY_ROWS = "spark.sparkmarts.hotKeyRows"
+MIN_HOT_KEY_ROWS = "spark.sparkmarts.minHotKeyRows"
 BROADCAST_THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
 
-_DEFAULT_HOT_KEY_ROWS = 50_000
+_DEFAULT_MIN_HOT_KEY_ROWS = 10_000
 _SIZE_PREFIXES = ("", "k", "m", "g", "t", "p")
 
 # No result depends on these.
@@ -21,9 +21,9 @@ RECOMMENDED = {
 }
 
 
-def hot_key_rows(spark: SparkSession) -> int:
-    """The number of rows from which a single key is spread over several tasks."""
-    return int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+def min_hot_key_rows(spark: SparkSession) -> int:
+    """The number of rows below which a key isn't worth spreading over several tasks."""
+    return int(spark.conf.get(MIN_HOT_KEY_ROWS, str(_DEFAULT_MIN_HOT_KEY_ROWS)))
 
 
 def broadcast_bytes(spark: SparkSession) -> int:

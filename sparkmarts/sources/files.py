@@ -1,6 +1,7 @@
 """Listings and small JSON notes, through the Hadoop file system that serves a path."""
 
 import json
+from collections.abc import Iterable
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -17,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def existing(spark: SparkSession, folder: str, names: Iterable[str]) -> list[str]:
+    """Those of `names` that are in a folder, without listing all that it holds."""
+    file_system, location = _locate(spark, folder)
+    return [name for name in names if file_system.exists(location.suffix(f"/{name}"))]
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether the path is that of a folder."""
     file_system, location = _locate(spark, path)

@@ -69,7 +69,10 @@ class Table:
             folders = [self.path] if self.exists() else []
         else:
             folders = self._stored_folders(partitions)
-        return self._scan(folders) if folders else no_rows(self.spark, self.schema)
+        if not folders:
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*folders).selectExpr(*self.schema.names)
 
     def read_in_order(self) -> DataFrame:
         """All rows in the order of their partitions' names, null first, without a shuffle.
@@ -77,8 +80,7 @@ class Table:
         Each partition is a scan of its own, and Spark numbers their tasks one after the other.
         """
         values = sorted(self.partitions(), key=lambda value: (value is not None, value))
-        scans = [self._scan([self._folder_of(value)]) for value in values]
-        return union_all(scans) if scans else self.read()
+        return union_all(self.read([value]) for value in values) if values else self.read()
 
     def overwrite(self, rows: DataFrame, *, rebalance: bool = True) -> None:
         """Replace the whole table. Without `rebalance`, the rows' partitioning sets the files."""
@@ -87,7 +89,7 @@ class Table:
     def replace(
         self, rows: DataFrame, partitions: Collection[Partition] | None, *, rebalance: bool = True
     ) -> None:
-        """Make `rows` the content of `partitions` and leave all others alone. None means all.
+        """Replace `partitions`, and any others that `rows` belong to, with `rows`. None means all.
 
         Spark's dynamic overwrite skips a partition that receives no rows, which would keep its
         old ones. Such a partition is recognised by a file that is still there, and then emptied.
@@ -112,15 +114,9 @@ class Table:
         labelled = rows.selectExpr("*", f"'{value}' AS {self.partition_by}")
         self.replace(labelled, [value], rebalance=False)
 
-    def _folder_of(self, partition: Partition) -> str:
-        return f"{self.path}/{self.partition_by}={_spelled(partition)}"
-
     def _stored_folders(self, partitions: Collection[Partition]) -> list[str]:
-        return sorted(map(self._folder_of, self.partitions().intersection(partitions)))
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*folders).selectExpr(*self.schema.names)
+        names = sorted({f"{self.partition_by}={_spelled(value)}" for value in partitions})
+        return [f"{self.path}/{name}" for name in files.existing(self.spark, self.path, names)]
 
     def _writer(self, rows: DataFrame, overwrite_mode: str, rebalance: bool) -> DataFrameWriter:
         rows = rows.selectExpr(*self.schema.names)

@@ -7,8 +7,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from sparkmarts.runtime.settings import BROADCAST_THRESHOLD, HOT_KEY_ROWS, session_builder
+from sparkmarts.runtime.settings import session_builder
 from tests.odd_data import write_odd_tables
+from tests.support import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")
@@ -70,6 +71,5 @@ def configure(spark) -> Iterator[Callable[[str, object], None]]:
 
 @pytest.fixture
 def as_if_large(configure) -> None:
-    """Sends small data down the paths meant for large data: hot keys, and nothing broadcast."""
-    configure(HOT_KEY_ROWS, 10)
-    configure(BROADCAST_THRESHOLD, -1)
+    for key, value in AS_IF_LARGE.items():
+        configure(key, value)

@@ -19,9 +19,10 @@ FILES_PER_TABLE = 3
 
 _ODD_UIDS = [None, None, "", " ", " u1", "U2", "u3 ", "undefined"]
 _TIMES = [f"2021-08-{day:02d} {hour}:00:00" for day in range(1, 11) for hour in ("00", "23")]
-_ODD_TIMES = [None, "", "bad", "2021-02-30 10:00:00", "2021-08-08T10:00:00", "1970-01-01 00:00:00"]
+_ODD_TIMES = [None, "", "bad", "2021-02-30 10:00:00", "2021-08-08T10:00:00"]
+_STRAY_TIMES = ["1582-10-10 00:00:00", "1970-01-01 00:00:00", "9999-12-31 00:00:00"]
 _FIELDS = {
-    "reg_time": _TIMES + _ODD_TIMES + ["2021-08-08 12:30:59"] * 6,
+    "reg_time": _TIMES + _ODD_TIMES + _STRAY_TIMES + ["2021-08-08 12:30:59"] * 6,
     "fc_imp_chk": [None, -1, 0],
     "fc_time_chk": [None, 0, 7],
     "utmtr": [None, 3],

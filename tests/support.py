@@ -15,9 +15,13 @@ from pyspark.sql.types import StructType
 from sparkmarts.operators.cleaning import clean_impressions
 from sparkmarts.queries import sql
 from sparkmarts.queries.dataset import TABLE_SCHEMAS
+from sparkmarts.runtime.settings import BROADCAST_THRESHOLD, MIN_HOT_KEY_ROWS
 from sparkmarts.schemas import EVENTS, IMPRESSIONS
 from sparkmarts.sources.tables import Table
 
+# These send small data down the paths meant for large data: hot keys, and nothing broadcast.
+AS_IF_LARGE = {MIN_HOT_KEY_ROWS: 10, BROADCAST_THRESHOLD: -1, "spark.sql.shuffle.partitions": 24}
+
 _COMPLETE_REPORT = {
     "reg_time": "2021-08-01 12:00:00",
     "fc_imp_chk": 0,

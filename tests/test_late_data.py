@@ -117,18 +117,26 @@ def test_a_load_that_stops_midway_is_invisible_and_can_be_repeated(
     feeds = [Dataset(spark, odd_data).raw(name) for name in ("impression_feed", "event_feed")]
     early = [feed.where("source_file < 'f3'") for feed in feeds]
     bronze = DeliveryBronze(spark, folder)
-    assert bronze.append(*early) == 1
+    assert bronze.append(*early) == 6
 
     interrupt_after_writing(monkeypatch, "events")
     with pytest.raises(Interrupted):
         bronze.append(*feeds)
     assert bag(bronze.read("impressions").drop("load_no")) == bag(early[0])
 
-    assert [bronze.append(*feeds), bronze.append(*feeds)] == [2, None]
+    assert [bronze.append(*feeds), bronze.append(*feeds)] == [14, 0]
     assert bag(bronze.read("impressions").drop("load_no")) == bag(feeds[0])
     assert bag(bronze.read("events").drop("load_no")) == bag(feeds[1])
 
 
+def test_a_load_without_files_takes_a_number_too(spark, odd_data, folder):
+    feeds = [Dataset(spark, odd_data).raw(name) for name in ("impression_feed", "event_feed")]
+    bronze = DeliveryBronze(spark, folder)
+    bronze.append(*(feed.limit(0) for feed in feeds))
+    bronze.append(*feeds)
+    assert bag(bronze.loaded_files(), "load_no") == {(2,): 20}
+
+
 def test_compaction_gives_a_small_date_one_file(spark, odd_data):
     counted = """SELECT reg_date, count(*) FILTER (score IS NULL), count(score), 1
                  FROM (FROM $clean_impressions UNION ALL BY NAME FROM $clean_impression_feed)

@@ -162,6 +162,19 @@ def test_planted_invalid_traffic_is_suspect_and_ordinary_sites_are_not(spark):
     )
 
 
+def test_a_small_site_that_fakes_clicks_daily_is_suspect_but_one_lucky_day_is_not(spark):
+    # Each site's days, and its impressions and clicked impressions on each of them.
+    sites = {"faker": (20, 3, 2), "lucky": (1, 3, 2), **{f"s{n}": (1, 100, 5) for n in range(20)}}
+    reports, clicks = [], []
+    for site, (days, shown, clicked) in sites.items():
+        for day in range(1, days + 1):
+            uids = [f"{site}-{day}-{number}" for number in range(shown)]
+            reports += [report(uid, day, site_id=site) for uid in uids]
+            clicks += [(uid, "fclick") for uid in uids[:clicked]]
+    scores = invalid_traffic_scores(cleaned(spark, *reports), events(spark, *clicks))
+    assert bag(scores.where("suspect"), "site_id") == {("faker",): 20}
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_every_site_and_day_gets_a_traffic_score(spark, odd_data):
     days = run_sql(odd_data, "FROM $clean_impressions WHERE site_id NOTNULL AND reg_date NOTNULL")

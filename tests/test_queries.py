@@ -1,39 +1,65 @@
 """Every query with a fixed result, against the SQL that states that result independently."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from sparkmarts.queries import sql
 from sparkmarts.queries.catalog import all_queries
 from sparkmarts.queries.dataset import TABLE_SCHEMAS
-from tests.support import bag, run_sql, write_parquet
+from tests.support import AS_IF_LARGE, bag, run_sql, write_parquet
 
 QUERIES = all_queries()
 STATED_IN_SQL = [name for name in QUERIES if sql.exists(name)]
 
+# Each data folder, and the settings under which it is queried.
+SETTINGS = {
+    "medium_data": {},
+    "odd_data": {**AS_IF_LARGE, "spark.sql.session.timeZone": "Asia/Kathmandu"},
+    "empty_data": {},
+}
+
 
-def assert_matches_sql(spark, data_dir, name):
-    result, stated = QUERIES[name](spark, data_dir), run_sql(data_dir, f"FROM ${name}")
-    assert result.columns == stated.columns
-    assert bag(result) == bag(stated.fetchall())
+@pytest.fixture(scope="module")
+def empty_data(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    for table, schema in TABLE_SCHEMAS.items():
+        write_parquet(folder / f"{table}.parquet", [], schema)
+    return str(folder)
 
 
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_matches_sql(spark, medium_data, name):
-    assert_matches_sql(spark, medium_data, name)
+@pytest.fixture(scope="module")
+def answers(spark, request):
+    """Starts the selected queries side by side, because each leaves most cores idle."""
 
+    def answer(name: str, tables: str, data_dir: str):
+        session = spark.newSession()
+        for key, value in SETTINGS[tables].items():
+            session.conf.set(key, value)
+        result = QUERIES[name](session, data_dir)
+        return result.columns, bag(result)
 
+    selected = [test.callspec for test in request.session.items if "answers" in test.fixturenames]
+    cases = [(test.params["name"], test.params["tables"]) for test in selected]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {case: pool.submit(answer, *case, request.getfixturevalue(case[1])) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", SETTINGS)
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-@pytest.mark.usefixtures("as_if_large")
-def test_matches_sql_on_odd_rows_with_hot_keys_in_another_zone(spark, configure, odd_data, name):
-    configure("spark.sql.session.timeZone", "Asia/Kathmandu")
-    assert_matches_sql(spark, odd_data, name)
+def test_matches_sql(answers, request, name, tables):
+    stated = run_sql(request.getfixturevalue(tables), f"FROM ${name}")
+    columns, rows = answers[name, tables].result()
+    assert columns == stated.columns
+    assert rows == bag(stated.fetchall())
 
 
+@pytest.mark.parametrize("tables", ["empty_data"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED_IN_SQL])
-def test_estimates_and_models_accept_empty_tables(spark, tmp_path, name):
-    for table, schema in TABLE_SCHEMAS.items():
-        write_parquet(tmp_path / f"{table}.parquet", [], schema)
-    assert QUERIES[name](spark, str(tmp_path)).collect() == []
+def test_the_other_queries_accept_empty_tables(answers, name, tables):
+    _, rows = answers[name, tables].result()
+    assert not rows
 
 
 def test_every_query_says_what_it_is_for():

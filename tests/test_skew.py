@@ -6,7 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from sparkmarts.operators import skew
-from sparkmarts.runtime.settings import BROADCAST_THRESHOLD, HOT_KEY_ROWS
+from sparkmarts.runtime.settings import BROADCAST_THRESHOLD, MIN_HOT_KEY_ROWS
 from tests.support import bag
 
 ROWS = 24_000
@@ -14,7 +14,7 @@ ROWS = 24_000
 
 @pytest.fixture(autouse=True)
 def like_a_cluster(configure):
-    configure(HOT_KEY_ROWS, 500)
+    configure(MIN_HOT_KEY_ROWS, 500)
     configure(BROADCAST_THRESHOLD, -1)
     configure("spark.sql.shuffle.partitions", 16)
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
