@@ -7,6 +7,8 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+from sparkmarts.operators.csv_lines import check_headers, damaged_lines
+from sparkmarts.operators.marts import STANDARD_DIMENSIONS, marts_by
 from sparkmarts.plans.export import export_preview, export_tables
 from sparkmarts.plans.inspection import SAMPLE_ROWS, profile_columns
 from sparkmarts.plans.runs import DATES_PER_PASS, run_backfill, run_daily
@@ -14,9 +16,10 @@ from sparkmarts.plans.scope import ALL_DATES_LABEL, date_range
 from sparkmarts.plans.warehouse import SILVER_SCHEMAS, Warehouse
 from sparkmarts.queries.catalog import all_queries
 from sparkmarts.runtime.settings import session_builder
-from sparkmarts.schemas import LOADED_EVENTS, LOADED_IMPRESSIONS
+from sparkmarts.schemas import EVENTS, IMPRESSIONS, LOADED_EVENTS, LOADED_IMPRESSIONS
 from sparkmarts.sources.feeds import stream_parquet
-from sparkmarts.sources.inputs import CsvSource, LineTableSource, ParquetSource, Source
+from sparkmarts.sources.inputs import CsvSource, LineTableSource, ParquetSource
+from sparkmarts.sources.text_files import read_lines
 from sparkmarts.streaming.job import both_feeds
 from sparkmarts.streaming.layers import MartsStream
 
@@ -36,9 +39,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _daily(spark: SparkSession, args: Namespace) -> None:
     """Build all layers for one process date, or without one for all history."""
-    warehouse = run_daily(
-        spark, *_sources(args), args.warehouse, args.process_date, refresh_bronze=args.refresh
-    )
+    warehouse = run_daily(spark, process_date=args.process_date, **_run_arguments(args))
     _log_metrics(warehouse, [str(args.process_date or ALL_DATES_LABEL)])
 
 
@@ -46,17 +47,24 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Build all layers for each date of a range."""
     warehouse = run_backfill(
         spark,
-        *_sources(args),
-        args.warehouse,
-        args.first_date,
-        args.last_date,
+        first_date=args.first_date,
+        last_date=args.last_date,
         resume=args.resume,
-        refresh_bronze=args.refresh,
         dates_per_pass=args.dates_per_pass,
+        **_run_arguments(args),
     )
     _log_metrics(warehouse, date_range(args.first_date, args.last_date))
 
 
+def _check_csv(spark: SparkSession, args: Namespace) -> None:
+    """Print the CSV files that a run would skip, and lines from which it would lose something."""
+    for path, schema in [(args.impressions, IMPRESSIONS), (args.events, EVENTS)]:
+        lines = read_lines(spark, path)
+        check_headers(lines, schema).where("status <> 'ok'").show(args.rows, truncate=False)
+        damaged = damaged_lines(lines, schema).orderBy("source_file", "line_no")
+        damaged.show(args.rows, truncate=False)
+
+
 def _live_marts(spark: SparkSession, args: Namespace) -> None:
     """Keep marts current from two landing folders of Parquet deliveries."""
     feeds = both_feeds(
@@ -68,7 +76,7 @@ def _live_marts(spark: SparkSession, args: Namespace) -> None:
 
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Write stored tables as CSV with a header, in date order."""
-    tables = list(map(Warehouse(spark, args.warehouse).table, args.tables))
+    tables = list(map(_warehouse(spark, args).table, args.tables))
     if args.limit is None:
         export_tables(spark, tables, args.to)
         return
@@ -79,7 +87,7 @@ def _export(spark: SparkSession, args: Namespace) -> None:
 
 def _inspect(spark: SparkSession, args: Namespace) -> None:
     """Print a stored table's columns, row count and nulls, and some of its rows."""
-    rows = Warehouse(spark, args.warehouse).table(args.table).read()
+    rows = _warehouse(spark, args).table(args.table).read()
     profile_columns(rows).show(len(rows.columns), truncate=False)
     (rows.orderBy(*args.order_by) if args.order_by else rows).show(args.rows, truncate=False)
 
@@ -93,8 +101,19 @@ def _query(spark: SparkSession, args: Namespace) -> None:
         result.show(args.rows, truncate=False)
 
 
-def _sources(args: Namespace) -> tuple[Source, Source]:
-    return _SOURCES[args.format](args.impressions), _SOURCES[args.format](args.events)
+def _run_arguments(args: Namespace) -> dict:
+    return {
+        "impressions": _SOURCES[args.format](args.impressions),
+        "events": _SOURCES[args.format](args.events),
+        "folder": args.warehouse,
+        "refresh_bronze": args.refresh,
+        "marts": marts_by(*args.dimensions),
+        "keep_null_keys": args.keep_null_keys,
+    }
+
+
+def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
+    return Warehouse(spark, args.warehouse, marts_by(*args.dimensions))
 
 
 def _log_metrics(warehouse: Warehouse, labels: Sequence[str]) -> None:
@@ -118,9 +137,13 @@ def _parser() -> ArgumentParser:
     inputs.add_argument("--events", required=True, help="file or folder of event reports")
     stored = ArgumentParser(add_help=False)
     stored.add_argument("--warehouse", required=True, help="folder that holds the layers")
+    stored.add_argument("--dimensions", nargs="+", default=STANDARD_DIMENSIONS, help="one per mart")
     run = ArgumentParser(add_help=False, parents=[inputs, stored])
     run.add_argument("--format", choices=_SOURCES, default="csv", help="of both inputs")
     run.add_argument("--refresh", action="store_true", help="load bronze again from the inputs")
+    run.add_argument(
+        "--keep-null-keys", action="store_true", help="let groups with a missing key keep events"
+    )
 
     daily = command("daily", _daily, run)
     daily.add_argument("--process-date", type=date.fromisoformat, help="yyyy-MM-dd")
@@ -131,6 +154,9 @@ def _parser() -> ArgumentParser:
     backfill.add_argument("--resume", action="store_true", help="skip dates that are complete")
     backfill.add_argument("--dates-per-pass", type=int, default=DATES_PER_PASS)
 
+    check = command("check-csv", _check_csv, inputs)
+    check.add_argument("--rows", type=int, default=SAMPLE_ROWS, help="most findings to print")
+
     live = command("live-marts", _live_marts, inputs)
     live.add_argument("--folder", required=True, help="for the marts and the stream's progress")
     live.add_argument("--every", help="such as '5 minutes'; by default, catch up and stop")

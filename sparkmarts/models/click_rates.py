@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 from sparkmarts.functions.aggregates import click_counts, sums
 from sparkmarts.operators.skew import fits_broadcast, salted_join
 from sparkmarts.runtime.scratch import cached, checkpointed
+from sparkmarts.runtime.settings import shuffle_partitions
 
 # The prior is sought among these log-odds of its mean and logarithms of its weight, alpha + beta.
 _MEAN_LOG_ODDS = (-30.0, 30.0)
 _LOG_WEIGHTS = range(-12, 20, 2)
 _SEARCH_TOLERANCE = 1e-4
 
+_MIN_CELLS_PER_TASK = 20_000
+
 
 def smoothed_click_rates(facts: DataFrame) -> DataFrame:
     """Each site's click rate, shrunk towards a beta prior that is fitted to all sites."""
@@ -84,7 +87,9 @@ def market_adjusted_click_rates(facts: DataFrame, iterations: int = 10) -> DataF
     site = Window.partitionBy("site_id")
     site_rate = _ratio(F.sum("clicked_count").over(site), F.sum("exposure").over(site))
     market_factor = _ratio(F.sum("clicked_count"), F.expr("sum(impression_count * rate)"))
-    with cached(cells.repartition("site_id").sortWithinPartitions("site_id")) as by_site:
+    # Spark doesn't coalesce the partitions of a cached frame, so their number is chosen here.
+    tasks = min(cells.count() // _MIN_CELLS_PER_TASK + 1, shuffle_partitions(facts.sparkSession))
+    with cached(cells.repartition(tasks, "site_id").sortWithinPartitions("site_id")) as by_site:
         # The last iteration ends once it has set the site rates, below.
         for _ in range(iterations - 1):
             rated = with_exposure(by_site, factors).withColumn("rate", site_rate)

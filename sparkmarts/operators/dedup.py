@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from sparkmarts.functions.aggregates import row_count
 from sparkmarts.functions.completeness import quality_score
 from sparkmarts.functions.time import utc_date
+from sparkmarts.operators.frames import union_all
 from sparkmarts.operators.skew import lookup_join, number_rows
 from sparkmarts.runtime.scratch import checkpointed
 from sparkmarts.schemas import CLEAN_IMPRESSIONS
@@ -44,14 +45,12 @@ def best_reports(
     """The winning cleaned report of each key, with any `aggregates` over all the key's reports.
 
     This is an aggregation, so each task sends on one row per key however often the key occurs.
-    With `columns`, only the keys and these columns are returned, and tie-breakers after the last
-    of them stay out of the shuffle: they can't change what is returned.
+    With `columns`, only the keys and these columns are returned, and less is shuffled.
     """
     aggregates = aggregates or {}
     wanted = CLEAN_IMPRESSIONS.names if columns is None else list(dict.fromkeys([*keys, *columns]))
-    last = max((place for place, name in enumerate(TIE_BREAK) if name in wanted), default=0)
     winners = (
-        reports.withColumn("_report", _standing(TIE_BREAK[: last + 1]))
+        reports.withColumn("_report", _standing(_tie_break_for(wanted)))
         .groupBy(*keys)
         .agg(
             F.expr("min(_report) AS _report"),
@@ -64,6 +63,22 @@ def best_reports(
     return unpacked.selectExpr(*wanted, *aggregates)
 
 
+def best_before_and_after(
+    reports: DataFrame, late_reports: DataFrame, columns: Sequence[str]
+) -> DataFrame:
+    """Each uid's winner `before` the late reports came, or null, and `after`; in one aggregation.
+
+    Both are structs that hold `reg_time_ts` and `columns`.
+    """
+    standing = _standing(_tie_break_for(columns))
+    sides = [
+        reports.select("uid", standing.alias("before")),
+        late_reports.select("uid", standing.alias("late")),
+    ]
+    winners = "min(before) AS before", "least(min(before), min(late)) AS after"
+    return union_all(sides).groupBy("uid").agg(*map(F.expr, winners))
+
+
 def outranks(one: str, other: str) -> Column:
     """Whether the cleaned report in one struct column is strictly better than that in another."""
     return _standing(TIE_BREAK, f"{one}.") < _standing(TIE_BREAK, f"{other}.")
@@ -91,6 +106,12 @@ def reports_of_repeated_uids(reports: DataFrame, more_than: int = 1) -> DataFram
     return lookup_join(hashed, checkpointed(repeated), ["_uid_hash"], "left_semi").drop("_uid_hash")
 
 
+def _tie_break_for(columns: Sequence[str]) -> Sequence[str]:
+    """The tie-breakers up to the last of `columns`. Later ones can't change these columns."""
+    last = max((place for place, name in enumerate(TIE_BREAK) if name in columns), default=0)
+    return TIE_BREAK[: last + 1]
+
+
 def _standing(tie_break: Sequence[str], prefix: str = "") -> Column:
     """A struct of the `tie_break` columns that sorts the better of two reports first."""
     nulls_last = [

@@ -51,8 +51,8 @@ def check_definitions(definitions: MartDefinitions) -> None:
     for name, dimension in definitions.items():
         if not re.fullmatch(r"[A-Za-z]\w*", name):
             raise ValueError(f"{name!r} can't be the name of a mart")
-        if dimension not in IMPRESSIONS.names:
-            raise ValueError(f"{name} groups by {dimension!r}, which impressions don't have")
+        if dimension not in IMPRESSIONS.names or dimension == "uid":
+            raise ValueError(f"{name} groups by {dimension!r}, which is no dimension")
 
 
 def mart_schema(dimension: str) -> StructType:

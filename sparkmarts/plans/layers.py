@@ -15,7 +15,7 @@ from sparkmarts.operators.cleaning import clean_events
 from sparkmarts.operators.dedup import rank_reports, repeated_keys
 from sparkmarts.operators.events import attach_events
 from sparkmarts.operators.frames import repeat_for
-from sparkmarts.operators.marts import STANDARD_DIMENSIONS, apply_classic_rules, group_silver
+from sparkmarts.operators.marts import apply_classic_rules, group_silver
 from sparkmarts.operators.skew import expand_counts
 from sparkmarts.plans import metrics
 from sparkmarts.plans.audit import InputAudit, audit_bronze
@@ -33,12 +33,14 @@ class LayerBuilder:
 
     warehouse: Warehouse
     scope: Scope
+    keep_null_keys: bool = False
 
     def build(self) -> None:
         """Replace the scope in every table. The metrics come last, and count what was stored."""
         audit, _ = self._together(self._store_orphans, self._deduplicate)
         sizes = metrics.stored_sizes(self.warehouse, self.scope)
-        self._store("run_metrics", metrics.run_metrics(sizes, audit.metrics, self.scope))
+        marts = self.warehouse.gold.definitions
+        self._store("run_metrics", metrics.run_metrics(sizes, audit.metrics, self.scope, marts))
 
     def _deduplicate(self) -> None:
         raw = self.warehouse.bronze["impressions"].read().selectExpr(*IMPRESSIONS.names)
@@ -52,15 +54,21 @@ class LayerBuilder:
         self._store("impressions_clean", survivors)
         survivors = self._stored("impressions_clean")
         raw = self.warehouse.bronze["events"].read().selectExpr(*EVENTS.names)
-        events = checkpointed(attach_events(clean_events(raw), survivors, STANDARD_DIMENSIONS))
+        dimensions = sorted(set(self.warehouse.gold.definitions.values()))
+        events = checkpointed(attach_events(clean_events(raw), survivors, dimensions))
         pairs = repeated_keys(events, ["reg_date", "uid", "tag"], "event_count")
-        marts = apply_classic_rules(group_silver(survivors, events))
         self._together(
-            partial(self.warehouse.gold.write, marts, self.scope.dates),
+            partial(self._store_marts, survivors, events),
             partial(self._store, "events_clean", events),
             partial(self._store, "duplicate_event_pairs", pairs),
         )
 
+    def _store_marts(self, survivors: DataFrame, events: DataFrame) -> None:
+        gold = self.warehouse.gold
+        groups = group_silver(survivors, events, gold.definitions)
+        marts = groups if self.keep_null_keys else apply_classic_rules(groups, gold.definitions)
+        gold.write(marts, self.scope.dates)
+
     def _store_losers(self, losers: DataFrame) -> None:
         self._store("deduplicated_impression_rows", losers)
         uids = self._stored("deduplicated_impression_rows").groupBy("process_date", "uid")

@@ -1,4 +1,4 @@
-"""The fifteen row counts that describe a run: six of the whole input, nine of each process date."""
+"""The row counts that describe a run: six of the whole input, and those of each process date."""
 
 from collections.abc import Mapping
 from functools import partial
@@ -10,7 +10,12 @@ from sparkmarts.functions.aggregates import row_count
 from sparkmarts.operators.dedup import best_reports, repeated_keys
 from sparkmarts.operators.events import with_event_counts
 from sparkmarts.operators.frames import repeat_for
-from sparkmarts.operators.marts import STANDARD_DIMENSIONS, STANDARD_MARTS, classic_marts
+from sparkmarts.operators.marts import (
+    STANDARD_DIMENSIONS,
+    STANDARD_MARTS,
+    MartDefinitions,
+    classic_marts,
+)
 from sparkmarts.plans.audit import input_metrics, repeats_and_orphans
 from sparkmarts.plans.inspection import partition_sizes
 from sparkmarts.plans.scope import Scope
@@ -18,15 +23,14 @@ from sparkmarts.plans.warehouse import Warehouse
 from sparkmarts.runtime.parallel import run_together
 from sparkmarts.runtime.scratch import checkpointed
 
-# Each table whose rows are counted per process date, and the name of that metric. Consumers look
-# metrics up by name, so the misspelt one stays as it is.
+# The tables besides the marts whose rows are counted per process date, with the name of each
+# metric. Consumers look metrics up by name, so the misspelt one stays as it is.
 TABLE_METRICS = {
     "impressions_clean": "impressions_silver_rows_for_process_date",
     "events_clean": "events_for_proccesed_date",
     "duplicate_impression_uids": "duplicated_impression_uids_for_process_date",
     "deduplicated_impression_rows": "duplicated_impression_rows_for_process_date",
     "duplicate_event_pairs": "duplicated_event_pair_groups_for_process_date",
-    **{mart: f"{mart}_rows" for mart in STANDARD_MARTS},
 }
 
 # A date's events are by definition those that have an impression, so this one is always 0.
@@ -35,7 +39,7 @@ DATE_ORPHANS_METRIC = "orphan_event_rows_for_process_date"
 
 def stored_sizes(warehouse: Warehouse, scope: Scope) -> DataFrame:
     """Counts of `rows` that add up to what each `table_name` holds per `process_date`."""
-    sizes = partition_sizes(map(warehouse.table, TABLE_METRICS), scope)
+    sizes = partition_sizes(map(warehouse.table, [*TABLE_METRICS, *warehouse.gold.tables]), scope)
     return sizes.select(
         "table_name", scope.label("partition_value"), F.col("row_count").alias("rows")
     )
@@ -68,12 +72,15 @@ def expected_sizes(raw_impressions: DataFrame, events: DataFrame, scope: Scope)
     return mart_sizes.unionByName(per_date.unpivot("process_date", None, "table_name", "rows"))
 
 
-def run_metrics(sizes: DataFrame, of_input: Mapping[str, int], scope: Scope) -> DataFrame:
+def run_metrics(
+    sizes: DataFrame, of_input: Mapping[str, int], scope: Scope, marts: MartDefinitions
+) -> DataFrame:
     """`process_date`, `metric_name` and `metric_value` for each date in scope, even if empty."""
+    names = {**TABLE_METRICS, **{mart: f"{mart}_rows" for mart in marts}}
     of_tables = sizes.withColumnRenamed("table_name", "metric_name").replace(
-        TABLE_METRICS, subset="metric_name"
+        names, subset="metric_name"
     )
-    zeros = dict.fromkeys([*TABLE_METRICS.values(), DATE_ORPHANS_METRIC], 0)
+    zeros = dict.fromkeys([*names.values(), DATE_ORPHANS_METRIC], 0)
     listed = ", ".join(f"('{name}', {rows}L)" for name, rows in {**zeros, **of_input}.items())
     undated = sizes.sparkSession.sql(f"VALUES {listed} AS undated(metric_name, rows)")
     return (
@@ -91,4 +98,4 @@ def dry_run_metrics(raw_impressions: DataFrame, events: DataFrame, scope: Scope)
         partial(input_metrics, raw_impressions, events, findings),
     ]
     sizes, of_input = run_together(events.sparkSession, steps)
-    return run_metrics(sizes, of_input, scope)
+    return run_metrics(sizes, of_input, scope, STANDARD_MARTS)

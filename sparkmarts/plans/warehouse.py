@@ -77,7 +77,7 @@ class MartTables:
 class Warehouse:
     """The bronze, silver, gold and quality tables below one folder."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, marts: MartDefinitions = STANDARD_MARTS):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.bronze = {
@@ -88,7 +88,7 @@ class Warehouse:
             name: self._table(f"silver/{name}", schema, "reg_date")
             for name, schema in SILVER_SCHEMAS.items()
         }
-        self.gold = MartTables(spark, f"{self.folder}/gold")
+        self.gold = MartTables(spark, f"{self.folder}/gold", marts)
         self.quality = {
             name: self._table(
                 f"quality/{name}", schema_of(schema, process_date=STRING), "process_date"

@@ -3,16 +3,46 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkmarts.functions.aggregates import row_count
-from sparkmarts.functions.time import HOUR_MICROS, micros_between
-from sparkmarts.operators.dedup import WITHIN_DATE, best_reports, outranks
+from sparkmarts.functions.aggregates import row_count, sums, tag_counts
+from sparkmarts.functions.time import HOUR_MICROS, micros_between, utc_date
+from sparkmarts.operators.dedup import WITHIN_DATE, best_before_and_after, best_reports, outranks
 from sparkmarts.operators.events import with_event_counts
+from sparkmarts.operators.frames import stack_labelled, unpivot_dimensions
+from sparkmarts.operators.marts import STACKED_KEY, STANDARD_MARTS, MartDefinitions
 from sparkmarts.operators.placeholders import flag_placeholders
 from sparkmarts.operators.skew import salted_join
+from sparkmarts.schemas import COUNT_COLUMNS, EVENT_TAGS
 
 _COUNTABLE = "uid IS NOT NULL AND reg_date IS NOT NULL"
 
 
+def mart_restatements(
+    reports: DataFrame,
+    events: DataFrame,
+    late_reports: DataFrame,
+    late_events: DataFrame,
+    definitions: MartDefinitions = STANDARD_MARTS,
+) -> DataFrame:
+    """The rows of `complete_marts` that late data changes, with counts as after minus before.
+
+    `change_type` is 'added', 'removed' or 'changed'. The marts aren't built twice: a uid that the
+    late data touches is taken out of its old groups (sign -1) and put into its new ones (sign 1),
+    and any other only shows that its groups exist both before and after (sign 0).
+    """
+    winners = best_before_and_after(reports, late_reports, list(definitions.values()))
+    counts = _counts_before_and_after(events, late_events)
+    signed = _signed_facts(winners.join(counts, "uid", "left"))
+    differs = " OR ".join(f"sum({name}) <> 0" for name in COUNT_COLUMNS)
+    change_type = f"""CASE WHEN min(sign) = 1 THEN 'added' WHEN max(sign) = -1 THEN 'removed'
+                           WHEN {differs} THEN 'changed' END AS change_type"""
+    return (
+        unpivot_dimensions(signed, definitions, "mart", ["reg_date", "sign", *COUNT_COLUMNS])
+        .groupBy(*STACKED_KEY)
+        .agg(F.expr(change_type), *sums(COUNT_COLUMNS))
+        .where("change_type IS NOT NULL")
+    )
+
+
 def stale_dates(survivors: DataFrame, late_reports: DataFrame, late_events: DataFrame) -> DataFrame:
     """The dates of daily runs that are worth running again, and what each would gain.
 
@@ -55,3 +85,29 @@ def event_delays(reports: DataFrame, events: DataFrame) -> DataFrame:
     hours = F.ceil(micros_between("first_seen_ts", "ingestion_ts") / HOUR_MICROS)
     placed = salted_join(events, first_seen, ["uid"], "left")
     return placed.groupBy("tag", hours.alias("delay_hours")).agg(row_count("event_count"))
+
+
+def _counts_before_and_after(events: DataFrame, late_events: DataFrame) -> DataFrame:
+    both = stack_labelled({"early": events, "late": late_events}, "came")
+    early = [F.expr(f"count_if(tag = '{tag}' AND came = 'early') AS {tag}") for tag in EVENT_TAGS]
+    return both.groupBy("uid").agg(
+        F.struct(*early).alias("counts_before"), F.struct(*tag_counts()).alias("counts_after")
+    )
+
+
+def _signed_facts(uids: DataFrame) -> DataFrame:
+    untouched = "before <=> after AND counts_before <=> counts_after"
+    sides = """stack(2, if(untouched, NULL, -1), before, counts_before,
+                        if(untouched, 0, 1), after, counts_after) AS (sign, report, counts)"""
+    return (
+        uids.withColumn("untouched", F.expr(untouched))
+        .selectExpr("uid", sides)
+        .where("sign IS NOT NULL AND report IS NOT NULL")
+        .selectExpr(
+            "report.*",
+            "sign",
+            "sign * bigint(uid IS NOT NULL) AS impression_count",
+            *[f"sign * nvl(counts.{tag}, 0) AS {tag}" for tag in EVENT_TAGS],
+        )
+        .withColumn("reg_date", utc_date("reg_time_ts"))
+    )

@@ -1,11 +1,11 @@
-"""Comparing the marts with the layers below them, and with their own earlier state."""
+"""Comparing the marts with the layers below them."""
 
 from pyspark.sql import DataFrame
 
 from sparkmarts.functions.aggregates import row_count, sums
 from sparkmarts.operators.frames import repeat_for, union_all
-from sparkmarts.operators.marts import STACKED_KEY, STANDARD_MARTS
-from sparkmarts.schemas import COUNT_COLUMNS, EVENT_TAGS
+from sparkmarts.operators.marts import STANDARD_MARTS
+from sparkmarts.schemas import EVENT_TAGS
 
 
 def reconcile_layers(reports: DataFrame, silver_groups: DataFrame, marts: DataFrame) -> DataFrame:
@@ -37,20 +37,3 @@ def reconcile_layers(reports: DataFrame, silver_groups: DataFrame, marts: DataFr
         *downstream,
         "mart_impressions = silver_uids AND mart_events = counted_events AS balanced",
     )
-
-
-def mart_restatements(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The rows in which two states of `complete_marts` differ, with counts as after minus before.
-
-    `change_type` is 'added', 'removed' or 'changed'.
-    """
-    negated = [f"-{name} AS {name}" for name in COUNT_COLUMNS]
-    signed = before.selectExpr(*STACKED_KEY, *negated, "-1 AS presence").unionByName(
-        after.selectExpr(*STACKED_KEY, *COUNT_COLUMNS, "1 AS presence")
-    )
-    measures = [*COUNT_COLUMNS, "presence"]
-    differences = signed.groupBy(*STACKED_KEY).agg(*sums(measures))
-    change_type = "CASE presence WHEN 1 THEN 'added' WHEN -1 THEN 'removed' ELSE 'changed' END"
-    return differences.where(" OR ".join(f"{name} <> 0" for name in measures)).selectExpr(
-        *STACKED_KEY, f"{change_type} AS change_type", *COUNT_COLUMNS
-    )

@@ -63,6 +63,10 @@ class Dataset:
         """Cleaned events."""
         return clean_events(self.raw(table))
 
+    def deliveries(self) -> tuple[DataFrame, DataFrame]:
+        """The cleaned reports and events that were delivered after the extract."""
+        return self.reports("impression_feed"), self.events("event_feed")
+
     def known_uids(self) -> DataFrame:
         """The distinct impression uids of the extract."""
         return self.raw("impressions").select("uid").distinct()

@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkmarts.operators.dedup import best_reports
-from sparkmarts.operators.events import orphan_events, with_event_counts
+from sparkmarts.operators.events import orphan_events
 from sparkmarts.operators.frames import join_null_safe, union_all
-from sparkmarts.operators.marts import STANDARD_DIMENSIONS, complete_marts
 from sparkmarts.plans.live_marts import LiveMarts
 from sparkmarts.plans.merges import upsert_silver
 from sparkmarts.plans.recovery import OrphanRecovery
 from sparkmarts.plans.scope import ALL_DATES_LABEL, Scope, date_range
 from sparkmarts.plans.warehouse import Warehouse
-from sparkmarts.quality import lateness, reconciliation
+from sparkmarts.quality import lateness
 from sparkmarts.queries.dataset import FIRST_DATE, LAST_DATE, Dataset
 from sparkmarts.runtime.scratch import new_folder
 
@@ -32,19 +31,14 @@ def marts_late_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     live = LiveMarts(spark, new_folder(spark, "live_marts"))
     live.deliver(data.reports(), data.events(), "extract")
-    live.deliver(data.reports("impression_feed"), data.events("event_feed"), "feed")
+    live.deliver(*data.deliveries(), "feed")
     return live.marts.read()
 
 
 def mart_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart rows that the deliveries change, and by how much."""
     data = Dataset(spark, data_dir)
-    columns = ["reg_date", *STANDARD_DIMENSIONS]
-    reports = union_all([data.reports(), data.reports("impression_feed")])
-    events = union_all([data.events(), data.events("event_feed")])
-    before = complete_marts(data.counted_survivors(*columns))
-    after = complete_marts(with_event_counts(best_reports(reports, columns), events))
-    return reconciliation.mart_restatements(before, after)
+    return lateness.mart_restatements(data.reports(), data.events(), *data.deliveries())
 
 
 def orphan_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,11 +56,9 @@ def stale_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scheduled dates that the deliveries make worth a rerun, and what each would gain."""
     data, scope = Dataset(spark, data_dir), Scope(date_range(FIRST_DATE, LAST_DATE))
     survivors = best_reports(scope.clean_reports(data.raw("impressions")), keys=scope.dedup_keys)
-    late = data.reports("impression_feed"), data.events("event_feed")
-    return lateness.stale_dates(survivors, *late)
+    return lateness.stale_dates(survivors, *data.deliveries())
 
 
 def event_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many hours after their impression events arrive, to size the window of live matching."""
-    data = Dataset(spark, data_dir)
-    return lateness.event_delays(data.reports("impression_feed"), data.events("event_feed"))
+    return lateness.event_delays(*Dataset(spark, data_dir).deliveries())

@@ -3,6 +3,7 @@ from pathlib import Path
 import pytest
 
 from sparkmarts.cli import main
+from sparkmarts.operators.marts import marts_by
 from sparkmarts.plans.live_marts import LiveMarts
 from sparkmarts.plans.warehouse import Warehouse
 from tests.support import bag, expected_rows
@@ -48,6 +49,22 @@ def test_a_backfill_counts_a_uid_on_each_of_its_dates(spark, run_arguments, fold
     assert bag(silver.read(), "uid") == {("a",): 2, ("b",): 1}
 
 
+def test_other_dimensions_and_the_rule_for_missing_keys_can_be_chosen(spark, run_arguments, folder):
+    main(["daily", *run_arguments, "--dimensions", "mm_dma", "osname", "--keep-null-keys"])
+    warehouse = Warehouse(spark, folder, marts_by("mm_dma", "osname"))
+    leads = [("501", 0), (None, 1), ("ios", 0), ("windows", 1)]
+    assert bag(warehouse.gold.read(), "dim_value", "vlead") == bag(leads)
+    assert ("mart_by_osname_rows", "2", "ALL") in bag(warehouse.table("run_metrics").read())
+
+
+def test_csv_files_can_be_checked_before_a_run(tmp_path, capsys):
+    Path(tmp_path, "x.csv").write_text(IMPRESSIONS_CSV + "cut,short\n")
+    Path(tmp_path, "y.csv").write_text("tag,uid\n")
+    main(["check-csv", "--impressions", f"{tmp_path}/x.csv", "--events", f"{tmp_path}/y.csv"])
+    printed = capsys.readouterr().out
+    assert "too_few_fields" in printed and "wrong_order" in printed
+
+
 def test_live_marts_catch_up_with_landing_folders(spark, odd_data, folder):
     impressions, actions = (f"{odd_data}/{feed}_feed.parquet" for feed in ("impression", "event"))
     main(["live-marts", "--impressions", impressions, "--events", actions, "--folder", folder])
