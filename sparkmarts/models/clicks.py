@@ -1,53 +1,52 @@
 """The chance that an impression is clicked, as an additive model of its log-odds.
 
-Features are fitted stagewise: each value gets an offset for how its clicks differ from what the
-earlier features explain, shrunk towards none while it has few impressions. That takes one
-aggregation per feature, and the model is a table, so it can have a row for every site there is.
+The model is fitted in stages: each feature value gets an effect for how its clicks differ from what
+the earlier stages explain, shrunk towards none while it has few impressions. That takes one
+aggregation per stage, and the model is a table, so it can have a row for every site there is.
 """
 
 import math
-from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from sparkmarts.operators.frames import stack_labelled
-from sparkmarts.operators.skew import lookup_join
+from sparkmarts.models.features import aggregate_features, with_effects
 from sparkmarts.runtime.scratch import checkpointed
 from sparkmarts.schemas import DOUBLE, STRING, schema_of
 from sparkmarts.sources import files
-from sparkmarts.sources.tables import Table
+from sparkmarts.sources.tables import Table, no_rows
 
-# From few values to many, so that a site is credited only with what nothing else explains.
-FEATURES = ("hardware", "fc_imp_chk", "utmtr", "osname", "mm_dma", "site_id")
+# The features of a stage are nearly independent of each other. The second stage is credited only
+# with what the device and the viewer don't explain.
+STAGES = (("hardware", "fc_imp_chk", "utmtr", "mm_dma"), ("osname", "site_id"))
+FEATURES = tuple(feature for stage in STAGES for feature in stage)
 
 # A value is taken to be ordinary with the weight of this many impressions.
 _PRIOR_IMPRESSIONS = 50
-# The bounds on the log-odds keep it clear of 0 and 1.
-_PROBABILITY = "1 / (1 + exp(-greatest(least(log_odds, 14), -14)))"
-_OFFSETS = schema_of(feature=STRING, feature_value=STRING, effect=DOUBLE)
+# Keeps every probability clear of 0 and 1.
+_MAX_LOG_ODDS = 14
+_EFFECTS = schema_of(feature=STRING, dim_value=STRING, effect=DOUBLE)
 
 
 @dataclass(frozen=True)
 class ClickModel:
-    """The overall log-odds, and each feature's offsets. Null and unseen values have none."""
+    """The overall log-odds, and the effects of its features. Null and unseen values have none."""
 
     intercept: float
-    offsets: Mapping[str, DataFrame]
+    features: tuple[str, ...]
+    effects: DataFrame
 
     @classmethod
     def train(cls, examples: DataFrame) -> Self:
-        """Learn from rows with the `FEATURES` and `clicked`. They are read once per feature."""
+        """Learn from rows with the `FEATURES` and `clicked`. They are read three times."""
         clicks, shown = examples.selectExpr("count_if(clicked)", "count(*)").first()
         intercept = math.log((clicks + 1) / (shown - clicks + 1))
-        explained = examples.withColumn("log_odds", F.lit(intercept))
-        offsets = {}
-        for feature in FEATURES:
-            offsets[feature] = checkpointed(_fit_offsets(explained, feature))
-            explained = _add_offsets(explained, feature, offsets[feature])
-        return cls(intercept, offsets)
+        model = cls(intercept, (), no_rows(examples.sparkSession, _EFFECTS))
+        for stage in STAGES:
+            effects = checkpointed(_fit_effects(model.score(examples), stage))
+            model = cls(intercept, model.features + stage, model.effects.union(effects))
+        return model
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
@@ -56,45 +55,37 @@ class ClickModel:
         note = files.read_note(spark, f"{table.path}/_model.json")
         if note is None:
             raise FileNotFoundError(f"No complete click model in {folder}")
-        offsets = {name: table.read([name]).drop("feature") for name in note["features"]}
-        return cls(note["intercept"], offsets)
+        return cls(note["intercept"], tuple(note["features"]), table.read())
 
     def save(self, folder: str) -> None:
         """Store the model as the table `click_model` in `folder`, replacing an earlier one."""
-        offsets = stack_labelled(self.offsets, "feature")
-        table = _model_table(offsets.sparkSession, folder)
-        table.overwrite(offsets)
-        note = {"intercept": self.intercept, "features": list(self.offsets)}
+        table = _model_table(self.effects.sparkSession, folder)
+        table.overwrite(self.effects)
+        note = {"intercept": self.intercept, "features": self.features}
         files.write_note(table.spark, f"{table.path}/_model.json", note)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `click_probability` to rows that have the features."""
-        explained = rows.withColumn("log_odds", F.lit(self.intercept))
-        for feature, offsets in self.offsets.items():
-            explained = _add_offsets(explained, feature, offsets)
-        return explained.selectExpr(*rows.columns, f"{_PROBABILITY} AS click_probability")
+        terms = [f"{self.intercept}D", *(f"nvl({name}_effect, 0)" for name in self.features)]
+        log_odds = f"greatest(least({' + '.join(terms)}, {_MAX_LOG_ODDS}), -{_MAX_LOG_ODDS})"
+        return with_effects(rows, self.effects, self.features).selectExpr(
+            *rows.columns, f"1 / (1 + exp(-{log_odds})) AS click_probability"
+        )
 
 
 def _model_table(spark: SparkSession, folder: str) -> Table:
-    return Table(spark, f"{folder}/click_model", _OFFSETS, "feature")
+    return Table(spark, f"{folder}/click_model", _EFFECTS)
 
 
-def _fit_offsets(explained: DataFrame, feature: str) -> DataFrame:
-    values = explained.groupBy(F.expr(f"string({feature}) AS feature_value")).agg(
-        F.expr("count(*) AS shown"),
-        F.expr("count_if(clicked) AS clicks"),
-        F.expr(f"avg({_PROBABILITY}) AS expected"),
+def _fit_effects(scored: DataFrame, features: tuple[str, ...]) -> DataFrame:
+    values = aggregate_features(
+        scored,
+        features,
+        "count(*) AS shown",
+        "count_if(clicked) AS clicks",
+        "avg(click_probability) AS expected",
     )
     clicks = f"(clicks + {_PRIOR_IMPRESSIONS} * expected)"
     misses = f"(shown - clicks + {_PRIOR_IMPRESSIONS} * (1 - expected))"
-    effect = f"ln({clicks} / {misses}) - ln(expected / (1 - expected))"
-    return values.where("feature_value IS NOT NULL").selectExpr(
-        "feature_value", f"{effect} AS effect"
-    )
-
-
-def _add_offsets(rows: DataFrame, feature: str, offsets: DataFrame) -> DataFrame:
-    keyed = rows.selectExpr("*", f"string({feature}) AS feature_value")
-    joined = lookup_join(keyed, offsets, ["feature_value"], "left")
-    shifted = joined.withColumn("log_odds", F.expr("log_odds + nvl(effect, 0)"))
-    return shifted.selectExpr(*rows.columns)
+    effect = f"ln({clicks} / {misses}) - ln(expected / (1 - expected)) AS effect"
+    return values.where("dim_value IS NOT NULL").selectExpr("feature", "dim_value", effect)

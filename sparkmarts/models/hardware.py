@@ -4,9 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmarts.functions.aggregates import sums
+from sparkmarts.models.features import aggregate_features, with_effects
 from sparkmarts.operators.cleaning import HARDWARE_CLASSES
-from sparkmarts.operators.frames import unpivot_dimensions
-from sparkmarts.operators.skew import lookup_join
 from sparkmarts.runtime.scratch import checkpointed
 
 FEATURES = ("osname", "model", "site_id")
@@ -21,20 +20,14 @@ def predict_hardware(training: DataFrame, rows: DataFrame) -> DataFrame:
     The model is a table of class counts per feature value. A null or unseen value says nothing,
     and a row's own hardware is not looked at.
     """
-    features = {name: name for name in FEATURES}
-    values = unpivot_dimensions(training, features, "feature", ["hardware"])
-    per_class = [F.expr(f"count_if(hardware = '{kind}') AS {kind}") for kind in HARDWARE_CLASSES]
-    counts = checkpointed(values.groupBy("feature", "dim_value").agg(*per_class))
+    per_class = [f"count_if(hardware = '{kind}') AS {kind}" for kind in HARDWARE_CLASSES]
+    counts = checkpointed(aggregate_features(training, FEATURES, *per_class))
     priors = _class_shares(counts.where(F.col("feature") == FEATURES[0]))
 
     # Up to a factor that is the same for all classes, this is P(class | value) / P(class).
     lifts = ", ".join(f"{kind} / {share}D + {_PRIOR_ROWS}D" for kind, share in priors.items())
-    weighed = rows
-    for feature in FEATURES:
-        evidence = counts.where(F.col("feature") == feature).selectExpr(
-            f"dim_value AS {feature}", f"array({lifts}) AS {feature}_lifts"
-        )
-        weighed = lookup_join(weighed, evidence, [feature], "left")
+    model = counts.selectExpr("feature", "dim_value", f"array({lifts}) AS effect")
+    weighed = with_effects(rows, model, FEATURES)
     return weighed.select(*rows.columns, _likeliest(priors).alias("predicted_hardware"))
 
 
@@ -47,6 +40,6 @@ def _class_shares(counts: DataFrame) -> dict[str, float]:
 def _likeliest(priors: dict[str, float]) -> Column:
     candidates = []
     for place, (kind, share) in enumerate(priors.items()):
-        lifts = " * ".join(f"nvl({feature}_lifts[{place}], 1D)" for feature in FEATURES)
+        lifts = " * ".join(f"nvl({feature}_effect[{place}], 1D)" for feature in FEATURES)
         candidates.append(f"struct({share}D * {lifts} AS odds, '{kind}' AS kind)")
     return F.expr(f"greatest({', '.join(candidates)}).kind")

@@ -9,12 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from sparkmarts.plans.warehouse import MartTables
 from sparkmarts.runtime.parallel import run_together
 from sparkmarts.schemas import EVENT_TAGS
+from sparkmarts.sources import files
 from sparkmarts.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
 PREVIEW_ROWS = 1_000
 
+# Up to this size a table is sorted, which gathers its dates into a file or a few. A larger one is
+# not shuffled at all, and each of its dates gets files of its own.
+_SMALL_TABLE_BYTES = 32 * 1024 * 1024
+
 # Plain CSV as other tools read it: quotes are doubled, spaces are kept, times are in UTC, and both
 # null and empty text are an empty field.
 _CSV_FORMAT = {
@@ -37,7 +42,11 @@ def export_table(table: Table, folder: str) -> bool:
     """
     if not _exportable(table):
         return False
-    _write_csv(table.read_in_order(), table, folder)
+    if table.partition_by and files.total_bytes(table.spark, table.path) <= _SMALL_TABLE_BYTES:
+        rows = table.read().orderBy(table.partition_by)
+    else:
+        rows = table.read_in_order()
+    _write_csv(rows, table, folder)
     return True
 
 

@@ -55,13 +55,13 @@ def stale_dates(survivors: DataFrame, late_reports: DataFrame, late_events: Data
     paired = stored.join(
         late.select(*WITHIN_DATE, F.struct("*").alias("late")), list(WITHIN_DATE), "full"
     )
-    verdicts = paired.select(
+    compared = paired.select(
         *WITHIN_DATE,
         F.isnotnull("stored").alias("is_stored"),
         outranks("late", "stored").alias("late_wins"),
     )
     per_date = (
-        with_event_counts(verdicts, late_events)
+        with_event_counts(compared, late_events)
         .groupBy("reg_date")
         .agg(
             F.expr("count_if(is_stored) AS stored_impressions"),

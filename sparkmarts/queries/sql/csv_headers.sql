@@ -1,4 +1,4 @@
--- Each file with the names in its header, the names it needs, and the verdict.
+-- Each file with the names in its header, the names it needs, and its status.
 SELECT *,
     [name FOR name IN required IF NOT list_contains(names, name)] AS missing,
     CASE

@@ -38,6 +38,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below an existing folder."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def any_entry(spark: SparkSession, folder: str) -> str | None:
     """The path of something directly inside an existing folder; None if it is empty."""
     file_system, location = _locate(spark, folder)

@@ -97,7 +97,11 @@ def test_text_comes_back_from_an_export_unchanged(spark, folder):
     assert bag(read_export(table, folder)) == bag([*zip(texts, texts), (None, None)])
 
 
-def test_an_export_is_in_date_order_across_its_files(spark, configure, odd_data, folder):
+@pytest.mark.parametrize("table_bytes", [10**3, 10**12])
+def test_an_export_is_in_date_order_across_its_files(
+    spark, configure, monkeypatch, odd_data, folder, table_bytes
+):
+    monkeypatch.setattr("sparkmarts.sources.files.total_bytes", lambda *_: table_bytes)
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     table = Warehouse(spark, folder).silver["impressions_clean"]
     table.overwrite(Dataset(spark, odd_data).reports())

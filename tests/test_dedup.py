@@ -42,10 +42,10 @@ def test_ranking_agrees_with_the_choice_of_survivors(duels):
 def test_pairwise_comparison_agrees_too(duels):
     winners, losers = (rows.select("uid", F.struct("*")) for rows in duels)
     pairs = winners.join(losers, "uid").toDF("uid", "winner", "loser")
-    verdicts = pairs.select(
+    compared = pairs.select(
         outranks("winner", "loser"), outranks("loser", "winner"), outranks("winner", "winner")
     )
-    assert bag(verdicts) == {(True, False, False): len(DUELS)}
+    assert bag(compared) == {(True, False, False): len(DUELS)}
 
 
 def test_uids_are_compared_exactly_and_nulls_form_one_group(spark):
