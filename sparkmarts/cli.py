@@ -11,17 +11,17 @@ from sparkmarts.operators.csv_lines import check_headers, damaged_lines
 from sparkmarts.operators.marts import STANDARD_DIMENSIONS, marts_by
 from sparkmarts.plans.export import export_preview, export_tables
 from sparkmarts.plans.inspection import SAMPLE_ROWS, profile_columns
-from sparkmarts.plans.runs import DATES_PER_PASS, run_backfill, run_daily
-from sparkmarts.plans.scope import ALL_DATES_LABEL, date_range
+from sparkmarts.plans.runs import DATES_PER_PASS, backfill_progress, run_backfill, run_daily
+from sparkmarts.plans.scope import ALL_DATES_LABEL
 from sparkmarts.plans.warehouse import SILVER_SCHEMAS, Warehouse
 from sparkmarts.queries.catalog import all_queries
 from sparkmarts.runtime.settings import session_builder
 from sparkmarts.schemas import EVENTS, IMPRESSIONS, LOADED_EVENTS, LOADED_IMPRESSIONS
-from sparkmarts.sources.feeds import stream_parquet
+from sparkmarts.sources.feeds import stream_parquet, stream_text
 from sparkmarts.sources.inputs import CsvSource, LineTableSource, ParquetSource
 from sparkmarts.sources.text_files import read_lines
 from sparkmarts.streaming.job import both_feeds
-from sparkmarts.streaming.layers import MartsStream
+from sparkmarts.streaming.layers import CsvToBronze, MartsStream
 
 log = logging.getLogger(__name__)
 
@@ -40,7 +40,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _daily(spark: SparkSession, args: Namespace) -> None:
     """Build all layers for one process date, or without one for all history."""
     warehouse = run_daily(spark, process_date=args.process_date, **_run_arguments(args))
-    _log_metrics(warehouse, [str(args.process_date or ALL_DATES_LABEL)])
+    metrics = warehouse.quality["run_metrics"].read([str(args.process_date or ALL_DATES_LABEL)])
+    for metric in sorted(metrics.select("process_date", "metric_name", "metric_value").collect()):
+        log.info("%s %s=%s", *metric)
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
@@ -53,7 +55,9 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
         dates_per_pass=args.dates_per_pass,
         **_run_arguments(args),
     )
-    _log_metrics(warehouse, date_range(args.first_date, args.last_date))
+    progress = backfill_progress(warehouse, args.first_date, args.last_date)
+    for day in sorted(progress.collect()):
+        log.info("%s: attempt %s stored %d impressions, %d events and %d mart rows", *day)
 
 
 def _check_csv(spark: SparkSession, args: Namespace) -> None:
@@ -65,6 +69,12 @@ def _check_csv(spark: SparkSession, args: Namespace) -> None:
         damaged.show(args.rows, truncate=False)
 
 
+def _live_bronze(spark: SparkSession, args: Namespace) -> None:
+    """Load impression CSV files into bronze as they land, each exactly once."""
+    landed = stream_text(spark, args.impressions)
+    CsvToBronze(spark, args.folder).start(landed, args.every).awaitTermination()
+
+
 def _live_marts(spark: SparkSession, args: Namespace) -> None:
     """Keep marts current from two landing folders of Parquet deliveries."""
     feeds = both_feeds(
@@ -116,12 +126,6 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, marts_by(*args.dimensions))
 
 
-def _log_metrics(warehouse: Warehouse, labels: Sequence[str]) -> None:
-    metrics = warehouse.quality["run_metrics"].read(labels)
-    for metric in sorted(metrics.select("process_date", "metric_name", "metric_value").collect()):
-        log.info("%s %s=%s", *metric)
-
-
 def _parser() -> ArgumentParser:
     parser = ArgumentParser("sparkmarts", description="Daily advertising marts on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -157,9 +161,12 @@ def _parser() -> ArgumentParser:
     check = command("check-csv", _check_csv, inputs)
     check.add_argument("--rows", type=int, default=SAMPLE_ROWS, help="most findings to print")
 
-    live = command("live-marts", _live_marts, inputs)
-    live.add_argument("--folder", required=True, help="for the marts and the stream's progress")
+    live = ArgumentParser(add_help=False)
+    live.add_argument("--folder", required=True, help="for the tables and the stream's progress")
     live.add_argument("--every", help="such as '5 minutes'; by default, catch up and stop")
+    command("live-marts", _live_marts, inputs, live)
+    live_bronze = command("live-bronze", _live_bronze, live)
+    live_bronze.add_argument("--impressions", required=True, help="landing folder of CSV files")
 
     export = command("export", _export, stored)
     export.add_argument("--to", required=True, help="folder for the exports")

@@ -43,10 +43,11 @@ def test_from_csv_files_to_an_exported_mart(run_arguments, tmp_path, folder, cap
     assert "null_count" in printed and "news.example" in printed and "shop.example" not in printed
 
 
-def test_a_backfill_counts_a_uid_on_each_of_its_dates(spark, run_arguments, folder):
+def test_a_backfill_counts_a_uid_on_each_of_its_dates(spark, run_arguments, folder, caplog):
     main(["backfill", *run_arguments, "--first-date=2021-08-01", "--last-date=2021-08-03"])
     silver = Warehouse(spark, folder).table("events_clean")
     assert bag(silver.read(), "uid") == {("a",): 2, ("b",): 1}
+    assert "2021-08-03: attempt 1 stored 0 impressions" in caplog.text
 
 
 def test_other_dimensions_and_the_rule_for_missing_keys_can_be_chosen(spark, run_arguments, folder):
@@ -71,6 +72,13 @@ def test_live_marts_catch_up_with_landing_folders(spark, odd_data, folder):
     assert bag(LiveMarts(spark, folder).marts.read()) == expected_rows(odd_data, "stream_marts")
 
 
+def test_live_bronze_loads_a_file_once(spark, tmp_path, folder):
+    Path(tmp_path, "x.csv").write_text(IMPRESSIONS_CSV)
+    for _ in range(2):
+        main(["live-bronze", "--impressions", f"{tmp_path}/x.csv", "--folder", folder])
+    assert bag(spark.read.parquet(f"{folder}/impressions"), "source_file") == {("x.csv",): 3}
+
+
 def test_a_query_is_run_by_name(spark, odd_data, folder):
     main(["query", "orphan_causes", "--data", odd_data, "--to", folder])
     assert bag(spark.read.parquet(folder)) == expected_rows(odd_data, "orphan_causes")

@@ -3,6 +3,8 @@
 import csv
 from pathlib import Path
 
+import pytest
+
 from sparkmarts.operators.csv_lines import check_headers, damaged_lines, parse_lines
 from sparkmarts.plans.export import export_preview, export_table, read_export
 from sparkmarts.plans.warehouse import Warehouse
