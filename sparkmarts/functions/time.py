@@ -1,5 +1,7 @@
 """Times in UTC, whatever the time zone of the session."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ DAY_SECONDS = 86_400
 HOUR_MICROS = HOUR_SECONDS * 1_000_000
 
 # yyyy-MM-dd HH:mm:ss with nothing around it. There is no year 0.
-_REPORT_TIME = r"^(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
+_REPORT_TIME = r"^(?!0000)\d{4}-\d\d-\d\d (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
 
 
 def parse_report_time(name: str) -> Column:
@@ -17,6 +19,16 @@ def parse_report_time(name: str) -> Column:
     return F.when(F.rlike(name, F.lit(_REPORT_TIME)), instant)
 
 
+def is_report_time_on(name: str, dates: Sequence[str]) -> Column:
+    """Whether `parse_report_time` would give a time on one of `dates`, told from the text alone.
+
+    Unlike a filter on the parsed date, this reaches the Parquet reader, which skips other pages.
+    """
+    text = F.col(name)
+    in_range = text.between(min(dates), f"{max(dates)} 23:59:59")
+    return in_range & F.substring_index(text, " ", 1).isin(*dates) & text.rlike(_REPORT_TIME)
+
+
 def utc_date(name: str) -> Column:
     """The UTC date of a timestamp column."""
     return F.expr(f"date_from_unix_date(int(floor(unix_seconds({name}) / {DAY_SECONDS})))")

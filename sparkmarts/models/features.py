@@ -5,15 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkmarts.operators.frames import unpivot_dimensions
+from sparkmarts.operators.frames import aggregate_by_each
 from sparkmarts.operators.skew import fits_broadcast, lookup_join
 
 
 def aggregate_features(rows: DataFrame, features: Sequence[str], *aggregates: str) -> DataFrame:
     """SQL `aggregates` of the other columns for every value of all `features`, in one pass."""
-    named = {name: name for name in features}
-    values = unpivot_dimensions(rows, named, "feature", rows.drop(*features).columns)
-    return values.groupBy("feature", "dim_value").agg(*map(F.expr, aggregates))
+    values = aggregate_by_each(rows, features, [], list(map(F.expr, aggregates)))
+    return values.withColumnRenamed("dimension", "feature")
 
 
 def with_effects(rows: DataFrame, model: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -49,10 +49,7 @@ def invalid_traffic_scores(reports: DataFrame, events: DataFrame) -> DataFrame:
     against its norm, or null if none is above it. A share is null if the day has no such cases.
     """
     placed = reports.where("site_id IS NOT NULL AND reg_date IS NOT NULL")
-    listed = ", ".join(f"'{name}', {hits}, {cases}" for name, (hits, cases) in SIGNALS.items())
-    signals = checkpointed(_count_cases(placed, events)).selectExpr(
-        *_SITE_DAY, "report_count", f"stack({len(SIGNALS)}, {listed}) AS (signal, hits, cases)"
-    )
+    signals = _by_signal(_count_cases(placed, events))
     shares = [f"max(if(signal = '{name}', hits / cases, NULL)) AS {name}_share" for name in SIGNALS]
     days = _with_excess(signals.where("cases > 0")).groupBy(*_SITE_DAY, "report_count")
     scored = days.agg(
@@ -92,6 +89,25 @@ def _count_cases(reports: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+def _by_signal(site_days: DataFrame) -> DataFrame:
+    """One row per site, date and `signal`, with the hits and cases of the day and of the site."""
+    site = Window.partitionBy("site_id")
+
+    def measure(signal: str) -> Column:
+        hits, cases = map(F.expr, SIGNALS[signal])
+        return F.struct(
+            F.lit(signal).alias("signal"),
+            hits.alias("hits"),
+            cases.alias("cases"),
+            F.sum(hits).over(site).alias("site_hits"),
+            F.sum(cases).over(site).alias("site_cases"),
+        )
+
+    kept = [*_SITE_DAY, "report_count"]
+    measured = site_days.select(*kept, F.array(*map(measure, SIGNALS)).alias("signals"))
+    return checkpointed(measured).select(*kept, F.inline("signals"))
+
+
 def _mismatched_devices(habits: DataFrame) -> DataFrame:
     known = habits.where(is_filled("osname") & is_filled("hardware"))
     pairs = known.groupBy("osname", "hardware").agg(*sums(["reports"]))
@@ -126,13 +142,8 @@ def _with_excess(signals: DataFrame) -> DataFrame:
     # As far as a day is in line with its site's habit, it is as certain as the whole site is.
     site_share = "greatest(site_hits - 0.5D, 0) / site_cases"
     habit = _deviations(f"least(hits / cases, {site_share})", "site_cases")
-    site = Window.partitionBy("site_id", "signal")
     excess = F.greatest(F.lit(0.0), day, F.when(F.col("signal").isin(*_LASTING_SIGNALS), habit))
-    return (
-        compared.join(F.broadcast(spreads), "signal", "left")
-        .withColumns({f"site_{name}": F.sum(name).over(site) for name in ("hits", "cases")})
-        .withColumn("excess", excess)
-    )
+    return compared.join(F.broadcast(spreads), "signal", "left").withColumn("excess", excess)
 
 
 def _deviations(share: str, cases: str) -> Column:

@@ -19,7 +19,8 @@ from sparkmarts.runtime.scratch import checkpointed
 from sparkmarts.schemas import CLEAN_IMPRESSIONS
 
 ACROSS_DATES = ("uid",)
-WITHIN_DATE = ("reg_date", "uid")
+# The uid comes first because Spark sorts much faster when the first key tells most rows apart.
+WITHIN_DATE = ("uid", "reg_date")
 
 # Among equally complete reports the lowest value wins, column by column, with nulls last.
 TIE_BREAK = (

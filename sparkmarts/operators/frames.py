@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -26,15 +26,19 @@ def repeat_for(rows: DataFrame, name: str, values: Sequence[str]) -> DataFrame:
     return rows.withColumn(name, F.explode(F.lit(list(values))))
 
 
-def unpivot_dimensions(
-    rows: DataFrame, dimensions: Mapping[str, str], label: str, keep: Sequence[str]
+def aggregate_by_each(
+    rows: DataFrame, dimensions: Sequence[str], keys: Sequence[str], aggregates: Sequence[Column]
 ) -> DataFrame:
-    """One row per row and dimension: its name in `label`, and its value as text in `dim_value`.
+    """Aggregate by `keys` and each of the `dimensions` in turn, in a single pass.
 
-    Grouping the result aggregates by all dimensions in a single pass.
+    The result has the name of the `dimension`, the keys, its value as text in `dim_value`, and the
+    aggregates. Null is a value.
     """
-    cases = ", ".join(f"'{name}', string({column})" for name, column in dimensions.items())
-    return rows.selectExpr(f"stack({len(dimensions)}, {cases}) AS ({label}, dim_value)", *keep)
+    sets = rows.groupingSets([[*keys, name] for name in dimensions], *keys, *dimensions)
+    cases = " ".join(f"WHEN grouping({name}) = 0 THEN '{name}'" for name in dimensions)
+    grouped = sets.agg(F.expr(f"CASE {cases} END AS dimension"), *aggregates)
+    value = F.coalesce(*[F.expr(f"string({name})") for name in dimensions]).alias("dim_value")
+    return grouped.select("dimension", *keys, value, *grouped.columns[-len(aggregates) :])
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -5,14 +5,14 @@ Any number of marts is computed in one pass and travels as one *stacked* frame w
 """
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
 from sparkmarts.functions.aggregates import sums
-from sparkmarts.operators.frames import stack_labelled, union_all, unpivot_dimensions
+from sparkmarts.operators.frames import aggregate_by_each, stack_labelled, union_all
 from sparkmarts.schemas import (
     BIGINT,
     CLEAN_IMPRESSIONS,
@@ -45,7 +45,7 @@ STANDARD_MARTS = marts_by(*STANDARD_DIMENSIONS)
 
 
 def check_definitions(definitions: MartDefinitions) -> None:
-    """Refuse an empty list, a name that can't name a table, or a dimension that doesn't exist."""
+    """Refuse an empty list, a name unfit for a table, or an unknown or repeated dimension."""
     if not definitions:
         raise ValueError("At least one mart must be defined")
     for name, dimension in definitions.items():
@@ -53,6 +53,8 @@ def check_definitions(definitions: MartDefinitions) -> None:
             raise ValueError(f"{name!r} can't be the name of a mart")
         if dimension not in IMPRESSIONS.names or dimension == "uid":
             raise ValueError(f"{name} groups by {dimension!r}, which is no dimension")
+    if len(set(definitions.values())) < len(definitions):
+        raise ValueError("Two marts group by the same dimension")
 
 
 def mart_schema(dimension: str) -> StructType:
@@ -61,13 +63,24 @@ def mart_schema(dimension: str) -> StructType:
     return schema_of(schema_of(**key, impression_count=BIGINT), TAG_COUNTS)
 
 
+def aggregate_marts(
+    rows: DataFrame, definitions: MartDefinitions, aggregates: Sequence[Column]
+) -> DataFrame:
+    """Any `aggregates` for the groups of all marts, stacked."""
+    check_definitions(definitions)
+    names = {dimension: name for name, dimension in definitions.items()}
+    groups = aggregate_by_each(rows, list(names), ["reg_date"], aggregates)
+    return groups.withColumnRenamed("dimension", "mart").replace(names, subset="mart")
+
+
 def group_facts(facts: DataFrame, definitions: MartDefinitions = STANDARD_MARTS) -> DataFrame:
     """Stacked groups of the rows of `with_event_counts`, null being a value like any other.
 
     Besides the mart counts, a group has `event_count` (events of any tag) and `survivor_count`
     (its rows; `impression_count` leaves out the one with a null uid).
     """
-    return _group(facts.selectExpr("*", *_COUNTS_OF_SURVIVOR), definitions)
+    counted = facts.selectExpr("*", *_COUNTS_OF_SURVIVOR)
+    return aggregate_marts(counted, definitions, sums(_MEASURES))
 
 
 def group_silver(
@@ -78,7 +91,7 @@ def group_silver(
         survivors.selectExpr("*", *_COUNTS_OF_SURVIVOR),
         events.selectExpr("*", *_COUNTS_OF_EVENT),
     ]
-    return _group(union_all(counted), definitions).fillna(0, _MEASURES)
+    return aggregate_marts(union_all(counted), definitions, sums(_MEASURES)).fillna(0, _MEASURES)
 
 
 def complete_marts(facts: DataFrame, definitions: MartDefinitions = STANDARD_MARTS) -> DataFrame:
@@ -111,7 +124,7 @@ def apply_classic_rules(
         # A window partition holds one group, or the two groups of code 0 and of no code.
         code = F.coalesce("dim_value", F.when(F.col("mart").isin(numeric), "0"))
         credited = F.expr(f"collect_list(if(event_count > 0, {own_events}, NULL))").over(
-            Window.partitionBy("mart", "reg_date", code)
+            Window.partitionBy(code, "reg_date", "mart")
         )
     else:
         credited = F.expr(f"array({own_events})")
@@ -141,9 +154,3 @@ def stack_marts(marts: Mapping[str, DataFrame], definitions: MartDefinitions) ->
         for name, rows in marts.items()
     }
     return stack_labelled(as_text, "mart")
-
-
-def _group(counted: DataFrame, definitions: MartDefinitions) -> DataFrame:
-    check_definitions(definitions)
-    stacked = unpivot_dimensions(counted, definitions, "mart", ["reg_date", *_MEASURES])
-    return stacked.groupBy(*STACKED_KEY).agg(*sums(_MEASURES))

@@ -6,6 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkmarts.functions.time import is_report_time_on
 from sparkmarts.operators.cleaning import clean_impressions
 from sparkmarts.operators.dedup import ACROSS_DATES, WITHIN_DATE
 from sparkmarts.sources.tables import Table
@@ -52,10 +53,6 @@ class Scope:
 
     def clean_reports(self, raw: DataFrame) -> DataFrame:
         """The cleaned impression reports in scope."""
-        if self.dates is None:
-            return clean_impressions(raw)
-        # A readable time starts with its date. Unlike a filter on the parsed date, one on the
-        # text reaches the Parquet reader, which then skips the row groups of other dates.
-        near = raw.where(F.col("reg_time").between(min(self.dates), f"{max(self.dates)} 23:59:59"))
-        days = [date.fromisoformat(day) for day in self.dates]
-        return clean_impressions(near).where(F.col("reg_date").isin(days))
+        if self.dates is not None:
+            raw = raw.where(is_report_time_on("reg_time", self.dates))
+        return clean_impressions(raw)

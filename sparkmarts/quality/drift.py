@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmarts.functions.aggregates import row_count
-from sparkmarts.operators.frames import unpivot_dimensions
+from sparkmarts.operators.frames import aggregate_by_each
 from sparkmarts.operators.marts import STANDARD_DIMENSIONS
 from sparkmarts.runtime.scratch import checkpointed
 
@@ -18,10 +18,10 @@ def mix_drift(survivors: DataFrame, dimensions: Sequence[str] = STANDARD_DIMENSI
 
     `distance` is the total variation distance: 0 for the same mix, 1 for nothing in common.
     """
-    named = {name: name for name in dimensions}
-    values = unpivot_dimensions(_countable(survivors), named, "dimension", ["reg_date"])
+    counts = checkpointed(
+        aggregate_by_each(_countable(survivors), dimensions, ["reg_date"], [row_count("rows")])
+    )
     day = ["dimension", "reg_date"]
-    counts = checkpointed(values.groupBy(*day, "dim_value").agg(row_count("rows")))
     # Bounded: one row per dimension and calendar date.
     totals = F.broadcast(counts.groupBy(*day).agg(F.sum("rows").alias("day_rows")))
     # Each share is needed twice: on its own date, and on the next as the one to compare with.

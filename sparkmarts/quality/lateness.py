@@ -7,8 +7,8 @@ from sparkmarts.functions.aggregates import row_count, sums, tag_counts
 from sparkmarts.functions.time import HOUR_MICROS, micros_between, utc_date
 from sparkmarts.operators.dedup import WITHIN_DATE, best_before_and_after, best_reports, outranks
 from sparkmarts.operators.events import with_event_counts
-from sparkmarts.operators.frames import stack_labelled, unpivot_dimensions
-from sparkmarts.operators.marts import STACKED_KEY, STANDARD_MARTS, MartDefinitions
+from sparkmarts.operators.frames import stack_labelled
+from sparkmarts.operators.marts import STANDARD_MARTS, MartDefinitions, aggregate_marts
 from sparkmarts.operators.placeholders import flag_placeholders
 from sparkmarts.operators.skew import salted_join
 from sparkmarts.schemas import COUNT_COLUMNS, EVENT_TAGS
@@ -35,12 +35,8 @@ def mart_restatements(
     differs = " OR ".join(f"sum({name}) <> 0" for name in COUNT_COLUMNS)
     change_type = f"""CASE WHEN min(sign) = 1 THEN 'added' WHEN max(sign) = -1 THEN 'removed'
                            WHEN {differs} THEN 'changed' END AS change_type"""
-    return (
-        unpivot_dimensions(signed, definitions, "mart", ["reg_date", "sign", *COUNT_COLUMNS])
-        .groupBy(*STACKED_KEY)
-        .agg(F.expr(change_type), *sums(COUNT_COLUMNS))
-        .where("change_type IS NOT NULL")
-    )
+    changes = aggregate_marts(signed, definitions, [F.expr(change_type), *sums(COUNT_COLUMNS)])
+    return changes.where("change_type IS NOT NULL")
 
 
 def stale_dates(survivors: DataFrame, late_reports: DataFrame, late_events: DataFrame) -> DataFrame:

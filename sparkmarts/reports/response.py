@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmarts.functions.aggregates import click_counts, row_count
-from sparkmarts.operators.frames import unpivot_dimensions
+from sparkmarts.operators.frames import aggregate_by_each
 from sparkmarts.operators.marts import STANDARD_DIMENSIONS
 from sparkmarts.schemas import EVENT_TAGS
 
@@ -22,14 +22,12 @@ FUNNEL_STEPS = {
 
 def response_rates(facts: DataFrame, dimensions: Sequence[str] = STANDARD_DIMENSIONS) -> DataFrame:
     """Per dimension value and tag: events per thousand impressions, and the share that has any."""
-    values = unpivot_dimensions(facts, {name: name for name in dimensions}, "dimension", EVENT_TAGS)
     per_tag = ", ".join(
         f"struct('{tag}' AS tag, sum({tag}) AS event_count, count_if({tag} > 0) AS responding)"
         for tag in EVENT_TAGS
     )
-    groups = values.groupBy("dimension", "dim_value").agg(
-        row_count("impression_count"), F.expr(f"array({per_tag}) AS tags")
-    )
+    counts = [row_count("impression_count"), F.expr(f"array({per_tag}) AS tags")]
+    groups = aggregate_by_each(facts, dimensions, [], counts)
     return groups.select("*", F.inline("tags")).selectExpr(
         "dimension",
         "dim_value",

@@ -36,7 +36,7 @@ def weekly_marts(marts: DataFrame) -> DataFrame:
         .groupBy("mart", week_start("reg_date").alias("week_start"), "dim_value")
         .agg(*sums(COUNT_COLUMNS), F.expr("int(count_if(impression_count > 0)) AS active_days"))
     )
-    by_week = Window.partitionBy("mart", "dim_value").orderBy(F.unix_date("week_start"))
+    by_week = Window.partitionBy("dim_value", "mart").orderBy(F.unix_date("week_start"))
     week_before = F.sum("impression_count").over(by_week.rangeBetween(-7, -7))
     return weekly.withColumn("impression_growth", F.try_divide("impression_count", week_before) - 1)
 

@@ -2,6 +2,7 @@ from datetime import date, datetime
 
 import pytest
 
+from sparkmarts.functions.time import is_report_time_on
 from sparkmarts.operators.cleaning import clean_events
 from sparkmarts.quality.fields import score_completeness
 from tests.support import bag, cleaned, events, report
@@ -66,6 +67,7 @@ def test_anything_but_the_exact_time_format_gives_null(spark):
     ]
     reports = cleaned(spark, *[report("a", reg_time=time) for time in unreadable])
     assert bag(reports, "reg_time_ts", "reg_date") == {(None, None): len(unreadable)}
+    assert reports.where(is_report_time_on("reg_time", ["2021-07-21"])).isEmpty()
 
 
 def test_events_lose_only_outer_spaces_and_the_case_of_tags(spark):

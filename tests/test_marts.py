@@ -67,7 +67,9 @@ def test_groups_are_the_same_from_facts_and_from_silver(spark, odd_data):
     assert bag(from_silver) == bag(group_facts(data.counted_survivors()))
 
 
-@pytest.mark.parametrize("definitions", [{}, {"../up": "site_id"}, {"by_colour": "colour"}])
+@pytest.mark.parametrize(
+    "definitions", [{}, {"../up": "site_id"}, {"by_colour": "colour"}, {"a": "model", "b": "model"}]
+)
 def test_bad_definitions_are_refused(definitions):
     with pytest.raises(ValueError):
         check_definitions(definitions)
