@@ -18,7 +18,7 @@ def duplicate_conflicts(reports: DataFrame) -> DataFrame:
     """For each repeated uid: its rows, versions and dates, and the columns its reports dispute.
 
     A value against a missing one is no conflict. A column has several filled values exactly if
-    its lowest and highest differ, so the values of a uid are never gathered.
+    its lowest and highest differ, so nothing is gathered per uid but a calendar of dates.
     """
     repeats = reports_of_repeated_uids(reports.where("uid IS NOT NULL"))
     versions = repeats.groupBy("uid", "reg_date", *SCORED_COLUMNS).agg(row_count("copies"))

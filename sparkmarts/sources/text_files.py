@@ -16,10 +16,13 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_headers(spark: SparkSession, path: str) -> DataFrame:
     """Each text file's `file_path`, its name as `source_file`, and its first line as `header`."""
     first_splits = spark.read.text(path).where("_metadata.file_block_start = 0")
-    placed = first_splits.selectExpr(
-        "_metadata.file_path", "value", "monotonically_increasing_id() AS place"
-    )
-    headers = placed.groupBy("file_path").agg(F.min_by("value", "place").alias("header"))
+    lines = first_splits.selectExpr("_metadata.file_path", "value AS header")
+    # A single file is read no further than its first line. A folder takes one scan for all files.
+    if not files.is_folder(spark, path) and (line := lines.first()):
+        headers = spark.sql("SELECT :file_path AS file_path, :header AS header", line.asDict())
+    else:
+        placed = lines.withColumn("place", F.monotonically_increasing_id())
+        headers = placed.groupBy("file_path").agg(F.min_by("header", "place").alias("header"))
     return headers.withColumn("source_file", _file_name(spark, F.col("file_path"), path))
 
 

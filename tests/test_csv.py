@@ -83,6 +83,16 @@ def test_a_folder_is_read_without_its_files_with_bad_headers(spark, configure, t
     assert bag(rejected, "source_file", "status") == bag([("swapped.csv", "wrong_order")])
 
 
+def test_a_single_file_is_checked_by_its_first_line_only(spark, configure, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", 100)
+    Path(tmp_path, "a b.csv").write_text("uid,code\n" + "a,1\n" * 100)
+    Path(tmp_path, "late.csv").write_text("a,1\n" + "uid,code\n" * 100)
+    rows, _ = CsvSource(f"{tmp_path}/a b.csv").read(spark, SCHEMA)
+    assert bag(rows) == {("a", 1, "a b.csv"): 100}
+    with pytest.raises(ValueError, match="No usable header"):
+        CsvSource(f"{tmp_path}/late.csv").read(spark, SCHEMA)
+
+
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, configure, tmp_path):
     configure("spark.sql.files.maxPartitionBytes", 100)
     Path(tmp_path, "long.csv").write_text("\n".join(f"line {no}" for no in range(1, 101)))
