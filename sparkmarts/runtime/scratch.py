@@ -39,6 +39,18 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Compute `rows` once, into a Parquet table in the shared folder, and continue from there.
+
+    Unlike a checkpoint it is compressed, and its readers skip the columns and partitions that
+    they don't need. It stays until the folder's retention rule takes it.
+    """
+    spark = rows.sparkSession
+    path = new_folder(spark, "rows")
+    rows.write.parquet(path, partitionBy=partition_by, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Share `rows` between the actions of a block. Lost partitions are computed again."""

@@ -57,6 +57,12 @@ def url_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().getRawPath()
 
 
+def url(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and host, so that it means the same to any program."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def write_note(spark: SparkSession, path: str, content: Any) -> None:
     """Store a small JSON value, replacing an earlier one."""
     file_system, location = _locate(spark, path)
