@@ -13,3 +13,8 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     named column into one. Over the words of a long text that would take quadratic time.
     """
     return F.transform(F.array(value), body)[0]
+
+
+def uniform_hash(*values: Column) -> Column:
+    """A number from 0 up to 1 that looks random, but is the same whenever a task is run again."""
+    return F.pmod(F.xxhash64(*values), F.lit(1 << 53)) / (1 << 53)

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmarts.llm.batches import bounds_of, flat_bytes
+from sparkmarts.llm.expressions import uniform_hash
 
 UNDETERMINED = "und"
 
@@ -136,8 +137,7 @@ def train_language_model(
     shares = F.create_map(
         *[F.lit(value) for lang, size in sizes for value in (lang, texts_per_language / size)]
     )
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 53)) / (1 << 53) < shares[F.col("lang")]
-    sample = usable.where(drawn).distinct()
+    sample = usable.where(uniform_hash(F.col("text")) < shares[F.col("lang")]).distinct()
     counts = (
         sample.mapInArrow(partial(_count_grams, order=order), "lang string, gram long, count long")
         .groupBy("lang", "gram")

@@ -19,7 +19,6 @@ from sparkmarts.llm.packing import (
 from sparkmarts.llm.queries import TOKENIZER, packed_pieces, read_table
 from sparkmarts.llm.tokens import Vocabulary
 from tests.llm.corpus import frame, odd_documents, with_clashing_columns
-from tests.support import bag
 
 VOCABULARY = Vocabulary.load(TOKENIZER, end_id=1)
 
@@ -79,15 +78,20 @@ def test_a_piece_that_cannot_fit_is_refused():
 def test_the_query_places_every_id_once_with_little_padding(spark, medium_data):
     rows = read_table(spark, medium_data, "documents").collect()
     packed = packed_pieces(spark, medium_data).collect()
-    expected = [(*p[:3], zlib.crc32(p[3]), p[4]) for p in expected_pieces(rows, 2048)]
-    assert bag(piece[:5] for piece in packed) == bag(expected)
+    whole = {doc_id: ids for doc_id, _, _, ids, _ in expected_pieces(rows, 10**9)}
+    covered = Counter()
+    for doc_id, start, length, digest, doc_tokens, _, _ in sorted(packed):
+        assert (4 * start, 4 * doc_tokens) == (covered[doc_id], len(whole[doc_id]))
+        assert digest == zlib.crc32(whole[doc_id][4 * start :][: 4 * length])
+        covered[doc_id] += 4 * length
+    assert covered == {doc_id: len(ids) for doc_id, ids in whole.items()}
     loads = gapless_loads(packed).values()
-    assert max(loads) <= 2048 and sum(loads) > 0.97 * 2048 * len(loads)
+    assert max(loads) <= 2048 and sum(loads) > 0.985 * 2048 * len(loads)
 
 
 def test_odd_rows_come_back_from_their_sequences(spark):
     rows = odd_documents() + [(None, "same")] * 300
-    pieces = cut_pieces(with_clashing_columns(frame(spark, rows), "ids"), VOCABULARY, 64)
+    pieces = cut_pieces(with_clashing_columns(frame(spark, rows), "ids"), VOCABULARY, 64, 0)
     packed = pack_pieces(with_clashing_columns(pieces, "offset"), 64, group_size=200)
     placed = packed.collect()
     sequences = {row.sequence_id: row for row in assemble_sequences(packed, 9, 64).collect()}
