@@ -8,14 +8,31 @@ operators make, so that their results stay small beside the corpus.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkmarts.llm.capture_index import capture_index
 from sparkmarts.llm.decontamination import contamination
 from sparkmarts.llm.language import identify_languages, train_language_model
 from sparkmarts.llm.packing import cut_pieces, pack_pieces
+from sparkmarts.llm.quality import clean_lines, measure_texts
+from sparkmarts.llm.sharding import hilbert_shards
 from sparkmarts.llm.simhash import near_duplicate_groups
 from sparkmarts.llm.suffix_dedup import find_repeats
+from sparkmarts.llm.token_files import read_token_files, write_token_files
 from sparkmarts.llm.tokens import Vocabulary
+from sparkmarts.llm.url_filter import judge_urls, label_by_host_words, train_url_model
+from sparkmarts.llm.warc import write_archives
+from sparkmarts.runtime.scratch import new_folder
 
 TOKENIZER = "byte_bpe_50k.json"
+SHARDS = 24
+
+# The sections of sites whose fate is settled, whatever the model says.
+URL_RULES = {
+    "org/": "allow",
+    "example.org/es/": "block",
+    "example.org/en/1": "block",
+    "com/fr/": "allow",
+    "com/de/": "block",
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -23,6 +40,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def archived_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the pages, and index the archives: each capture with its place in URL order."""
+    folder = new_folder(spark, "archives")
+    write_archives(read_table(spark, data_dir, "pages"), folder)
+    record = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    return capture_index(spark, folder).select(*record, "url_key", "position", "capture_no")
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
     pieces = cut_pieces(read_table(spark, data_dir, "documents"), Vocabulary.load(TOKENIZER, 1))
@@ -43,12 +68,54 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_languages(docs, model).drop("text", "lang")
 
 
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shards with equal numbers of documents that are alike in language, source and size."""
+    docs = read_table(spark, data_dir, "documents").selectExpr(
+        "doc_id",
+        "lang",
+        "source",
+        "octet_length(coalesce(text, '')) + 8L AS size",
+        "crc32(coalesce(text, '')) AS text_crc32",
+    )
+    sharded = hilbert_shards(docs, ["lang", "source", "size"], SHARDS, ties=["text_crc32", "doc_id"])
+    return sharded.selectExpr(
+        "doc_id",
+        "size",
+        "text_crc32",
+        "'rows' AS law",
+        "shard",
+        "slot",
+        "int(NULL) AS grown_shard",
+        "curve_index",
+    )
+
+
+def token_file_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the documents as token files, and read each one back through its boundaries."""
+    folder = new_folder(spark, "tokens")
+    write_token_files(read_table(spark, data_dir, "documents"), folder, Vocabulary.load(TOKENIZER, 0))
+    return read_token_files(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document has 80% of the five-word shingles of a benchmark item, and of which."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return contamination(docs, benchmark)
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block each page by the `URL_RULES`, and else by trees that learned from weak labels."""
+    pages = read_table(spark, data_dir, "pages")
+    return judge_urls(pages, train_url_model(label_by_host_words(pages)), URL_RULES)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the documents that are long and varied enough, and mostly survive the line rules."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    judged = clean_lines(measure_texts(docs)).drop("text", "clean_text")
+    return judged.withColumn("kept", F.expr("kept AND NOT base_failed"))
+
+
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint, and its group under links of at most three differing bits."""
     groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
