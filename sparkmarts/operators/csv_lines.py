@@ -2,6 +2,7 @@
 
 Fields are bound to columns by position. A declared schema can't notice swapped or missing
 columns, so each file's own header is checked first, and a file that fails is not read at all.
+`parse_lines_by_name` is the lenient alternative, which reads every file by its own header.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +17,8 @@ from sparkmarts.schemas import INT, STRING, schema_of
 # A quote within a quoted field is doubled, and an unreadable field is null.
 CSV_DIALECT = {"escape": '"', "mode": "PERMISSIVE"}
 
-_IS_DATA_LINE = r"line_no <> 1 AND btrim(line_text, ' \t') <> ''"
+_IS_FILLED_LINE = r"btrim(line_text, ' \t') <> ''"
+_IS_DATA_LINE = f"line_no <> 1 AND {_IS_FILLED_LINE}"
 _QUOTED_FIELD = r'"(?:[^"]++|"")*+"(?=,|\z)'
 _FIELD = rf"(?>{_QUOTED_FIELD}|[^,]*+)"
 # Spark's CSV parser raises an error on a line with more fields than this.
@@ -29,8 +31,7 @@ def assess_headers(headers: DataFrame, schema: StructType) -> DataFrame:
     The status is 'missing_columns', 'wrong_order' or 'ok'. Names are compared without quotes,
     outer spaces and case, and further columns at the end are allowed.
     """
-    required = F.lit(schema.names)
-    names = F.transform(F.expr("""split(replace(nvl(header, ''), '"', ''), ',')"""), folded)
+    required, names = F.lit(schema.names), _header_names()
     missing = F.array_except(required, names)
     status = (
         F.when(F.size(missing) > 0, "missing_columns")
@@ -61,6 +62,43 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     return parsed.select("record.*", "source_file")
 
 
+def file_layouts(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Each file with the columns of `assess_headers`, and the `places` of the required columns.
+
+    Places count from 1, and a missing column has 0. A first line is a header only if one of its
+    names is "uid"; otherwise the status is 'no_header', and no column counts as missing.
+    """
+    names = _header_names()
+    places = F.array(*[F.array_position(names, name).cast("int") for name in schema.names])
+    located = _header_lines(lines).withColumns(
+        {"places": places, "has_header": F.array_contains(names, "uid")}
+    )
+    return assess_headers(located, schema).selectExpr(
+        "source_file",
+        "if(has_header, status, 'no_header') AS status",
+        "if(has_header, missing_columns, '') AS missing_columns",
+        "places",
+    )
+
+
+def parse_lines_by_name(lines: DataFrame, layouts: DataFrame, schema: StructType) -> DataFrame:
+    """Like `parse_lines`, but of every file, given the stored or checkpointed `file_layouts`.
+
+    A column takes the field under the first name that equals its own, or null. A file without a
+    header is read by position, from its first line on.
+    """
+    fields = F.regexp_extract_all(F.concat("line_text", F.lit(",")), F.lit(f"({_FIELD}),"))
+    is_in_place = F.expr("status IN ('ok', 'no_header')")
+    rearranged = F.expr("array_join(transform(places, place -> get(fields, place - 1)), ',', '')")
+    in_order = (
+        lookup_join(lines.where(_IS_FILLED_LINE), layouts, ["source_file"], "inner")
+        .where("line_no > 1 OR status = 'no_header'")
+        .select("*", F.explode(F.array(F.when(~is_in_place, fields))).alias("fields"))
+        .withColumn("line_text", F.when(is_in_place, F.col("line_text")).otherwise(rearranged))
+    )
+    return in_order.withColumn("record", _parse(schema)).select("record.*", "source_file")
+
+
 def damaged_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """The lines from which `parse_lines` silently loses something, with `field_count` and `reason`.
 
@@ -94,6 +132,10 @@ def damaged_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
+def _header_names() -> Column:
+    return F.transform(F.expr("""split(replace(nvl(header, ''), '"', ''), ',')"""), folded)
+
+
 def _header_lines(lines: DataFrame) -> DataFrame:
     return lines.where("line_no = 1").selectExpr("source_file", "line_text AS header")
 

@@ -30,8 +30,8 @@ MartDefinitions = Mapping[str, str]
 STANDARD_DIMENSIONS = ("mm_dma", "site_id", "hardware")
 STACKED_KEY = ("mart", "reg_date", "dim_value")
 STACKED_COLUMNS = (*STACKED_KEY, *COUNT_COLUMNS)
+MEASURES = (*COUNT_COLUMNS, "event_count", "survivor_count")
 
-_MEASURES = (*COUNT_COLUMNS, "event_count", "survivor_count")
 _COUNTS_OF_SURVIVOR = ("bigint(uid IS NOT NULL) AS impression_count", "1L AS survivor_count")
 _COUNTS_OF_EVENT = ("1L AS event_count", *(f"bigint(tag = '{tag}') AS {tag}" for tag in EVENT_TAGS))
 
@@ -80,7 +80,7 @@ def group_facts(facts: DataFrame, definitions: MartDefinitions = STANDARD_MARTS)
     (its rows; `impression_count` leaves out the one with a null uid).
     """
     counted = facts.selectExpr("*", *_COUNTS_OF_SURVIVOR)
-    return aggregate_marts(counted, definitions, sums(_MEASURES))
+    return aggregate_marts(counted, definitions, sums(MEASURES))
 
 
 def group_silver(
@@ -91,7 +91,7 @@ def group_silver(
         survivors.selectExpr("*", *_COUNTS_OF_SURVIVOR),
         events.selectExpr("*", *_COUNTS_OF_EVENT),
     ]
-    return aggregate_marts(union_all(counted), definitions, sums(_MEASURES)).fillna(0, _MEASURES)
+    return aggregate_marts(union_all(counted), definitions, sums(MEASURES)).fillna(0, MEASURES)
 
 
 def complete_marts(facts: DataFrame, definitions: MartDefinitions = STANDARD_MARTS) -> DataFrame:

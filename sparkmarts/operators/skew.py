@@ -43,18 +43,23 @@ def hot_key_condition(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 def salted_join(many: DataFrame, few: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Inner, left, semi or anti join of `many`, which may have hot keys, to a few rows per key.
 
-    A hot key's rows stay as spread out as they were read, and its partners are copied to them.
-    The salt is the input partition rather than a random number, so it also separates exact
-    copies and comes out the same when a task is retried.
+    The other keys are joined as they are, so `few` isn't shuffled again if it comes out of an
+    aggregation by them. A hot key's rows stay as spread out as they were read, and its partners
+    go to them: by broadcast if they measure small, else copied once per salt. The salt is the
+    input partition, so it also separates exact copies and is the same when a task is retried.
     """
     is_hot = hot_key_condition(many, keys)
     if is_hot is None:
         return many.join(few, list(keys), how)
-    salts = shuffle_partitions(many.sparkSession)
-    own_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    spread = many.withColumn("_salt", own_salt)
-    return spread.join(few.withColumn("_salt", every_salt), [*keys, "_salt"], how).drop("_salt")
+    partners = checkpointed(few.where(is_hot))
+    if fits_broadcast(partners):
+        hot = many.where(is_hot).join(F.broadcast(partners), list(keys), how)
+    else:
+        salts = shuffle_partitions(many.sparkSession)
+        spread = many.where(is_hot).withColumn("_salt", F.spark_partition_id() % salts)
+        copied = partners.withColumn("_salt", F.expr(f"explode(sequence(0, {salts - 1}))"))
+        hot = spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return many.where(~is_hot).join(few, list(keys), how).union(hot)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -64,11 +69,6 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= limit
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark `rows` for broadcast if they measure small. Otherwise their join will shuffle."""
-    return F.broadcast(rows) if fits_broadcast(rows) else rows
-
-
 def lookup_join(many: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join to a stored or checkpointed table: by broadcast if it measures small, else salted."""
     if fits_broadcast(lookup):
@@ -76,15 +76,6 @@ def lookup_join(many: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return salted_join(many, lookup, keys, how)
 
 
-def rows_with_keys(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of `stored`, which has one per key, whose key occurs in `wanted`; null matches null.
-
-    When the wanted keys measure small, as those of one delivery do, `stored` is not shuffled.
-    """
-    wanted = checkpointed(wanted.select(*keys).distinct())
-    return join_null_safe(stored, broadcast_if_small(wanted), keys, "left_semi")
-
-
 def expand_counts(counted: DataFrame, count: str, tasks: int, cluster_by: str) -> DataFrame:
     """Repeat each row as often as its positive `count` says, spread evenly over `tasks` tasks.
 

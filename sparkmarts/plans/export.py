@@ -4,21 +4,21 @@ import logging
 from collections.abc import Iterable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from sparkmarts.plans.warehouse import MartTables
 from sparkmarts.runtime.parallel import run_together
 from sparkmarts.schemas import EVENT_TAGS
-from sparkmarts.sources import files
 from sparkmarts.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
 PREVIEW_ROWS = 1_000
 
-# Up to this size a table is sorted, which gathers its dates into a file or a few. A larger one is
-# not shuffled at all, and each of its dates gets files of its own.
-_SMALL_TABLE_BYTES = 32 * 1024 * 1024
+# The folder of the rows without a partition value. It sorts before every digit and letter.
+_NO_VALUE = "-none-"
 
 # Plain CSV as other tools read it: quotes are doubled, spaces are kept, times are in UTC, and both
 # null and empty text are an empty field.
@@ -37,16 +37,21 @@ _CSV_FORMAT = {
 def export_table(table: Table, folder: str) -> bool:
     """Export a whole table as `<name>.csv` in `folder`, in place of an earlier export.
 
-    The rows of a partitioned table follow its partition column, null first, across the files
-    in name order. Returns False, and says so in the log, if the table doesn't exist.
+    A partitioned table gets a subfolder per value, such as `part=2021-08-08`, and the column stays
+    in the files too. So its rows are in that column's order, null first, across the files in the
+    order of their paths, however many there are. Nothing is shuffled: each task writes what it
+    reads. Returns False, and says so in the log, if the table doesn't exist.
     """
     if not _exportable(table):
         return False
-    if table.partition_by and files.total_bytes(table.spark, table.path) <= _SMALL_TABLE_BYTES:
-        rows = table.read().orderBy(table.partition_by)
-    else:
-        rows = table.read_in_order()
-    _write_csv(rows, table, folder)
+    if table.partition_by is None:
+        _write_csv(table.read().write, table, folder)
+        return True
+    value = F.col(table.partition_by).cast("string")
+    if isinstance(table.schema[table.partition_by].dataType, IntegralType):
+        value = F.lpad(value, 19, "0")
+    rows = table.read().withColumn("part", F.coalesce(value, F.lit(_NO_VALUE)))
+    _write_csv(rows.write.partitionBy("part"), table, folder)
     return True
 
 
@@ -57,7 +62,7 @@ def export_preview(
     if not _exportable(table):
         return False
     rows = table.read().orderBy(*order) if order else table.read()
-    _write_csv(rows.limit(limit), table, folder)
+    _write_csv(rows.limit(limit).write, table, folder)
     return True
 
 
@@ -79,7 +84,7 @@ def export_mart_previews(marts: MartTables, folder: str, limit: int = PREVIEW_RO
 def read_export(table: Table, folder: str) -> DataFrame:
     """Read a table's export back. Empty text has become null; all other values are unchanged."""
     reader = table.spark.read.options(**_CSV_FORMAT, multiLine="true").schema(table.schema)
-    return reader.csv(_target(table, folder))
+    return reader.csv(_target(table, folder), recursiveFileLookup=True)
 
 
 def _exportable(table: Table) -> bool:
@@ -94,7 +99,7 @@ def _target(table: Table, folder: str) -> str:
     return f"{folder}/{table.name}.csv"
 
 
-def _write_csv(rows: DataFrame, table: Table, folder: str) -> None:
+def _write_csv(writer: DataFrameWriter, table: Table, folder: str) -> None:
     target = _target(table, folder)
-    rows.write.mode("overwrite").options(**_CSV_FORMAT).csv(target)
+    writer.mode("overwrite").options(**_CSV_FORMAT, partitionOverwriteMode="static").csv(target)
     log.info("Wrote the export %s", target)

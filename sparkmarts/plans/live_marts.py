@@ -1,30 +1,39 @@
 """Marts that follow deliveries of new, late and corrected impressions and events."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmarts.operators.dedup import ACROSS_DATES, best_reports, outranks
+from sparkmarts.functions.aggregates import sums
+from sparkmarts.operators.dedup import ACROSS_DATES, best_reports
 from sparkmarts.operators.events import with_event_counts
-from sparkmarts.operators.marts import STANDARD_MARTS, MartDefinitions, complete_marts
-from sparkmarts.plans.merges import upsert
+from sparkmarts.operators.key_filter import KeyFilter
+from sparkmarts.operators.marts import (
+    MEASURES,
+    STACKED_KEY,
+    STANDARD_MARTS,
+    MartDefinitions,
+    group_facts,
+)
+from sparkmarts.plans.merges import add_counts, candidates
 from sparkmarts.plans.warehouse import MartTables
-from sparkmarts.schemas import CLEAN_IMPRESSIONS, EVENT_COUNTS, STRING, schema_of
+from sparkmarts.runtime.scratch import checkpointed
+from sparkmarts.schemas import BIGINT, CLEAN_IMPRESSIONS, DATE, EVENT_COUNTS, STRING, schema_of
 from sparkmarts.sources import files
+from sparkmarts.sources.revisions import Revision, revision_names
 from sparkmarts.sources.tables import Partition, Table
 
-# The partition of the uids that have events but no impression yet.
-_WAITING = "waiting"
-# Every cleaned report has a hardware, if only 'unknown'.
-_DAY = f"if(hardware IS NULL, '{_WAITING}', string(reg_date)) AS day"
-_FACTS = schema_of(CLEAN_IMPRESSIONS, EVENT_COUNTS, day=STRING)
+_FACTS = schema_of(CLEAN_IMPRESSIONS, EVENT_COUNTS, delivery=STRING)
+_GROUPS = schema_of(mart=STRING, reg_date=DATE, dim_value=STRING, **dict.fromkeys(MEASURES, BIGINT))
 
 
 class LiveMarts:
     """Stored marts that always equal `complete_marts` over everything delivered so far.
 
-    Behind them is a table with one row per uid: its best report and its event counts, stored by
-    the report's date. A better report moves the row, and with it the events. Events that come
-    before their impression wait in a partition of their own, however long it takes.
+    Each delivery stores, once and for good, a row for each of its uids: the best report, if it
+    brought one, and the event counts. Only these uids are looked up among the earlier deliveries.
+    What they counted for until now is taken out of the groups behind the marts, and what they
+    count for now is put in. So a better report takes the uid's events with it, events wait for
+    their impression however long it takes, and no impression is ever written again.
     """
 
     def __init__(
@@ -32,7 +41,8 @@ class LiveMarts:
     ):
         self.spark = spark
         self.marts = MartTables(spark, f"{folder}/gold", definitions)
-        self._facts = Table(spark, f"{folder}/facts", _FACTS, "day")
+        self._facts = Table(spark, f"{folder}/facts", _FACTS, "delivery")
+        self._groups = Table(spark, f"{folder}/groups", _GROUPS, "reg_date")
         self._receipts = f"{folder}/_deliveries"
 
     def deliver(self, reports: DataFrame, events: DataFrame, delivery: str) -> list[Partition]:
@@ -41,24 +51,38 @@ class LiveMarts:
         Equal events can't be told from repeated ones, so it is the name of the `delivery` that
         makes it count once. Repeat a delivery that failed under the same name.
         """
+        counted = Revision(self._groups, delivery)
         receipt = f"{self._receipts}/{delivery}.json"
         if files.read_note(self.spark, receipt) is not None:
             return []
-        facts = with_event_counts(best_reports(reports), events, "full").selectExpr("*", _DAY)
-        merge = upsert(self._facts, facts, ACROSS_DATES, _merged_fact(), delivery)
-        dates = [day for day in merge.partitions if day != _WAITING]
+        dates = counted.partitions
+        if not counted.committed:
+            facts = with_event_counts(best_reports(reports), events, "full")
+            self._facts.write_partition(facts, delivery)
+            dates = add_counts(self._groups, self._changes(delivery), STACKED_KEY, delivery)
         if dates:
-            self.marts.write(complete_marts(self._facts.read(dates), self.marts.definitions), dates)
+            self.marts.write(self._groups.read(dates).where("survivor_count > 0"), dates)
         files.write_note(self.spark, receipt, dates)
         return dates
 
+    def _changes(self, delivery: str) -> DataFrame:
+        """What a stored delivery adds to each group, given those that have been counted."""
+        new, counted = self._facts.read([delivery]), revision_names(self._groups)
+        if not counted:
+            return self._grouped(new)
+        wanted = KeyFilter(new, ACROSS_DATES)
+        earlier = checkpointed(candidates(self._facts, wanted, counted))
+        before = self._grouped(self._per_uid(earlier))
+        after = self._grouped(self._per_uid(earlier.union(new)))
+        signed = after.union(before.withColumns({name: -F.col(name) for name in MEASURES}))
+        changes = signed.groupBy(*STACKED_KEY).agg(*sums(MEASURES))
+        return changes.where(" OR ".join(f"{name} <> 0" for name in MEASURES))
 
-def _merged_fact() -> Column:
-    def with_all_events(side: str) -> Column:
-        report = [f"{side}.{name}" for name in CLEAN_IMPRESSIONS.names]
-        counts = [F.expr(f"stored.{n} + incoming.{n} AS {n}") for n in EVENT_COUNTS.names]
-        return F.struct(*report, *counts, f"{side}.day")
+    def _per_uid(self, facts: DataFrame) -> DataFrame:
+        # A row that only carries events has no report columns, so it loses against any real report.
+        columns = ["reg_date", "hardware", *self.marts.definitions.values()]
+        return best_reports(facts, columns, aggregates={n: F.sum(n) for n in EVENT_COUNTS.names})
 
-    # A row that only carries events has no report columns, so it loses against any real report.
-    better = outranks("incoming", "stored")
-    return F.when(better, with_all_events("incoming")).otherwise(with_all_events("stored"))
+    def _grouped(self, facts: DataFrame) -> DataFrame:
+        # Every cleaned report has a hardware, if only 'unknown'.
+        return group_facts(facts.where("hardware IS NOT NULL"), self.marts.definitions)

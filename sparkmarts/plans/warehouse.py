@@ -1,6 +1,6 @@
 """The tables of an output folder, layer by layer."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,7 @@ from sparkmarts.runtime.parallel import run_together
 from sparkmarts.runtime.scratch import checkpointed
 from sparkmarts.schemas import (
     BIGINT,
+    BOOLEAN,
     CLEAN_IMPRESSIONS,
     DATED_EVENTS,
     EVENTS,
@@ -27,7 +28,10 @@ from sparkmarts.schemas import (
     STRING,
     schema_of,
 )
-from sparkmarts.sources.tables import Partition, Table
+from sparkmarts.sources.tables import Partition, Table, Write
+
+# Is told the name of a table, such as 'bronze_events' or 'run_metrics', and how a write ended.
+WriteListener = Callable[[str, Write], None]
 
 SILVER_SCHEMAS = {"impressions_clean": CLEAN_IMPRESSIONS, "events_clean": DATED_EVENTS}
 
@@ -42,20 +46,33 @@ QUALITY_SCHEMAS = {
     "run_metrics": schema_of(metric_name=STRING, metric_value=STRING),
 }
 
-REJECTED_FILES = schema_of(source_file=STRING, status=STRING, missing_columns=STRING)
+# CSV files with a faulty header. Only a source that reads by name has `loaded` them all the same.
+FAULTY_FILES = schema_of(source_file=STRING, status=STRING, missing_columns=STRING, loaded=BOOLEAN)
 
 
 class MartTables:
-    """One table by `reg_date` for each mart definition, written and read as a stacked frame."""
+    """A table by `reg_date` and sorted by dimension for each mart, written and read stacked."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, definitions: MartDefinitions = STANDARD_MARTS
+        self,
+        spark: SparkSession,
+        folder: str,
+        definitions: MartDefinitions = STANDARD_MARTS,
+        on_write: WriteListener | None = None,
     ):
         check_definitions(definitions)
         self.spark = spark
+        self.folder = folder
         self.definitions = definitions
         self.tables = {
-            name: Table(spark, f"{folder}/{name}", mart_schema(dimension), "reg_date")
+            name: Table(
+                spark,
+                f"{folder}/{name}",
+                mart_schema(dimension),
+                partition_by="reg_date",
+                sort_by=dimension,
+                on_write=on_write and partial(on_write, name),
+            )
             for name, dimension in definitions.items()
         }
 
@@ -68,36 +85,51 @@ class MartTables:
 
         run_together(self.spark, [partial(write_mart, name) for name in self.tables])
 
-    def read(self) -> DataFrame:
-        """The stored marts, stacked."""
-        marts = {name: table.read() for name, table in self.tables.items()}
+    def read(self, dates: Collection[Partition] | None = None) -> DataFrame:
+        """The stored marts, or some `dates` of them, stacked."""
+        marts = {name: table.read(dates) for name, table in self.tables.items()}
         return stack_marts(marts, self.definitions)
 
 
 class Warehouse:
-    """The bronze, silver, gold and quality tables below one folder."""
+    """The bronze, silver, gold and quality tables below one folder.
+
+    A job that builds tables aside can name another `bronze_folder` to read, or `gold_folder`.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        marts: MartDefinitions = STANDARD_MARTS,
+        *,
+        bronze_folder: str | None = None,
+        gold_folder: str | None = None,
+        on_write: WriteListener | None = None,
+    ):
+        def table(name: str, path: str, schema: StructType, by: str | None = None) -> Table:
+            return Table(spark, path, schema, by, on_write=on_write and partial(on_write, name))
+
+        def quality_table(name: str, schema: StructType, by: str) -> Table:
+            return table(name, f"{self.folder}/quality/{name}", schema_of(schema, **{by: STRING}), by)
 
-    def __init__(self, spark: SparkSession, folder: str, marts: MartDefinitions = STANDARD_MARTS):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self.bronze_folder = bronze_folder or f"{self.folder}/bronze"
         self.bronze = {
-            "impressions": self._table("bronze/impressions", LOADED_IMPRESSIONS),
-            "events": self._table("bronze/events", LOADED_EVENTS),
+            name: table(f"bronze_{name}", f"{self.bronze_folder}/{name}", schema)
+            for name, schema in {"impressions": LOADED_IMPRESSIONS, "events": LOADED_EVENTS}.items()
         }
         self.silver = {
-            name: self._table(f"silver/{name}", schema, "reg_date")
+            name: table(name, f"{self.folder}/silver/{name}", schema, "reg_date")
             for name, schema in SILVER_SCHEMAS.items()
         }
-        self.gold = MartTables(spark, f"{self.folder}/gold", marts)
+        self.gold = MartTables(spark, gold_folder or f"{self.folder}/gold", marts, on_write)
         self.quality = {
-            name: self._table(
-                f"quality/{name}", schema_of(schema, process_date=STRING), "process_date"
-            )
+            name: quality_table(name, schema, "process_date")
             for name, schema in QUALITY_SCHEMAS.items()
         }
-        self.rejected_files = self._table(
-            "quality/rejected_files", schema_of(REJECTED_FILES, input_name=STRING), "input_name"
-        )
+        self.faulty_files = quality_table("faulty_files", FAULTY_FILES, "input_name")
 
     @property
     def run_tables(self) -> dict[str, Table]:
@@ -106,10 +138,7 @@ class Warehouse:
 
     def table(self, name: str) -> Table:
         """A table of any layer by name. Those of bronze are 'impressions' and 'events'."""
-        tables = {**self.bronze, **self.run_tables, "rejected_files": self.rejected_files}
+        tables = {**self.bronze, **self.run_tables, "faulty_files": self.faulty_files}
         if name not in tables:
             raise ValueError(f"There is no table {name!r}; choose from {', '.join(tables)}")
         return tables[name]
-
-    def _table(self, name: str, schema: StructType, partition_by: str | None = None) -> Table:
-        return Table(self.spark, f"{self.folder}/{name}", schema, partition_by)

@@ -1,5 +1,7 @@
 """What late deliveries mean for tables that are already published, and for live matching."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +15,6 @@ from sparkmarts.operators.placeholders import flag_placeholders
 from sparkmarts.operators.skew import salted_join
 from sparkmarts.schemas import COUNT_COLUMNS, EVENT_TAGS
 
-_COUNTABLE = "uid IS NOT NULL AND reg_date IS NOT NULL"
-
 
 def mart_restatements(
     reports: DataFrame,
@@ -39,15 +39,18 @@ def mart_restatements(
     return changes.where("change_type IS NOT NULL")
 
 
-def stale_dates(survivors: DataFrame, late_reports: DataFrame, late_events: DataFrame) -> DataFrame:
-    """The dates of daily runs that are worth running again, and what each would gain.
+def stale_dates(
+    published: Sequence[str], survivors: DataFrame, late_reports: DataFrame, late_events: DataFrame
+) -> DataFrame:
+    """Those of the `published` dates, empty ones too, that would gain from being run again.
 
-    `survivors` has one row per date and uid, as daily runs store them. Per date that has any:
-    its `stored_impressions`, the `new_impressions` among the late reports, the stored ones that a
+    `survivors` has one row per date and uid, as daily runs store them. Per date: its
+    `stored_impressions`, the `new_impressions` among the late reports, the stored ones that a
     better report would replace (`improved_impressions`), and the `late_events` of either kind.
     """
-    late = best_reports(late_reports.where(_COUNTABLE), keys=WITHIN_DATE)
-    stored = survivors.where(_COUNTABLE).select(*WITHIN_DATE, F.struct("*").alias("stored"))
+    counts = F.isnotnull("uid") & F.col("reg_date").cast("string").isin(*published)
+    late = best_reports(late_reports.where(counts), keys=WITHIN_DATE)
+    stored = survivors.where(counts).select(*WITHIN_DATE, F.struct("*").alias("stored"))
     paired = stored.join(
         late.select(*WITHIN_DATE, F.struct("*").alias("late")), list(WITHIN_DATE), "full"
     )
@@ -66,8 +69,7 @@ def stale_dates(survivors: DataFrame, late_reports: DataFrame, late_events: Data
             F.expr("sum(event_count) AS late_events"),
         )
     )
-    gains = "new_impressions + improved_impressions + late_events"
-    return per_date.where(f"stored_impressions > 0 AND {gains} > 0")
+    return per_date.where("new_impressions + improved_impressions + late_events > 0")
 
 
 def event_delays(reports: DataFrame, events: DataFrame) -> DataFrame:

@@ -1,39 +1,76 @@
 """Comparing the marts with the layers below them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sparkmarts.functions.aggregates import row_count, sums
 from sparkmarts.operators.frames import repeat_for, union_all
 from sparkmarts.operators.marts import STANDARD_MARTS
+from sparkmarts.plans.scope import Scope
+from sparkmarts.plans.warehouse import Warehouse
 from sparkmarts.schemas import EVENT_TAGS
 
+_ALL_EVENTS = " + ".join(EVENT_TAGS)
+_COUNTS = (
+    "clean_rows",
+    "loser_rows",
+    "silver_rows",
+    "silver_uids",
+    "counted_events",
+    "mart_impressions",
+    "mart_events",
+)
+
 
 def reconcile_layers(reports: DataFrame, silver_groups: DataFrame, marts: DataFrame) -> DataFrame:
     """Per standard mart and date, follow the counts from cleaned reports to the stacked `marts`.
 
     `silver_groups` are the rows of `group_facts`, which lose nothing. A date is `balanced` if the
-    mart shows exactly the impressions and events of silver.
+    mart shows exactly the impressions and events of silver. This shows what the rules of the
+    marts lose; for what stored tables have lost, see `reconcile_warehouse`.
     """
-    events = " + ".join(EVENT_TAGS)
-    clean = reports.groupBy("reg_date").agg(row_count("clean_rows"))
+    clean = reports.groupBy("reg_date").agg(row_count("clean_rows"), row_count("loser_rows"))
     silver = silver_groups.selectExpr(
         "mart",
         "reg_date",
+        "-survivor_count AS loser_rows",
         "survivor_count AS silver_rows",
         "impression_count AS silver_uids",
-        f"{events} AS counted_events",
+        f"{_ALL_EVENTS} AS counted_events",
     )
+    return _balance([repeat_for(clean, "mart", list(STANDARD_MARTS)), silver], marts)
+
+
+def reconcile_warehouse(warehouse: Warehouse, scope: Scope) -> DataFrame:
+    """The same for the scope of a run, with each count taken from its own stored table.
+
+    A date is also out of balance if its survivors and losers don't add up to its bronze reports.
+    """
+
+    def stored(name: str) -> DataFrame:
+        table = warehouse.table(name)
+        return table.read(scope.partitions_of(table))
+
+    counted = [
+        (scope.clean_reports(warehouse.bronze["impressions"].read()), [row_count("clean_rows")]),
+        (stored("deduplicated_impression_rows"), [row_count("loser_rows")]),
+        (stored("impressions_clean"), [row_count("silver_rows"), F.expr("count(uid) silver_uids")]),
+        (stored("events_clean"), [F.expr(f"count_if(tag IN {EVENT_TAGS}) AS counted_events")]),
+    ]
+    layers = union_all(rows.groupBy("reg_date").agg(*counts) for rows, counts in counted)
+    marts = warehouse.gold
+    return _balance([repeat_for(layers, "mart", list(marts.tables))], marts.read(scope.dates))
+
+
+def _balance(layers: Sequence[DataFrame], marts: DataFrame) -> DataFrame:
     gold = marts.selectExpr(
-        "mart", "reg_date", "impression_count AS mart_impressions", f"{events} AS mart_events"
+        "mart", "reg_date", "impression_count AS mart_impressions", f"{_ALL_EVENTS} AS mart_events"
     )
-    layers = union_all([repeat_for(clean, "mart", list(STANDARD_MARTS)), silver, gold])
-    downstream = ["silver_rows", "silver_uids", "counted_events", "mart_impressions", "mart_events"]
-    totals = layers.groupBy("mart", "reg_date").agg(*sums(["clean_rows", *downstream])).fillna(0)
+    totals = union_all([*layers, gold]).groupBy("mart", "reg_date").agg(*sums(_COUNTS)).fillna(0)
     return totals.selectExpr(
-        "mart",
-        "reg_date",
-        "clean_rows",
-        "clean_rows - silver_rows AS loser_rows",
-        *downstream,
-        "mart_impressions = silver_uids AND mart_events = counted_events AS balanced",
+        "*",
+        """clean_rows = loser_rows + silver_rows AND mart_impressions = silver_uids
+           AND mart_events = counted_events AS balanced""",
     )

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sparkmarts.functions.time import utc_date
 from sparkmarts.operators.dedup import best_reports
 from sparkmarts.operators.events import orphan_events
-from sparkmarts.operators.frames import join_null_safe, union_all
+from sparkmarts.operators.frames import join_null_safe, stack_labelled, union_all
+from sparkmarts.plans.event_batches import EventBatches
 from sparkmarts.plans.live_marts import LiveMarts
 from sparkmarts.plans.merges import upsert_silver
 from sparkmarts.plans.recovery import OrphanRecovery
@@ -12,7 +14,7 @@ from sparkmarts.plans.scope import ALL_DATES_LABEL, Scope, date_range
 from sparkmarts.plans.warehouse import Warehouse
 from sparkmarts.quality import lateness
 from sparkmarts.queries.dataset import FIRST_DATE, LAST_DATE, Dataset
-from sparkmarts.runtime.scratch import new_folder
+from sparkmarts.runtime.scratch import new_folder, stored
 
 
 def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +28,21 @@ def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all([rewritten, untouched]).fillna("unchanged", ["change_type"])
 
 
+def silver_events_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the extract's events, append each day's deliveries, and return silver and orphans."""
+    data = Dataset(spark, data_dir)
+    batches = EventBatches(spark, new_folder(spark, "events"), stored(data.survivors("reg_date")))
+    batches.start(data.events())
+    feed = data.events("event_feed").withColumn("day", utc_date("ingestion_ts"))
+    feed = stored(feed, partition_by="day")
+    days = sorted(day for (day,) in feed.select("day").distinct().collect())
+    # A batch that is offered again adds nothing.
+    for day in days + days[-1:]:
+        batches.append(feed.where(feed.day == day), day)
+    tables = {table.name: table.read() for table in (batches.attached, batches.orphans)}
+    return stack_labelled(tables, "table_name")
+
+
 def marts_late_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the extract's marts, rewrite the dates that the deliveries affect, and return them."""
     data = Dataset(spark, data_dir)
@@ -56,7 +73,7 @@ def stale_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scheduled dates that the deliveries make worth a rerun, and what each would gain."""
     data, scope = Dataset(spark, data_dir), Scope(date_range(FIRST_DATE, LAST_DATE))
     survivors = best_reports(scope.clean_reports(data.raw("impressions")), keys=scope.dedup_keys)
-    return lateness.stale_dates(survivors, *data.deliveries())
+    return lateness.stale_dates(scope.dates, survivors, *data.deliveries())
 
 
 def event_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ def duplicate_impression_uids(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedup_losers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every report that deduplication discards, with its score and its rank within its uid."""
     losers = rank_reports(Dataset(spark, data_dir).reports()).where("_dedup_rank > 1")
-    return _over_all_dates(losers.withColumn("_dedup_rank", F.expr("int(_dedup_rank)")))
+    return _over_all_dates(losers)
 
 
 def duplicate_event_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,4 +9,4 @@ LEFT JOIN $silver_impressions_per_date AS earlier USING (reg_date, uid)
 LEFT JOIN (SELECT uid, count(*) AS event_count FROM $clean_event_feed GROUP BY uid) USING (uid)
 WHERE later.uid IS NOT NULL
 GROUP BY ALL
-HAVING stored_impressions > 0 AND greatest(new_impressions, improved_impressions, late_events) > 0
+HAVING greatest(new_impressions, improved_impressions, late_events) > 0

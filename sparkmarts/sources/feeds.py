@@ -8,6 +8,10 @@ from sparkmarts.sources import files
 from sparkmarts.sources.inputs import require_path
 from sparkmarts.sources.text_files import locate_lines
 
+# By default Spark never reads a file that is a week older than the newest it has seen, yet a copy
+# can land with its original time at any date.
+_ANY_AGE = "365000d"
+
 
 def stream_parquet(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
@@ -25,12 +29,13 @@ def stream_text(spark: SparkSession, path: str, files_per_batch: int | None = No
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    reader = spark.readStream.option("maxFileAge", _ANY_AGE)
     if files_per_batch is None:
-        return spark.readStream
-    return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        return reader
+    return reader.option("maxFilesPerTrigger", files_per_batch)
 
 
 def _watched(spark: SparkSession, path: str) -> str:
     """Spark watches folders and patterns only, so a single file is named by a pattern."""
     require_path(spark, path)
-    return path if files.is_folder(spark, path) else f"{path[:-1]}[{path[-1]}]"
+    return f"{path[:-1]}[{path[-1]}]" if files.is_file(spark, path) else path

@@ -24,10 +24,16 @@ def existing(spark: SparkSession, folder: str, names: Iterable[str]) -> list[str
     return [name for name in names if file_system.exists(location.suffix(f"/{name}"))]
 
 
-def is_folder(spark: SparkSession, path: str) -> bool:
-    """Whether the path is that of a folder."""
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path is that of a single file, rather than a folder or a pattern."""
     file_system, location = _locate(spark, path)
-    return file_system.exists(location) and file_system.getFileStatus(location).isDirectory()
+    return file_system.exists(location) and file_system.getFileStatus(location).isFile()
+
+
+def matches_any(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path, which may have wildcards, names any file or folder."""
+    file_system, location = _locate(spark, pattern)
+    return file_system.exists(location) or bool(file_system.globStatus(location))
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -38,10 +44,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def total_bytes(spark: SparkSession, folder: str) -> int:
-    """The size of all files below an existing folder."""
-    file_system, location = _locate(spark, folder)
-    return file_system.getContentSummary(location).getLength()
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file a path that isn't taken, in the same file system."""
+    file_system, location = _locate(spark, target)
+    file_system.mkdirs(location.getParent())
+    if file_system.exists(location) or not file_system.rename(_locate(spark, source)[1], location):
+        raise OSError(f"Could not move {source} to {target}")
 
 
 def any_entry(spark: SparkSession, folder: str) -> str | None:

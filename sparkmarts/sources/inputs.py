@@ -8,20 +8,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sparkmarts.operators.csv_lines import CSV_DIALECT, assess_headers, check_headers, parse_lines
+from sparkmarts.operators.csv_lines import (
+    CSV_DIALECT,
+    assess_headers,
+    check_headers,
+    file_layouts,
+    parse_lines,
+    parse_lines_by_name,
+)
 from sparkmarts.operators.frames import union_all
 from sparkmarts.operators.skew import lookup_join
 from sparkmarts.runtime.scratch import checkpointed
 from sparkmarts.schemas import LINES
 from sparkmarts.sources import files
-from sparkmarts.sources.text_files import read_headers
+from sparkmarts.sources.text_files import read_headers, read_lines
 
 
 class RawInput(NamedTuple):
-    """The declared columns plus `source_file`, and for CSV the files that were skipped."""
+    """The declared columns plus `source_file`, and for CSV the files with a faulty header.
+
+    Those have a `source_file`, a `status`, their `missing_columns`, and whether they were `loaded`.
+    """
 
     rows: DataFrame
-    rejected_files: DataFrame | None = None
+    faulty_files: DataFrame | None = None
 
 
 class Source(Protocol):
@@ -35,8 +45,8 @@ class Source(Protocol):
 
 
 def require_path(spark: SparkSession, path: str) -> None:
-    """Raise FileNotFoundError unless the input is there."""
-    if not files.exists(spark, path):
+    """Raise FileNotFoundError unless the path, or a file that matches its pattern, is there."""
+    if not files.matches_any(spark, path):
         raise FileNotFoundError(f"Input not found: {path}")
 
 
@@ -49,7 +59,7 @@ def require_columns(rows: DataFrame, schema: StructType, name: str) -> None:
 
 
 class ParquetSource:
-    """One or more Parquet tables. Rows are labelled with the name of their table."""
+    """One or more Parquet tables or patterns. Rows are labelled with the last part of theirs."""
 
     def __init__(self, *paths: str):
         if not paths:
@@ -72,7 +82,7 @@ class ParquetSource:
 
 @dataclass(frozen=True)
 class CsvSource:
-    """A CSV file, or a folder of them, with a header and one record per line.
+    """A CSV file, or a folder or pattern of them, with a header and one record per line.
 
     Files with a bad header are skipped and reported. It is an error if all files have one.
     """
@@ -85,7 +95,7 @@ class CsvSource:
     def read(self, spark: SparkSession, schema: StructType) -> RawInput:
         headers = checkpointed(assess_headers(read_headers(spark, self.path), schema))
         accepted = headers.where("status = 'ok'").select("file_path", "source_file")
-        rejected = headers.where("status <> 'ok'")
+        rejected = _faulty(headers, loaded=False)
         if accepted.isEmpty() and (example := rejected.first()):
             fault = f"{example['status']} {example['missing_columns']}".strip()
             raise ValueError(f"No usable header in {self.path}; {example['source_file']}: {fault}")
@@ -95,6 +105,21 @@ class CsvSource:
         return RawInput(rows.drop("file_path"), rejected)
 
 
+@dataclass(frozen=True)
+class CsvByNameSource:
+    """Like `CsvSource`, but no file is skipped: see `csv_lines.parse_lines_by_name`."""
+
+    path: str
+
+    def check(self, spark: SparkSession, schema: StructType) -> None:
+        require_path(spark, self.path)
+
+    def read(self, spark: SparkSession, schema: StructType) -> RawInput:
+        lines = read_lines(spark, self.path)
+        layouts = checkpointed(file_layouts(lines, schema))
+        return RawInput(parse_lines_by_name(lines, layouts, schema), _faulty(layouts, loaded=True))
+
+
 @dataclass(frozen=True)
 class LineTableSource:
     """CSV files that were archived as a Parquet table of lines (see `schemas.LINES`)."""
@@ -110,5 +135,9 @@ class LineTableSource:
 
 def csv_input(lines: DataFrame, schema: StructType) -> RawInput:
     """Split CSV lines into the rows of sound files and a report of the other files."""
-    rejected = check_headers(lines, schema).where("status <> 'ok'")
+    rejected = _faulty(check_headers(lines, schema), loaded=False)
     return RawInput(parse_lines(lines, schema), rejected)
+
+
+def _faulty(headers: DataFrame, *, loaded: bool) -> DataFrame:
+    return headers.where("status <> 'ok'").withColumn("loaded", F.lit(loaded))

@@ -1,20 +1,22 @@
-"""Changing a table on the basis of its own rows, exactly once.
+"""Changing a table on the basis of its own rows, or adding to it, exactly once.
 
-Replacing several Parquet partitions is not atomic. That is harmless when they can be rebuilt from
-other tables, but a merge that stops halfway would lose or double rows. So a revision first stages
-its result beside the table, then publishes it from there, and finally leaves a receipt.
+Changing several Parquet files is not atomic. That is harmless when they can be rebuilt from other
+tables, but a merge that stops halfway would lose or double rows. So a revision first stages its
+rows beside the table, then publishes them from there, and finally leaves a receipt.
 """
 
 import re
+from collections.abc import Collection
+from typing import Any
 
 from pyspark.sql import DataFrame
 
 from sparkmarts.sources import files
-from sparkmarts.sources.tables import Partition, Table
+from sparkmarts.sources.tables import Partition, Table, no_rows
 
 
 class Revision:
-    """One named change to a partitioned table: either `fill`, or `stage` and then `publish`.
+    """One named change to a table: `fill`, `apply` or `leave_unchanged`.
 
     Opening a revision settles any earlier one that was cut off, so open it before reading the
     table. `partitions` is None until a revision of this name has been committed, by any process.
@@ -25,11 +27,8 @@ class Revision:
             raise ValueError(f"A revision name takes letters, digits, '_', '.' and '-': {name!r}")
         self._table = table
         self._name = name
-        self._folder = f"{table.path}/_revisions"
-        self._pending = f"{self._folder}/pending.json"
-        self._staged = Table(table.spark, f"{self._folder}/staged", table.schema)
-        self._settle_unfinished()
-        self.partitions: list[Partition] | None = self._read_receipt(name)
+        settle(table)
+        self.partitions: list[Partition] | None = _read_note(table, f"receipts/{name}")
 
     @property
     def committed(self) -> bool:
@@ -37,54 +36,92 @@ class Revision:
         return self.partitions is not None
 
     def fill(self, rows: DataFrame) -> None:
-        """Write the first rows of a table. There is nothing to lose, so nothing is staged."""
-        self._announce(None)
+        """Write the first rows of a partitioned table. There is nothing to lose, or to stage."""
+        _write_note(self._table, "pending", {"name": self._name, "partitions": None})
         self._table.replace(rows, [])
         self._commit(list(self._table.partitions()))
 
-    def stage(self, rows: DataFrame) -> DataFrame:
-        """Store whole partitions, which may be derived from the table, and return them as stored.
+    def apply(self, rows: DataFrame, replacing: Collection[Partition] | None = ()) -> None:
+        """Add `rows`, which may be derived from the table, in place of some partitions or of all.
 
-        Columns that the table doesn't have can be read until its next revision is staged.
+        The other partitions keep their files, and the staged files of their new rows are moved
+        in beside them. The rows are not shuffled, so their partitioning sets the files.
         """
-        staged = Table(self._table.spark, self._staged.path, rows.schema)
-        staged.overwrite(rows)
-        return staged.read()
-
-    def publish(self, partitions: list[Partition]) -> None:
-        """Replace `partitions` of the table with their staged rows."""
-        if partitions:
-            self._announce(partitions)
-            self._copy_staged(partitions)
+        staged = _staging(self._table)
+        staged.overwrite(rows, rebalance=False)
+        partitions = list(staged.partitions().union(replacing or ()))
+        replaced = None if replacing is None else list(replacing)
+        pending = {"name": self._name, "partitions": partitions, "replaced": replaced}
+        _write_note(self._table, "pending", pending)
+        _publish(self._table, partitions, replaced)
         self._commit(partitions)
 
-    def _settle_unfinished(self) -> None:
-        """Finish a `publish` that was cut off, or take back a `fill`."""
-        spark = self._table.spark
-        pending = files.read_note(spark, self._pending)
-        if pending is None or self._read_receipt(pending["name"]) is not None:
-            return
-        if pending["partitions"] is None:
-            self._table.clear(self._table.partitions())
-            files.write_note(spark, self._pending, None)
-        else:
-            self._copy_staged(pending["partitions"])
-            files.write_note(spark, self._receipt(pending["name"]), pending["partitions"])
-
-    def _copy_staged(self, partitions: list[Partition]) -> None:
-        rows = self._staged.read().where(self._table.in_partitions(partitions))
-        self._table.replace(rows, partitions)
-
-    def _announce(self, partitions: list[Partition] | None) -> None:
-        pending = {"name": self._name, "partitions": partitions}
-        files.write_note(self._table.spark, self._pending, pending)
+    def leave_unchanged(self) -> None:
+        """Commit without touching the table."""
+        self._commit([])
 
     def _commit(self, partitions: list[Partition]) -> None:
-        files.write_note(self._table.spark, self._receipt(self._name), partitions)
+        _write_note(self._table, f"receipts/{self._name}", partitions)
         self.partitions = partitions
 
-    def _receipt(self, name: str) -> str:
-        return f"{self._folder}/receipts/{name}.json"
 
-    def _read_receipt(self, name: str) -> list[Partition] | None:
-        return files.read_note(self._table.spark, self._receipt(name))
+def settle(table: Table) -> None:
+    """Finish an `apply` that was cut off, or take back a `fill`."""
+    pending = _read_note(table, "pending")
+    if pending is None or _read_note(table, f"receipts/{pending['name']}") is not None:
+        return
+    if pending["partitions"] is None:
+        table.clear(table.partitions())
+        _write_note(table, "pending", None)
+    else:
+        _publish(table, pending["partitions"], pending["replaced"])
+        _write_note(table, f"receipts/{pending['name']}", pending["partitions"])
+
+
+def revision_names(table: Table) -> list[str]:
+    """The sorted names of the revisions that a table has had."""
+    receipts = files.list_names(table.spark, f"{_folder(table)}/receipts")
+    return [name.removesuffix(".json") for name in receipts if name.endswith(".json")]
+
+
+def discard_staged(table: Table) -> None:
+    """Empty the staging area of a table whose revisions are settled."""
+    _empty(_staging(table))
+
+
+def forget_revisions(table: Table) -> None:
+    """Start afresh, for a table that is about to be written anew."""
+    _empty(Table(table.spark, _folder(table), table.schema))
+
+
+def _publish(table: Table, partitions: list[Partition], replaced: list[Partition] | None) -> None:
+    """Can be repeated: replacements are copied, and a file that was moved is staged no more."""
+    staged = _staging(table)
+    if replaced != []:
+        table.replace(staged.read(replaced), replaced, rebalance=False)
+    if replaced is not None:
+        table.take_files(staged, set(partitions).difference(replaced))
+
+
+def _read_note(table: Table, name: str) -> Any:
+    return files.read_note(table.spark, f"{_folder(table)}/{name}.json")
+
+
+def _write_note(table: Table, name: str, content: Any) -> None:
+    files.write_note(table.spark, f"{_folder(table)}/{name}.json", content)
+
+
+def _empty(table: Table) -> None:
+    if table.exists():
+        table.overwrite(no_rows(table.spark, table.schema))
+
+
+def _staging(table: Table) -> Table:
+    return Table(table.spark, f"{_folder(table)}/staged", table.schema, table.partition_by)
+
+
+def _folder(table: Table) -> str:
+    if table.partition_by:
+        return f"{table.path}/_revisions"
+    # Replacing a table without partitions takes all that is in its folder.
+    return f"{table.path.removesuffix(table.name)}_revisions/{table.name}"

@@ -1,15 +1,18 @@
 """Parquet tables with a declared schema, replaced whole or by partition."""
 
-from collections.abc import Collection
+import logging
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sparkmarts.operators.frames import union_all
 from sparkmarts.sources import files
 
+log = logging.getLogger(__name__)
+
 # A partition value as it is spelled in a folder name (a date, a number, a label); None for null.
 Partition = str | None
 
@@ -25,18 +28,30 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).selectExpr(*nulls).limit(0)
 
 
+class Write(NamedTuple):
+    """How a write to a table ended: with the number of `rows` it stored, or with an `error`."""
+
+    path: str
+    mode: str
+    rows: int | None
+    error: str | None
+
+
 @dataclass(frozen=True)
 class Table:
     """A folder of Parquet files. Each table has one writer at a time.
 
     The schema is declared on every read, so an empty table is readable and a partition column
-    keeps its type whichever values happen to be stored.
+    keeps its type whichever values happen to be stored. With `sort_by`, the rows of a partition
+    are in that order, null first, across its files. Every write is logged, and told to `on_write`.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     partition_by: str | None = None
+    sort_by: str | None = None
+    on_write: Callable[[Write], None] | None = None
 
     @property
     def name(self) -> str:
@@ -58,11 +73,6 @@ class Table:
         values = [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
         return {None if value == _NULL_PARTITION else value for value in values}
 
-    def in_partitions(self, partitions: Collection[Partition]) -> Column:
-        """Whether a row of the table's schema belongs to one of `partitions`."""
-        value = F.coalesce(F.col(self.partition_by).cast("string"), F.lit(_NULL_PARTITION))
-        return value.isin(list(map(_spelled, partitions)))
-
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """All rows, or those of some partitions without listing the files of the others."""
         if partitions is None:
@@ -74,17 +84,14 @@ class Table:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*folders).selectExpr(*self.schema.names)
 
-    def read_in_order(self) -> DataFrame:
-        """All rows in the order of their partitions' names, null first, without a shuffle.
-
-        Each partition is a scan of its own, and Spark numbers their tasks one after the other.
-        """
-        values = sorted(self.partitions(), key=lambda value: (value is not None, value))
-        return union_all(self.read([value]) for value in values) if values else self.read()
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """The table's columns of `rows`: a small partition in one task, a large one in many."""
+        rows = rows.selectExpr(*self.schema.names)
+        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
 
     def overwrite(self, rows: DataFrame, *, rebalance: bool = True) -> None:
         """Replace the whole table. Without `rebalance`, the rows' partitioning sets the files."""
-        self._writer(rows, "static", rebalance).parquet(self.path)
+        self._write(rows, "static", rebalance)
 
     def replace(
         self, rows: DataFrame, partitions: Collection[Partition] | None, *, rebalance: bool = True
@@ -99,7 +106,7 @@ class Table:
             return
         folders = self._stored_folders(partitions)
         old_files = {folder: files.any_entry(self.spark, folder) for folder in folders}
-        self._writer(rows, "dynamic", rebalance).parquet(self.path)
+        self._write(rows, "dynamic", rebalance)
         for folder, old_file in old_files.items():
             if old_file and files.exists(self.spark, old_file):
                 self._write_no_rows(folder)
@@ -114,19 +121,53 @@ class Table:
         labelled = rows.selectExpr("*", f"'{value}' AS {self.partition_by}")
         self.replace(labelled, [value], rebalance=False)
 
+    def take_files(self, staged: "Table", partitions: Collection[Partition]) -> None:
+        """Append by moving in the files of a table like this one, or those of some partitions."""
+        folders = staged._stored_folders(partitions) if self.partition_by else [staged.path]
+        moved = 0
+        for folder in folders:
+            target = self.path + folder.removeprefix(staged.path)
+            for name in files.list_names(self.spark, folder):
+                if name.endswith(".parquet"):
+                    files.move(self.spark, f"{folder}/{name}", f"{target}/{name}")
+                    moved += 1
+        if moved:
+            log.info("Added %d files to %s (append)", moved, self.path)
+
     def _stored_folders(self, partitions: Collection[Partition]) -> list[str]:
         names = sorted({f"{self.partition_by}={_spelled(value)}" for value in partitions})
         return [f"{self.path}/{name}" for name in files.existing(self.spark, self.path, names)]
 
-    def _writer(self, rows: DataFrame, overwrite_mode: str, rebalance: bool) -> DataFrameWriter:
+    def _write(self, rows: DataFrame, overwrite_mode: str, rebalance: bool) -> None:
+        written = Observation()
+        try:
+            writer = self._writer(rows, written, rebalance)
+            writer.option("partitionOverwriteMode", overwrite_mode).parquet(self.path)
+        except Exception as error:
+            cause = f"{type(error).__name__}: {error}"
+            log.error("Could not write %s (overwrite): %s", self.path, cause)
+            self._report(Write(self.path, "overwrite", None, cause))
+            raise
+        count = written.get["rows"]
+        log.info("Wrote %d rows to %s (overwrite)", count, self.path)
+        self._report(Write(self.path, "overwrite", count, None))
+
+    def _writer(self, rows: DataFrame, written: Observation, rebalance: bool) -> DataFrameWriter:
+        folders = [self.partition_by] if self.partition_by else []
         rows = rows.selectExpr(*self.schema.names)
-        if self.partition_by is None:
-            return rows.write.mode("overwrite")
-        if rebalance:
-            # Gathers a small partition into one file, yet spreads a large one over many tasks.
-            rows = rows.hint("rebalance", self.partition_by)
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        return writer.partitionBy(self.partition_by)
+        if self.sort_by:
+            rows = rows.repartitionByRange(*folders, self.sort_by)
+        elif rebalance:
+            rows = self.gathered(rows)
+        # Counted by the writing tasks themselves, so a shuffle that is run again doesn't add to it.
+        rows = rows.observe(written, F.count("*").alias("rows"))
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*folders, self.sort_by)
+        return rows.write.mode("overwrite").partitionBy(*folders)
+
+    def _report(self, write: Write) -> None:
+        if self.on_write:
+            self.on_write(write)
 
     def _write_no_rows(self, partition_folder: str) -> None:
         nothing = no_rows(self.spark, self.schema).drop(self.partition_by)

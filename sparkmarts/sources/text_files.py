@@ -1,5 +1,7 @@
 """The lines of text files and their places, without reading any file in a single task."""
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from sparkmarts.sources import files
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a text file, or of all files in a folder, as `schemas.LINES`."""
+    """The lines of a text file, or of all files in a folder or pattern, as `schemas.LINES`."""
     return number_lines(locate_lines(spark.read.text(path), path))
 
 
@@ -18,7 +20,7 @@ def read_headers(spark: SparkSession, path: str) -> DataFrame:
     first_splits = spark.read.text(path).where("_metadata.file_block_start = 0")
     lines = first_splits.selectExpr("_metadata.file_path", "value AS header")
     # A single file is read no further than its first line. A folder takes one scan for all files.
-    if not files.is_folder(spark, path) and (line := lines.first()):
+    if files.is_file(spark, path) and (line := lines.first()):
         headers = spark.sql("SELECT :file_path AS file_path, :header AS header", line.asDict())
     else:
         placed = lines.withColumn("place", F.monotonically_increasing_id())
@@ -51,8 +53,9 @@ def number_lines(located: DataFrame) -> DataFrame:
 
 
 def _file_name(spark: SparkSession, url: Column, path: str) -> Column:
-    """A file's path below the folder `path`, or its plain name if `path` is the file itself."""
-    folder = files.url_path(spark, path).rstrip("/") + "/"
+    """A file's path below `path` as far as that has no wildcard, or else its plain name."""
+    fixed_part = re.sub(r"[^/]*[*?\[{].*", "", path) or "."
+    folder = files.url_path(spark, fixed_part).rstrip("/") + "/"
     below_folder = F.substr(url, F.instr(url, folder) + len(folder))
     encoded = F.when(url.contains(folder), below_folder).otherwise(F.substring_index(url, "/", -1))
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))

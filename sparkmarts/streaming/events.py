@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from sparkmarts.functions.aggregates import row_count, tag_counts
 from sparkmarts.functions.time import utc_date
 from sparkmarts.operators.cleaning import clean_events
-from sparkmarts.operators.skew import lookup_join, rows_with_keys
+from sparkmarts.operators.key_filter import KeyFilter
+from sparkmarts.operators.skew import lookup_join
 from sparkmarts.plans.merges import add_counts, upsert
 from sparkmarts.runtime.parallel import run_together
 from sparkmarts.runtime.scratch import checkpointed
@@ -27,7 +28,7 @@ from sparkmarts.streaming.job import StreamJob, batch_name
 class EventCounts(StreamJob):
     """Keeps `counts` of events per date and site of their impression; the rest go to `orphans`.
 
-    `survivors` has one row per uid. Every batch scans it, so it should be a stored table.
+    `survivors` has one row per uid. Every batch scans it without a shuffle, so it should be stored.
     """
 
     def __init__(self, spark: SparkSession, folder: str, survivors: DataFrame):
@@ -39,7 +40,8 @@ class EventCounts(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         events = clean_events(batch)
-        followed = checkpointed(rows_with_keys(self._survivors, events, ["uid"]))
+        uids = KeyFilter(checkpointed(events.select("uid").distinct()), ["uid"])
+        followed = checkpointed(uids.matches(self._survivors))
         placed = lookup_join(events, followed, ["uid"], "left")
         key = ["reg_date", "site_id"]
         counts = placed.where("known").groupBy(*key).agg(row_count("event_count"), *tag_counts())
@@ -53,8 +55,8 @@ class EventCounts(StreamJob):
 class EventDedup(StreamJob):
     """Keeps in `actions` each pair of uid and tag once, with the time it was first seen.
 
-    Events without a uid can't be told apart and are left out. Pairs are stored by the date of
-    that time, so a repeat, however late, is recognised without rewriting anything.
+    Events without a uid can't be told apart and are left out. New pairs are added as files, and a
+    later repeat writes nothing. Only a repeat with an earlier time rewrites its pair's date.
     """
 
     def __init__(self, spark: SparkSession, folder: str):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sparkmarts.operators.cleaning import clean_events, clean_impressions
 from sparkmarts.plans.live_marts import LiveMarts
 from sparkmarts.plans.merges import upsert_silver
-from sparkmarts.plans.warehouse import REJECTED_FILES
+from sparkmarts.plans.warehouse import FAULTY_FILES
 from sparkmarts.runtime.parallel import run_together
 from sparkmarts.schemas import CLEAN_IMPRESSIONS, IMPRESSIONS, LOADED_IMPRESSIONS
 from sparkmarts.sources.inputs import csv_input
@@ -27,7 +27,7 @@ class LinesToBronze(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.bronze = self._table_by_batch("impressions", LOADED_IMPRESSIONS)
-        self.rejected_files = self._table_by_batch("rejected_files", REJECTED_FILES)
+        self.rejected_files = self._table_by_batch("rejected_files", FAULTY_FILES)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         rows, rejected = csv_input(batch, IMPRESSIONS)

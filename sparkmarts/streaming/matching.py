@@ -5,17 +5,20 @@ placeholder uid in one state partition. Here time is cut into spans as long as a
 A window then covers the end of one span and the start of the next, so it holds a report exactly if
 it holds the last one of the first span or the first one of the second. Two times per uid and span
 are all that must be remembered, and an event has a single row to look up.
+
+Each batch stores these *sightings* of its own reports once. They are read only for the uids of
+undecided events, and emptied when the last of them is too old to match.
 """
 
-import logging
 from functools import partial
-from typing import NamedTuple
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmarts.functions.time import HOUR_MICROS
 from sparkmarts.operators.cleaning import clean_events
+from sparkmarts.operators.key_filter import KeyFilter
 from sparkmarts.operators.skew import salted_join
 from sparkmarts.runtime.parallel import run_together
 from sparkmarts.runtime.scratch import checkpointed
@@ -24,20 +27,11 @@ from sparkmarts.sources import files
 from sparkmarts.sources.tables import Table
 from sparkmarts.streaming.job import StreamJob, split_feeds
 
-log = logging.getLogger(__name__)
-
 _WAITING = schema_of(EVENTS, ingestion_ts=TIMESTAMP)
 # Times are in microseconds since 1970.
 _SIGHTINGS = schema_of(uid=STRING, span=BIGINT, first_time=BIGINT, last_time=BIGINT)
-_BEFORE_ANY_TIME = -(2**62)
-
-
-class _State(NamedTuple):
-    """What a batch hands to the next. `clocks` is a note with the latest time of each feed."""
-
-    sightings: Table
-    waiting: Table
-    clocks: str
+_BEFORE_ANY_TIME = dict.fromkeys(["impressions", "events"], -(2**62))
+_NO_PROGRESS = {"batch_id": -1, "clocks": _BEFORE_ANY_TIME, "remembered": {}, "expired": []}
 
 
 class EventMatching(StreamJob):
@@ -45,7 +39,8 @@ class EventMatching(StreamJob):
 
     An event is matched if a report with its uid is loaded from `hours_before` before it until
     `hours_after` after it. Each feed must arrive in the order of `ingestion_ts`, but either may be
-    any distance ahead of the other.
+    any distance ahead of the other. A batch that goes back in time fails, with nothing written,
+    because decisions that are final may rest on what it would change.
     """
 
     def __init__(
@@ -57,25 +52,37 @@ class EventMatching(StreamJob):
         self._before = hours_before * HOUR_MICROS
         self._after = hours_after * HOUR_MICROS
         self.decided = self._table_by_batch("decided", schema_of(_WAITING, matched=BOOLEAN))
+        self.sightings = self._table_by_batch("sightings", _SIGHTINGS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        earlier, state = self.state_after(batch_id - 1), self.state_after(batch_id)
-        clocks = self._advance_clocks(files.read_note(self.spark, earlier.clocks), batch)
+        earlier = self._progress_after(batch_id - 1)
+        clocks = self._advance_clocks(earlier["clocks"], batch)
+        # Each batch whose sightings still count, and a time that none of them is after.
+        remembered = {**earlier["remembered"], str(batch_id): clocks["impressions"]}
         impressions, events = split_feeds(batch)
-        sightings = checkpointed(self._add_sightings(earlier.sightings.read(), impressions))
-        undecided = clean_events(events).select(_WAITING.names).unionByName(earlier.waiting.read())
+        self.sightings.write_partition(self._sightings_of(impressions), str(batch_id))
+        waiting = self._waiting_after(batch_id - 1).read()
+        undecided = checkpointed(clean_events(events).select(_WAITING.names).unionByName(waiting))
+        sightings = self.sightings.read(remembered).where(KeyFilter(undecided, ["uid"]).may_hold)
         looked_up = checkpointed(self._look_up(undecided, sightings))
 
         window_passed = F.unix_micros("ingestion_ts") + self._after < clocks["impressions"]
         certain = F.col("matched") | window_passed
-        can_still_match = F.col("last_time") >= clocks["events"] - self._before
         writes = [
             partial(self.decided.write_partition, looked_up.where(certain), str(batch_id)),
-            partial(state.waiting.overwrite, looked_up.where(~certain)),
-            partial(state.sightings.overwrite, sightings.where(can_still_match)),
+            partial(self._waiting_after(batch_id).overwrite, looked_up.where(~certain)),
+            # Only now is it sure that the batch that last needed these won't be repeated.
+            partial(self.sightings.clear, earlier["expired"]),
         ]
         run_together(self.spark, writes)
-        files.write_note(self.spark, state.clocks, {**clocks, "batch_id": batch_id})
+        expired = [name for name, at in remembered.items() if at < clocks["events"] - self._before]
+        progress = {
+            "batch_id": batch_id,
+            "clocks": clocks,
+            "remembered": {name: at for name, at in remembered.items() if name not in expired},
+            "expired": expired,
+        }
+        files.write_note(self.spark, f"{self._slot(batch_id)}/progress.json", progress)
 
     def close(self) -> None:
         """When the feeds have ended, decide that the events still waiting are orphans.
@@ -83,43 +90,41 @@ class EventMatching(StreamJob):
         They take the place of the next batch. If the feeds go on after all, that batch replaces
         them, and they wait again.
         """
-        notes = [files.read_note(self.spark, self.state_after(slot).clocks) for slot in (0, 1)]
-        last_batch = max((note["batch_id"] for note in notes if note), default=-1)
-        orphans = self.state_after(last_batch).waiting.read().withColumn("matched", F.lit(False))
+        last_batch = max(self._progress_after(slot)["batch_id"] for slot in (0, 1))
+        orphans = self._waiting_after(last_batch).read().withColumn("matched", F.lit(False))
         self.decided.write_partition(orphans, str(last_batch + 1))
 
-    def state_after(self, batch_id: int) -> _State:
+    def _slot(self, batch_id: int) -> str:
         """Batches write to two slots in turn, so a repeated batch finds its input unchanged."""
-        slot = f"state_{batch_id % 2}"
-        return _State(
-            self._table(f"{slot}/sightings", _SIGHTINGS, None),
-            self._table(f"{slot}/waiting", _WAITING, None),
-            f"{self.folder}/{slot}/clocks.json",
-        )
+        return f"{self.folder}/state_{batch_id % 2}"
+
+    def _waiting_after(self, batch_id: int) -> Table:
+        return Table(self.spark, f"{self._slot(batch_id)}/waiting", _WAITING)
+
+    def _progress_after(self, batch_id: int) -> dict[str, Any]:
+        return files.read_note(self.spark, f"{self._slot(batch_id)}/progress.json") or _NO_PROGRESS
 
     @staticmethod
-    def _advance_clocks(earlier: dict[str, int] | None, batch: DataFrame) -> dict[str, int]:
-        clocks = earlier or dict.fromkeys(["impressions", "events"], _BEFORE_ANY_TIME)
-        time = F.unix_micros("ingestion_ts")
+    def _advance_clocks(earlier: dict[str, int], batch: DataFrame) -> dict[str, int]:
+        """The latest time of each feed."""
+        clocks, time = dict(earlier), F.unix_micros("ingestion_ts")
         for feed, first, last in batch.groupBy("feed").agg(F.min(time), F.max(time)).collect():
             if first < clocks[feed]:
-                log.warning("The %s are out of order; some matches may be missed", feed)
-            clocks[feed] = max(clocks[feed], last)
+                seconds = (clocks[feed] - first) / 1e6
+                raise ValueError(f"The {feed} are out of order: a batch goes back {seconds} s")
+            clocks[feed] = last
         return clocks
 
     def _span_of(self, time: str) -> str:
         length = self._before + self._after
         return f"({time} - pmod({time}, {length})) div {length}"
 
-    def _add_sightings(self, sightings: DataFrame, impressions: DataFrame) -> DataFrame:
+    def _sightings_of(self, impressions: DataFrame) -> DataFrame:
         time = "unix_micros(ingestion_ts)"
-        new = impressions.where("uid IS NOT NULL").selectExpr(
-            "uid", f"{self._span_of(time)} AS span", f"{time} AS first_time", f"{time} AS last_time"
-        )
         return (
-            new.unionByName(sightings)
-            .groupBy("uid", "span")
-            .agg(F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time"))
+            impressions.where("uid IS NOT NULL")
+            .groupBy("uid", F.expr(f"{self._span_of(time)} AS span"))
+            .agg(F.expr(f"min({time}) AS first_time"), F.expr(f"max({time}) AS last_time"))
         )
 
     def _look_up(self, events: DataFrame, sightings: DataFrame) -> DataFrame:

@@ -13,10 +13,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from sparkmarts.operators.cleaning import clean_impressions
+from sparkmarts.plans.warehouse import Warehouse
 from sparkmarts.queries import sql
 from sparkmarts.queries.dataset import TABLE_SCHEMAS
 from sparkmarts.runtime.settings import BROADCAST_THRESHOLD, MIN_HOT_KEY_ROWS
 from sparkmarts.schemas import EVENTS, IMPRESSIONS
+from sparkmarts.sources import files
+from sparkmarts.sources.inputs import ParquetSource
 from sparkmarts.sources.tables import Table
 
 # These send small data down the paths meant for large data: hot keys, and nothing broadcast.
@@ -76,6 +79,17 @@ def bag(rows: DataFrame | Iterable[tuple], *columns: str) -> Counter:
     return Counter(tuple(map(_comparable, row)) for row in rows)
 
 
+def contents(warehouse: Warehouse) -> dict:
+    return {name: bag(table.read()) for name, table in warehouse.run_tables.items()}
+
+
+def small_inputs(folder: Path, reports, actions) -> list[ParquetSource]:
+    return [
+        ParquetSource(write_parquet(folder / "shown.parquet", reports, IMPRESSIONS)),
+        ParquetSource(write_parquet(folder / "actions.parquet", actions, EVENTS)),
+    ]
+
+
 def run_sql(data_dir: str, statement: str) -> duckdb.DuckDBPyRelation:
     """Run a statement, which may name others as `$name`, in DuckDB over a data folder."""
     database = duckdb.connect()
@@ -111,6 +125,18 @@ def interrupt_after_writing(monkeypatch, table_name: str) -> None:
     monkeypatch.setattr(Table, "replace", stop_halfway)
 
 
+def interrupt_after_moving(monkeypatch) -> None:
+    """Make the next append stop the job, having moved only one of its files into the table."""
+    move = files.move
+
+    def stop_after_one(*arguments) -> None:
+        monkeypatch.setattr(files, "move", move)
+        move(*arguments)
+        raise Interrupted
+
+    monkeypatch.setattr(files, "move", stop_after_one)
+
+
 def _comparable(value):
     if isinstance(value, float):
         return float(f"{value:.9g}")

@@ -10,7 +10,7 @@ from sparkmarts.plans.export import export_preview, export_table, read_export
 from sparkmarts.plans.warehouse import Warehouse
 from sparkmarts.queries.dataset import Dataset
 from sparkmarts.schemas import EVENTS, INT, LINES, STRING, schema_of
-from sparkmarts.sources.inputs import CsvSource
+from sparkmarts.sources.inputs import CsvByNameSource, CsvSource
 from sparkmarts.sources.tables import Table
 from sparkmarts.sources.text_files import read_lines
 from tests.support import bag, events, frame
@@ -39,7 +39,7 @@ def lines_of(spark, **texts):
 
 
 def exported_records(folder: str, table: Table) -> list[dict]:
-    parts = sorted(Path(folder, f"{table.name}.csv").glob("*.csv"))
+    parts = sorted(Path(folder, f"{table.name}.csv").rglob("*.csv"), key=str)
     return [record for part in parts for record in csv.DictReader(part.read_text().split("\n"))]
 
 
@@ -109,18 +109,51 @@ def test_text_comes_back_from_an_export_unchanged(spark, folder):
     assert bag(read_export(table, folder)) == bag([*zip(texts, texts), (None, None)])
 
 
-@pytest.mark.parametrize("table_bytes", [10**3, 10**12])
-def test_an_export_is_in_date_order_across_its_files(
-    spark, configure, monkeypatch, odd_data, folder, table_bytes
-):
-    monkeypatch.setattr("sparkmarts.sources.files.total_bytes", lambda *_: table_bytes)
-    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+def test_an_export_is_in_date_order_across_its_files(spark, configure, odd_data, folder):
+    configure("spark.sql.files.maxPartitionBytes", 20_000)
     table = Warehouse(spark, folder).silver["impressions_clean"]
-    table.overwrite(Dataset(spark, odd_data).reports())
+    table.overwrite(Dataset(spark, odd_data).reports(), rebalance=False)
     export_table(table, folder)
     dates = [record["reg_date"] for record in exported_records(folder, table)]
-    assert dates == sorted(dates)
+    assert dates == sorted(dates) and dates[0] == "" and dates[-1] == "9999-12-31"
     assert len(dates) == table.read().count()
+    assert len(list(Path(folder).glob("*.csv/part=2021-08-08/*.csv"))) > 1
+
+
+def test_numbered_partitions_are_exported_in_the_order_of_their_numbers(spark, folder):
+    table = Table(spark, f"{folder}/codes", SCHEMA, "code")
+    table.overwrite(frame(spark, [("a", 10), ("b", 9), ("c", None)], SCHEMA))
+    export_table(table, folder)
+    assert [record["code"] for record in exported_records(folder, table)] == ["", "9", "10"]
+
+
+def test_a_pattern_selects_files_and_must_match_one(spark, tmp_path):
+    for name in ("mon/a.csv", "tue/a.csv", "tue/a.txt"):
+        Path(tmp_path, name).parent.mkdir(exist_ok=True)
+        Path(tmp_path, name).write_text("uid,code\na,1\n")
+    source = CsvSource(f"{tmp_path}/*/*.csv")
+    source.check(spark, SCHEMA)
+    rows, _ = source.read(spark, SCHEMA)
+    assert bag(rows) == bag([("a", 1, "mon/a.csv"), ("a", 1, "tue/a.csv")])
+    with pytest.raises(FileNotFoundError, match=r"\*\.tsv"):
+        CsvSource(f"{tmp_path}/*/*.tsv").check(spark, SCHEMA)
+
+
+def test_read_by_name_no_file_is_lost(spark, tmp_path):
+    texts = {
+        "sound": "uid,code\na,1\nuid,code\n \n",
+        "swapped": 'note,"Code", UID ,uid\nx,2,"b,c",y\nx, 7\n',
+        "short": "uid\nd,4\n",
+        "bare": "e,5\nf,x\n",
+    }
+    for name, text in texts.items():
+        Path(tmp_path, name).write_text(text)
+    rows, faulty = CsvByNameSource(f"{tmp_path}/*").read(spark, SCHEMA)
+    expected = [("a", 1), ("uid", None), ("b,c", 2), (None, None), ("d", None), ("e", 5), ("f", None)]
+    assert bag(rows, "uid", "code") == bag(expected)
+    assert bag(faulty, "source_file", "status") == bag(
+        [("swapped", "wrong_order"), ("short", "missing_columns"), ("bare", "no_header")]
+    )
 
 
 def test_a_preview_has_the_first_rows_and_replaces_an_earlier_export(spark, folder):

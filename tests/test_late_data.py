@@ -1,14 +1,17 @@
 """Jobs that change stored tables: each must take effect once, however it is stopped or repeated."""
 
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from sparkmarts.operators.key_filter import KeyFilter
 from sparkmarts.plans.compaction import compact_by_date, layout_by_date
 from sparkmarts.plans.deliveries import DeliveryBronze
+from sparkmarts.plans.event_batches import EventBatches
 from sparkmarts.plans.live_marts import LiveMarts
-from sparkmarts.plans.merges import add_counts, upsert_silver
+from sparkmarts.plans.merges import add_counts, candidates, upsert_silver
 from sparkmarts.plans.recovery import OrphanRecovery
 from sparkmarts.plans.warehouse import Warehouse
 from sparkmarts.queries import storage
@@ -22,6 +25,7 @@ from tests.support import (
     data_files,
     events,
     frame,
+    interrupt_after_moving,
     interrupt_after_writing,
     report,
     run_sql,
@@ -52,6 +56,60 @@ def test_an_upsert_moves_better_reports_and_rewrites_only_changed_dates(spark, f
     assert upsert_silver(silver, late, "again").partitions == []
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_repeats_stage_nothing_and_inserts_leave_the_old_files_alone(spark, folder, monkeypatch):
+    silver = Warehouse(spark, folder).silver["impressions_clean"]
+    silver.overwrite(cleaned(spark, report("a", 1), report("b", 2), report(None, 2)))
+    old_files = data_files(folder)
+    repeats = [report("a", 1), report("b", 3, model=None), report(None, 2)]
+    assert upsert_silver(silver, cleaned(spark, *repeats), "repeats").partitions == []
+    assert set(Path(folder).rglob("*.parquet")) == old_files
+
+    inserts = cleaned(spark, *repeats, report("c", 1), report("d", 2))
+    interrupt_after_moving(monkeypatch)
+    with pytest.raises(Interrupted):
+        upsert_silver(silver, inserts, "inserts")
+    upsert_silver(silver, inserts, "inserts")
+    assert bag(silver.read(), "uid") == bag((uid,) for uid in [None, *"abcd"])
+    assert old_files < data_files(folder) and len(data_files(folder) - old_files) == 2
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_stored_rows_are_sifted_before_any_shuffle(spark, folder, capsys):
+    table = Table(spark, folder, COUNTS, "day")
+    table.overwrite(spark.range(100_000).selectExpr("string(id % 4) day", "nullif(id, 0) clicks"))
+    wanted = KeyFilter(spark.range(0, 4_000, 4).selectExpr("nullif(id, 0) AS clicks"), ["clicks"])
+    found = candidates(table, wanted)
+    found.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert 1_000 <= found.count() < 1_100
+    assert [wanted.matches(found).count(), wanted.others(table.read()).count()] == [1_000, 99_000]
+
+
+def test_live_marts_never_write_a_delivered_impression_again(spark, folder):
+    live = LiveMarts(spark, folder)
+    live.deliver(cleaned(spark, report("a", 1, model=None)), events(spark), "first")
+    facts = data_files(f"{folder}/facts")
+    assert live.deliver(cleaned(spark, report("a", 1, model="")), events(spark), "repeat") == []
+    live.deliver(cleaned(spark, report("a", 2)), events(spark, ("a", "vlead")), "better")
+    assert facts < data_files(f"{folder}/facts")
+    assert bag(live.marts.read(), "reg_date", "vlead") == {(august(2), 1): 3}
+
+
+def test_batches_of_events_are_appended_once_as_new_files(spark, folder, monkeypatch):
+    batches = EventBatches(spark, folder, cleaned(spark, report("a", 1), report("b", 2)))
+    batch = events(spark, ("a", "x"), ("a", "x"), ("b", None), ("c", "x"), (None, "x"))
+    batches.start(batch)
+    old_files = data_files(folder)
+    interrupt_after_moving(monkeypatch)
+    with pytest.raises(Interrupted):
+        batches.append(batch, august(10))
+    assert [batches.append(batch, august(10)), batches.append(batch, august(10))] == [True, False]
+    assert batches.added() == [august(10)] and old_files < data_files(folder)
+    assert bag(batches.attached.read(), "batch_date") == {(None,): 3, (august(10),): 3}
+    assert bag(batches.orphans.read(), "uid") == {(None,): 2, ("c",): 2}
+
+
 @pytest.mark.parametrize("stopped", ["first", "second"])
 def test_counts_are_added_once_although_a_merge_stops_halfway(spark, folder, monkeypatch, stopped):
     table = Table(spark, f"{folder}/counts", COUNTS, "day")

@@ -45,6 +45,18 @@ def test_shuffles_are_few_and_rows_stay_in_the_jvm(spark, small_data, plan_of, n
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
 
 
+@pytest.mark.parametrize("name", ["silver_events", "orphan_events"])
+def test_with_hot_keys_the_impressions_are_still_shuffled_once(
+    spark, odd_data, as_if_large, plan_of, configure, name
+):
+    configure(BROADCAST_THRESHOLD, 200)
+    plan = plan_of(all_queries()[name](spark, odd_data))
+    # One shuffle for each side of the ordinary keys; the hot events stay where they were read.
+    assert len(re.findall(r"\(\d+\) Exchange", plan)) == 2
+    assert len(re.findall(r"\(\d+\) BroadcastHashJoin", plan)) == 1
+    assert plan.count("impressions.parquet") == 1
+
+
 def test_survivors_are_chosen_before_the_shuffle_too(spark, small_data, plan_of):
     assert "partial_min" in plan_of(Dataset(spark, small_data).survivors())
 

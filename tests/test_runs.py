@@ -2,25 +2,30 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from sparkmarts.plans.bronze import load_bronze
+from sparkmarts.operators.marts import complete_marts, marts_by
+from sparkmarts.plans.bronze import append_bronze, load_bronze
 from sparkmarts.plans.run_log import RunLog
 from sparkmarts.plans.runs import backfill_progress, run_backfill, run_daily
-from sparkmarts.plans.warehouse import Warehouse
+from sparkmarts.plans.scope import Scope, date_range
+from sparkmarts.plans.warehouse import MartTables, Warehouse
+from sparkmarts.quality.reconciliation import reconcile_warehouse
 from sparkmarts.queries import storage
 from sparkmarts.queries.dataset import Dataset
 from sparkmarts.schemas import EVENTS, IMPRESSIONS
-from sparkmarts.sources.inputs import CsvSource, ParquetSource
+from sparkmarts.sources.inputs import CsvSource
 from tests.support import (
     Interrupted,
     bag,
+    contents,
     data_files,
     expected_rows,
     interrupt_after_writing,
     report,
     run_sql,
-    write_parquet,
+    small_inputs,
 )
 
 DATES = ("2021-08-07", "2021-08-08", "2021-08-09")
@@ -50,17 +55,6 @@ def backfilled(spark, inputs, tmp_path_factory):
     return run_backfill(spark, *inputs, folder, DATES[0], DATES[-1])
 
 
-def contents(warehouse: Warehouse) -> dict:
-    return {name: bag(table.read()) for name, table in warehouse.run_tables.items()}
-
-
-def small_inputs(folder: Path, reports, actions) -> list[ParquetSource]:
-    return [
-        ParquetSource(write_parquet(folder / "shown.parquet", reports, IMPRESSIONS)),
-        ParquetSource(write_parquet(folder / "actions.parquet", actions, EVENTS)),
-    ]
-
-
 @pytest.mark.usefixtures("as_if_large")
 def test_a_run_over_all_dates_stores_every_table(spark, odd_data, inputs, folder):
     stored = contents(run_daily(spark, *inputs, folder))
@@ -102,6 +96,67 @@ def test_a_resumed_backfill_redoes_only_what_is_unfinished(
     assert bag(progress, "process_date", "attempt") == bag(attempts)
 
 
+def test_resuming_redoes_dates_that_were_built_from_something_else(spark, tmp_path, folder):
+    inputs = small_inputs(tmp_path, [report("a", 1)], [])
+
+    def attempt(**options) -> int:
+        run = run_backfill(spark, *inputs, folder, "2021-08-01", "2021-08-01", resume=True, **options)
+        return RunLog(run).complete_dates()["2021-08-01"].number
+
+    assert [attempt(), attempt(), attempt(refresh_bronze=True)] == [1, 1, 2]
+    append_bronze(Warehouse(spark, folder), *inputs, "more")
+    assert [attempt(), attempt(keep_null_keys=True)] == [3, 4]
+    other_marts = {"keep_null_keys": True, "marts": marts_by("osname")}
+    assert [attempt(**other_marts), attempt(**other_marts)] == [5, 5]
+
+
+def test_a_backfill_of_twenty_dates_records_its_progress_midway(spark, tmp_path, folder):
+    def stop_at_the_last_date(name, write):
+        if name == "impressions_clean" and write.rows:
+            raise Interrupted
+
+    inputs = small_inputs(tmp_path, [report("a", 20)], [])
+    with pytest.raises(Interrupted):
+        run_backfill(spark, *inputs, folder, "2021-08-01", "2021-08-20", on_write=stop_at_the_last_date)
+    assert max(RunLog(Warehouse(spark, folder)).complete_dates()) == "2021-08-10"
+
+
+def test_a_delivery_is_appended_to_bronze_once_beside_its_files(spark, tmp_path, folder):
+    inputs, warehouse = small_inputs(tmp_path, [report("a")], [("a", "x")]), Warehouse(spark, folder)
+    with pytest.raises(FileNotFoundError, match="bronze"):
+        append_bronze(warehouse, *inputs, "more")
+    for refresh in (False, True):
+        load_bronze(warehouse, *inputs, refresh=refresh)
+        landed = data_files(folder)
+        append_bronze(warehouse, *inputs, "more")
+        append_bronze(warehouse, *inputs, "more")
+        assert landed < data_files(folder)
+        assert [table.read().count() for table in warehouse.bronze.values()] == [2, 2]
+
+
+def test_stored_marts_are_sorted_across_their_files(spark, configure, odd_data, folder):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    marts = MartTables(spark, folder)
+    marts.write(complete_marts(Dataset(spark, odd_data).counted_survivors()))
+    for table in marts.tables.values():
+        dates = [sorted(day.glob("*.parquet")) for day in Path(table.path).glob("reg_date=*")]
+        assert max(map(len, dates)) > 1
+        for parts in dates:
+            values = pq.read_table(parts, partitioning=None)[table.sort_by].to_pylist()
+            assert values == sorted(values, key=lambda value: (value is not None, value))
+
+
+def test_reconciliation_flags_what_stored_tables_have_lost(spark, tmp_path, folder):
+    reports = [report(uid, day) for uid in "aab" for day in (1, 2, 3)]
+    inputs = small_inputs(tmp_path, reports, [("a", "fclick")])
+    warehouse = run_backfill(spark, *inputs, folder, "2021-08-01", "2021-08-03")
+    warehouse.table("mart_by_site_id").clear(["2021-08-01"])
+    warehouse.table("deduplicated_impression_rows").clear(["2021-08-02"])
+    balances = reconcile_warehouse(warehouse, Scope(date_range("2021-08-01", "2021-08-03")))
+    flagged = [(row.mart, row.reg_date.day) for row in balances.collect() if not row.balanced]
+    assert bag(flagged) == bag([("mart_by_site_id", 1), *((m, 2) for m in warehouse.gold.tables)])
+
+
 def test_a_rerun_clears_what_is_now_empty_and_spares_other_dates(spark, tmp_path, folder):
     reports = [report("a", 1), report("a", 1), report("b", 2)]
     first = small_inputs(tmp_path / "first", reports, [("a", "x"), ("a", "x"), ("lost", "x")])
@@ -119,9 +174,10 @@ def test_a_rerun_clears_what_is_now_empty_and_spares_other_dates(spark, tmp_path
 
 def test_a_run_over_all_dates_leaves_no_single_date_complete(spark, folder):
     log = RunLog(Warehouse(spark, folder))
-    log.record(log.begin(DATES), DATES, finished=DATES[:1])
-    assert log.complete_dates() == {DATES[0]: 1}
-    log.begin(["ALL"])
+    attempt = log.begin(list(DATES), basis={})
+    log.record(attempt, finished=DATES[:1])
+    assert log.complete_dates() == {DATES[0]: attempt}
+    log.begin(["ALL"], basis={})
     assert log.complete_dates() == {}
 
 

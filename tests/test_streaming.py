@@ -1,5 +1,6 @@
 """Streams in several batches, stopped midway and resumed, must end as if read all at once."""
 
+import os
 from collections.abc import Callable
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -17,7 +18,16 @@ from sparkmarts.streaming.impressions import DeliveryMetrics, HourlyImpressions
 from sparkmarts.streaming.job import StreamJob, both_feeds
 from sparkmarts.streaming.layers import CsvToBronze, MartsStream, SilverStream
 from sparkmarts.streaming.matching import EventMatching
-from tests.support import Interrupted, bag, expected_rows, frame, report, run_sql
+from tests.support import (
+    Interrupted,
+    bag,
+    data_files,
+    expected_rows,
+    frame,
+    report,
+    run_sql,
+    write_parquet,
+)
 
 BOTH = ("impression_feed", "event_feed")
 START = datetime(2021, 8, 10)
@@ -127,7 +137,48 @@ def test_events_wait_only_as_long_as_needed_and_old_reports_are_forgotten(spark,
     shown = [("late", hours(5)), ("recent", hours(100))]
     job.process(batch_of(spark, shown, [("waiting", hours(100))]), 1)
     assert bag(job.decided.read(), "uid", "matched") == bag([("late", True), ("never", False)])
-    assert bag(job.state_after(1).sightings.read(), "uid") == bag([("recent",)])
+    written_once = data_files(f"{job.sightings.path}/batch_id=1")
+    job.process(batch_of(spark), 2)
+    assert bag(job.sightings.read(), "uid") == bag([("late",), ("recent",)])
+    assert written_once == data_files(f"{job.sightings.path}/batch_id=1")
+
+
+@pytest.mark.parametrize("late", ["shown", "followed"])
+def test_a_batch_that_goes_back_in_time_fails_and_decides_nothing(spark, folder, late):
+    job = EventMatching(spark, folder)
+    job.process(batch_of(spark, [("a", hours(100))], [("a", hours(100))]), 0)
+    written = data_files(folder)
+    with pytest.raises(ValueError, match="out of order"):
+        job.process(batch_of(spark, **{late: [("b", START)]}), 1)
+    assert data_files(folder) == written
+
+
+def land_a_month_old(path: Path | str) -> None:
+    then = (datetime.now() - timedelta(days=30)).timestamp()
+    os.utime(path, (then, then))
+
+
+def test_an_old_parquet_file_that_lands_late_is_read_once(spark, tmp_path, folder):
+    job = HourlyImpressions(spark, folder)
+    for uid in ("new", "old", None):
+        if uid:
+            rows = [report(uid, reg_time=None)]
+            path = write_parquet(tmp_path / "landing" / f"{uid}.parquet", rows, LOADED_IMPRESSIONS)
+        if uid == "old":
+            land_a_month_old(path)
+        job.catch_up(stream_parquet(spark, f"{tmp_path}/landing", LOADED_IMPRESSIONS))
+    assert bag(job.set_aside.read(), "uid") == bag([("new",), ("old",)])
+
+
+def test_an_old_text_file_that_lands_late_is_read_once(spark, tmp_path, folder):
+    job = CsvToBronze(spark, folder)
+    for uid in ("new", "old", None):
+        if uid:
+            Path(tmp_path, f"{uid}.csv").write_text(f"{','.join(IMPRESSIONS.names)}\n,{uid}")
+        if uid == "old":
+            land_a_month_old(tmp_path / "old.csv")
+        job.catch_up(stream_text(spark, f"{tmp_path}/*.csv"))
+    assert bag(job.bronze.read(), "uid") == bag([("new",), ("old",)])
 
 
 def test_an_earlier_copy_that_comes_later_corrects_the_first_sighting(spark, folder):

@@ -53,6 +53,18 @@ def test_overwriting_drops_old_partitions_whatever_the_session_prefers(spark, co
     assert table.partitions() == {"ALL"}
 
 
+def test_each_write_is_logged_and_a_failure_names_the_path(spark, table, tmp_path, caplog):
+    caplog.set_level("INFO", "sparkmarts")
+    table.replace(frame(spark, [(7, "a"), (7, "a")], SCHEMA), ["a"])
+    table.replace(frame(spark, [], SCHEMA), ["a"])
+    assert caplog.messages == [f"Wrote {rows} rows to {table.path} (overwrite)" for rows in (2, 0)]
+
+    Path(tmp_path, "file").touch()
+    with pytest.raises(Exception, match="(?i)mkdirs|directory"):
+        Table(spark, f"{tmp_path}/file/below", SCHEMA).overwrite(table.read())
+    assert caplog.messages[-1].startswith(f"Could not write {tmp_path}/file/below")
+
+
 def test_a_note_that_was_cut_off_counts_as_absent(spark, tmp_path):
     note = Path(tmp_path, "note.json")
     note.write_text('{"finished": ["2021-')
