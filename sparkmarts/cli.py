@@ -3,29 +3,41 @@
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import date
 
 from pyspark.sql import SparkSession
 
 from sparkmarts.operators.csv_lines import check_headers, damaged_lines
 from sparkmarts.operators.marts import STANDARD_DIMENSIONS, marts_by
+from sparkmarts.plans.bronze import append_bronze
+from sparkmarts.plans.erasure import erase_uids
 from sparkmarts.plans.export import export_preview, export_tables
+from sparkmarts.plans.gate import Gate, Limits
 from sparkmarts.plans.inspection import SAMPLE_ROWS, profile_columns
+from sparkmarts.plans.nightly import OPEN_DATES, run_night
+from sparkmarts.plans.repair import repair_dates
 from sparkmarts.plans.runs import DATES_PER_PASS, backfill_progress, run_backfill, run_daily
-from sparkmarts.plans.scope import ALL_DATES_LABEL
+from sparkmarts.plans.scope import ALL_DATES_LABEL, Scope, date_range
 from sparkmarts.plans.warehouse import SILVER_SCHEMAS, Warehouse
+from sparkmarts.quality.reconciliation import reconcile_warehouse
 from sparkmarts.queries.catalog import all_queries
 from sparkmarts.runtime.settings import session_builder
 from sparkmarts.schemas import EVENTS, IMPRESSIONS, LOADED_EVENTS, LOADED_IMPRESSIONS
 from sparkmarts.sources.feeds import stream_parquet, stream_text
-from sparkmarts.sources.inputs import CsvSource, LineTableSource, ParquetSource
+from sparkmarts.sources.inputs import CsvByNameSource, CsvSource, LineTableSource, ParquetSource
 from sparkmarts.sources.text_files import read_lines
 from sparkmarts.streaming.job import both_feeds
 from sparkmarts.streaming.layers import CsvToBronze, MartsStream
 
 log = logging.getLogger(__name__)
 
-_SOURCES = {"csv": CsvSource, "parquet": ParquetSource, "lines": LineTableSource}
+_SOURCES = {
+    "csv": CsvSource,
+    "csv-by-name": CsvByNameSource,
+    "parquet": ParquetSource,
+    "lines": LineTableSource,
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -60,6 +72,54 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
         log.info("%s: attempt %s stored %d impressions, %d events and %d mart rows", *day)
 
 
+def _gated(spark: SparkSession, args: Namespace) -> None:
+    """Backfill, but publish only the marts of dates that pass their checks."""
+    run = _run_arguments(args)
+    gate = Gate(spark, run.pop("folder"), run.pop("marts"))
+    limits = Limits(args.min_rows, args.max_loser_share, args.max_volume_change)
+    for day in gate.run(first_date=args.first_date, last_date=args.last_date, limits=limits, **run):
+        log.warning("%s is held back; see %s", day, gate.checks.path)
+
+
+def _append(spark: SparkSession, args: Namespace) -> None:
+    """Add a delivery to bronze, once, for the runs that follow."""
+    sources = map(_SOURCES[args.format], [args.impressions, args.events])
+    append_bronze(_warehouse(spark, args), *sources, args.delivery)
+
+
+def _night(spark: SparkSession, args: Namespace) -> None:
+    """Add the new rows of two Parquet feeds to bronze, and rebuild the last few dates."""
+    feeds = (
+        spark.read.schema(LOADED_IMPRESSIONS).parquet(args.impressions),
+        spark.read.schema(LOADED_EVENTS).parquet(args.events),
+    )
+    warehouse = _warehouse(spark, args)
+    run_night(warehouse, *feeds, args.night, args.open_dates, keep_null_keys=args.keep_null_keys)
+
+
+def _reconcile(spark: SparkSession, args: Namespace) -> None:
+    """Print the dates on which the counts of the stored layers don't balance."""
+    scope = Scope(date_range(args.first_date, args.last_date))
+    unbalanced = reconcile_warehouse(_warehouse(spark, args), scope).where("NOT balanced")
+    unbalanced.orderBy("reg_date", "mart").show(len(scope.dates) * len(args.dimensions))
+
+
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    """Compare the stored layers with bronze, and rebuild the partitions that differ."""
+    dates = args.first_date, args.last_date
+    findings = repair_dates(_warehouse(spark, args), *dates, keep_null_keys=args.keep_null_keys)
+    for found in sorted(findings.where("repaired").drop("rows_before", "repaired").collect()):
+        log.warning("Repaired %s on %s: %d rows missing, %d surplus, now %d", *found)
+
+
+def _erase(spark: SparkSession, args: Namespace) -> None:
+    """Remove the uids of a Parquet table from every layer, and restate marts and metrics."""
+    requests = spark.read.parquet(args.uids)
+    sizes = erase_uids(_warehouse(spark, args), requests, keep_null_keys=args.keep_null_keys)
+    for table in sorted(sizes.groupBy("table_name").sum("rows_before", "rows_after").collect()):
+        log.info("%s had %d rows and has %d", *table)
+
+
 def _check_csv(spark: SparkSession, args: Namespace) -> None:
     """Print the CSV files that a run would skip, and lines from which it would lose something."""
     for path, schema in [(args.impressions, IMPRESSIONS), (args.events, EVENTS)]:
@@ -137,27 +197,47 @@ def _parser() -> ArgumentParser:
         return added
 
     inputs = ArgumentParser(add_help=False)
-    inputs.add_argument("--impressions", required=True, help="file or folder of impression reports")
-    inputs.add_argument("--events", required=True, help="file or folder of event reports")
+    inputs.add_argument("--impressions", required=True, help="a file, folder or pattern")
+    inputs.add_argument("--events", required=True, help="a file, folder or pattern")
+    sources = ArgumentParser(add_help=False, parents=[inputs])
+    sources.add_argument("--format", choices=_SOURCES, default="csv", help="of both inputs")
     stored = ArgumentParser(add_help=False)
     stored.add_argument("--warehouse", required=True, help="folder that holds the layers")
     stored.add_argument("--dimensions", nargs="+", default=STANDARD_DIMENSIONS, help="one per mart")
-    run = ArgumentParser(add_help=False, parents=[inputs, stored])
-    run.add_argument("--format", choices=_SOURCES, default="csv", help="of both inputs")
-    run.add_argument("--refresh", action="store_true", help="load bronze again from the inputs")
-    run.add_argument(
+    built = ArgumentParser(add_help=False, parents=[stored])
+    built.add_argument(
         "--keep-null-keys", action="store_true", help="let groups with a missing key keep events"
     )
+    run = ArgumentParser(add_help=False, parents=[sources, built])
+    run.add_argument("--refresh", action="store_true", help="load bronze again from the inputs")
+    dates = ArgumentParser(add_help=False)
+    dates.add_argument("--first-date", type=date.fromisoformat, required=True)
+    dates.add_argument("--last-date", type=date.fromisoformat, required=True)
 
     daily = command("daily", _daily, run)
     daily.add_argument("--process-date", type=date.fromisoformat, help="yyyy-MM-dd")
 
-    backfill = command("backfill", _backfill, run)
-    backfill.add_argument("--first-date", type=date.fromisoformat, required=True)
-    backfill.add_argument("--last-date", type=date.fromisoformat, required=True)
+    backfill = command("backfill", _backfill, run, dates)
     backfill.add_argument("--resume", action="store_true", help="skip dates that are complete")
     backfill.add_argument("--dates-per-pass", type=int, default=DATES_PER_PASS)
 
+    gated = command("gated", _gated, run, dates)
+    for limit in fields(Limits):
+        option = f"--{limit.name.replace('_', '-')}"
+        gated.add_argument(option, type=limit.type, default=limit.default)
+
+    append = command("append", _append, sources, stored)
+    append.add_argument("--delivery", required=True, help="a name, under which it counts once")
+
+    night = command("night", _night, inputs, built)
+    night.add_argument("--night", type=date.fromisoformat, required=True, help="yyyy-MM-dd")
+    night.add_argument("--open-dates", type=int, default=OPEN_DATES, help="how many to rebuild")
+
+    command("reconcile", _reconcile, stored, dates)
+    command("repair", _repair, built, dates)
+    erase = command("erase", _erase, built)
+    erase.add_argument("--uids", required=True, help="Parquet table with a column uid")
+
     check = command("check-csv", _check_csv, inputs)
     check.add_argument("--rows", type=int, default=SAMPLE_ROWS, help="most findings to print")
 

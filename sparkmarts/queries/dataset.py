@@ -16,6 +16,8 @@ from sparkmarts.sources.inputs import ParquetSource
 FIRST_DATE = date(2021, 7, 21)
 LAST_DATE = date(2021, 8, 9)
 PROCESS_DATE = date(2021, 8, 8)
+# The nights on which the deliveries after the extract are worked in.
+NIGHTS = tuple(date(2021, 8, day) for day in range(11, 18))
 
 # A bulk extract, the hourly deliveries after it, and a separate archive of unparsed CSV files.
 TABLE_SCHEMAS = {

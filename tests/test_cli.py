@@ -32,8 +32,8 @@ def test_from_csv_files_to_an_exported_mart(run_arguments, tmp_path, folder, cap
     assert "ALL total_orphan_events=1" in caplog.text
 
     main(["export", "--warehouse", folder, "--to", str(tmp_path), "--tables", "mart_by_hardware"])
-    (exported,) = Path(tmp_path, "mart_by_hardware.csv").glob("*.csv")
-    assert exported.read_text().splitlines()[1:] == [
+    exported = sorted(Path(tmp_path, "mart_by_hardware.csv").rglob("*.csv"))
+    assert [line for file in exported for line in file.read_text().splitlines()[1:]] == [
         "2021-08-01,mobile_phone,1,1,0,0,0,0,0",
         "2021-08-02,desktop,1,0,0,0,1,0,0",
     ]
@@ -58,6 +58,29 @@ def test_other_dimensions_and_the_rule_for_missing_keys_can_be_chosen(spark, run
     assert ("mart_by_osname_rows", "2", "ALL") in bag(warehouse.table("run_metrics").read())
 
 
+def test_a_warehouse_is_gated_extended_repaired_and_erased(
+    spark, run_arguments, odd_data, tmp_path, folder, caplog, capsys
+):
+    dates = ["--first-date=2021-08-01", "--last-date=2021-08-02"]
+    main(["gated", *run_arguments, *dates, "--max-volume-change=0.9"])
+    assert "2021-08-02 is held back" in caplog.text
+    main(["reconcile", "--warehouse", folder, *dates])
+    printed = capsys.readouterr().out
+    assert "2021-08-02" in printed and "2021-08-01" not in printed
+
+    main(["append", *run_arguments, "--format=csv-by-name", "--delivery=again"])
+    main(["repair", "--warehouse", folder, *dates])
+    assert "Repaired events_clean on 2021-08-01: 1 rows missing, 0 surplus, now 2" in caplog.text
+
+    spark.sql("SELECT 'a' AS uid").write.parquet(f"{tmp_path}/uids")
+    main(["erase", "--warehouse", folder, "--uids", f"{tmp_path}/uids"])
+    assert "bronze_impressions had 6 rows and has 2" in caplog.text
+
+    feeds = [f"--{name}s={odd_data}/{name}_feed.parquet" for name in ("impression", "event")]
+    main(["night", *feeds, "--warehouse", folder, "--night=2021-08-11", "--open-dates=2"])
+    assert "completed 2021-08-09, 2021-08-10" in caplog.text
+
+
 def test_csv_files_can_be_checked_before_a_run(tmp_path, capsys):
     Path(tmp_path, "x.csv").write_text(IMPRESSIONS_CSV + "cut,short\n")
     Path(tmp_path, "y.csv").write_text("tag,uid\n")
