@@ -35,7 +35,7 @@ class _Split(NamedTuple):
 
 @dataclass
 class Tree:
-    """Node 1 is the root. A row goes from n to 2n if its feature is at most the limit, else 2n+1."""
+    """From the root, 1, a row goes from n to 2n, or to 2n + 1 if its feature exceeds the limit."""
 
     splits: dict[int, tuple[str, int]] = field(default_factory=dict)
     values: dict[int, float] = field(default_factory=dict)
@@ -74,7 +74,9 @@ def train_boosted_trees(
 
     Training ends early once a tree finds nothing to split.
     """
-    binned = [F.expr(f"int(least(greatest(`{name}`, 0), {_TOP_BIN})) AS `{name}`") for name in features]
+    binned = [
+        F.expr(f"int(least(greatest(`{name}`, 0), {_TOP_BIN})) AS `{name}`") for name in features
+    ]
     counts = F.count_if(label).alias("_yes"), F.count("*").alias("_all")
     cells = stored(rows.where(F.isnotnull(label)).groupBy(*binned).agg(*counts))
     size, yes, total = cells.selectExpr("count(*)", "sum(_yes)", "sum(_all)").first()
@@ -117,7 +119,7 @@ def _grow_tree(gradients: DataFrame, features: Sequence[str], depth: int, rate:
 
 
 def _best_split(bins: Iterable[Row]) -> _Split | None:
-    """The split of a node that lowers the loss most, by its sorted histograms; the first in a tie."""
+    """The split that lowers the loss most, by a node's sorted histograms; the first in a tie."""
     best, best_gain = None, _MIN_GAIN
     for feature, own in groupby(bins, itemgetter(1)):
         _, _, values, slopes, curvatures = zip(*own)

@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from sparkmarts.llm import task_files
 from sparkmarts.llm.batches import rolled
 from sparkmarts.llm.frames import running_totals
+from sparkmarts.llm.task_files import read_manifest, task_per_file
 from sparkmarts.llm.warc import CAPTURE, read_captures
 from sparkmarts.runtime.scratch import stored
 from sparkmarts.runtime.settings import shuffle_partitions
@@ -35,7 +35,7 @@ Entry = dict[str, Any]
 _SORT_KEY = ("url_key", "timestamp", "file", "offset")
 _sort_key = itemgetter(*_SORT_KEY)
 _ENTRY = CAPTURE.insert(0, pa.field("url_key", pa.string()))
-_BLOCK = pa.schema({"run": pa.string(), "block": pa.int64(), "entries": pa.list_(pa.struct(_ENTRY))})
+_BLOCK = pa.schema({"run": "string", "block": "int64", "entries": pa.list_(pa.struct(_ENTRY))})
 _SLICE = pa.schema([*_BLOCK, ("range", pa.int64()), ("carried", pa.int64())])
 _INDEX = pa.schema([*_ENTRY, ("position", pa.int64()), ("capture_no", pa.int64())])
 _BLOCK_ENTRIES = 2048
@@ -53,13 +53,14 @@ def capture_index(
     breaks ties. `capture_no` is its place, from 1, in the history of its URL key. A task sorts at
     most `run_size` entries and merges about `range_size`; neither affects the result.
     """
-    manifest = task_files.read_manifest(spark, path)
+    manifest = read_manifest(spark, path)
     sort = partial(_sort_runs, folder_url=files.url(spark, path), run_size=run_size)
-    blocks = stored(task_files.task_per_file(manifest).mapInArrow(sort, from_arrow_schema(_BLOCK)))
+    blocks = stored(task_per_file(manifest).mapInArrow(sort, from_arrow_schema(_BLOCK)))
 
     captures = manifest.agg(F.zeroifnull(F.sum("captures"))).first()[0]
     splitters = _splitters(blocks, min(range_size, captures // shuffle_partitions(spark) + 1))
-    slices = stored(blocks.mapInArrow(partial(_cut, splitters=splitters), from_arrow_schema(_SLICE)))
+    cut = partial(_cut, splitters=splitters)
+    slices = stored(blocks.mapInArrow(cut, from_arrow_schema(_SLICE)))
     openings = _openings(slices, splitters)
 
     def merge(key: tuple[pa.Scalar, ...], slices: pa.Table) -> pa.Table:
@@ -67,8 +68,8 @@ def capture_index(
         by_run = groupby(zip(slices["run"].to_pylist(), slices["entries"]), itemgetter(0))
         runs = [_unpacked([block for _, block in own]) for _, own in by_run]
         entries = _numbered(merge_runs(runs, _sort_key), *openings[key[0].as_py()])
-        batches = (pa.RecordBatch.from_pylist(some, _INDEX) for some in _lists(entries, _BLOCK_ENTRIES))
-        return pa.Table.from_batches(batches, _INDEX)
+        pack = partial(pa.RecordBatch.from_pylist, schema=_INDEX)
+        return pa.Table.from_batches(map(pack, _lists(entries, _BLOCK_ENTRIES)), _INDEX)
 
     ranges = slices.repartitionByRange(len(splitters) + 1, "range").groupBy("range")
     return ranges.applyInArrow(merge, from_arrow_schema(_INDEX))
@@ -102,7 +103,8 @@ def merge_runs(runs: Sequence[Iterable[Item]], key: Callable[[Item], Any]) -> It
     heads = list(map(head, range(count)))
     losers, winners = [0] * count, [0] * count + list(range(count))
     for node in reversed(range(1, count)):
-        winners[node], losers[node] = sorted(winners[2 * node : 2 * node + 2], key=heads.__getitem__)
+        match = winners[2 * node], winners[2 * node + 1]
+        winners[node], losers[node] = sorted(match, key=heads.__getitem__)
     winner = winners[1]
     while not heads[winner][0]:
         yield heads[winner][-1]

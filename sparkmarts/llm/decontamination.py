@@ -3,7 +3,7 @@
 A short item has next to no Jaccard similarity with a long document that contains it, so plain
 MinHash misses it. As in LSH Ensemble (Zhu et al., 2016), items are partitioned by size, which ties
 containment to a bound on similarity. Here the partition of size u holds the items with more than
-u / 2 and at most u shingles, and is probed with the MinHashes of a document's windows of u shingles.
+u / 2 and at most u shingles, and is probed with the MinHashes of each window of u shingles.
 
 Say a document has a share t of an item's shingles, in any places. Under one hash function, the
 item's least shingle is among those with probability t, and is then the least of its window with
@@ -17,7 +17,7 @@ from bisect import bisect
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -63,9 +63,9 @@ class Containment:
         count = math.ceil(math.log(self.miss_rate) / math.log(1 - self.threshold / 3))
         return np.array([xxh3_64_intdigest(str(number)) | 1 for number in range(count)], np.uint64)
 
-    def shingles(self, words: list[str]) -> set[tuple[str, ...]]:
-        """The distinct shingles of a text."""
-        return set(zip(*(words[shift:] for shift in range(self.shingle_words))))
+    def shingles(self, words: list[str]) -> Iterator[tuple[str, ...]]:
+        """The shingle that starts at each word."""
+        return zip(*(islice(words, shift, None) for shift in range(self.shingle_words)))
 
     def shingle_hashes(self, words: Iterable[str]) -> np.ndarray:
         """A hash of the shingle that starts at each word."""
@@ -77,7 +77,9 @@ class Containment:
         return combined
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: Containment = Containment()) -> DataFrame:
+def find_leaks(
+    docs: DataFrame, benchmark: DataFrame, rule: Containment = Containment()
+) -> DataFrame:
     """A `doc_id`, `item_id` and exact `containment` for each item that has leaked into a document.
 
     Only ids and `text` are read. Null texts match nothing, null ids are reported as they are, and
@@ -148,7 +150,7 @@ def _sign_items(benchmark: DataFrame, rule: Containment) -> DataFrame:
 
 
 class _Partition:
-    """The MinHashes of the items of one size, sorted, behind a bitmap that turns most probes away."""
+    """The sorted MinHashes of the items of one size, behind a bitmap that stops most probes."""
 
     def __init__(self, items: np.ndarray, signatures: np.ndarray):
         order = np.argsort(signatures, axis=None)
@@ -221,10 +223,10 @@ class _Index:
         return candidates
 
     def _verify(self, words: list[str], items: list[int]) -> Iterator[tuple[int, float]]:
-        present = self._rule.shingles(words)
-        for item, item_words in zip(items, _words(self._texts.take(items))):
-            wanted = self._rule.shingles(item_words)
-            share = len(wanted & present) / len(wanted)
+        wanted = [set(self._rule.shingles(own)) for own in _words(self._texts.take(items))]
+        present = set().union(*wanted).intersection(self._rule.shingles(words))
+        for item, shingles in zip(items, wanted):
+            share = len(shingles & present) / len(shingles)
             if share >= self._rule.threshold:
                 yield item, share
 

@@ -53,7 +53,8 @@ class EliasFano:
         count, blocks, low_bits = struct.unpack(_HEADER, source.read(struct.calcsize(_HEADER)))
         low = np.frombuffer(source.read((count * low_bits + 7) // 8), np.uint8)
         high = np.frombuffer(source.read(blocks * _BLOCK_BYTES), np.uint8)
-        return cls(count, low_bits, low, high, np.frombuffer(source.read(4 * blocks), "<u4", blocks))
+        directory = np.frombuffer(source.read(4 * blocks), "<u4", blocks)
+        return cls(count, low_bits, low, high, directory)
 
     def to_bytes(self) -> bytes:
         """The count, blocks and low bits as a header; then low bits, high bits and directory."""
@@ -77,6 +78,6 @@ class EliasFano:
         content = self.high.reshape(-1, _BLOCK_BYTES)[block]
         ones = np.bitwise_count(content)
         passed = np.cumsum(ones, axis=1, dtype=np.int16) <= ranks[:, None]
-        byte = passed.sum(axis=1)
-        bit = _SET_BITS[content[np.arange(len(byte)), byte], ranks - (ones * passed).sum(1, np.int64)]
+        byte, ranks = passed.sum(axis=1), ranks - (ones * passed).sum(axis=1, dtype=np.int64)
+        bit = _SET_BITS[content[np.arange(len(byte)), byte], ranks]
         return block * _BLOCK_BITS + 8 * byte + bit

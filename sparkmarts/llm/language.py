@@ -28,7 +28,7 @@ _MAX_LANGUAGES = 10_000
 _BLOCK_BYTES = 1 << 21
 # Code lengths are added up as integers, so that a text's sum doesn't depend on its neighbours.
 _UNITS_PER_BIT = 1 << 24
-_PREDICTION = "lang_pred string, score double, bits_per_byte double"
+_PREDICTION = "struct<lang_pred: string, score: double, bits_per_byte: double>"
 
 
 class _Level(NamedTuple):
@@ -51,7 +51,7 @@ class ContextTree:
         for depth in range(order + 1):
             edges, edge_of = np.unique(grams & _low_bytes(depth + 1), return_inverse=True)
             edge_counts = np.bincount(edge_of, counts)
-            contexts, node_of, kinds = np.unique(edges >> 8, return_inverse=True, return_counts=True)
+            contexts, _, node_of, kinds = np.unique_all(edges >> 8)
             in_parent = np.zeros(len(edges))
             if depth:
                 parent = self._levels[-1]
@@ -111,7 +111,7 @@ class LanguageModel:
             columns = [best, pa.array(posterior), pa.array(fewest / np.maximum(sizes, 1))]
             return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "bits_per_byte"])
 
-        unknown = F.struct(F.lit(UNDETERMINED), F.lit(0), F.lit(None)).cast(f"struct<{_PREDICTION}>")
+        unknown = F.struct(F.lit(UNDETERMINED), F.lit(0), F.lit(None)).cast(_PREDICTION)
         if not self.trees:
             return unknown
         return F.when(_has_letter(text), F.arrow_udf(predict, _PREDICTION)(text)).otherwise(unknown)

@@ -20,6 +20,7 @@ from sparkmarts.llm.expressions import uniform_hash
 from sparkmarts.llm.tokens import Vocabulary
 from sparkmarts.runtime.scratch import stored
 
+_PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long"
 _PLACE = ("sequence_id", "offset")
 
 
@@ -63,7 +64,7 @@ def cut_pieces(
 
     is_filler = uniform_hash(F.col("doc_id"), F.col("text")) < filler_share
     texts = docs.selectExpr("bigint(doc_id)", "string(text)").withColumn("is_filler", is_filler)
-    return texts.mapInArrow(cut, "doc_id long, start long, length long, ids binary, doc_tokens long")
+    return texts.mapInArrow(cut, _PIECES)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = 2048, group_size: int = 4096) -> DataFrame:
@@ -73,8 +74,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, group_size: int = 4096)
     Sequence ids are distinct but not consecutive. Groups have about `group_size` pieces, however
     the pieces repeat; larger ones leave a little less padding and take longer per piece.
     """
-    unplaced = pieces.drop(*_PLACE)
-    numbered = stored(unplaced.selectExpr("struct(*) AS row", "monotonically_increasing_id() AS id"))
+    unplaced = pieces.drop(*_PLACE).select(F.struct("*").alias("row"))
+    numbered = stored(unplaced.withColumn("id", F.monotonically_increasing_id()))
     groups = max(math.ceil(numbered.count() / group_size), 1)
 
     def pack(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:

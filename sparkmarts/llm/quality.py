@@ -172,11 +172,11 @@ def _repeat_words(words: Column) -> Column:
             neighbours = F.get(ordered, rank - 1)["words"], F.get(ordered, rank + 1)["words"]
             return own["words"].isin(*neighbours)
 
-        places = F.filter(ordered, has_twin)["at"]
-        return F.size(F.array_distinct(F.flatten(F.transform(places, lambda at: F.sequence(at, at + 2)))))
+        places = F.transform(F.filter(ordered, has_twin)["at"], lambda at: F.sequence(at, at + 2))
+        return F.size(F.array_distinct(F.flatten(places))).cast("bigint")
 
     windows = F.transform(F.sequence(F.lit(0), F.size(words) - 3), window)
-    return F.when(F.size(words) > 3, let(F.sort_array(windows), covered)).otherwise(0).cast("bigint")
+    return F.when(F.size(words) > 3, let(F.sort_array(windows), covered)).otherwise(0)
 
 
 def _with_fields(docs: DataFrame, fields: Column) -> DataFrame:

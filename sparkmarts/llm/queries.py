@@ -77,7 +77,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "octet_length(coalesce(text, '')) + 8L AS size",
         "crc32(coalesce(text, '')) AS text_crc32",
     )
-    sharded = hilbert_shards(docs, ["lang", "source", "size"], SHARDS, ties=["text_crc32", "doc_id"])
+    dimensions = ["lang", "source", "size"]
+    sharded = hilbert_shards(docs, dimensions, SHARDS, ties=["text_crc32", "doc_id"])
     return sharded.selectExpr(
         "doc_id",
         "size",
@@ -92,8 +93,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_file_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents as token files, and read each one back through its boundaries."""
-    folder = new_folder(spark, "tokens")
-    write_token_files(read_table(spark, data_dir, "documents"), folder, Vocabulary.load(TOKENIZER, 0))
+    folder, vocabulary = new_folder(spark, "tokens"), Vocabulary.load(TOKENIZER, end_id=0)
+    write_token_files(read_table(spark, data_dir, "documents"), folder, vocabulary)
     return read_token_files(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
@@ -104,7 +105,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block each page by the `URL_RULES`, and else by trees that learned from weak labels."""
+    """Allow or block each page by the `URL_RULES`, and else by trees fitted to weak labels."""
     pages = read_table(spark, data_dir, "pages")
     return judge_urls(pages, train_url_model(label_by_host_words(pages)), URL_RULES)
 

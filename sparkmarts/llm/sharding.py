@@ -127,11 +127,11 @@ def _level_cuts(
         .count()
         for axis, (column, name) in enumerate(zip(dimensions, names))
     )
-    weights = {f"below_{axis}": F.expr(f"if(axis = {axis}, count, 0)") for axis in range(len(names))}
+    weights = {f"below_{n}": F.expr(f"if(axis = {n}, count, 0)") for n in range(len(names))}
     ranked, totals = running_totals(stored(counted), ["axis", *names], weights)
 
-    def level(extra: str) -> Column:
-        scaled = [f"({name} + {extra}) * {levels - 1} div {max(n, 1)}" for name, n in totals.items()]
+    def level(own: str) -> Column:
+        scaled = [f"({name} + {own}) * {levels - 1} div {n or 1}" for name, n in totals.items()]
         return F.expr(f"array({', '.join(scaled)})[axis] + 1")
 
     closing = ranked.where(level("count") > level("0")).withColumn("next_level", level("count"))

@@ -83,9 +83,9 @@ def remove_repeats(
     rest = F.array_join(F.transform(_kept_parts(row["text"], spans), _whole_characters), "")
     first_cut = F.get(spans, 0)
     is_emptied = first_cut["end"] - first_cut["start"] == F.octet_length(row["text"])
-    judged = _with_spans(docs, min_length, True, bucket_size)
+    kept = _with_spans(docs, min_length, True, bucket_size).where(first_cut.isNull() | ~is_emptied)
     result = F.when(first_cut.isNull(), row).otherwise(let(rest, with_text))
-    return judged.where(first_cut.isNull() | ~is_emptied).select(result.alias("row")).select("row.*")
+    return kept.select(result.alias("row")).select("row.*")
 
 
 def _with_spans(docs: DataFrame, window: int, keep_first: bool, bucket_size: int) -> DataFrame:

@@ -20,13 +20,13 @@ def claim_folder(spark: SparkSession, path: str) -> str:
     return files.url(spark, path)
 
 
-def new_name(number: int) -> str:
+def new_file_name(number: int) -> str:
     """A name for the running task's file of this number. Names sort by task, then by number."""
     task = TaskContext.get()
     return f"part-{task.partitionId():010d}-{number:06d}-{task.taskAttemptId()}"
 
 
-def create(folder_url: str, name: str) -> pa.NativeFile:
+def create_file(folder_url: str, name: str) -> pa.NativeFile:
     """Open a file for writing, as it is and whatever its extension."""
     file_system, folder = FileSystem.from_uri(folder_url)
     file_system.create_dir(folder)

@@ -18,9 +18,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from sparkmarts.llm import task_files
 from sparkmarts.llm.batches import binary_array, bounds_of, portions, rolled
 from sparkmarts.llm.elias_fano import EliasFano
+from sparkmarts.llm.task_files import (
+    claim_folder,
+    commit_manifest,
+    create_file,
+    new_file_name,
+    open_file,
+    read_manifest,
+    task_per_file,
+)
 from sparkmarts.llm.tokens import Vocabulary
 from sparkmarts.sources import files
 
@@ -48,7 +56,7 @@ class PartIndex(NamedTuple):
     @classmethod
     def read(cls, folder_url: str, file: str) -> "PartIndex":
         """Load the index of a part."""
-        with task_files.open_file(folder_url, f"{file}.index") as source:
+        with open_file(folder_url, f"{file}.index") as source:
             magic, id_bytes, first = struct.unpack(_HEADER, source.read(struct.calcsize(_HEADER)))
             if magic != _MAGIC:
                 raise ValueError(f"Not an index of token ids: {folder_url}/{file}.index")
@@ -76,20 +84,20 @@ def write_token_files(
     their text, and repeated rows are all written. Other columns are ignored. A task begins a new
     part after about `part_tokens` ids. An empty table leaves a manifest of no parts.
     """
-    folder = task_files.claim_folder(docs.sparkSession, path)
+    folder = claim_folder(docs.sparkSession, path)
     id_bytes = 2 if vocabulary.largest_id() < 1 << 16 else 4
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = rolled(vocabulary.encode(batches), lambda b: len(b["ids"].values), part_tokens)
         for number, part in enumerate(parts):
-            file, lengths, doc_ids = task_files.new_name(number), [], []
-            with task_files.create(folder, f"{file}.ids") as sink:
+            file, lengths, doc_ids = new_file_name(number), [], []
+            with create_file(folder, f"{file}.ids") as sink:
                 for batch in part:
                     sink.write(batch["ids"].values.to_numpy().astype(f"<u{id_bytes}"))
                     lengths.append(batch["ids"].value_lengths().to_numpy())
                     doc_ids.append(np.array(batch["doc_id"].drop_null()))
             lengths, doc_ids = np.concatenate(lengths), np.concatenate(doc_ids)
-            with task_files.create(folder, f"{file}.index") as sink:
+            with create_file(folder, f"{file}.index") as sink:
                 sink.write(PartIndex.of(id_bytes, lengths, doc_ids).to_bytes())
             yield pa.record_batch(
                 {"file": [file], "documents": [len(lengths)], "tokens": [lengths.sum()]}
@@ -99,11 +107,9 @@ def write_token_files(
     texts = docs.selectExpr(
         "bigint(doc_id)", "string(text)", "xxhash64(text) AS tie", "spark_partition_id() AS origin"
     )
-    ordered = texts.repartitionByRange("doc_id", "tie", "origin").sortWithinPartitions("doc_id", "tie")
-    written = ordered.select("doc_id", "text").mapInArrow(
-        write, "file string, documents long, tokens long"
-    )
-    task_files.commit_manifest(written, path)
+    ranges = texts.repartitionByRange("doc_id", "tie", "origin")
+    ordered = ranges.sortWithinPartitions("doc_id", "tie").select("doc_id", "text")
+    commit_manifest(ordered.mapInArrow(write, "file string, documents long, tokens long"), path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -118,10 +124,10 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
             for part in batch.to_pylist():
                 yield from _read_part(folder, part["file"], part["start"])
 
-    parts = task_files.read_manifest(spark, path).selectExpr(
+    parts = read_manifest(spark, path).selectExpr(
         "file", "sum(tokens) OVER (ORDER BY file) - tokens AS start"
     )
-    return task_files.task_per_file(parts).mapInArrow(
+    return task_per_file(parts).mapInArrow(
         read, "doc_id long, start long, n_tokens long, ids binary"
     )
 
@@ -129,7 +135,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 def _read_part(folder_url: str, file: str, start: int) -> Iterator[pa.RecordBatch]:
     index = PartIndex.read(folder_url, file)
     count, width = index.boundaries.count - 1, index.id_bytes
-    with task_files.open_file(folder_url, f"{file}.ids") as source:
+    with open_file(folder_url, f"{file}.ids") as source:
         for first in range(0, count, _DOCUMENTS_AT_ONCE):
             numbers = np.arange(first, min(first + _DOCUMENTS_AT_ONCE, count) + 1)
             boundaries = index.boundaries.take(numbers).view(np.int64)

@@ -103,7 +103,8 @@ def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> pa.LargeListArray:
     other = _encode_whole(tokenizer, words.dictionary.filter(pc.invert(is_plain)))
     place = pc.subtract(pc.rank(is_plain, tiebreaker="first"), 1)
     ids = pa.concat_arrays([other, plain]).take(place).take(words.indices)
-    return pa.LargeListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, bounds)), ids.values)
+    first_words = np.searchsorted(cuts, bounds)
+    return pa.LargeListArray.from_arrays(ids.offsets.take(first_words), ids.values)
 
 
 def _word_bounds(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -139,7 +140,7 @@ def _encode_plain(tokenizer: Tokenizer, words: pa.Array) -> pa.LargeListArray:
 
 
 def _byte_alphabet() -> str:
-    """How byte-level BPE spells each byte: as itself if visible, else as a letter from U+0100 on."""
+    """How byte-level BPE spells each byte: as itself if visible, else from U+0100 on."""
     substitutes = map(chr, count(0x100))
     characters = map(chr, range(256))
     return "".join(c if c.isprintable() and c != " " else next(substitutes) for c in characters)

@@ -50,12 +50,10 @@ def train_url_model(labelled: DataFrame, trees: int = 12, depth: int = 3) -> Url
     """Learn from every row with a `url` and a boolean `blocked`; a null in either is skipped."""
     known = labelled.where("url IS NOT NULL AND blocked IS NOT NULL")
     rows = _with_features(known, "blocked")
-    suffixes = stored(
-        rows.groupBy("suffix").agg(
-            F.expr("int(4 * log2(1 + count(*))) AS suffix_popularity"),
-            F.expr(f"255 * count_if(blocked) div (count(*) + {_SUFFIX_PRIOR}) AS suffix_blocked_share"),
-        )
-    )
+    popularity = F.expr("int(4 * log2(1 + count(*)))")
+    blocked_share = F.expr(f"255 * count_if(blocked) div (count(*) + {_SUFFIX_PRIOR})")
+    statistics = rows.groupBy("suffix").agg(popularity, blocked_share)
+    suffixes = stored(statistics.toDF("suffix", *_SUFFIX_FEATURES))
     rows = lookup_join(rows, suffixes, ["suffix"], "left")
     features = [*_lexical_features(), *_SUFFIX_FEATURES]
     return UrlModel(train_boosted_trees(rows, features, "blocked", trees, depth), suffixes)
@@ -76,7 +74,8 @@ def judge_urls(
 
     def if_it_fits(rule: str) -> Column:
         host, slash, path = rule.partition("/")
-        fits = F.concat(F.lit("."), "host").endswith(f".{host}") & F.col("path").startswith(slash + path)
+        is_below = F.concat(F.lit("."), "host").endswith(f".{host}")
+        fits = is_below & F.col("path").startswith(slash + path)
         return F.when(fits, F.array(F.lit(rule), F.lit(rules[rule])))
 
     longest_first = sorted(rules, key=lambda rule: (-len(rule), rule))

@@ -18,8 +18,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from sparkmarts.llm import task_files
 from sparkmarts.llm.batches import by_bytes, rolled
+from sparkmarts.llm.task_files import (
+    claim_folder,
+    commit_manifest,
+    create_file,
+    new_file_name,
+    open_file,
+    read_manifest,
+    task_per_file,
+)
 from sparkmarts.operators.skew import lookup_join
 from sparkmarts.runtime.scratch import stored
 from sparkmarts.sources import files
@@ -64,7 +72,7 @@ def write_archives(
     percent-encoded. Without a time in `fetched_at` the date is the start of 1970. A task begins a
     new archive after about `archive_bytes` before compression. An empty table leaves no archive.
     """
-    folder = task_files.claim_folder(pages.sparkSession, path)
+    folder = claim_folder(pages.sparkSession, path)
     seconds = F.lit(None) if fetched_at is None else F.unix_seconds(fetched_at)
     captures = pages.select(
         F.struct(
@@ -90,14 +98,14 @@ def write_archives(
         rows = (row for batch in by_bytes(batches, "payload", 1 << 22) for row in batch.to_pylist())
         archives = rolled((_capture_record(**row) for row in rows), len, archive_bytes)
         for number, archive in enumerate(archives):
-            file = f"{task_files.new_name(number)}.warc.gz"
-            with task_files.create(folder, file) as sink:
+            file = f"{new_file_name(number)}.warc.gz"
+            with create_file(folder, file) as sink:
                 sink.write(zlib.compress(_info_record(folder, file), wbits=_GZIP))
                 for count, record in enumerate(archive, 1):
                     sink.write(zlib.compress(record, wbits=_GZIP))
             yield pa.record_batch({"file": [file], "captures": [count]})
 
-    task_files.commit_manifest(records.mapInArrow(write, "file string, captures long"), path)
+    commit_manifest(records.mapInArrow(write, "file string, captures long"), path)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -110,13 +118,13 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
             for some in rolled(read_captures(folder, file), lambda row: row["length"], 1 << 21):
                 yield pa.RecordBatch.from_pylist(list(some), schema)
 
-    archives = task_files.task_per_file(task_files.read_manifest(spark, path))
+    archives = task_per_file(read_manifest(spark, path))
     return archives.mapInArrow(read, from_arrow_schema(schema))
 
 
 def read_captures(folder_url: str, file: str) -> Iterator[dict[str, Any]]:
     """The rows of `read_archives` for one archive. Raises if it is damaged or cut short."""
-    with task_files.open_file(folder_url, file) as source:
+    with open_file(folder_url, file) as source:
         for offset, length, record in _gzip_members(source):
             fields, rest = _split_head(record)
             if fields["WARC-Type"] == "warcinfo":

@@ -25,7 +25,8 @@ CLASHING = ("key", "row", "spans", "fingerprint", "count", "id", "group", "_rang
 def prose(seed: object, words: int, lang: str = "en") -> str:
     """Words that depend only on the arguments. Different seeds share no passage."""
     draw = random.Random(str(seed))
-    return " ".join("".join(draw.choices(SYLLABLES[lang], k=draw.randint(2, 4))) for _ in range(words))
+    drawn = (draw.choices(SYLLABLES[lang], k=draw.randint(2, 4)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 def table(rows: Iterable[tuple], schema: pa.Schema) -> pa.Table:

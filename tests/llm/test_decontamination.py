@@ -36,7 +36,8 @@ def test_whole_edited_and_scattered_items_of_every_size(spark, index_bytes):
     expected = expected_leaks(docs, items)
     assert len(expected) > 150 and any(share < 1 for _, _, share in expected)
     rule = Containment(index_bytes=index_bytes)
-    assert bag(find_leaks(frame(spark, docs), frame(spark, items, BENCHMARK), rule)) == bag(expected)
+    leaks = find_leaks(frame(spark, docs), frame(spark, items, BENCHMARK), rule)
+    assert bag(leaks) == bag(expected)
 
 
 def test_the_threshold_is_inclusive_and_form_does_not_matter(spark):

@@ -51,10 +51,8 @@ def test_code_lengths_are_those_of_a_coder(spark, monkeypatch, order):
     trained = train_language_model(frame(spark, TRAINING), order)
     monkeypatch.setattr(language, "_BLOCK_BYTES", 50)
     texts = [prose("new", 40, "fr"), "", "t", "th", "Unseen: 漢字 🙂", prose(0, 30), "é"]
-    expected = [
-        [bits_byte_by_byte([t for _, t, l in TRAINING if l == lang], text, order) for lang in SYLLABLES]
-        for text in texts
-    ]
+    samples = [[text for _, text, own in TRAINING if own == lang] for lang in SYLLABLES]
+    expected = [[bits_byte_by_byte(sample, text, order) for sample in samples] for text in texts]
     assert trained.code_lengths(pa.array(texts)) == pytest.approx(np.array(expected), abs=1e-4)
 
 

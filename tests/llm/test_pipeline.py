@@ -31,7 +31,8 @@ def data_folder(folder: Path, documents=(), pages=(), benchmark=()) -> str:
 
 def test_planted_cases_are_caught_and_clean_documents_come_through_whole(spark, tmp_path):
     passage, item = prose("passage", 60), prose("item", 30)
-    clean = {n: prose(n, 300, lang) for n, lang in enumerate(["en", "de", "fr"] * 5)}
+    labels = dict(enumerate(["en", "de", "fr"] * 5))
+    clean = {n: prose(n, 300, lang) for n, lang in labels.items()}
     clean |= {20: prose(20, 5_000), 21: f"{prose(21, 200)}: {passage}. {prose(-21, 200)}"}
     planted = {
         30: None,
@@ -41,7 +42,7 @@ def test_planted_cases_are_caught_and_clean_documents_come_through_whole(spark,
         34: f"{prose(34, 200)}, {passage}; {prose(-34, 200)}",
         35: f"{prose(35, 2_000)} {item} {prose(-35, 900)}",
     }
-    documents = [(n, text, ["en", "de", "fr"][n % 3] if n < 15 else None) for n, text in (clean | planted).items()]
+    documents = [(n, text, labels.get(n)) for n, text in (clean | planted).items()]
     pieces = corpus_pipeline.run(spark, data_folder(tmp_path, documents, benchmark=[(1, item)]))
 
     ids = defaultdict(list)

@@ -73,6 +73,6 @@ def test_the_query_agrees_with_the_counts_and_the_labels(spark, medium_data):
     docs = read_table(spark, medium_data, "documents").collect()
     assert bag(judged, "doc_id", *MEASURES) == bag((d[0], *plain_measures(d.text)) for d in docs)
     assert judged.where("base_failed AND kept").isEmpty()
-    labelled = judged.where("NOT base_failed").join(read_table(spark, medium_data, "labels"), "doc_id")
-    outcomes = bag(labelled, "quality", "kept")
+    labelled = judged.join(read_table(spark, medium_data, "labels"), "doc_id")
+    outcomes = bag(labelled.where("NOT base_failed"), "quality", "kept")
     assert outcomes[1, False] == 0 and outcomes[0, True] <= 0.1 * outcomes[0, False]

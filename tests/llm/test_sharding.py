@@ -48,9 +48,9 @@ def test_levels_have_equal_depth_however_skewed_the_values(spark):
 def test_the_query_deals_equal_counts(spark, medium_data):
     docs = read_table(spark, medium_data, "documents").collect()
     rows = document_shards(spark, medium_data).collect()
-    assert bag(row[:4] for row in rows) == bag(
-        (doc.doc_id, len(doc.text.encode()) + 8, zlib.crc32(doc.text.encode()), "rows") for doc in docs
-    )
+    texts = {doc.doc_id: doc.text.encode() for doc in docs}
+    expected = [(own, len(text) + 8, zlib.crc32(text), "rows") for own, text in texts.items()]
+    assert bag(row[:4] for row in rows) == bag(expected)
     sizes = sizes_of_runs(rows)
     assert sorted(sizes) == list(range(24)) and max(sizes.values()) - min(sizes.values()) <= 1
 
@@ -76,7 +76,8 @@ def test_weights_are_balanced_to_within_the_largest(spark):
 def test_a_filter_on_either_dimension_skips_most_shards(spark, folder):
     points = spark.range(4096).selectExpr("id % 64 AS x", "format_string('%02d', id div 64) AS y")
     write_shards(hilbert_shards(points, ["x", "y"], 16), folder, ["x", "y"])
-    for box, most in [({"x": (2, 9)}, 4), ({"y": ("50", "60")}, 4), ({"x": (2, 9), "y": ("50", "60")}, 1)]:
+    column, row = {"x": (2, 9)}, {"y": ("50", "60")}
+    for box, most in [(column, 4), (row, 4), (column | row, 1)]:
         assert len(shards_within(spark, folder, box)) <= most
         inside = " AND ".join(f"{name} BETWEEN {a!r} AND {b!r}" for name, (a, b) in box.items())
         assert bag(read_shards(spark, folder, box), "x", "y") == bag(points.where(inside))

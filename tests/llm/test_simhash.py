@@ -40,10 +40,9 @@ def groups_by_all_pairs(nodes: set[int], distance: int = 3) -> dict[int, frozens
 def expected_components(rows: list[tuple]) -> list[tuple]:
     printed = [(row[0], plain_fingerprint(row[1])) for row in rows]
     group = groups_by_all_pairs({value for _, value in printed})
-    return [
-        (own, value, min((i for i, v in printed if v in group[value] and i is not None), default=None))
-        for own, value in printed
-    ]
+    descending = sorted((pair for pair in printed if pair[0] is not None), reverse=True)
+    smallest = {group[value]: own for own, value in descending}
+    return [(own, value, smallest.get(group[value])) for own, value in printed]
 
 
 def unsigned(groups) -> list[tuple]:
@@ -80,7 +79,8 @@ def test_a_flood_of_copies_and_near_copies_is_one_group(spark, as_if_large):
     text = prose("copied", 1_500)
     rows = [(n, text if n % 2 else f"{text} {prose(n, 2)}") for n in range(100)]
     rows += [(n, prose(n, 30)) for n in range(100, 200)]
-    assert bag(unsigned(near_duplicate_groups(frame(spark, rows)))) == bag(expected_components(rows))
+    groups = near_duplicate_groups(frame(spark, rows))
+    assert bag(unsigned(groups)) == bag(expected_components(rows))
 
 
 def test_exactly_one_row_of_each_group_stays(spark):

@@ -73,8 +73,8 @@ def test_odd_rows_make_one_array_over_many_parts(
     assert bag((row.doc_id, bytes(row.ids)) for row in found) == bag(expected)
     known = sorted(row[0] for row in rows if row[0] is not None)
     assert [row.doc_id for row in found] == [None, None, None, *known]
-    array = np.concatenate([np.fromfile(part, width) for part in sorted(Path(folder).glob("*.ids"))])
-    assert array.astype("<u4").tobytes() == b"".join(row.ids for row in found)
+    parts = [np.fromfile(part, width) for part in sorted(Path(folder).glob("*.ids"))]
+    assert np.concatenate(parts).astype("<u4").tobytes() == b"".join(row.ids for row in found)
     assert [row.start + row.n_tokens for row in found] == [*accumulate(r.n_tokens for r in found)]
 
 

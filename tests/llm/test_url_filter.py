@@ -72,16 +72,17 @@ def test_the_longest_fitting_rule_decides_and_else_the_model(spark, model):
 
 def test_trees_learn_an_interaction_and_approach_the_true_rates(spark):
     rows = spark.range(8_000).selectExpr("id % 10 AS x", "id div 10 % 10 AS y", "id div 100 AS z")
-    rows = rows.selectExpr("x", "y", "if(x > 6 AND y < 5, 0.75, 0.125) AS rate", "z / 80 < rate AS yes")
+    rows = rows.selectExpr("*", "if(x > 6 AND y < 5, 0.75, 0.125) AS rate", "z / 80 < rate AS yes")
     trees = train_boosted_trees(rows, ["x", "y"], "yes", depth=2)
     fitted = rows.select("rate", trees.probability()).distinct().collect()
     assert all(chance == pytest.approx(float(rate), abs=0.01) for rate, chance in fitted)
 
 
-@pytest.mark.parametrize(("labels", "verdict"), [([], "allow"), ([False], "allow"), ([True], "block")])
-def test_one_kind_of_label_or_none_gives_one_verdict(spark, labels, verdict):
+@pytest.mark.parametrize("labels", [[], [False], [True]])
+def test_one_kind_of_label_or_none_gives_one_verdict(spark, labels):
     trained = train_url_model(frame(spark, [(1, "http://a/", label) for label in labels], LABELLED))
-    assert judge_urls(frame(spark, [(1, "http://b/")], PAGES), trained, {}).first().verdict == verdict
+    judged = judge_urls(frame(spark, [(1, "http://b/")], PAGES), trained, {})
+    assert judged.first().verdict == ("block" if any(labels) else "allow")
 
 
 def test_weak_labels_take_whole_words_of_the_host(spark):
@@ -91,4 +92,5 @@ def test_weak_labels_take_whole_words_of_the_host(spark):
 
 def test_the_query_blocks_spam_hosts_where_no_rule_fits(spark, medium_data):
     unruled = url_verdicts(spark, medium_data).where("rule IS NULL").collect()
-    assert {(row.verdict, "-" in row.host) for row in unruled} == {("allow", False), ("block", True)}
+    outcomes = {(row.verdict, "-" in row.host) for row in unruled}
+    assert outcomes == {("allow", False), ("block", True)}

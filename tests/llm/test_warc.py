@@ -4,6 +4,7 @@ import gzip
 import hashlib
 import re
 from collections import Counter
+from operator import itemgetter
 from pathlib import Path
 
 import pytest
@@ -116,7 +117,7 @@ def test_histories_run_on_across_archives_runs_and_ranges(spark, folder, as_if_l
     assert [entry.position for entry in index] == list(range(900))
     assert len({entry.file for entry in index}) > 6 and len({e.timestamp for e in index}) == 100
     assert index == sorted(index, key=lambda entry: (entry.url_key, entry.timestamp))
-    assert bag(tuple(entry[name] for name in RECORD) for entry in index) == bag(expected_records(pages))
+    assert bag(map(itemgetter(*RECORD), index)) == bag(expected_records(pages))
     seen = Counter()
     for entry in index:
         seen[entry.url_key] += 1
