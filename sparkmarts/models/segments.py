@@ -45,6 +45,6 @@ def _cluster(profiles: DataFrame, segments: int) -> KMeansModel:
     for restart in range(_RESTARTS):
         model = k_means.fit(profiles)
         if sum(size > 0 for size in model.summary.clusterSizes) == segments:
-            break
+            return model
         k_means.setInitMode("random").setSeed(restart + 1)
-    return model
+    raise RuntimeError(f"{_RESTARTS} starts each left one of {segments} segments empty")

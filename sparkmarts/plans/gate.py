@@ -51,7 +51,7 @@ class Limits:
 
 
 class Gate:
-    """A warehouse whose marts are `published` only for dates that pass, and else `held` for review."""
+    """A warehouse whose marts are `published` for dates that pass, and else `held` for review."""
 
     def __init__(self, spark: SparkSession, folder: str, marts: MartDefinitions = STANDARD_MARTS):
         self._spark = spark
@@ -90,7 +90,7 @@ class Gate:
         return failed
 
     def report(self) -> DataFrame:
-        """The stored checks of each date, with its `published_rows` and `held_rows` in all marts."""
+        """The stored checks of each date, with its `published_rows` and `held_rows` of marts."""
         report = self.checks.read()
         for name, marts in {"published_rows": self.published, "held_rows": self.held}.items():
             dates = marts.read().groupBy(F.expr("string(reg_date) AS process_date"))

@@ -111,7 +111,8 @@ class Warehouse:
             return Table(spark, path, schema, by, on_write=on_write and partial(on_write, name))
 
         def quality_table(name: str, schema: StructType, by: str) -> Table:
-            return table(name, f"{self.folder}/quality/{name}", schema_of(schema, **{by: STRING}), by)
+            labelled = schema_of(schema, **{by: STRING})
+            return table(name, f"{self.folder}/quality/{name}", labelled, by)
 
         self.spark = spark
         self.folder = folder.rstrip("/")

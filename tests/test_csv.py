@@ -149,8 +149,8 @@ def test_read_by_name_no_file_is_lost(spark, tmp_path):
     for name, text in texts.items():
         Path(tmp_path, name).write_text(text)
     rows, faulty = CsvByNameSource(f"{tmp_path}/*").read(spark, SCHEMA)
-    expected = [("a", 1), ("uid", None), ("b,c", 2), (None, None), ("d", None), ("e", 5), ("f", None)]
-    assert bag(rows, "uid", "code") == bag(expected)
+    by_header = [("a", 1), ("uid", None), ("b,c", 2), (None, None), ("d", None)]
+    assert bag(rows, "uid", "code") == bag([*by_header, ("e", 5), ("f", None)])
     assert bag(faulty, "source_file", "status") == bag(
         [("swapped", "wrong_order"), ("short", "missing_columns"), ("bare", "no_header")]
     )

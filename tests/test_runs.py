@@ -97,11 +97,11 @@ def test_a_resumed_backfill_redoes_only_what_is_unfinished(
 
 
 def test_resuming_redoes_dates_that_were_built_from_something_else(spark, tmp_path, folder):
-    inputs = small_inputs(tmp_path, [report("a", 1)], [])
+    inputs = small_inputs(tmp_path, [report("a", 7)], [])
 
     def attempt(**options) -> int:
-        run = run_backfill(spark, *inputs, folder, "2021-08-01", "2021-08-01", resume=True, **options)
-        return RunLog(run).complete_dates()["2021-08-01"].number
+        run = run_backfill(spark, *inputs, folder, DATES[0], DATES[0], resume=True, **options)
+        return RunLog(run).complete_dates()[DATES[0]].number
 
     assert [attempt(), attempt(), attempt(refresh_bronze=True)] == [1, 1, 2]
     append_bronze(Warehouse(spark, folder), *inputs, "more")
@@ -111,18 +111,19 @@ def test_resuming_redoes_dates_that_were_built_from_something_else(spark, tmp_pa
 
 
 def test_a_backfill_of_twenty_dates_records_its_progress_midway(spark, tmp_path, folder):
-    def stop_at_the_last_date(name, write):
+    def stop_at_rows(name, write):
         if name == "impressions_clean" and write.rows:
             raise Interrupted
 
     inputs = small_inputs(tmp_path, [report("a", 20)], [])
     with pytest.raises(Interrupted):
-        run_backfill(spark, *inputs, folder, "2021-08-01", "2021-08-20", on_write=stop_at_the_last_date)
+        run_backfill(spark, *inputs, folder, "2021-08-01", "2021-08-20", on_write=stop_at_rows)
     assert max(RunLog(Warehouse(spark, folder)).complete_dates()) == "2021-08-10"
 
 
 def test_a_delivery_is_appended_to_bronze_once_beside_its_files(spark, tmp_path, folder):
-    inputs, warehouse = small_inputs(tmp_path, [report("a")], [("a", "x")]), Warehouse(spark, folder)
+    inputs = small_inputs(tmp_path, [report("a")], [("a", "x")])
+    warehouse = Warehouse(spark, folder)
     with pytest.raises(FileNotFoundError, match="bronze"):
         append_bronze(warehouse, *inputs, "more")
     for refresh in (False, True):

@@ -53,10 +53,8 @@ def test_nights_take_each_row_once_and_leave_closed_dates(spark, tmp_path, folde
 
 
 def test_a_date_at_a_limit_passes_and_one_beyond_it_is_held(spark, tmp_path, folder):
-    sizes = {1: (4, 1), 2: (5, 0), 3: (3, 1), 4: (0, 0)}
-    reports = [
-        report(str(n % uids), day) for day, (uids, extra) in sizes.items() for n in range(uids + extra)
-    ]
+    uids_by_day = {1: "00123", 2: "01234", 3: "0012"}
+    reports = [report(uid, day) for day, uids in uids_by_day.items() for uid in uids]
     inputs, gate = small_inputs(tmp_path, reports, [("0", "x")]), Gate(spark, folder)
     assert gate.run(*inputs, "2021-08-01", "2021-08-04") == ["2021-08-03", "2021-08-04"]
     assert sorted(row[1:] for row in gate.report().collect()) == [
@@ -99,7 +97,7 @@ def test_an_erasure_leaves_what_a_run_without_the_uids_would(
     both = small_inputs(tmp_path / "both", kept[0] + doomed[0], kept[1] + doomed[1])
     warehouse = run_backfill(spark, *both, folder, *DATES)
     load_times = set(bag(warehouse.bronze["events"].read(), "ingestion_ts"))
-    unchanged = files_of_date(f"{folder}/silver", DATES[1]) | files_of_date(f"{folder}/gold", DATES[1])
+    unchanged = files_of_date(folder, DATES[1]) - data_files(f"{folder}/quality")
     requests = events(spark, *((uid, None) for uid in ["goNe ", None, *NO_UIDS]))
 
     interrupt_after_writing(monkeypatch, stopped_at)

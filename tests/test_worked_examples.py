@@ -63,7 +63,10 @@ def test_frequency_response_has_the_tabulated_wilson_bounds(answer):
 
 def test_restatements_move_events_with_a_better_report(answer):
     stored = [report("a", site_id=None), report("b", site_id="b"), report("c", site_id="c")]
-    late = {"impression_feed": [report("a", site_id="a")], "event_feed": [("b", "fclick"), ("c", "x")]}
+    late = {
+        "impression_feed": [report("a", site_id="a")],
+        "event_feed": [("b", "fclick"), ("c", "x")],
+    }
     changes = answer("mart_restatements", stored, [("a", "fclick")], **late).drop("reg_date")
     assert bag(changes) == bag(
         [
@@ -99,7 +102,11 @@ def test_a_missing_value_is_another_version_but_no_conflict(answer):
     shown = [report(uid, 1) for uid in ("copy", "copy", "gap", "clash", "once", None, None)]
     shown += [report("gap", 1, model="NULL"), report("clash", 2, site_id="b", mm_dma=0)]
     assert bag(answer("duplicate_conflicts", shown)) == bag(
-        [("copy", 2, 1, 1, ""), ("gap", 2, 2, 1, ""), ("clash", 2, 2, 2, "site_id,mm_dma,reg_time_ts")]
+        [
+            ("copy", 2, 1, 1, ""),
+            ("gap", 2, 2, 1, ""),
+            ("clash", 2, 2, 2, "site_id,mm_dma,reg_time_ts"),
+        ]
     )
 
 
@@ -113,7 +120,12 @@ def test_an_orphan_gets_its_first_cause_once(answer):
     shown = [report(uid) for uid in (" a", "a ", "A", "B ", "known", " ")]
     followed = [(uid, "x") for uid in ("a", "a", "b", "c", "C", "known", " ", None)]
     assert bag(answer("orphan_causes", shown, followed).drop("tag")) == bag(
-        [("padded_impression_uid", 2, 1), ("case_differs", 1, 1), ("unknown_uid", 2, 2), ("no_uid", 2, 1)]
+        [
+            ("padded_impression_uid", 2, 1),
+            ("case_differs", 1, 1),
+            ("unknown_uid", 2, 2),
+            ("no_uid", 2, 1),
+        ]
     )
 
 
@@ -140,7 +152,7 @@ def test_a_date_without_survivors_has_no_silver_fill_rate(answer):
 
 
 def test_rows_are_quarantined_by_their_first_fault_and_the_rest_accepted(spark, answer, folder):
-    sound = [report("", reg_time="2021-07-21 00:00:00"), *[report("a", reg_time="2021-08-09 23:59:59")] * 2]
+    sound = [report("", reg_time=at) for at in ("2021-07-21 00:00:00", "2021-08-09 23:59:59")] * 2
     faults = [
         (None, "no_time"),
         ("", "bad_time"),
@@ -173,9 +185,11 @@ def test_every_tag_is_counted_with_and_without_repeats(answer):
 
 
 def test_the_cube_tells_a_subtotal_from_a_missing_value(answer):
-    cube = answer("mart_cube", [report("a", mm_dma=None), report("b"), report(None)], [("a", "fclick")])
+    shown = [report("a", mm_dma=None), report("b"), report(None)]
+    cube = answer("mart_cube", shown, [("a", "fclick")])
     assert cube.count() == 12
-    assert bag(cube.where("reg_date IS NULL AND hardware IS NULL").drop("reg_date", "hardware")) == bag(
+    totals = cube.where("reg_date IS NULL AND hardware IS NULL")
+    assert bag(totals.drop("reg_date", "hardware")) == bag(
         [("", None, 2, *ONE_CLICK), ("mm_dma", None, 1, *ONE_CLICK), ("mm_dma", 501, 1, *NO_EVENTS)]
     )
 
