@@ -85,8 +85,8 @@ class Gate:
         failures = dict(self.checks.read(dates).select("process_date", "failed_checks").collect())
         failed = [day for day in dates if failures[day]]
         passed = [day for day in dates if not failures[day]]
-        self.held.write(warehouse.gold.read(failed), dates)
-        self.published.write(warehouse.gold.read(passed), passed)
+        self.held.write_settled(warehouse.gold.read(failed), dates)
+        self.published.write_settled(warehouse.gold.read(passed), passed)
         return failed
 
     def report(self) -> DataFrame:

@@ -6,7 +6,7 @@ to the survivors once. Every table is derived from these two results.
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ from sparkmarts.plans.audit import InputAudit, audit_bronze
 from sparkmarts.plans.scope import Scope
 from sparkmarts.plans.warehouse import Warehouse
 from sparkmarts.runtime.parallel import run_together
-from sparkmarts.runtime.scratch import checkpointed
+from sparkmarts.runtime.scratch import checkpointed, stored
 from sparkmarts.schemas import EVENTS, IMPRESSIONS
 from sparkmarts.sources.tables import ROWS_PER_FILE
 
@@ -35,6 +35,10 @@ class LayerBuilder:
     scope: Scope
     keep_null_keys: bool = False
 
+    def prepare(self) -> DataFrame:
+        """Do the work of `build` that changes no table, once, and return the stacked marts."""
+        return self._marts
+
     def build(self) -> None:
         """Replace the scope in every table. The metrics come last, and count what was stored."""
         audit, _ = self._together(self._store_orphans, self._deduplicate)
@@ -42,33 +46,44 @@ class LayerBuilder:
         marts = self.warehouse.gold.definitions
         self._store("run_metrics", metrics.run_metrics(sizes, audit.metrics, self.scope, marts))
 
-    def _deduplicate(self) -> None:
+    @cached_property
+    def _ranked(self) -> DataFrame:
+        """Stored by `fate`, so that each later step reads only its own rows and columns."""
         raw = self.warehouse.bronze["impressions"].read().selectExpr(*IMPRESSIONS.names)
-        ranked = checkpointed(rank_reports(self.scope.clean_reports(raw), self.scope.dedup_keys))
-        self._together(
-            partial(self._store_survivors, ranked.where("_dedup_rank = 1")),
-            partial(self._store_losers, ranked.where("_dedup_rank > 1")),
-        )
+        ranked = rank_reports(self.scope.clean_reports(raw), self.scope.dedup_keys)
+        return stored(ranked.selectExpr("*", "if(_dedup_rank = 1, 'won', 'lost') AS fate"), "fate")
+
+    @property
+    def _survivors(self) -> DataFrame:
+        return self._ranked.where("fate = 'won'")
 
-    def _store_survivors(self, survivors: DataFrame) -> None:
-        self._store("impressions_clean", survivors)
-        survivors = self._stored("impressions_clean")
+    @cached_property
+    def _events(self) -> DataFrame:
         raw = self.warehouse.bronze["events"].read().selectExpr(*EVENTS.names)
         dimensions = sorted(set(self.warehouse.gold.definitions.values()))
-        events = checkpointed(attach_events(clean_events(raw), survivors, dimensions))
-        pairs = repeated_keys(events, ["reg_date", "uid", "tag"], "event_count")
+        return checkpointed(attach_events(clean_events(raw), self._survivors, dimensions))
+
+    @cached_property
+    def _marts(self) -> DataFrame:
+        definitions = self.warehouse.gold.definitions
+        groups = group_silver(self._survivors, self._events, definitions)
+        marts = groups if self.keep_null_keys else apply_classic_rules(groups, definitions)
+        return checkpointed(marts)
+
+    def _deduplicate(self) -> None:
+        losers = self._ranked.where("fate = 'lost'")
+        self._together(self._store_survivors, partial(self._store_losers, losers))
+
+    def _store_survivors(self) -> None:
+        """The marts are worked out beside silver, but are never ahead of it."""
+        self._together(partial(self._store, "impressions_clean", self._survivors), self.prepare)
+        pairs = repeated_keys(self._events, ["reg_date", "uid", "tag"], "event_count")
         self._together(
-            partial(self._store_marts, survivors, events),
-            partial(self._store, "events_clean", events),
+            partial(self.warehouse.gold.write_settled, self._marts, self.scope.dates),
+            partial(self._store, "events_clean", self._events),
             partial(self._store, "duplicate_event_pairs", pairs),
         )
 
-    def _store_marts(self, survivors: DataFrame, events: DataFrame) -> None:
-        gold = self.warehouse.gold
-        groups = group_silver(survivors, events, gold.definitions)
-        marts = groups if self.keep_null_keys else apply_classic_rules(groups, gold.definitions)
-        gold.write(marts, self.scope.dates)
-
     def _store_losers(self, losers: DataFrame) -> None:
         self._store("deduplicated_impression_rows", losers)
         uids = self._stored("deduplicated_impression_rows").groupBy("process_date", "uid")

@@ -78,7 +78,10 @@ class MartTables:
 
     def write(self, stacked: DataFrame, dates: Collection[Partition] | None = None) -> None:
         """Replace `dates` in every mart, or by default the whole marts."""
-        stacked = checkpointed(stacked)
+        self.write_settled(checkpointed(stacked), dates)
+
+    def write_settled(self, stacked: DataFrame, dates: Collection[Partition] | None) -> None:
+        """The same for rows that are stored or checkpointed, and so can be read once per mart."""
 
         def write_mart(name: str) -> None:
             self.tables[name].replace(pick_mart(stacked, name, self.definitions[name]), dates)
