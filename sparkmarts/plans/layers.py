@@ -22,14 +22,14 @@ from sparkmarts.plans.audit import InputAudit, audit_bronze
 from sparkmarts.plans.scope import Scope
 from sparkmarts.plans.warehouse import Warehouse
 from sparkmarts.runtime.parallel import run_together
-from sparkmarts.runtime.scratch import checkpointed, stored
+from sparkmarts.runtime.scratch import checkpointed, discard, stored
 from sparkmarts.schemas import EVENTS, IMPRESSIONS
 from sparkmarts.sources.tables import ROWS_PER_FILE
 
 
 @dataclass(frozen=True)
 class LayerBuilder:
-    """Writes one scope of all tables above the bronze of a warehouse."""
+    """Writes one scope of all tables above the bronze of a warehouse, once."""
 
     warehouse: Warehouse
     scope: Scope
@@ -42,6 +42,7 @@ class LayerBuilder:
     def build(self) -> None:
         """Replace the scope in every table. The metrics come last, and count what was stored."""
         audit, _ = self._together(self._store_orphans, self._deduplicate)
+        discard(self._ranked)
         sizes = metrics.stored_sizes(self.warehouse, self.scope)
         marts = self.warehouse.gold.definitions
         self._store("run_metrics", metrics.run_metrics(sizes, audit.metrics, self.scope, marts))

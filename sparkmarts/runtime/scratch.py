@@ -4,12 +4,16 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The folder that `stored` has made for each of its results. Nothing else can be discarded.
+_OWN_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share, as named by `spark.checkpoint.dir`.
@@ -43,12 +47,21 @@ def stored(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute `rows` once, into a Parquet table in the shared folder, and continue from there.
 
     Unlike a checkpoint it is compressed, and its readers skip the columns and partitions that
-    they don't need. It stays until the folder's retention rule takes it.
+    they don't need. It stays until `discard` or the folder's retention rule takes it.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "rows")
     rows.write.parquet(path, partitionBy=partition_by, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _OWN_FOLDERS[table] = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Remove the files of a result of `stored`, once nothing that reads them will run again."""
+    spark = table.sparkSession
+    folder = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(_OWN_FOLDERS.pop(table))
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 @contextmanager

@@ -1,6 +1,7 @@
 """Parquet tables with a declared schema, replaced whole or by partition."""
 
 import logging
+import time
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -20,6 +21,7 @@ Partition = str | None
 ROWS_PER_FILE = 2_000_000
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_SECONDS_FOR_A_COUNT = 60
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -148,8 +150,8 @@ class Table:
             log.error("Could not write %s (overwrite): %s", self.path, cause)
             self._report(Write(self.path, "overwrite", None, cause))
             raise
-        count = written.get["rows"]
-        log.info("Wrote %d rows to %s (overwrite)", count, self.path)
+        count = _observed_rows(written)
+        log.info("Wrote %s rows to %s (overwrite)", count, self.path)
         self._report(Write(self.path, "overwrite", count, None))
 
     def _writer(self, rows: DataFrame, written: Observation, rebalance: bool) -> DataFrameWriter:
@@ -174,5 +176,15 @@ class Table:
         nothing.write.mode("overwrite").parquet(partition_folder)
 
 
+def _observed_rows(written: Observation) -> int | None:
+    """The count comes as an event, which a busy Spark may drop. A job mustn't hang on that."""
+    deadline, arrival = time.monotonic() + _SECONDS_FOR_A_COUNT, written._jo.future()
+    while not arrival.isCompleted():
+        if time.monotonic() > deadline:
+            return None
+        time.sleep(0.005)
+    return written.get["rows"]
+
+
 def _spelled(partition: Partition) -> str:
     return _NULL_PARTITION if partition is None else partition

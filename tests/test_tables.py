@@ -4,7 +4,13 @@ from types import SimpleNamespace
 import pytest
 
 from sparkmarts.runtime.parallel import run_together
-from sparkmarts.runtime.scratch import CHECKPOINT_SETTING, new_folder, shared_folder
+from sparkmarts.runtime.scratch import (
+    CHECKPOINT_SETTING,
+    discard,
+    new_folder,
+    shared_folder,
+    stored,
+)
 from sparkmarts.schemas import INT, STRING, schema_of
 from sparkmarts.sources import files
 from sparkmarts.sources.tables import Table
@@ -76,6 +82,15 @@ def test_scratch_space_is_the_folder_that_the_cluster_names():
     assert new_folder(session, "job").startswith("hdfs:///shared/job-")
 
 
+def test_only_a_scratch_table_of_this_process_can_be_discarded(spark, table):
+    scratch = stored(table.read(), partition_by="label")
+    assert bag(scratch) == bag(table.read())
+    discard(scratch)
+    assert not any(files.exists(spark, file) for file in scratch.inputFiles())
+    with pytest.raises(KeyError):
+        discard(table.read())
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_folder(cluster_session({}))
