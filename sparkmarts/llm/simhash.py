@@ -1,7 +1,7 @@
 """Near-duplicate detection by SimHash fingerprints and pivot distance tables.
 
 By the triangle inequality, two fingerprints are at least as far apart as their distances to any
-reference fingerprint (a pivot) differ. A table of the distances to many pivots therefore rules out
+fixed fingerprint (a pivot) differ. A table of the distances to many pivots therefore rules out
 nearly all pairs, and only the rest are compared (Micó, Oncina and Vidal, LAESA, 1994).
 
 To spread the search, fingerprints are dealt into cells first. Two that differ in at most d bits

@@ -38,7 +38,7 @@ class UrlModel:
 
 
 def label_by_host_words(pages: DataFrame, words: Sequence[str] = SPAM_WORDS) -> DataFrame:
-    """Weak labels for want of reviewed ones: each `url`, `blocked` if its host has one of `words`.
+    """Weak labels for want of checked ones: each `url`, `blocked` if its host has one of `words`.
 
     The trees never see the words. They learn the shape of such URLs, and so find others too.
     """
