@@ -5,6 +5,7 @@ Everything is a built-in expression on one row, so there is no shuffle and no Py
 """
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -161,22 +162,35 @@ def measure_texts(docs: DataFrame, min_words: int = 50, max_repeat_percent: int
 
 
 def _repeat_words(words: Column) -> Column:
-    """Sort the windows with their places; equal neighbours cover three words each."""
+    """Windows are first compared as numbers, and only those with a twin then by their words."""
 
-    def window(at: Column) -> Column:
-        spelled = F.concat_ws(" ", words[at], words[at + 1], words[at + 2])
-        return F.struct(spelled.alias("words"), at.alias("at"))
+    def window(at: Column) -> list[Column]:
+        return [words[at], words[at + 1], words[at + 2]]
 
-    def covered(ordered: Column) -> Column:
+    def hash_and_place(at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(at)), 32) + at
+
+    def spelled(number: Column) -> Column:
+        at = number.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(at)).alias("words"), at.alias("at"))
+
+    numbers = F.transform(F.sequence(F.lit(0), F.size(words) - 3), hash_and_place)
+    likely = _having_twins(numbers, lambda number: F.shiftright(number, 32))
+    repeated = _having_twins(F.transform(likely, spelled), lambda own: own["words"])
+    places = F.flatten(F.transform(repeated["at"], lambda at: F.array(at, at + 1, at + 2)))
+    return F.when(F.size(words) > 3, F.size(F.array_distinct(places))).otherwise(0).cast("bigint")
+
+
+def _having_twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items that share their key, by which they must sort first, with another."""
+
+    def among(ordered: Column) -> Column:
         def has_twin(own: Column, rank: Column) -> Column:
-            neighbours = F.get(ordered, rank - 1)["words"], F.get(ordered, rank + 1)["words"]
-            return own["words"].isin(*neighbours)
+            return key(own).isin(key(F.get(ordered, rank - 1)), key(F.get(ordered, rank + 1)))
 
-        places = F.transform(F.filter(ordered, has_twin)["at"], lambda at: F.sequence(at, at + 2))
-        return F.size(F.array_distinct(F.flatten(places))).cast("bigint")
+        return F.filter(ordered, has_twin)
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - 3), window)
-    return F.when(F.size(words) > 3, let(F.sort_array(windows), covered)).otherwise(0)
+    return let(F.sort_array(items), among)
 
 
 def _with_fields(docs: DataFrame, fields: Column) -> DataFrame:
