@@ -20,7 +20,7 @@ from sparkmarts.llm.token_files import read_token_files, write_token_files
 from sparkmarts.llm.tokens import Vocabulary
 from sparkmarts.llm.url_filter import judge_urls, label_by_host_words, train_url_model
 from sparkmarts.llm.warc import write_archives
-from sparkmarts.runtime.scratch import new_folder
+from sparkmarts.runtime.scratch import new_folder, stored
 
 TOKENIZER = "byte_bpe_50k.json"
 SHARDS = 24
@@ -78,7 +78,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "crc32(coalesce(text, '')) AS text_crc32",
     )
     dimensions = ["lang", "source", "size"]
-    sharded = hilbert_shards(docs, dimensions, SHARDS, ties=["text_crc32", "doc_id"])
+    sharded = hilbert_shards(stored(docs), dimensions, SHARDS, ties=["text_crc32", "doc_id"])
     return sharded.selectExpr(
         "doc_id",
         "size",

@@ -39,7 +39,8 @@ def hilbert_shards(
 
     The row counts of the shards are at most one apart. With `weight`, a column of non-negative
     integers where null is 0, each shard's sum is within the largest weight of the mean instead.
-    With fewer rows than shards, some stay empty.
+    With fewer rows than shards, some stay empty. The dimensions are read twice, so `rows` should
+    be stored if they are costly to derive.
     """
     if shards < 1 or not 0 < bits * len(dimensions) < 64:
         raise ValueError("Sharding needs a shard, a dimension, and under 64 bits in all")
