@@ -26,8 +26,10 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def binary_array(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """One binary value for each stretch of `values` between two `bounds`, without copying."""
-    buffers = [None, pa.py_buffer(bounds.astype(np.int64) * values.itemsize), pa.py_buffer(values)]
-    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
+    if bounds[-1] * values.itemsize >= 1 << 31:
+        raise ValueError("A batch of binary values must be smaller than 2 GB")
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32) * values.itemsize), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
 def bounds_of(sizes: Iterable[int] | np.ndarray) -> np.ndarray:

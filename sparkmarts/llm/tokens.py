@@ -21,7 +21,11 @@ from tokenizers import Tokenizer
 
 from sparkmarts.llm.batches import as_bytes, binary_array, by_bytes, flat_bytes, portions
 
-_BATCH_BYTES = 12 << 20
+# Texts of so many bytes share their distinct words. All else is done in smaller parts.
+_BATCH_BYTES = 16 << 20
+_BYTES_AT_ONCE = 1 << 19
+# What the tokenizer needs for any text, even an empty one, counted as bytes of text.
+_BYTES_PER_CALL = 64
 # Latin, Greek and Cyrillic letters after at most one space: a single piece for the tokenizer.
 _PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]+$"
 # UTF-8 never has this byte, so no merge involves it.
@@ -53,13 +57,15 @@ class Vocabulary:
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        by_word = _splits_at_words(json.loads(self.definition))
+        encode = _encode_by_word if _splits_at_words(json.loads(self.definition)) else _encode_whole
         for batch in by_bytes(batches, "text", _BATCH_BYTES):
-            ids = (_encode_by_word if by_word else _encode_whole)(tokenizer, batch["text"])
-            bounds = ids.offsets.to_numpy()
-            closed = np.insert(ids.values.to_numpy(), bounds[1:], self.end_id)
-            closed = pa.LargeListArray.from_arrays(bounds + np.arange(len(bounds)), closed)
-            yield batch.drop_columns("text").append_column("ids", closed)
+            others = batch.drop_columns("text")
+            for ids in encode(tokenizer, batch["text"]):
+                bounds = ids.offsets.to_numpy()
+                closed = np.insert(ids.values.to_numpy(), bounds[1:], self.end_id)
+                closed = pa.LargeListArray.from_arrays(bounds + np.arange(len(bounds)), closed)
+                yield others[: len(ids)].append_column("ids", closed)
+                others = others[len(ids) :]
 
 
 def _splits_at_words(definition: dict) -> bool:
@@ -84,27 +90,38 @@ def _is_plain_marker(token: dict) -> bool:
     return not looks_around and re.fullmatch(r"<[\w|/]+>", token["content"]) is not None
 
 
-def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> pa.LargeListArray:
+def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[pa.LargeListArray]:
+    """The ids of the texts, a few at a time."""
     texts = as_bytes(texts)
-    parts = [pa.array([], pa.large_list(pa.uint32()))]
-    for rows in portions(pc.binary_length(texts).to_numpy() + 64, 1 << 20):
+    for rows in portions(pc.binary_length(texts).to_numpy() + _BYTES_PER_CALL, _BYTES_AT_ONCE):
         decoded = [text.decode(errors="replace") for text in texts[rows].to_pylist()]
         encoded = tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        parts.append(pa.array([encoding.ids for encoding in encoded], parts[0].type))
-    return pa.concat_arrays(parts)
+        yield pa.array([encoding.ids for encoding in encoded], pa.large_list(pa.uint32()))
 
 
-def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> pa.LargeListArray:
-    data, bounds = flat_bytes(texts)
-    cuts = _word_bounds(data, bounds)
-    words = binary_array(data, cuts).dictionary_encode()
+def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[pa.LargeListArray]:
+    """The same as `_encode_whole`."""
+    words, first_words = _distinct_words(texts)
     is_plain = pc.match_substring_regex(words.dictionary.view(pa.string()), _PLAIN_WORD)
     plain = _encode_plain(tokenizer, words.dictionary.filter(is_plain))
     other = _encode_whole(tokenizer, words.dictionary.filter(pc.invert(is_plain)))
     place = pc.subtract(pc.rank(is_plain, tiebreaker="first"), 1)
-    ids = pa.concat_arrays([other, plain]).take(place).take(words.indices)
-    first_words = np.searchsorted(cuts, bounds)
-    return pa.LargeListArray.from_arrays(ids.offsets.take(first_words), ids.values)
+    ids_of_word = pa.concat_arrays([*other, plain]).take(place)
+    for rows in portions(pc.binary_length(texts).fill_null(0).to_numpy(), _BYTES_AT_ONCE):
+        firsts = first_words[rows.start : rows.stop + 1]
+        ids = ids_of_word.take(words.indices[firsts[0] : firsts[-1]])
+        yield pa.LargeListArray.from_arrays(ids.offsets.take(firsts - firsts[0]), ids.values)
+
+
+def _distinct_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of all texts end to end, and the bounds of the texts among them."""
+    data, bounds = flat_bytes(texts)
+    cuts = [np.zeros(1, np.int64)]
+    for rows in portions(np.diff(bounds), _BYTES_AT_ONCE):
+        own = bounds[rows.start : rows.stop + 1]
+        cuts.append(own[0] + _word_bounds(data[own[0] : own[-1]], own - own[0])[1:])
+    cuts = np.concatenate(cuts)
+    return binary_array(data, cuts).dictionary_encode(), np.searchsorted(cuts, bounds)
 
 
 def _word_bounds(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -125,14 +142,13 @@ def _word_bounds(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 def _encode_plain(tokenizer: Tokenizer, words: pa.Array) -> pa.LargeListArray:
     """Words that need no splitting go straight to the BPE model, many in one call."""
     model, alphabet = Tokenizer(tokenizer.model), _byte_alphabet()
-    listed = words.to_pylist()
 
     def encode(start: int) -> list[int]:
-        joined = _SEPARATOR.join(listed[start : start + _WORDS_PER_CALL]) + _SEPARATOR
+        joined = _SEPARATOR.join(words[start : start + _WORDS_PER_CALL].to_pylist()) + _SEPARATOR
         spelled, _ = codecs.charmap_decode(joined, "strict", alphabet)
         return model.encode_batch_fast([spelled], add_special_tokens=False)[0].ids
 
-    calls = map(encode, range(0, len(listed), _WORDS_PER_CALL))
+    calls = map(encode, range(0, len(words), _WORDS_PER_CALL))
     ids = np.fromiter(chain.from_iterable(calls), np.uint32)
     ends = np.flatnonzero(ids == model.token_to_id(alphabet[_SEPARATOR[0]]))
     bounds = np.concatenate([[0], ends - np.arange(len(ends))])

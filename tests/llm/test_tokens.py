@@ -21,7 +21,8 @@ def test_ids_are_those_of_the_whole_text(name):
     texts = ["".join(draw.choices(PARTS, k=draw.randint(0, 12))) for _ in range(20_000)]
     batches = [[None, *texts, "a" * 20_000], [None, ""], ["plain words only"], ["?!"]]
     vocabulary = Vocabulary.load(name, end_id=7)
-    encoded = vocabulary.encode(pa.record_batch({"text": texts}) for texts in batches)
+    encoded = list(vocabulary.encode(pa.record_batch({"own": b, "text": b}) for b in batches))
+    assert [text for batch in encoded for text in batch["own"].to_pylist()] == sum(batches, [])
     whole = Tokenizer.from_str(vocabulary.definition).encode_batch(
         [text or "" for texts in batches for text in texts], add_special_tokens=False
     )
