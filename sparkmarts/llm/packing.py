@@ -19,6 +19,7 @@ from sparkmarts.llm.batches import binary_array, bounds_of, ranges
 from sparkmarts.llm.expressions import uniform_hash
 from sparkmarts.llm.tokens import Vocabulary
 from sparkmarts.runtime.scratch import stored
+from sparkmarts.runtime.settings import shuffle_partitions
 
 _PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long"
 _PLACE = ("sequence_id", "offset")
@@ -89,7 +90,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, group_size: int = 4096)
         return pa.table([rows.take(order), sequence_id, offset], ["row", *_PLACE])
 
     schema = numbered.selectExpr("row", *[f"bigint(NULL) AS {name}" for name in _PLACE]).schema
-    dealt = numbered.withColumn("group", F.pmod(F.xxhash64("id"), F.lit(groups)))
+    grouped = numbered.withColumn("group", F.pmod(F.hash("id"), F.lit(groups)))
+    # In turn, since a hash would give some tasks several times as many groups as others.
+    dealt = grouped.repartitionById(min(groups, shuffle_partitions(pieces.sparkSession)), "group")
     return dealt.groupBy("group").applyInArrow(pack, schema).select("row.*", *_PLACE)
 
 
