@@ -35,6 +35,7 @@ from sparkmarts.runtime.scratch import stored
 # The length of anchors as a share of the window: at first, and in each further cut of a bucket.
 _ANCHOR_SHARES = (0.4, 0.84, 0.96, 1.0)
 _SUFFIXES_AT_ONCE = 1 << 13
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _RUNS = f"anchor long, salt long, is_repeated boolean, key {KEY_TYPE}, start int, windows int"
 _SEGMENTS = f"anchor long, bytes binary, key {KEY_TYPE}, start int, copies long"
 _SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
@@ -96,8 +97,8 @@ def _with_spans(docs: DataFrame, window: int, keep_first: bool, bucket_size: int
     texts = rows.select("key", "text").where(F.octet_length("text") >= window)
     coarse, *finer = [max(round(share * window), 1) for share in _ANCHOR_SHARES]
 
-    suspects = stored(_suspect_runs(texts, window, coarse))
-    segments = stored(_merge_equal(_cut_segments(texts, suspects, window)))
+    suspects = _settled(_suspect_runs(texts, window, coarse))
+    segments = _settled(_merge_equal(_cut_segments(texts, suspects, window)))
     windows = F.octet_length("bytes") - (window - 1)
     recuts = [partial(_cut_finer, window=window, anchor_bytes=length) for length in finer]
     buckets = (
@@ -110,11 +111,26 @@ def _with_spans(docs: DataFrame, window: int, keep_first: bool, bucket_size: int
     )
     clear = partial(_clear_windows, window=window, keep_first=keep_first)
     cleared = buckets.mapInArrow(clear, f"key {KEY_TYPE}, start int, windows int")
-    spans = stored(_removed_spans(suspects, cleared, window))
+    spans = _settled(_removed_spans(suspects, cleared, window))
     judged = rows.drop("text").join(spans, "key", "left")
     return judged.withColumn("spans", F.coalesce("spans", F.array()))
 
 
+def _settled(rows: DataFrame) -> DataFrame:
+    """Store `rows`, and have Spark drop the shuffles that led to them as soon as they are written.
+
+    By default it waits for a garbage collection, and meanwhile the disks hold the shuffles of all
+    steps, each about as large as the corpus. The session gets its own setting back.
+    """
+    settings = rows.sparkSession.conf
+    earlier = settings.get(_DROP_SHUFFLES)
+    settings.set(_DROP_SHUFFLES, "true")
+    try:
+        return stored(rows)
+    finally:
+        settings.set(_DROP_SHUFFLES, earlier)
+
+
 def _suspect_runs(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
     """Per document `key`, its `runs` whose anchor occurs more than once."""
     # Sorted, so that a task that is run again forms the same batches and picks the same salts.
