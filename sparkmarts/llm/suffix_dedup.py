@@ -30,7 +30,7 @@ from sparkmarts.llm.batches import binary_array, bounds_of, by_bytes, flat_bytes
 from sparkmarts.llm.expressions import let
 from sparkmarts.llm.frames import KEY_TYPE, keyed, split_crowded
 from sparkmarts.llm.previous_factors import longest_previous_factors, suffix_array
-from sparkmarts.runtime.scratch import stored
+from sparkmarts.runtime.scratch import discard, stored
 
 # The length of anchors as a share of the window: at first, and in each further cut of a bucket.
 _ANCHOR_SHARES = (0.4, 0.84, 0.96, 1.0)
@@ -112,6 +112,8 @@ def _with_spans(docs: DataFrame, window: int, keep_first: bool, bucket_size: int
     clear = partial(_clear_windows, window=window, keep_first=keep_first)
     cleared = buckets.mapInArrow(clear, f"key {KEY_TYPE}, start int, windows int")
     spans = _settled(_removed_spans(suspects, cleared, window))
+    discard(suspects)
+    discard(segments)
     judged = rows.drop("text").join(spans, "key", "left")
     return judged.withColumn("spans", F.coalesce("spans", F.array()))
 
