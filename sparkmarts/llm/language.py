@@ -120,29 +120,31 @@ class LanguageModel:
 def train_language_model(
     labelled: DataFrame, order: int = 3, texts_per_language: int = 5_000, max_grams: int = 500_000
 ) -> LanguageModel:
-    """Learn from `text` and `lang`. Rows without either are ignored, and copies count once.
+    """Learn from `text` and `lang`. Nulls and empty texts are ignored, and copies count once.
 
-    Contexts have up to `order` bytes. A language with more than `texts_per_language` rows is
-    sampled down to about that many whole texts, by their hash. Only the `max_grams` most frequent
-    grams are kept, which bounds the model that is collected and sent to the executors.
+    Contexts have up to `order` bytes. A language with more than `texts_per_language` different
+    texts is sampled down to about that many whole ones, by their hash. Only `max_grams` grams are
+    kept, which bounds the model that is collected and sent to the executors: those that are most
+    frequent per text of their language, so that a rare language keeps its share.
     """
     if not 0 <= order <= 6:
         raise ValueError(f"The order must be from 0 to 6: {order}")
-    usable = labelled.selectExpr("string(lang)", "string(text)").where("lang IS NOT NULL")
-    sizes = usable.groupBy("lang").count().limit(_MAX_LANGUAGES + 1).collect()
+    pairs = labelled.selectExpr("string(lang)", "string(text)")
+    usable = pairs.where("lang IS NOT NULL AND text <> ''")
+    different = usable.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")))
+    sizes = different.limit(_MAX_LANGUAGES + 1).collect()
     if len(sizes) > _MAX_LANGUAGES:
         raise ValueError(f"More than {_MAX_LANGUAGES} different labels can't all be languages")
     if not sizes:
         return LanguageModel(order, {})
-    shares = F.create_map(
-        *[F.lit(value) for lang, size in sizes for value in (lang, texts_per_language / size)]
-    )
-    sample = usable.where(uniform_hash(F.col("text")) < shares[F.col("lang")]).distinct()
+    texts = F.create_map(*[F.lit(value) for size in sizes for value in size])[F.col("lang")]
+    sample = usable.where(uniform_hash(F.col("text")) < texts_per_language / texts).distinct()
+    per_text = F.col("count") / F.least(texts, F.lit(texts_per_language))
     counts = (
         sample.mapInArrow(partial(_count_grams, order=order), "lang string, gram long, count long")
         .groupBy("lang", "gram")
         .agg(F.sum("count").alias("count"))
-        .orderBy(F.desc("count"), "gram", "lang")
+        .orderBy(per_text.desc(), "gram", "lang")
         .limit(max_grams)
         .toArrow()
     )

@@ -107,3 +107,21 @@ def test_a_model_within_tight_bounds_still_tells_languages_apart(spark):
     many = frame(spark, [(n, prose(n, 50, lang), lang) for lang in SYLLABLES for n in range(60)])
     small = train_language_model(many, texts_per_language=10, max_grams=300)
     assert identify_languages(many, small).where("lang <> lang_pred").isEmpty()
+
+
+@pytest.mark.parametrize("filler", [None, "", prose(-1, 30, "de")], ids=["null", "empty", "copy"])
+def test_a_flood_of_empty_rows_or_copies_does_not_thin_out_the_sample(spark, filler):
+    once, flood = ([(n, filler, "de") for n in range(rows)] for rows in (1, 3_000))
+    expected = train_language_model(frame(spark, TRAINING + once), texts_per_language=10)
+    flooded = train_language_model(frame(spark, TRAINING + flood), texts_per_language=10)
+    texts = pa.array([prose("new", 40, lang) for lang in SYLLABLES])
+    assert list(flooded.trees) == list(SYLLABLES)
+    assert (flooded.code_lengths(texts) == expected.code_lengths(texts)).all()
+
+
+def test_a_common_language_does_not_crowd_a_rare_one_out_of_the_model(spark):
+    common = [(n, prose(n, 200), "en") for n in range(300)]
+    rare = [(n, prose(n, 200, "fr"), "fr") for n in range(2)]
+    small = train_language_model(frame(spark, common + rare), max_grams=200)
+    new = frame(spark, [(1, prose("new", 50, lang), lang) for lang in ("en", "fr")])
+    assert identify_languages(new, small).where("lang <> lang_pred").isEmpty()
