@@ -1,7 +1,7 @@
 """Token ids of whole texts, from a file of the `tokenizers` library.
 
 Most of a corpus is the same words over again. A byte-level BPE tokenizer never merges across the
-end of a word, so each distinct word of a batch is encoded once and the ids are copied. They are
+end of a word, so each distinct word of a task is encoded once and the ids are copied. They are
 exactly those of encoding the whole text, which is what any other kind of tokenizer gets.
 """
 
@@ -11,6 +11,7 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from functools import partial
 from itertools import chain, count
 from pathlib import Path
 
@@ -24,6 +25,8 @@ from sparkmarts.llm.batches import as_bytes, binary_array, by_bytes, flat_bytes,
 # Texts of so many bytes share their distinct words. All else is done in smaller parts.
 _BATCH_BYTES = 16 << 20
 _BYTES_AT_ONCE = 1 << 19
+# What a task keeps of words and their ids from batch to batch. The frequent ones come early.
+_REMEMBERED_BYTES = 48 << 20
 # What the tokenizer needs for any text, even an empty one, counted as bytes of text.
 _BYTES_PER_CALL = 64
 # Latin, Greek and Cyrillic letters after at most one space: a single piece for the tokenizer.
@@ -31,6 +34,7 @@ _PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]+$"
 # UTF-8 never has this byte, so no merge involves it.
 _SEPARATOR = b"\xff"
 _WORDS_PER_CALL = 128
+_IDS = pa.large_list(pa.uint32())
 
 
 @dataclass(frozen=True)
@@ -57,10 +61,11 @@ class Vocabulary:
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        encode = _encode_by_word if _splits_at_words(json.loads(self.definition)) else _encode_whole
+        by_word = _splits_at_words(json.loads(self.definition))
+        encode = _WordEncoder(tokenizer).encode if by_word else partial(_encode_whole, tokenizer)
         for batch in by_bytes(batches, "text", _BATCH_BYTES):
             others = batch.drop_columns("text")
-            for ids in encode(tokenizer, batch["text"]):
+            for ids in encode(batch["text"]):
                 bounds = ids.offsets.to_numpy()
                 closed = np.insert(ids.values.to_numpy(), bounds[1:], self.end_id)
                 closed = pa.LargeListArray.from_arrays(bounds + np.arange(len(bounds)), closed)
@@ -96,21 +101,39 @@ def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[pa.LargeLis
     for rows in portions(pc.binary_length(texts).to_numpy() + _BYTES_PER_CALL, _BYTES_AT_ONCE):
         decoded = [text.decode(errors="replace") for text in texts[rows].to_pylist()]
         encoded = tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        yield pa.array([encoding.ids for encoding in encoded], pa.large_list(pa.uint32()))
-
-
-def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[pa.LargeListArray]:
-    """The same as `_encode_whole`."""
-    words, first_words = _distinct_words(texts)
-    is_plain = pc.match_substring_regex(words.dictionary.view(pa.string()), _PLAIN_WORD)
-    plain = _encode_plain(tokenizer, words.dictionary.filter(is_plain))
-    other = _encode_whole(tokenizer, words.dictionary.filter(pc.invert(is_plain)))
-    place = pc.subtract(pc.rank(is_plain, tiebreaker="first"), 1)
-    ids_of_word = pa.concat_arrays([*other, plain]).take(place)
-    for rows in portions(pc.binary_length(texts).fill_null(0).to_numpy(), _BYTES_AT_ONCE):
-        firsts = first_words[rows.start : rows.stop + 1]
-        ids = ids_of_word.take(words.indices[firsts[0] : firsts[-1]])
-        yield pa.LargeListArray.from_arrays(ids.offsets.take(firsts - firsts[0]), ids.values)
+        yield pa.array([encoding.ids for encoding in encoded], _IDS)
+
+
+class _WordEncoder:
+    """Encodes texts word by word, and remembers as many words as it has room for."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        self._words, self._ids = pa.array([], pa.binary()), pa.array([], _IDS)
+
+    def encode(self, texts: pa.Array) -> Iterator[pa.LargeListArray]:
+        """The same as `_encode_whole`."""
+        words, first_words = _distinct_words(texts)
+        ids_of_word = self._ids_of(words.dictionary)
+        for rows in portions(pc.binary_length(texts).fill_null(0).to_numpy(), _BYTES_AT_ONCE):
+            firsts = first_words[rows.start : rows.stop + 1]
+            ids = ids_of_word.take(words.indices[firsts[0] : firsts[-1]])
+            yield pa.LargeListArray.from_arrays(ids.offsets.take(firsts - firsts[0]), ids.values)
+
+    def _ids_of(self, distinct: pa.Array) -> pa.LargeListArray:
+        place = np.array(pc.index_in(distinct, self._words).fill_null(-1))
+        new = np.flatnonzero(place < 0)
+        is_plain = pc.match_substring_regex(distinct.take(new).view(pa.string()), _PLAIN_WORD)
+        is_plain = is_plain.to_numpy(zero_copy_only=False)
+        plain = _encode_plain(self._tokenizer, distinct.take(new[is_plain]))
+        other = _encode_whole(self._tokenizer, distinct.take(new[~is_plain]))
+        new = np.concatenate([new[is_plain], new[~is_plain]])
+        place[new] = len(self._ids) + np.arange(len(new))
+        words = pa.concat_arrays([self._words, distinct.take(new)])
+        ids = pa.concat_arrays([self._ids, plain, *other])
+        if words.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
+            self._words, self._ids = words, ids
+        return ids.take(place)
 
 
 def _distinct_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:

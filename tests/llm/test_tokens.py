@@ -6,8 +6,10 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from sparkmarts.llm import tokens
 from sparkmarts.llm.queries import TOKENIZER
 from sparkmarts.llm.tokens import Vocabulary
+from tests.llm.corpus import prose
 
 PARTS = [
     *"aZs'.,!7_é×ßЖω漢🙂\x00\x1c\x7f\t\r\x0b\x85\xa0 　́ÿ",
@@ -28,3 +30,13 @@ def test_ids_are_those_of_the_whole_text(name):
     )
     found = [ids for batch in encoded for ids in batch["ids"].to_pylist()]
     assert found == [[*encoding.ids, 7] for encoding in whole]
+
+
+@pytest.mark.parametrize("room", [0, 20_000, 1 << 20])
+def test_ids_do_not_depend_on_how_many_words_are_remembered(monkeypatch, room):
+    monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", room)
+    texts = [f"{prose(n % 20, 100, 'fr')} {n % 7}?! 漢字" for n in range(30)]
+    vocabulary = Vocabulary.load(TOKENIZER, end_id=7)
+    encoded = vocabulary.encode(pa.record_batch({"text": [text]}) for text in texts)
+    whole = Tokenizer.from_str(vocabulary.definition).encode_batch(texts, add_special_tokens=False)
+    assert [batch["ids"][0].as_py() for batch in encoded] == [[*own.ids, 7] for own in whole]
