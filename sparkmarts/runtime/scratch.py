@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark import StorageLevel
@@ -13,6 +14,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # The folder that `stored` has made for each of its results. Nothing else can be discarded.
 _OWN_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+# The results of `stored` since the running `stored_step` began.
+_STEP_TABLES: ContextVar[list[DataFrame]] = ContextVar("step_tables")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -54,9 +57,28 @@ def stored(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     rows.write.parquet(path, partitionBy=partition_by, compression="zstd")
     table = spark.read.schema(rows.schema).parquet(path)
     _OWN_FOLDERS[table] = path
+    _STEP_TABLES.get([]).append(table)
     return table
 
 
+def stored_step(step: Callable[[], DataFrame]) -> DataFrame:
+    """Store what `step` returns, and then discard the tables that it has stored on the way.
+
+    Tables that were stored earlier or by another thread stay, and so do all if the step fails.
+    """
+    on_the_way: list[DataFrame] = []
+    outer = _STEP_TABLES.set(on_the_way)
+    try:
+        rows = step()
+    finally:
+        _STEP_TABLES.reset(outer)
+    result = stored(rows)
+    for table in on_the_way:
+        if table in _OWN_FOLDERS:
+            discard(table)
+    return result
+
+
 def discard(table: DataFrame) -> None:
     """Remove the files of a result of `stored`, once nothing that reads them will run again."""
     spark = table.sparkSession

@@ -10,6 +10,7 @@ from sparkmarts.runtime.scratch import (
     new_folder,
     shared_folder,
     stored,
+    stored_step,
 )
 from sparkmarts.schemas import INT, STRING, schema_of
 from sparkmarts.sources import files
@@ -91,6 +92,19 @@ def test_only_a_scratch_table_of_this_process_can_be_discarded(spark, table):
         discard(table.read())
 
 
+def test_a_step_discards_only_what_it_stored_on_the_way(spark, table):
+    earlier, on_the_way = stored(table.read()), []
+
+    def step():
+        discard(stored(earlier))
+        on_the_way.append(stored(earlier))
+        on_the_way.append(stored_step(lambda: on_the_way[0]))
+        return on_the_way[1]
+
+    assert bag(stored_step(step)) == bag(earlier) == bag(table.read())
+    assert not any(files.exists(spark, file) for own in on_the_way for file in own.inputFiles())
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_folder(cluster_session({}))
