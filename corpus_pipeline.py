@@ -5,6 +5,8 @@ Every stage is a function of `(spark, docs, sf_dir)`, where `sf_dir` is the data
 Each accepts nulls in any column, repeated rows, further columns and an empty table.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkmarts.llm.decontamination import decontaminate
@@ -14,7 +16,7 @@ from sparkmarts.llm.queries import TOKENIZER, read_table
 from sparkmarts.llm.simhash import drop_near_duplicates
 from sparkmarts.llm.suffix_dedup import remove_repeats
 from sparkmarts.llm.tokens import Vocabulary
-from sparkmarts.runtime.scratch import stored
+from sparkmarts.runtime.scratch import discard, stored_step
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,8 +61,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the `STAGES` to the documents. Each one's result is stored in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the `STAGES` to the documents. Each one's result is stored in the shared folder.
+
+    It is discarded once the next is written, so the folder doesn't gain a corpus with each stage.
+    """
+    docs = raw = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        result = stored_step(partial(stage, spark, docs, sf_dir))
+        if docs is not raw:
+            discard(docs)
+        docs = result
     return docs
