@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from sparkmarts.llm import queries
 from sparkmarts.llm.tokens import Vocabulary
+from sparkmarts.runtime.scratch import shared_folder
 from tests.llm import corpus
 from tests.llm.corpus import frame, odd_documents, prose, with_clashing_columns
 
@@ -43,7 +44,10 @@ def test_planted_cases_are_caught_and_clean_documents_come_through_whole(spark,
         35: f"{prose(35, 2_000)} {item} {prose(-35, 900)}",
     }
     documents = [(n, text, labels.get(n)) for n, text in (clean | planted).items()]
+    scratch = Path(shared_folder(spark).removeprefix("file:"))
+    earlier = set(scratch.rglob("rows-*"))
     pieces = corpus_pipeline.run(spark, data_folder(tmp_path, documents, benchmark=[(1, item)]))
+    assert len(set(scratch.rglob("rows-*")) - earlier) == 1
 
     ids = defaultdict(list)
     for piece in pieces.orderBy("start").collect():
