@@ -3,14 +3,15 @@
 Each language gets a tree of the byte contexts seen in its training texts. A text is coded under
 each tree, with the statistics frozen, and belongs to the language that needs the fewest bits.
 Escapes follow method C with full exclusion (Moffat, "Implementing the PPM data compression
-scheme", 1990). Spark counts the contexts; scoring is one pass without a shuffle.
+scheme", 1990). Spark counts the contexts. Scoring has no shuffle, and takes one pass over the
+texts for each block of languages whose trees are sent to the executors together.
 
 A *gram* is a byte with the bytes before it, packed into an integer with the latest one lowest.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -19,16 +20,20 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkmarts.llm.batches import bounds_of, flat_bytes
+from sparkmarts.llm.batches import bounds_of, flat_bytes, rolled
 from sparkmarts.llm.expressions import uniform_hash
+from sparkmarts.runtime.scratch import discard, stored
 
 UNDETERMINED = "und"
 
 _MAX_LANGUAGES = 10_000
 _BLOCK_BYTES = 1 << 21
+# Once the trees of a pass have about this many grams, further languages wait for the next.
+_GRAMS_PER_PASS = 2_000_000
 # Code lengths are added up as integers, so that a text's sum doesn't depend on its neighbours.
 _UNITS_PER_BIT = 1 << 24
-_PREDICTION = "struct<lang_pred: string, score: double, bits_per_byte: double>"
+_COUNTS = "lang string, gram long, count long"
+_BEST = "struct<lang: string, score: double, bits: double>"
 
 
 class _Level(NamedTuple):
@@ -83,49 +88,40 @@ class ContextTree:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A context tree for each language, in the order of their names."""
+    """The `counts` of all grams, and in `sizes` how many each language has, in order of name."""
 
     order: int
-    trees: dict[str, ContextTree]
+    counts: DataFrame
+    sizes: dict[str, int]
+
+    @cached_property
+    def trees(self) -> dict[str, ContextTree]:
+        """All trees at once, in this process. Scoring a DataFrame doesn't need that."""
+        return self.trees_of(list(self.sizes))
+
+    def trees_of(self, langs: list[str]) -> dict[str, ContextTree]:
+        """The whole tree of each of these languages."""
+        counts = self.counts.where(F.col("lang").isin(langs)).toArrow()
+        trees = {}
+        for lang in langs:
+            own = counts.filter(pc.equal(counts["lang"], lang))
+            trees[lang] = ContextTree(own["gram"].to_numpy(), own["count"].to_numpy(), self.order)
+        return trees
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """The bits of each whole text (rows) under each language (columns)."""
-        units = np.zeros((len(texts), len(self.trees)), np.int64)
-        for grams, bounds in _gram_blocks(texts, self.order):
-            encoded = pa.array(grams).dictionary_encode()
-            distinct, codes = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
-            for column, tree in enumerate(self.trees.values()):
-                costs = np.rint(tree.code_lengths(distinct) * _UNITS_PER_BIT).astype(np.int64)
-                units[:, column] += np.diff(bounds_of(costs.take(codes))[bounds])
-        return units / _UNITS_PER_BIT
-
-    def prediction(self, text: Column) -> Column:
-        """A struct of the three columns that `identify_languages` describes."""
-
-        def predict(texts: pa.Array) -> pa.Array:
-            bits = self.code_lengths(texts)
-            fewest = bits.min(axis=1)
-            posterior = 1 / np.exp2(fewest[:, None] - bits).sum(axis=1)
-            sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-            best = pa.array(list(self.trees)).take(bits.argmin(axis=1))
-            columns = [best, pa.array(posterior), pa.array(fewest / np.maximum(sizes, 1))]
-            return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "bits_per_byte"])
-
-        unknown = F.struct(F.lit(UNDETERMINED), F.lit(0), F.lit(None)).cast(_PREDICTION)
-        if not self.trees:
-            return unknown
-        return F.when(_has_letter(text), F.arrow_udf(predict, _PREDICTION)(text)).otherwise(unknown)
+        return _code_lengths(texts, self.trees, self.order)
 
 
 def train_language_model(
-    labelled: DataFrame, order: int = 3, texts_per_language: int = 5_000, max_grams: int = 500_000
+    labelled: DataFrame, order: int = 3, texts_per_language: int = 5_000
 ) -> LanguageModel:
     """Learn from `text` and `lang`. Nulls and empty texts are ignored, and copies count once.
 
     Contexts have up to `order` bytes. A language with more than `texts_per_language` different
-    texts is sampled down to about that many whole ones, by their hash. Only `max_grams` grams are
-    kept, which bounds the model that is collected and sent to the executors: those that are most
-    frequent per text of their language, so that a rare language keeps its share.
+    texts is sampled down to about that many whole ones, by their hash. Every gram of these texts
+    is kept, so no language's tree depends on another's texts. The counts are `stored`: a model
+    that is trained within a `stored_step` lasts as long as that step.
     """
     if not 0 <= order <= 6:
         raise ValueError(f"The order must be from 0 to 6: {order}")
@@ -136,23 +132,15 @@ def train_language_model(
     if len(sizes) > _MAX_LANGUAGES:
         raise ValueError(f"More than {_MAX_LANGUAGES} different labels can't all be languages")
     if not sizes:
-        return LanguageModel(order, {})
+        return LanguageModel(order, labelled.sparkSession.createDataFrame([], _COUNTS), {})
     texts = F.create_map(*[F.lit(value) for size in sizes for value in size])[F.col("lang")]
     sample = usable.where(uniform_hash(F.col("text")) < texts_per_language / texts).distinct()
-    per_text = F.col("count") / F.least(texts, F.lit(texts_per_language))
-    counts = (
-        sample.mapInArrow(partial(_count_grams, order=order), "lang string, gram long, count long")
+    counts = stored(
+        sample.mapInArrow(partial(_count_grams, order=order), _COUNTS)
         .groupBy("lang", "gram")
         .agg(F.sum("count").alias("count"))
-        .orderBy(per_text.desc(), "gram", "lang")
-        .limit(max_grams)
-        .toArrow()
     )
-    trees = {}
-    for lang in sorted(counts["lang"].unique().to_pylist()):
-        own = counts.filter(pc.equal(counts["lang"], lang))
-        trees[lang] = ContextTree(own["gram"].to_numpy(), own["count"].to_numpy(), order)
-    return LanguageModel(order, trees)
+    return LanguageModel(order, counts, dict(sorted(counts.groupBy("lang").count().collect())))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -163,10 +151,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A null text, one without a letter, and any text under a model of no languages get "und", 0
     and null.
     """
-    prediction = model.prediction(F.col("text").cast("string"))
-    return docs.withColumns(
-        {name: prediction[name] for name in ("lang_pred", "score", "bits_per_byte")}
-    )
+    row = F.col("row")
+    for name in ("lang_pred", "score", "bits_per_byte"):
+        row = row.withField(name, F.col(name))
+    return _predictions(docs, model).select(row.alias("row")).select("row.*")
 
 
 def keep_known_languages(
@@ -178,12 +166,62 @@ def keep_known_languages(
     if even the best needs more than `max_bits_per_byte`: by default, can't compress it at all.
     A model of no languages has no opinion, and lets every text with a letter stay.
     """
-    text = F.col("text").cast("string")
-    if not model.trees:
-        return docs.where(_has_letter(text))
-    prediction = model.prediction(text)
-    fits = prediction["bits_per_byte"] <= max_bits_per_byte
-    return docs.where(fits & (prediction["score"] >= min_score))
+    if not model.sizes:
+        return docs.where(_has_letter(F.col("text").cast("string")))
+    fits = F.col("bits_per_byte") <= max_bits_per_byte
+    return _predictions(docs, model).where(fits & (F.col("score") >= min_score)).select("row.*")
+
+
+def _predictions(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Each whole `row`, and the three columns that `identify_languages` describes.
+
+    Rows are stored between passes, so that a task holds the trees of one block only.
+    """
+    text = F.col("row.text").cast("string")
+    unknown = F.struct(F.lit(UNDETERMINED), F.lit(1), F.lit(np.inf)).cast(_BEST)
+    rows, earlier = docs.select(F.struct("*").alias("row"), unknown.alias("best")), None
+    for number, langs in enumerate(rolled(model.sizes, model.sizes.get, _GRAMS_PER_PASS)):
+        if number:
+            rows = stored(rows)
+            if earlier is not None:
+                discard(earlier)
+            earlier = rows
+        compare = _comparison(model.trees_of(list(langs)), model.order)
+        rows = rows.withColumn("best", compare(text, "best.lang", "best.score", "best.bits"))
+    known = _has_letter(text) if model.sizes else F.lit(False)
+    return rows.select(
+        "row",
+        F.when(known, F.col("best.lang")).otherwise(UNDETERMINED).alias("lang_pred"),
+        F.when(known, F.col("best.score")).otherwise(0).alias("score"),
+        F.when(known, F.try_divide("best.bits", F.octet_length(text))).alias("bits_per_byte"),
+    )
+
+
+def _comparison(trees: dict[str, ContextTree], order: int) -> Callable[..., Column]:
+    """A function from a text and its best language so far to the best once `trees` are tried."""
+
+    def compare(texts: pa.Array, lang: pa.Array, score: pa.Array, bits: pa.Array) -> pa.Array:
+        own, before = _code_lengths(texts, trees, order), bits.to_numpy()
+        fewest = np.minimum(own.min(axis=1), before)
+        # The likelihoods of all languages so far, as multiples of the best one's.
+        total = np.exp2(fewest[:, None] - own).sum(axis=1)
+        total += np.exp2(fewest - before) / score.to_numpy()
+        best = pc.if_else(fewest < before, pa.array(list(trees)).take(own.argmin(axis=1)), lang)
+        columns = [best, pa.array(1 / total), pa.array(fewest)]
+        return pa.StructArray.from_arrays(columns, ["lang", "score", "bits"])
+
+    return F.arrow_udf(compare, _BEST)
+
+
+def _code_lengths(texts: pa.Array, trees: dict[str, ContextTree], order: int) -> np.ndarray:
+    units = np.zeros((len(texts), len(trees)), np.int64)
+    for grams, bounds in _gram_blocks(texts, order):
+        encoded = pa.array(grams).dictionary_encode()
+        distinct, codes = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+        for column, tree in enumerate(trees.values()):
+            costs = np.rint(tree.code_lengths(distinct) * _UNITS_PER_BIT).astype(np.int64)
+            units[:, column] += np.diff(bounds_of(costs.take(codes))[bounds])
+    return units / _UNITS_PER_BIT
 
 
 def _has_letter(text: Column) -> Column:

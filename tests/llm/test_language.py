@@ -105,7 +105,7 @@ def test_without_labels_nothing_is_predicted_and_texts_with_letters_stay(spark):
 
 def test_a_model_within_tight_bounds_still_tells_languages_apart(spark):
     many = frame(spark, [(n, prose(n, 50, lang), lang) for lang in SYLLABLES for n in range(60)])
-    small = train_language_model(many, texts_per_language=10, max_grams=300)
+    small = train_language_model(many, texts_per_language=10)
     assert identify_languages(many, small).where("lang <> lang_pred").isEmpty()
 
 
@@ -122,6 +122,42 @@ def test_a_flood_of_empty_rows_or_copies_does_not_thin_out_the_sample(spark, fil
 def test_a_common_language_does_not_crowd_a_rare_one_out_of_the_model(spark):
     common = [(n, prose(n, 200), "en") for n in range(300)]
     rare = [(n, prose(n, 200, "fr"), "fr") for n in range(2)]
-    small = train_language_model(frame(spark, common + rare), max_grams=200)
+    small = train_language_model(frame(spark, common + rare))
     new = frame(spark, [(1, prose("new", 50, lang), lang) for lang in ("en", "fr")])
     assert identify_languages(new, small).where("lang <> lang_pred").isEmpty()
+
+
+def test_one_very_long_text_under_a_rare_label_costs_other_languages_nothing(spark, model):
+    # Made up for the test: random ideographs, with more than half a million different grams.
+    passage = "".join(map(chr, np.random.default_rng(0).integers(0x4E00, 0xA000, 250_000)))
+    trained = train_language_model(frame(spark, [*TRAINING, (9, passage * 8, "zh")]))
+    rows = [(n, prose(f"new{n}", 60, lang), lang) for lang in SYLLABLES for n in range(10)]
+    clean = frame(spark, rows)
+    assert bag(keep_known_languages(clean, trained)) == bag(clean)
+    texts = pa.array([text for _, text, _ in rows])
+    assert (trained.code_lengths(texts)[:, :-1] == model.code_lengths(texts)).all()
+    padded = b"\xff" * 3 + (passage + passage[0]).encode()
+    assert trained.sizes["zh"] == len({padded[at : at + 4] for at in range(len(padded) - 3)})
+
+
+def test_scoring_a_language_at_a_time_changes_no_answer(spark, monkeypatch):
+    twin = [(n, text, "twin") for n, text, lang in TRAINING if lang == "de"]
+    trained = train_language_model(frame(spark, TRAINING + twin))
+    texts = [None, "", "123", "e", "漢字", *(prose("new", 20, lang) for lang in SYLLABLES)]
+    docs = with_clashing_columns(frame(spark, list(enumerate(texts))), "score", "best")
+    expected = identify_languages(docs, trained).orderBy("doc_id").collect()
+    kept = bag(keep_known_languages(docs, trained))
+
+    blocks, trees_of = [], language.LanguageModel.trees_of
+
+    def recorded(self, langs):
+        blocks.append(langs)
+        return trees_of(self, langs)
+
+    monkeypatch.setattr(language.LanguageModel, "trees_of", recorded)
+    monkeypatch.setattr(language, "_GRAMS_PER_PASS", 1)
+    rows = identify_languages(docs, trained).orderBy("doc_id").collect()
+    assert blocks == [[lang] for lang in [*SYLLABLES, "twin"]]
+    for row, wanted in zip(rows, expected, strict=True):
+        assert row.asDict() == wanted.asDict() | {"score": pytest.approx(wanted.score, rel=1e-12)}
+    assert bag(keep_known_languages(docs, trained)) == kept
