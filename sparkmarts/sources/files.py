@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Iterable
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -52,6 +53,17 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
+def concatenate(spark: SparkSession, sources: Iterable[str], target: str) -> None:
+    """Stream the bytes of files, one after another, to a path that isn't taken. They all stay."""
+    copy_bytes = getattr(spark._jvm, "org.apache.hadoop.io.IOUtils").copyBytes
+    file_system, location = _locate(spark, target)
+    with closing(file_system.create(location, False)) as whole:
+        for source in sources:
+            source_system, source_location = _locate(spark, source)
+            with closing(source_system.open(source_location)) as part:
+                copy_bytes(part, whole, 1 << 20)
+
+
 def any_entry(spark: SparkSession, folder: str) -> str | None:
     """The path of something directly inside an existing folder; None if it is empty."""
     file_system, location = _locate(spark, folder)
