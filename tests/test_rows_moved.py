@@ -1,12 +1,16 @@
 """Which rows reach the steps that shuffle, and how many bytes a table takes. All are made up."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from sparkmarts.plans import audit
+from sparkmarts.plans import audit, repair
 from sparkmarts.plans.bronze import append_bronze, load_bronze
+from sparkmarts.plans.runs import run_backfill
 from sparkmarts.plans.warehouse import Warehouse
+from sparkmarts.runtime.scratch import checkpointed
 from tests.support import bag, report, small_inputs
 
+DATES = ("2021-08-01", "2021-08-02")
 SINGLES = [report(f"single-{number}", 1) for number in range(300)]
 
 
@@ -49,3 +53,27 @@ def test_after_a_delivery_only_its_uids_are_audited(spark, tmp_path, folder, row
         "total_orphan_events": 4,
         "duplicated_event_pairs": 2,
     }
+
+
+def test_a_repair_shuffles_only_partitions_that_differ(spark, tmp_path, folder, rows_given_to):
+    reports = [*SINGLES, *(report(uid, 2) for uid in "aab")]
+    inputs = small_inputs(tmp_path, reports, [("a", "x"), ("b", "y"), ("lost", "z")])
+    warehouse = run_backfill(spark, *inputs, folder, *DATES)
+    damages = {
+        "impressions_clean": {"reg_time_ts": F.expr("reg_time_ts + INTERVAL 1 MICROSECOND")},
+        "events_clean": {"tag": F.translate("tag", "xy", "yx")},
+        "orphan_events": {"uid": F.lit("los"), "tag": F.lit("tz")},
+    }
+    for name, values in damages.items():
+        table = warehouse.table(name)
+        table.replace(checkpointed(table.read(DATES[1:]).withColumns(values)), DATES[1:])
+
+    compared = rows_given_to(
+        repair, "stack_labelled", lambda frames, label: frames.values() if label == "side" else []
+    )
+    repaired = repair.repair_dates(warehouse, *DATES).where("repaired")
+
+    assert sum(compared) == 10
+    assert bag(repaired, "table_name", "missing_rows", "surplus_rows") == bag(
+        [("impressions_clean", 2, 2), ("events_clean", 2, 2), ("orphan_events", 1, 1)]
+    )
