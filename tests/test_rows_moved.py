@@ -3,9 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from sparkmarts.plans import audit, repair
+from sparkmarts.plans import audit, layers, repair
 from sparkmarts.plans.bronze import append_bronze, load_bronze
-from sparkmarts.plans.runs import run_backfill
+from sparkmarts.plans.runs import run_backfill, run_daily
 from sparkmarts.plans.warehouse import Warehouse
 from sparkmarts.runtime.scratch import checkpointed
 from tests.support import bag, report, small_inputs
@@ -77,3 +77,13 @@ def test_a_repair_shuffles_only_partitions_that_differ(spark, tmp_path, folder,
     assert bag(repaired, "table_name", "missing_rows", "surplus_rows") == bag(
         [("impressions_clean", 2, 2), ("events_clean", 2, 2), ("orphan_events", 1, 1)]
     )
+
+
+def test_only_reports_that_may_have_rivals_are_ranked(spark, tmp_path, folder, rows_given_to):
+    rivals = [report(uid, day) for uid in ("a", None) for day in (2, 3)]
+    ranked = rows_given_to(layers, "rank_reports")
+    warehouse = run_daily(spark, *small_inputs(tmp_path, SINGLES + rivals, []), folder)
+
+    assert 4 <= sum(ranked) < 30
+    days = warehouse.table("impressions_clean").read().selectExpr("day(reg_date)")
+    assert bag(days) == {(1,): 300, (2,): 2}
