@@ -3,12 +3,15 @@
 import pytest
 from pyspark.sql import functions as F
 
+from sparkmarts.operators import skew
 from sparkmarts.plans import audit, layers, repair
 from sparkmarts.plans.bronze import append_bronze, load_bronze
+from sparkmarts.plans.erasure import erase_uids
 from sparkmarts.plans.runs import run_backfill, run_daily
 from sparkmarts.plans.warehouse import Warehouse
 from sparkmarts.runtime.scratch import checkpointed
-from tests.support import bag, report, small_inputs
+from sparkmarts.runtime.settings import BROADCAST_THRESHOLD
+from tests.support import bag, events, report, small_inputs
 
 DATES = ("2021-08-01", "2021-08-02")
 SINGLES = [report(f"single-{number}", 1) for number in range(300)]
@@ -87,3 +90,19 @@ def test_only_reports_that_may_have_rivals_are_ranked(spark, tmp_path, folder, r
     assert 4 <= sum(ranked) < 30
     days = warehouse.table("impressions_clean").read().selectExpr("day(reg_date)")
     assert bag(days) == {(1,): 300, (2,): 2}
+
+
+def test_a_large_erasure_shuffles_only_suspects(spark, tmp_path, folder, configure, rows_given_to):
+    reports = [*SINGLES, *(report(uid, 1) for uid in ("gone", "gone", " GONE", None))]
+    inputs = small_inputs(tmp_path, reports, [("gone", "fclick"), ("single-7", "fclick")])
+    warehouse = run_daily(spark, *inputs, folder, DATES[0])
+    configure(BROADCAST_THRESHOLD, -1)
+
+    joined = rows_given_to(skew, "hot_key_condition")
+    audited = rows_given_to(audit, "repeats_and_orphans")
+    totals = {row[0]: row[2:] for row in erase_uids(warehouse, events(spark, ("Gone",))).collect()}
+
+    assert max(joined) < 30 and not audited
+    assert totals["bronze_impressions"] == (304, 301, None, None)
+    assert totals["mart_by_hardware"] == (1, 1, 300, 1)
+    assert audit.audit_bronze(warehouse).findings.isEmpty()
