@@ -106,3 +106,15 @@ def test_a_large_erasure_shuffles_only_suspects(spark, tmp_path, folder, configu
     assert totals["bronze_impressions"] == (304, 301, None, None)
     assert totals["mart_by_hardware"] == (1, 1, 300, 1)
     assert audit.audit_bronze(warehouse).findings.isEmpty()
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_rows_without_a_partner_stay_out_of_the_join(spark, tmp_path, folder, rows_given_to):
+    actions = [("single-7", "x"), (" single-7", "X"), *((f"lost-{n}", "x") for n in range(200))]
+    joined = rows_given_to(layers, "attach_events", lambda *arguments: arguments[:2])
+    warehouse = run_daily(spark, *small_inputs(tmp_path, SINGLES, actions), folder, DATES[0])
+
+    assert max(joined) < 30
+    assert bag(warehouse.table("events_clean").read(), "uid", "tag") == {("single-7", "x"): 2}
+    pairs = warehouse.table("duplicate_event_pairs").read()
+    assert bag(pairs) == bag([("single-7", "x", 2, DATES[0])])
