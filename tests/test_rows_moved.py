@@ -1,5 +1,7 @@
 """Which rows reach the steps that shuffle, and how many bytes a table takes. All are made up."""
 
+from hashlib import sha256
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from sparkmarts.plans.runs import run_backfill, run_daily
 from sparkmarts.plans.warehouse import Warehouse
 from sparkmarts.runtime.scratch import checkpointed
 from sparkmarts.runtime.settings import BROADCAST_THRESHOLD
-from tests.support import bag, events, report, small_inputs
+from tests.support import bag, data_files, events, report, small_inputs
 
 DATES = ("2021-08-01", "2021-08-02")
 SINGLES = [report(f"single-{number}", 1) for number in range(300)]
@@ -118,3 +120,11 @@ def test_rows_without_a_partner_stay_out_of_the_join(spark, tmp_path, folder, ro
     assert bag(warehouse.table("events_clean").read(), "uid", "tag") == {("single-7", "x"): 2}
     pairs = warehouse.table("duplicate_event_pairs").read()
     assert bag(pairs) == bag([("single-7", "x", 2, DATES[0])])
+
+
+def test_random_ids_are_stored_in_far_fewer_bytes_than_their_text(spark, folder):
+    uids = [sha256(str(number).encode()).hexdigest() for number in range(5_000)]
+    table = Warehouse(spark, folder).table("orphan_events")
+    table.write_partition(events(spark, *((uid, "x") for uid in uids)).coalesce(1), DATES[0])
+    assert sum(file.stat().st_size for file in data_files(folder)) < 0.6 * sum(map(len, uids))
+    assert bag(table.read(), "uid") == bag((uid,) for uid in uids)
